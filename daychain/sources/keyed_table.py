@@ -1,0 +1,90 @@
+"""A Parquet table that numbered batches update by key."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from daychain.schemas import BIGINT, BOOLEAN, schema_of
+from daychain.sources.stages import finished_stages, run_stage
+
+_WHOLE, _CHANGES = "whole", "changes"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per value of ``keys``, stored as one folder per batch.
+
+    A batch writes only its own rows, and readers take for each key the row with the greatest
+    ``precedence``. After ``rewrite_every`` batches, if set, the whole table is written anew to keep
+    reading cheap. No folder is ever altered and unfinished ones are ignored, so a stopped merge
+    leaves the table as it was. There must be one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    precedence: str = "batch"
+    rewrite_every: int | None = 8
+
+    def last_batch(self) -> int:
+        """The number of the last batch that was merged; -1 if there is none."""
+        return max(map(_batch_of, self._live_folders()), default=-1)
+
+    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows, each with the ``batch`` that wrote it.
+
+        ``before`` gives the table as that batch found it. With ``matching``, stored rows that agree
+        with none of its rows are passed over at once, which spares shuffling them.
+        """
+        folders = self._live_folders(before)
+        rows = self._scan(folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        current = self._latest(rows) if len(folders) > 1 else rows
+        return current.selectExpr(*self.schema.names, "batch")
+
+    def merge(self, batch: int, changes: DataFrame) -> None:
+        """Upsert ``changes``, at most one row per key; the last batch is skipped if it comes again.
+
+        A row whose optional column ``deleted`` is true removes its key.
+        """
+        live = self._live_folders()
+        last = max(map(_batch_of, live), default=-1)
+        if batch < max(last, 0):
+            raise ValueError(f"batch numbers must rise from 0, but {batch} follows {last}")
+        if batch == last:
+            return
+
+        deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
+        kind, rows = _CHANGES, changes.selectExpr(*self.schema.names, f"{batch}L AS batch", deleted)
+        if not live:
+            kind, rows = _WHOLE, rows.where("NOT deleted")
+        elif self.rewrite_every and len(live) >= self.rewrite_every:
+            kind, rows = _WHOLE, self._latest(self._scan(live).unionByName(rows))
+        folder = f"{self.path}/{batch:012d}-{kind}"
+        run_stage(self.spark, [folder], lambda: rows.write.parquet(folder))
+
+    def _live_folders(self, before: int | None = None) -> list[str]:
+        """The last whole copy and the changes since."""
+        finished = sorted(finished_stages(self.spark, self.path), key=_batch_of)
+        folders = [name for name in finished if before is None or _batch_of(name) < before]
+        whole = [index for index, name in enumerate(folders) if name.endswith(_WHOLE)]
+        return folders[max(whole, default=0) :]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = StructType([*self.schema, *schema_of(batch=BIGINT, deleted=BOOLEAN)])
+        rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
+        return rows if folders else rows.limit(0)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self.keys]
+        latest = [F.expr(f"max_by({name}, {self.precedence}) AS {name}") for name in values]
+        return rows.groupBy(*self.keys).agg(*latest).where("NOT deleted")
+
+
+def _batch_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
