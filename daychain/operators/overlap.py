@@ -1,0 +1,95 @@
+"""List the pairs of reports that share days.
+
+The result itself grows with the square of a fingerprint's holders, so no other operator builds on
+it. :func:`daychain.operators.fingerprints.group_histogram` tells its size beforehand.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daychain.functions.payload import DEFAULT_LAYOUT, Layout
+from daychain.operators.extraction import distinct_active_days
+from daychain.operators.skew import join_per_key, shuffle_tasks
+from daychain.sources.scratch import materialize
+
+TILE_SIDE = 500
+
+
+def linked_pairs(
+    reports: DataFrame, layout: Layout = DEFAULT_LAYOUT, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """``(id_a, id_b, day_key)`` for every two reports and day that they share, ``id_a < id_b``."""
+    days = distinct_active_days(reports, ["day_key", "checksum"], layout)
+    holdings = materialize(days.selectExpr("checksum", "id AS holder", "day_key"))
+    groups = holdings.groupBy("checksum", "day_key").agg(F.expr("count(*) AS holders"))
+    pairs = _pair_holders(holdings.drop("day_key"), groups, tile_side)
+    return pairs.selectExpr("a AS id_a", "b AS id_b", "day_key")
+
+
+def report_overlap(
+    reports: DataFrame, layout: Layout = DEFAULT_LAYOUT, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """For every two reports that share a day, how their sets of days relate.
+
+    Copies of a history share long runs of days. Days with the very same holders, recognised by a
+    128-bit hash of the ids, are paired up once and weighted.
+    """
+    days = distinct_active_days(reports, ["checksum"], layout)
+    holdings = materialize(days.selectExpr("checksum", "struct(id, active_days) AS holder"))
+    groups = (
+        holdings.groupBy("checksum")
+        .agg(
+            F.expr("count(*) AS holders"),
+            F.expr("bit_xor(xxhash64(0, holder.id)) AS low_bits"),
+            F.expr("bit_xor(xxhash64(1, holder.id)) AS high_bits"),
+        )
+        .groupBy("holders", "low_bits", "high_bits")
+        .agg(F.expr("min(checksum) AS checksum"), F.expr("count(*) AS weight"))
+        .drop("low_bits", "high_bits")
+    )
+    return (
+        _pair_holders(holdings, groups, tile_side)
+        .selectExpr(
+            "a.id AS id_a",
+            "b.id AS id_b",
+            "a.active_days AS days_a",
+            "b.active_days AS days_b",
+            "weight",
+        )
+        .groupBy("id_a", "id_b", "days_a", "days_b")
+        .agg(F.expr("int(sum(weight)) AS shared_days"))
+        .selectExpr(
+            "*",
+            "shared_days / (days_a + days_b - shared_days) AS similarity",
+            """CASE WHEN shared_days = days_a AND shared_days = days_b THEN 'equal'
+                    WHEN shared_days = days_a THEN 'a_in_b'
+                    WHEN shared_days = days_b THEN 'b_in_a'
+                    ELSE 'diverged' END AS relation""",
+        )
+    )
+
+
+def _pair_holders(holdings: DataFrame, groups: DataFrame, tile_side: int) -> DataFrame:
+    """Each group's columns with every two of its holders, ``a < b``.
+
+    Holders are dealt into bands of about ``tile_side``, and each two bands meet in a tile of their
+    own. So a tile yields about ``tile_side`` squared pairs however large the group is.
+    """
+    members = (
+        join_per_key(holdings, groups.where("holders > 1"), ["checksum"])
+        .selectExpr("*", f"ceil(holders / {tile_side}) AS bands")
+        .selectExpr("*", "pmod(xxhash64(holder), bands) AS band")
+    )
+    tile = ["checksum", "band_a", "band_b"]
+    left = members.selectExpr("*", "band AS band_a", "explode(sequence(band, bands - 1)) AS band_b")
+    right = members.selectExpr(
+        "checksum", "holder AS partner", "band AS band_b", "explode(sequence(0, band)) AS band_a"
+    )
+    # Adaptive execution would merge the tiles' tasks, as it sees their input and not their output.
+    tasks = shuffle_tasks(holdings.sparkSession)
+    return (
+        left.repartition(tasks, *tile)
+        .join(right.repartition(tasks, *tile).hint("merge"), tile)
+        .where("band_a < band_b OR holder < partner")
+        .selectExpr(*groups.columns, "least(holder, partner) AS a", "greatest(holder, partner) AS b")
+    )
