@@ -1,0 +1,3 @@
+WITH @current_day_rows
+SELECT a.id AS id_a, b.id AS id_b, a.day_key
+FROM day_rows a JOIN day_rows b ON a.checksum = b.checksum AND a.id < b.id

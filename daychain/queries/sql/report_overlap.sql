@@ -1,0 +1,13 @@
+WITH @current_day_rows,
+pairs AS (
+    SELECT a.id AS id_a, b.id AS id_b, a.ndays_with_session_data AS days_a,
+           b.ndays_with_session_data AS days_b, count(*)::INTEGER AS shared_days
+    FROM day_rows a JOIN day_rows b ON a.checksum = b.checksum AND a.id < b.id
+    GROUP BY ALL
+)
+SELECT *, shared_days / (days_a + days_b - shared_days) AS similarity,
+       CASE WHEN similarity = 1 THEN 'equal'
+            WHEN shared_days = days_a THEN 'a_in_b'
+            WHEN shared_days = days_b THEN 'b_in_a'
+            ELSE 'diverged' END AS relation
+FROM pairs

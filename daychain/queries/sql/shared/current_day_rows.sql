@@ -1,0 +1,3 @@
+@newest(true),
+@parsed(newest, '2014-03-06'),
+@day_rows
