@@ -39,7 +39,7 @@ class Lookback:
 
     def contains(self, text: str) -> str:
         """Whether ``text`` is a calendar date inside the span."""
-        return f"({text} >= '{self.opens}' AND {is_real_date(text, self.as_of)})"
+        return is_real_date(text, self.as_of, not_before=self.opens)
 
 
 def has_date_shape(text: str) -> str:
@@ -49,12 +49,14 @@ def has_date_shape(text: str) -> str:
 
 def is_garbled(text: str) -> str:
     """Whether ``text`` is shaped like a date but is not made of digits. Never null."""
-    return f"({has_date_shape(text)} AND NOT {_has_date_digits(text)})"
+    return f"(NOT {_has_date_digits(text)} AND {has_date_shape(text)})"
 
 
-def is_real_date(text: str, as_of: date) -> str:
+def is_real_date(text: str, as_of: date, not_before: date = FIRST_REPORT_DAY) -> str:
     """Whether ``text`` is a calendar date that is plausible on ``as_of``."""
-    return _by_verdict(text, as_of, ok="true", otherwise="false")
+    first, last = max(not_before, FIRST_REPORT_DAY), as_of + CLOCK_TOLERANCE
+    return f"""({text} >= '{first}' AND {text} <= '{last}' AND octet_length({text}) = 10
+        AND {_has_date_digits(text)} AND try_cast({text} AS DATE) IS NOT NULL)"""
 
 
 def date_code(text: str, as_of: date) -> str:
@@ -107,9 +109,9 @@ def _verdict_tests(text: str, as_of: date) -> dict[str, str]:
     }
 
 
-def _by_verdict(text: str, as_of: date, otherwise: str = "NULL", **results: str) -> str:
+def _by_verdict(text: str, as_of: date, **results: str) -> str:
     branches = " ".join(
-        f"WHEN {test} THEN {results.get(verdict, otherwise)}"
+        f"WHEN {test} THEN {results.get(verdict, 'NULL')}"
         for verdict, test in _verdict_tests(text, as_of).items()
     )
     return f"CASE {branches} END"

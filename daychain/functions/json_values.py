@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from daychain.functions.quoting import literal
 
+# Reading a value as this type tells whether it is an object, without the cost of converting it.
+ANY_OBJECT = "struct<>"
+
 
 def parse_sealed(text: str) -> str:
     """Parse ``text`` into a variant that :func:`member` and :func:`is_whole` can read.
@@ -26,16 +29,15 @@ def member(sealed: str, keys: Sequence[str], as_type: str = "variant") -> str:
     return f"try_variant_get({sealed}, {literal(path)}, {literal(as_type)})"
 
 
-def integer(value: str) -> str:
-    """A variant as a 32-bit integer, if it is one as a JSON number or string; else null.
+def integer(value: str, default: int | None = None) -> str:
+    """A variant as a 32-bit integer, if it is one as a JSON number or string.
 
-    A plain cast would also accept ``2.0``, ``true``, ``"+2"`` and ``" 2"``.
+    It is ``default`` if missing or empty, and null for anything else. A plain cast would also
+    accept ``2.0``, ``true``, ``"+2"`` and ``" 2"``.
     """
-    return f"""CASE WHEN schema_of_variant({value}) IN ('BIGINT', 'STRING')
-                     AND NOT string({value}) RLIKE '[^-0-9]'
-                    THEN try_cast(string({value}) AS INT) END"""
-
-
-def integer_or(value: str, default: int) -> str:
-    """As :func:`integer`, but ``default`` if missing or empty, so null marks a bad number."""
-    return f"IF(coalesce(string({value}), '') = '', {default}, {integer(value)})"
+    return f"""CASE
+        WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS INT)
+        WHEN coalesce(string({value}), '') = '' THEN {"NULL" if default is None else default}
+        WHEN schema_of_variant({value}) = 'STRING' AND NOT string({value}) RLIKE '[^-0-9]'
+            THEN try_cast({value} AS INT)
+    END"""

@@ -7,7 +7,7 @@ The expressions read the columns ``doc`` and ``payload_version``, which
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from daychain.functions.json_values import integer_or, member
+from daychain.functions.json_values import ANY_OBJECT, integer, member
 from daychain.functions.quoting import identifier
 
 # The payload field behind each table column.
@@ -76,15 +76,15 @@ def payload_parts(layout: Layout) -> dict[str, str]:
         Whether the object with the latest measurements is there.
     ``app``
         The app section as a struct of texts, null if missing.
-    ``addon_section``
-        Add-on id to attributes, null if missing. An add-on that is no object maps to null.
+    ``addon_section``, ``addon_attributes``
+        Add-on id to an empty struct, or to the add-on's attributes; null if the section is missing.
+        An add-on that is no object maps to null.
     ``hardware``, ``timings``
         The integer fields in column order, with null for a bad number.
     ``days``
         ``(key, is_object, active)`` for every day, null if the days are missing.
     """
     app_type = f"struct<{', '.join(f'{field}: string' for field in APP_FIELDS.values())}>"
-    addons = _environment([layout.addons], "map<string, map<string, string>>")
     hardware = [_environment([layout.system, field]) for field in HARDWARE_FIELDS.values()]
     timings = [
         _by_version({2: [*LAST_PATH, layout.current_session, field]})
@@ -95,26 +95,27 @@ def payload_parts(layout: Layout) -> dict[str, str]:
         "this_ping": member("doc", ["thisPingDate"], "string"),
         "country": member("doc", ["geoCountry"], "string"),
         "architecture": _environment([layout.system, "architecture"], "string"),
-        "has_last": f"{member('doc', LAST_PATH, 'map<string, variant>')} IS NOT NULL",
+        "has_last": f"{member('doc', LAST_PATH, ANY_OBJECT)} IS NOT NULL",
         "app": _by_version({2: [APP_SECTION], 3: [*MOBILE_PATH, APP_SECTION]}, app_type),
-        "addon_section": f"map_filter({addons}, (key, addon) -> key != '{FORMAT_MARKER}')",
+        "addon_section": _addons(layout, ANY_OBJECT),
+        "addon_attributes": _addons(layout, "map<string, string>"),
         "hardware": _integers(hardware, UNKNOWN_HARDWARE),
         "timings": _integers(timings, UNKNOWN_TIMING),
-        "days": f"""transform({day_entries(layout)}, day -> named_struct(
+        "days": f"""transform({day_entries(layout, ANY_OBJECT)}, day -> named_struct(
             'key', day.key,
             'is_object', day.value IS NOT NULL,
             'active', {is_active("day", layout)}))""",
     }
 
 
-def day_entries(layout: Layout) -> str:
+def day_entries(layout: Layout, member_type: str = "variant") -> str:
     """The days as an array of entries for :func:`session_of` and :func:`is_active`."""
-    day_type = f"struct<{identifier(layout.day_sessions)}: map<string, variant>>"
+    day_type = f"struct<{identifier(layout.day_sessions)}: map<string, {member_type}>>"
     return f"map_entries({member('doc', DAYS_PATH, f'map<string, {day_type}>')})"
 
 
 def session_of(entry: str, layout: Layout) -> str:
-    """A day entry's session object as a map of variants; null if it is missing."""
+    """A day entry's session object as a map; null if it is missing."""
     return f"{entry}.value.{identifier(layout.day_sessions)}"
 
 
@@ -140,10 +141,10 @@ def timing_columns() -> dict[str, str]:
 
 
 def addon_list() -> str:
-    """The part ``addon_section`` as attribute maps in order of id, each with its id as ``name``."""
+    """The part ``addon_attributes`` as a list in order of id, each with its id as ``name``."""
     return """transform(
         array_sort(
-            map_entries(addon_section),
+            map_entries(addon_attributes),
             (a, b) -> CASE WHEN a.key < b.key THEN -1 WHEN a.key > b.key THEN 1 ELSE 0 END),
         addon -> map_concat(
             map('name', addon.key),
@@ -161,8 +162,13 @@ def _environment(keys: Sequence[str], as_type: str = "variant") -> str:
     return _by_version({2: [*LAST_PATH, *keys], 3: [*MOBILE_PATH, *keys]}, as_type)
 
 
+def _addons(layout: Layout, addon_type: str) -> str:
+    section = _environment([layout.addons], f"map<string, {addon_type}>")
+    return f"map_filter({section}, (key, addon) -> key != '{FORMAT_MARKER}')"
+
+
 def _integers(values: Sequence[str], default: int) -> str:
-    return f"transform(array({', '.join(values)}), sent -> {integer_or('sent', default)})"
+    return f"transform(array({', '.join(values)}), sent -> {integer('sent', default)})"
 
 
 def _known(text: str) -> str:

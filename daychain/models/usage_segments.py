@@ -1,14 +1,18 @@
 """Segments of histories that are used to a similar degree."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
+from daychain.concurrency import concurrently
 from daychain.models.features import with_features
 from daychain.sources.scratch import materialize
 
 # Usage spans orders of magnitude, so distances are taken between logarithms.
 _AXES = ("log1p(days)", "log1p(sessions)", "log1p(seconds)")
 _LEAST_SPREAD = 1e-9
+_STARTS = 3
 
 
 def segment_usage(usage: DataFrame, segments: int, seed: int = 0) -> DataFrame:
@@ -27,8 +31,15 @@ def segment_usage(usage: DataFrame, segments: int, seed: int = 0) -> DataFrame:
         for axis, spread in zip(_AXES, spreads)
     ]
     points = with_features(usage, scaled)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = _best_clustering(points, segments, seed)
     levels = [float(centre.sum()) for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(levels)), key=levels.__getitem__)
     segment = f"int(array_position(array({', '.join(map(str, lightest_first))}), prediction)) - 1"
     return model.transform(points).selectExpr(*usage.columns, f"{segment} AS segment")
+
+
+def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """One start can settle on a poor division, so several are tried and the tightest is kept."""
+    starts = [KMeans(k=segments, seed=seed + n, maxIter=50, tol=0.02) for n in range(_STARTS)]
+    models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -41,7 +41,8 @@ def purge_verdicts(reports: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
 def without_orphans(reports: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The reports that are no orphans; those that have no verdict are kept as ``unchecked``."""
     return (
-        reports.dropDuplicates(["id"])
+        reports.select("id", "val")
+        .dropDuplicates(["id"])
         .join(verdicts, "id", "left")
         .selectExpr("id", "val", "coalesce(reason, 'unchecked') AS reason")
         .where("reason != 'orphan'")

@@ -45,7 +45,8 @@ def wide_reports(
         "addons": payload.addon_list(),
         **payload.system_columns(),
     }
-    checked = check_reports(reports, validity.WIDE, ["app", "architecture"], layout)
+    parts = ["app", "architecture", "addon_attributes"]
+    checked = check_reports(reports, validity.WIDE, parts, layout)
     return checked.selectExpr("id", "valid", *_or_placeholders(columns), "val AS data", *carry)
 
 

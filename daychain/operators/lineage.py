@@ -106,28 +106,31 @@ def fork_points(lineage: DataFrame) -> DataFrame:
     Every fork shows as the first difference between two chains that are neighbours in text order.
     Stems are cut only at the depths found that way, so histories that never fork add no work.
     """
-    chains = lineage_candidates(lineage).select("id", "checksum", "checksum_all")
-    neighbours = number_in_groups(
-        chains.drop("id"), ["checksum"], ["checksum_all"], following=["checksum_all"]
-    )
-    differences = (
-        f"zip_with({_tokens('checksum_all')}, {_tokens('next_checksum_all')}, (a, b) -> a != b)"
+    partial_token = f"(length(checksum_all) - {ANCHOR_DIGITS}) % {TOKEN_DIGITS}"
+    chains = (
+        lineage_candidates(lineage)
+        .where(f"length(checksum_all) >= {ANCHOR_DIGITS + TOKEN_DIGITS}")
+        .selectExpr(
+            "id", "checksum", f"left(checksum_all, length(checksum_all) - {partial_token}) AS chain"
+        )
     )
+    differences = f"zip_with({_tokens('chain')}, {_tokens('next_chain')}, (a, b) -> a != b)"
     depths = (
-        neighbours.where("NOT startswith(next_checksum_all, checksum_all)")
+        number_in_groups(chains.drop("id"), ["checksum"], ["chain"], following=["chain"])
+        .where("NOT startswith(next_chain, chain)")
         .groupBy("checksum")
         .agg(F.expr(f"collect_set(int(array_position({differences}, true))) AS depths"))
     )
     stem_length = f"{ANCHOR_DIGITS} + {TOKEN_DIGITS} * (shared_days - 1)"
     return (
         join_per_key(chains.distinct(), depths, find_hot_keys(chains, ["checksum"]))
-        .selectExpr("checksum", "checksum_all", "explode(depths) AS shared_days")
-        .where(f"shared_days > 0 AND length(checksum_all) >= {stem_length} + {TOKEN_DIGITS}")
+        .selectExpr("checksum", "chain", "explode(depths) AS shared_days")
+        .where(f"shared_days > 0 AND length(chain) > {stem_length}")
         .selectExpr(
             "checksum",
-            f"left(checksum_all, {stem_length}) AS stem",
+            f"left(chain, {stem_length}) AS stem",
             "shared_days",
-            f"substr(checksum_all, {stem_length} + 1, {TOKEN_DIGITS}) AS branch",
+            f"substr(chain, {stem_length} + 1, {TOKEN_DIGITS}) AS branch",
         )
         .groupBy("checksum", "stem", "shared_days", "branch")
         .count()

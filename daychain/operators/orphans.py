@@ -66,18 +66,23 @@ def orphan_reports(days: DataFrame) -> DataFrame:
     rows = (
         days.selectExpr("checksum", f"{RANK} AS rank", f"{content} AS content")
         .groupBy("checksum", "rank", "content")
-        .agg(F.expr("int(count(*) = 1) AS at_stake"))
+        .agg(F.expr("count(*) AS copies"))
     )
-    winners = rows.groupBy("checksum").agg(F.expr("min(struct(rank, content, at_stake)) AS best"))
-    losers = (
-        rows.selectExpr("rank.id", "content", "at_stake")
-        .union(winners.selectExpr("best.rank.id", "best.content", "-best.at_stake"))
-        .groupBy("id", "content")
-        .agg(F.expr("sum(at_stake) AS lost"))
-        .where("lost > 0")
+    winners = rows.groupBy("checksum").agg(F.expr("min(struct(rank, content, copies)) AS best"))
+    spared = (
+        winners.selectExpr("best.*")
+        .where("copies = 1")
+        .union(rows.where("copies > 1").drop("checksum"))
+        .groupBy("rank.id", "content")
+        .agg(F.expr("sum(copies) AS spared"))
+    )
+    return (
+        days.groupBy(*columns)
+        .agg(F.expr("count(*) AS held"), F.expr(f"{content} AS content"))
+        .join(spared, ["id", "content"], "left")
+        .where("held > coalesce(spared, 0)")
+        .selectExpr(*columns)
     )
-    reports = days.drop("checksum").distinct().selectExpr("*", f"{content} AS content")
-    return reports.join(losers, ["id", "content"], "left_semi").selectExpr(*columns)
 
 
 def superseded_days(days: DataFrame) -> DataFrame:
