@@ -36,12 +36,15 @@ def export_day_hashes(
     return report_counters(table, counters.totals(), output)
 
 
-def find_orphans(spark: SparkSession, source: str, output: str) -> DataFrame:
+def find_orphans(
+    spark: SparkSession, source: str, output: str, *, by_position: bool = False
+) -> DataFrame:
     """Write the orphans of the day table at ``source`` as text.
 
     The rows returned, unlike the text, tell null from empty.
     """
-    orphans = materialize(orphan_reports(read_parquet(spark, source, schemas.DAYS)))
+    days = read_parquet(spark, source, schemas.DAYS, by_position=by_position)
+    orphans = materialize(orphan_reports(days))
     write_text(orphans, output)
     return orphans
 

@@ -56,7 +56,8 @@ def remove_duplicates(
     for choosing, over the columns of :data:`daychain.schemas.DEDUP`.
     """
     reports = read_text(spark, source, schemas.REPORTS)
-    metadata = dedup_metadata(reports, Lookback(start_date, as_of), layout=layout, carry=["counters"])
+    lookback = Lookback(start_date, as_of)
+    metadata = dedup_metadata(reports, lookback, layout=layout, carry=["counters"])
     # Dropped reports form groups of their own, so one parse and one shuffle yield the counters too.
     flagged = metadata.selectExpr("*", f"{IS_CANDIDATE} AS is_candidate")
     groups = materialize(
@@ -73,6 +74,20 @@ def remove_duplicates(
     return report_counters(survivors, counters, output)
 
 
+def export_dedup_metadata(
+    spark: SparkSession,
+    source: str,
+    start_date: date,
+    as_of: date,
+    output: str,
+    *,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> None:
+    """Write what duplicate removal sees in each line of ``source`` to ``<output>-wmeta``."""
+    reports = read_text(spark, source, schemas.REPORTS)
+    write_metadata(dedup_metadata(reports, Lookback(start_date, as_of), layout=layout), output)
+
+
 def write_reports(metadata: DataFrame, output: str) -> None:
     """Write reports with their extracted fields as Snappy text, the payload last."""
     write_text(metadata, output, codec="snappy", payload_last=True)

@@ -37,19 +37,25 @@ def export_lineage(
     folder = output + TABLE_SUFFIX
     reports = read_sequence_files(spark, source)
     counters = WriteCounters()
-    lineage = lineage_metadata(reports, Lookback(start_date, as_of), layout=layout, carry=["counters"])
+    lookback = Lookback(start_date, as_of)
+    lineage = lineage_metadata(reports, lookback, layout=layout, carry=["counters"])
     table = write_parquet(counters.watch(lineage), folder, row_group_size=METADATA_ROW_GROUP_SIZE)
     return report_counters(table, counters.totals(), folder)
 
 
 def find_heads(
-    spark: SparkSession, source: str, output: str, max_rec_per_group: int = 1
+    spark: SparkSession,
+    source: str,
+    output: str,
+    max_rec_per_group: int = 1,
+    *,
+    by_position: bool = False,
 ) -> DataFrame:
     """Write the heads of the lineage table at ``source`` as text with a schema side file.
 
     The rows returned also have their ``head_rank``, and unlike the text tell null from empty.
     """
-    lineage = read_parquet(spark, source, schemas.LINEAGE)
+    lineage = read_parquet(spark, source, schemas.LINEAGE, by_position=by_position)
     heads = materialize(head_records(lineage, max_rec_per_group))
     write_typed_text(heads.drop("head_rank"), output)
     return heads

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from daychain.functions.quoting import identifier
 from daychain.sources.files import MIB
@@ -60,11 +60,15 @@ def read_parquet(
     absent = [name for name in wanted if name not in fields or name not in schema.names]
     if absent:
         raise ValueError(f"the table at {path} has no column {', '.join(absent)}")
+    return stored.selectExpr(*(_as_declared(fields[name], schema[name]) for name in wanted))
 
-    def declared(name: str) -> str:
-        value, kind = identifier(fields[name].name), schema[name].dataType.simpleString()
-        if fields[name].dataType.simpleString() != kind:
-            value = f"CAST({value} AS {kind})"
-        return f"{value} AS {identifier(name)}"
 
-    return stored.selectExpr(*map(declared, wanted))
+def _as_declared(stored: StructField, declared: StructField) -> str:
+    value, kind = identifier(stored.name), declared.dataType.simpleString()
+    if stored.dataType.simpleString() != kind:
+        element = stored.dataType.elementType if isinstance(stored.dataType, ArrayType) else None
+        if isinstance(element, StructType) and len(element) == 1:
+            # Older exports wrap each element of a list in a record of one field.
+            value = f"{value}.{identifier(element.names[0])}"
+        value = f"CAST({value} AS {kind})"
+    return f"{value} AS {identifier(declared.name)}"
