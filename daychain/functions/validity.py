@@ -70,8 +70,10 @@ LINEAGE = Profile(
 DAY = Profile(
     name="day",
     parts=("has_last", "days", "app", "timings"),
-    valid=f"""({_HAS_HISTORY} AND forall(days, day -> day.is_object) AND (
-        NOT exists(days, day -> day.active) OR (app IS NOT NULL AND NOT {_has_null("timings")})))""",
+    valid=f"""({_HAS_HISTORY}
+        AND forall(days, day -> day.is_object)
+        AND (NOT exists(days, day -> day.active)
+             OR (app IS NOT NULL AND NOT {_has_null("timings")})))""",
 )
 
 PROFILES = (WIDE, DEDUP, LINEAGE, DAY)

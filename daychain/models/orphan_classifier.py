@@ -39,11 +39,9 @@ def train_orphan_classifier(days: DataFrame, model_path: str, seed: int = 0) ->
     returned here comes from a forest that has not seen the report.
     """
     labels = report_outcomes(ranked_days(days))
-    examples = materialize(
-        _described_reports(days)
-        .join(labels, "id")
-        .selectExpr("id", "features", "is_orphan", f"pmod({shuffled(seed, 'id')}, {_FOLDS}) AS fold")
-    )
+    labelled = _described_reports(days).join(labels, "id")
+    dealt = f"pmod({shuffled(seed, 'id')}, {_FOLDS}) AS fold"
+    examples = materialize(labelled.selectExpr("id", "features", "is_orphan", dealt))
 
     def score_fold(fold: int) -> DataFrame:
         training, held_out = examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")

@@ -33,9 +33,8 @@ def purge_verdicts(reports: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
     """``(id, reason)`` for each report with comparable days: ``orphan``, ``head`` or ``alone``."""
     listed = day_metadata(reports, layout=layout).selectExpr("id", f"{RANK} AS rank", "checksums")
     outcomes = report_outcomes(_ranked_days(materialize(listed.distinct())))
-    return outcomes.selectExpr(
-        "id", "CASE WHEN is_orphan THEN 'orphan' WHEN is_linked THEN 'head' ELSE 'alone' END AS reason"
-    )
+    reason = "CASE WHEN is_orphan THEN 'orphan' WHEN is_linked THEN 'head' ELSE 'alone' END"
+    return outcomes.selectExpr("id", f"{reason} AS reason")
 
 
 def without_orphans(reports: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -81,12 +80,13 @@ def _ranked_days(listed: DataFrame) -> DataFrame:
 
 def _comparison_facts(reports: DataFrame, lookback: Lookback, layout: Layout) -> DataFrame:
     """All that the three methods need to know of each report, from a single parse."""
+    fingerprints = history.active_days(layout, "checksum")
     return (
         judge_reports(reports, layout)
         .selectExpr(
             "*",
             f"{history.window_days(lookback)} AS window_days",
-            f"IF(day_valid, {history.active_days(layout, 'checksum')}.checksum, array()) AS checksums",
+            f"IF(day_valid, {fingerprints}.checksum, array()) AS checksums",
         )
         .selectExpr(
             "*",

@@ -91,7 +91,7 @@ def _edges(reports: DataFrame) -> DataFrame:
 
 
 def _best_keepers(kept: DataFrame, reports: DataFrame) -> DataFrame:
-    """For each report that has a day of a kept report, itself included, the best such ``keeper``."""
+    """For each report with a day of a kept report, itself included, the best such ``keeper``."""
     owners = _holdings(kept).withColumnRenamed("node", "keeper")
     touched = join_per_key(_holdings(reports), owners, ["checksum"])
     return touched.groupBy("node").agg(F.expr("min(keeper) AS keeper"))

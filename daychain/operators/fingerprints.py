@@ -67,13 +67,14 @@ def unlinked_reports(days: DataFrame) -> DataFrame:
 
 def group_histogram(days: DataFrame) -> DataFrame:
     """How many fingerprints have each number of holders, and how many pairs these would make."""
+    pairs_per_group = "CAST(group_size AS DECIMAL(19)) * (group_size - 1) DIV 2"
     return (
         days.groupBy("checksum")
         .agg(F.expr("count(DISTINCT id) AS group_size"), F.expr("count(*) AS row_count"))
         .groupBy("group_size")
         .agg(
             F.expr("count(*) AS fingerprints"),
-            F.expr("count(*) * (CAST(group_size AS DECIMAL(19)) * (group_size - 1) DIV 2) AS pairs"),
+            F.expr(f"count(*) * ({pairs_per_group}) AS pairs"),
             F.expr("sum(row_count - group_size) AS repeated_rows"),
         )
     )

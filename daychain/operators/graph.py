@@ -4,33 +4,29 @@ Nodes may be of any type that can be ordered. Every pass is written to the share
 stay short and a lost executor costs one pass at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daychain.operators.skew import find_hot_keys, is_too_small_to_skew, join_per_key
+from daychain.operators.skew import HotKeys, find_hot_keys, is_too_small_to_skew, join_per_key
 from daychain.sources.scratch import materialize, materialize_counting
 
 # On a small table, starting a job costs more than a join, so each pass takes several jumps.
-_JUMPS_PER_SMALL_PASS = 3
+_JUMPS_PER_SMALL_PASS = 5
 
 
 def follow_links(links: DataFrame) -> DataFrame:
-    """Follow ``(node, target)`` links to where they end: ``(node, target, hops)``.
+    """Follow ``(node, target)`` links to where they end: a table of ``(node, target, hops)``.
 
-    A node has at most one link, and there are no cycles. Only the nodes that others pass through
-    take part in the passes, each of which at least doubles how far they see. ``links`` is read
-    several times, so it should be a stored table.
+    A node has at most one link, and there are no cycles. ``links`` is read several times, so it
+    should be a stored table. Most nodes are leaves that nothing links to; in a large table they
+    sit out the passes and take one jump at the end.
     """
     paths = links.selectExpr("node", "target", "1 AS hops", "true AS open")
-    passed_through = links.selectExpr("target AS node").distinct()
-    relays = paths.join(passed_through, "node", "left_semi")
-    while True:
-        jumps = _JUMPS_PER_SMALL_PASS if is_too_small_to_skew(relays) else 1
-        relays, unfinished = materialize_counting(reduce(_extend, [relays] * (jumps + 1)), "open")
-        if not unfinished:
-            return _extend(paths, relays).drop("open")
+    if is_too_small_to_skew(links):
+        return _jump_to_ends(paths).drop("open")
+    relays = paths.join(links.selectExpr("target AS node").distinct(), "node", "left_semi")
+    relays = _jump_to_ends(materialize(relays))
+    return materialize(_extend(paths, relays, find_hot_keys(links, ["target"])).drop("open"))
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -44,16 +40,27 @@ def component_roots(edges: DataFrame) -> DataFrame:
     merges = edges.limit(0)
     while remaining:
         links = materialize(edges.groupBy("node").agg(F.expr("min(target) AS target")))
-        trees = materialize(follow_links(links).drop("hops"))
+        trees = follow_links(links).drop("hops")
         merges = merges.union(trees)
         edges, remaining = materialize_counting(_edges_between(trees, edges))
     return follow_links(merges).selectExpr("node", "target AS root")
 
 
-def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+def _jump_to_ends(paths: DataFrame) -> DataFrame:
+    """Extend the paths by one another until none is open; each pass at least doubles them."""
+    unfinished = True
+    while unfinished:
+        hot, extended = find_hot_keys(paths, ["target"]), paths
+        for _ in range(_JUMPS_PER_SMALL_PASS if is_too_small_to_skew(paths) else 1):
+            extended = _extend(extended, paths, hot)
+        paths, unfinished = materialize_counting(extended, "open")
+    return paths
+
+
+def _extend(paths: DataFrame, onward: DataFrame, hot: HotKeys) -> DataFrame:
     """Lengthen each path by the one that starts at its end; it stays ``open`` if that one is."""
     sequels = onward.selectExpr("node AS target", "struct(target, hops, open) AS sequel")
-    return join_per_key(paths, sequels, ["target"], "left").selectExpr(
+    return join_per_key(paths, sequels, hot, "left").selectExpr(
         "node",
         "coalesce(sequel.target, target) AS target",
         "hops + coalesce(sequel.hops, 0) AS hops",

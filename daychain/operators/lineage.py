@@ -159,7 +159,7 @@ def version_moves(lineage: DataFrame) -> DataFrame:
 
 
 def platform_rollup(lineage: DataFrame) -> DataFrame:
-    """Reports and heads per system, channel and version; ``level`` counts the columns grouped by."""
+    """Reports and heads per system, channel and version; ``level`` is how many of them are set."""
     platform = ["os", "channel", "app_version"]
     reports = lineage_candidates(lineage).select(
         "id", "checksum", "ndays_with_session_data", *platform

@@ -31,11 +31,6 @@ def ranked_days(days: DataFrame) -> DataFrame:
     return days.selectExpr("checksum", f"{RANK} AS rank").distinct()
 
 
-def day_winners(ranked: DataFrame) -> DataFrame:
-    """The best of :func:`ranked_days` for each checksum."""
-    return ranked.groupBy("checksum").agg(F.expr("min(rank) AS rank"))
-
-
 def report_outcomes(ranked: DataFrame) -> DataFrame:
     """For each report in :func:`ranked_days`, ``is_orphan`` and whether it ``is_linked`` at all."""
     held = ranked.selectExpr("rank.id", "1 AS lost", "false AS contested")

@@ -91,5 +91,7 @@ def _pair_holders(holdings: DataFrame, groups: DataFrame, tile_side: int) -> Dat
         left.repartition(tasks, *tile)
         .join(right.repartition(tasks, *tile).hint("merge"), tile)
         .where("band_a < band_b OR holder < partner")
-        .selectExpr(*groups.columns, "least(holder, partner) AS a", "greatest(holder, partner) AS b")
+        .selectExpr(
+            *groups.columns, "least(holder, partner) AS a", "greatest(holder, partner) AS b"
+        )
     )

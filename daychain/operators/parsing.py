@@ -43,7 +43,7 @@ def check_reports(
     parts: Sequence[str] = (),
     layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """As :func:`parse_reports`, adding the profile's parts, ``valid`` and the ``counters`` raised."""
+    """As :func:`parse_reports`, adding the profile's parts, ``valid`` and its ``counters``."""
     parsed = parse_reports(reports, [*profile.parts, *parts], layout)
     checked = computed_once(parsed, valid=profile.valid)
     return checked.selectExpr("*", f"{profile.counter_names()} AS counters")

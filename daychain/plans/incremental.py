@@ -72,9 +72,9 @@ class Orphans:
 
     def __init__(self, spark: SparkSession, path: str):
         winners = StructType([schemas.DAYS[name] for name in ("checksum", *RANKED_BY)])
-        orphans = schema_of(id=STRING, status=STRING)
+        ids = schema_of(id=STRING)
         self._winners = KeyedTable(spark, f"{path}/winners", winners, ["checksum"])
-        self._orphans = KeyedTable(spark, f"{path}/orphans", orphans, ["id"], rewrite_every=None)
+        self._orphans = KeyedTable(spark, f"{path}/orphans", ids, ["id"], append_only=True)
 
     def merge(self, batch: int, days: DataFrame) -> None:
         """Let the rows of ``days`` compete with the stored winners of their checksums.
@@ -90,29 +90,32 @@ class Orphans:
             .agg(F.expr("any(stored) AS stored"))
         )
         new_winners = best_per_group(rivals, ["checksum"], BEST_FIRST).where("NOT stored")
+        new_orphans = (
+            report_outcomes(rivals.selectExpr("checksum", f"{RANK} AS rank"))
+            .where("is_orphan")
+            .join(self._orphans.read(before=batch), "id", "left_anti")
+        )
         concurrently(
             days.sparkSession,
             partial(self._winners.merge, batch, new_winners),
-            lambda: self._orphans.merge(batch, self._new_orphans(batch, rivals)),
+            partial(self._orphans.merge, batch, new_orphans),
         )
 
+    def ids(self) -> DataFrame:
+        """The ``id`` of every orphan so far."""
+        return self._orphans.read().select("id")
+
     def read(self) -> DataFrame:
-        """Each orphan's ``status``: listed ``earlier``, ``displaced`` now, or so ``on_arrival``."""
-        status = f"IF(batch = {self._orphans.last_batch()}, status, 'earlier') AS status"
-        return self._orphans.read().selectExpr("id", status)
-
-    def _new_orphans(self, batch: int, rivals: DataFrame) -> DataFrame:
-        """A report that was seen before and is no orphan yet is among the stored winners."""
-        ids = rivals.select("id").distinct()
-        listed = self._orphans.read(before=batch, matching=ids)
-        seen = self._winners.read(before=batch, matching=ids).selectExpr("id", "true AS seen")
-        return (
-            report_outcomes(rivals.selectExpr("checksum", f"{RANK} AS rank"))
-            .where("is_orphan")
-            .join(listed, "id", "left_anti")
-            .join(seen.distinct(), "id", "left")
-            .selectExpr("id", "IF(seen, 'displaced', 'on_arrival') AS status")
-        )
+        """Each orphan's ``status``: listed ``earlier``, ``displaced`` now, or so ``on_arrival``.
+
+        A report that was known before the batch without being an orphan was among the winners.
+        """
+        last = self._orphans.last_batch()
+        known = self._winners.read(before=last).selectExpr("id", "true AS was_winner").distinct()
+        status = f"""CASE WHEN batch < {last} THEN 'earlier'
+                          WHEN was_winner THEN 'displaced'
+                          ELSE 'on_arrival' END AS status"""
+        return self._orphans.read().join(known, "id", "left").selectExpr("id", status)
 
 
 def _with_change(table: KeyedTable, schema: StructType, tracked: str, changed: str) -> DataFrame:

@@ -47,7 +47,7 @@ def grouping_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export two weeks of the store and remove its duplicates; each survivor has its group's size."""
+    """Export two weeks of the store, remove the duplicates, and give each survivor's group size."""
     folder = scratch_path(spark, "dedup")
     survivors, sizes = dedup.dedup_workflow(
         load_table(spark, data_dir, "report_cells"),

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A job has one session, and isolating it only slows the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The deduplicating streams remember every key for good, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

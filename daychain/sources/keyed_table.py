@@ -18,9 +18,11 @@ class KeyedTable:
     """One row per value of ``keys``, stored as one folder per batch.
 
     A batch writes only its own rows, and readers take for each key the row with the greatest
-    ``precedence``. After ``rewrite_every`` batches, if set, the whole table is written anew to keep
-    reading cheap. No folder is ever altered and unfinished ones are ignored, so a stopped merge
-    leaves the table as it was. There must be one writer at a time.
+    ``precedence``. After ``rewrite_every`` batches the whole table is written anew to keep reading
+    cheap. An ``append_only`` table is never given a key twice, so it needs neither.
+
+    No folder is ever altered and unfinished ones are ignored, so a stopped merge leaves the table
+    as it was. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -28,7 +30,8 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     precedence: str = "batch"
-    rewrite_every: int | None = 8
+    rewrite_every: int = 8
+    append_only: bool = False
 
     def last_batch(self) -> int:
         """The number of the last batch that was merged; -1 if there is none."""
@@ -44,8 +47,9 @@ class KeyedTable:
         rows = self._scan(folders)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        current = self._latest(rows) if len(folders) > 1 else rows
-        return current.selectExpr(*self.schema.names, "batch")
+        if len(folders) > 1 and not self.append_only:
+            rows = self._latest(rows)
+        return rows.selectExpr(*self.schema.names, "batch")
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Upsert ``changes``, at most one row per key; the last batch is skipped if it comes again.
@@ -63,17 +67,20 @@ class KeyedTable:
         kind, rows = _CHANGES, changes.selectExpr(*self.schema.names, f"{batch}L AS batch", deleted)
         if not live:
             kind, rows = _WHOLE, rows.where("NOT deleted")
-        elif self.rewrite_every and len(live) >= self.rewrite_every:
+        elif len(live) >= self.rewrite_every and not self.append_only:
             kind, rows = _WHOLE, self._latest(self._scan(live).unionByName(rows))
-        folder = f"{self.path}/{batch:012d}-{kind}"
+        folder = f"{self.path}/{batch:019d}-{kind}"
         run_stage(self.spark, [folder], lambda: rows.write.parquet(folder))
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The last whole copy and the changes since."""
-        finished = sorted(finished_stages(self.spark, self.path), key=_batch_of)
-        folders = [name for name in finished if before is None or _batch_of(name) < before]
-        whole = [index for index, name in enumerate(folders) if name.endswith(_WHOLE)]
-        return folders[max(whole, default=0) :]
+        live = []
+        for name in finished_stages(self.spark, self.path):
+            if before is None or _batch_of(name) < before:
+                live.append(name)
+                if name.endswith(_WHOLE):
+                    break
+        return live
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, *schema_of(batch=BIGINT, deleted=BOOLEAN)])

@@ -29,5 +29,6 @@ def write_sequence_files(reports: DataFrame, path: str, *, codec: str = SNAPPY_C
 
 def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder or glob of SequenceFiles with text keys and values as ``id`` and ``val``."""
-    records = spark.sparkContext.sequenceFile(path, _TEXT, _TEXT)
+    context = spark.sparkContext
+    records = context.sequenceFile(path, _TEXT, _TEXT, minSplits=context.defaultParallelism)
     return spark.createDataFrame(records, REPORTS, verifySchema=False)

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -12,6 +12,8 @@ from daychain.sources.files import Files
 
 RECEIPT_FILE = "_finished.json"
 
+_RECORDS_FOLDER = ".stages"
+
 log = logging.getLogger(__name__)
 
 
@@ -59,20 +61,18 @@ def run_stage(
     return Stage(receipt["token"], result)
 
 
-def finished_stages(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that a stage has finished."""
+def finished_stages(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The names of the folders in ``parent`` that a stage has finished, the greatest first."""
     files = Files(spark)
-    return [
-        name
-        for name in files.names_in(parent)
-        if not name.startswith(".") and files.exists(f"{parent}/{name}/{RECEIPT_FILE}")
-    ]
+    for name in reversed(files.names_in(parent)):
+        if name != _RECORDS_FOLDER and files.exists(f"{parent}/{name}/{RECEIPT_FILE}"):
+            yield name
 
 
 def _claim(files: Files, output: str) -> None:
     """Make way for ``output``, noting beforehand that whatever appears there is a stage's."""
     parent, separator, name = output.rstrip("/").rpartition("/")
-    record = f"{parent}{separator}.stages/{name}"
+    record = f"{parent}{separator}{_RECORDS_FOLDER}/{name}"
     if not files.exists(output):
         files.touch(f"{record}.started")
     elif files.exists(f"{record}.started"):

@@ -2,19 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from daychain import schemas
 from daychain.operators.lineage import lineage_candidates, mark_continued
 from daychain.operators.orphans import RANKED_BY
 from daychain.plans.incremental import Orphans
+from daychain.schemas import INT, STRING, schema_of
 from daychain.sources.keyed_table import KeyedTable
 from daychain.sources.scratch import materialize
 from daychain.streaming.base import StreamJob
 
-_HEADS = StructType(
-    [schemas.LINEAGE[name] for name in ("id", "checksum", "checksum_all", "ndays_with_session_data")]
-)
+_HEADS = schema_of(id=STRING, checksum=STRING, checksum_all=STRING, ndays_with_session_data=INT)
 
 
 class CurrentHeads(StreamJob):
@@ -48,7 +45,7 @@ class OrphanAlerts(StreamJob):
     """Appends each report's id to ``<output>/orphans`` in the batch of day rows where it loses."""
 
     def read(self) -> DataFrame:
-        return Orphans(self.spark, self.output).read().select("id")
+        return Orphans(self.spark, self.output).ids()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         def merge(days: DataFrame, batch: int) -> None:

@@ -16,7 +16,7 @@ from tests.support import builders
 from tests.support.builders import ODD_DATES, PREVIOUS, day, day_row, lineage_row
 
 BROKEN_PAYLOADS = [None, "", " ", "null", "[]", "2", '{"version":2', "<html>", '{"version":2} x']
-TEXTS = ["release", "Release", "release ", "", "UA", "0", "é", "é", 'a\t"b"\\\r\n']
+TEXTS = ["release", "Release", "release ", "", "UA", "0", "\u00e9", "e\u0301", 'a\t"b"\\\r\n']
 CODES = [None, -1, 0, 99999, 20140230, 20130523, *range(20140201, 20140228, 3), 2**31 - 1]
 PINGS = [None, *ODD_DATES[:6], "🦉", "～", "2014-02-11", "2014-02-12", "2014-03-01", "2014-03-01"]
 
@@ -146,12 +146,14 @@ def _payloads(rng: random.Random, count: int) -> list[str | None]:
         *builders.single_faults(builders.mobile_report()),
     ]
 
+    def content(client: int, n: int) -> dict:
+        unusual = [day(client, n, crashes=1), day(9), {PREVIOUS: {"_v": 3}}, {}]
+        return rng.choice([day(client, n)] * 7 + unusual)
+
     def history() -> dict:
         client, start = rng.choice([0, 0, 0, 0, *range(1, 9)]), rng.choice([0, 0, 0, 1, 3])
         days = {
-            str(date(2013, 9, 1) + timedelta(days=27 * n + client)): rng.choice(
-                [*[day(client, n)] * 7, day(client, n, crashes=1), day(9), {PREVIOUS: {"_v": 3}}, {}]
-            )
+            str(date(2013, 9, 1) + timedelta(days=27 * n + client)): content(client, n)
             for n in range(start, start + rng.randrange(6))
         }
         return builders.desktop_report(days, rng.choice(["2014-01-05", "2014-01-09", *PINGS[:4]]))

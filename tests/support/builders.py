@@ -27,7 +27,8 @@ ABSENT = object()
 
 ODD_VALUES = [
     *(ABSENT, None, "", "word", " 4", "+4", "007", "-3", "4.0", "٤", "2", "3", "tab\there"),
-    *(0, 1, 3, -1, 2**31 - 1, 2**31, 10**25, 2.5, True, [], [1, "2"], {}, {"b": 1, "a": {"é": None}}),
+    *(0, 1, 3, -1, 2**31 - 1, 2**31, 10**25, 2.5, True),
+    *([], [1, "2"], {}, {"b": 1, "a": {"é": None}}),
 ]
 ODD_DATES = [
     *("", "_v", "2014-3-1", "2014/03/01", "2014-03-01 ", "2014-03-0\n", "2014-03-01\n"),
@@ -113,7 +114,7 @@ def respelled(report: dict, rng: random.Random) -> str:
 
 
 def single_faults(report: dict) -> Iterator[dict]:
-    """``report`` with each of its members in turn replaced by each odd value, and with odd dates."""
+    """``report`` with each member in turn replaced by each odd value, and with odd dates."""
     for path in _member_paths(report):
         for value in ODD_VALUES:
             yield changed(report, path, value)

@@ -78,4 +78,5 @@ def test_orders(spark, ordering, kind, in_order):
 
 def test_any_text_can_be_quoted(spark):
     text = "it's a `\\n` \\' test\n"
-    assert spark.sql(f"SELECT {literal(text)} AS {identifier(text)}").first().asDict() == {text: text}
+    row = spark.sql(f"SELECT {literal(text)} AS {identifier(text)}").first()
+    assert row.asDict() == {text: text}

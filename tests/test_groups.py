@@ -50,9 +50,9 @@ def test_a_rule_sees_one_row_per_value_in_order_and_may_stop_early(spark):
     def second_and_third(group):
         return ({**row, "double": 2 * row["n"]} for row in islice(group, 1, 3))
 
-    rows = [("a", 4, "z"), ("a", 1, "x"), ("a", 2, "x"), ("a", 3, None), ("a", 5, "y"), ("b", 1, "x")]
+    rows = [("a", 4, "z"), ("a", 1, "x"), ("a", 2, "x"), ("a", 3, None), ("a", 5, "y")]
     chosen = select_per_group(
-        frame(spark, ROWS, rows),
+        frame(spark, ROWS, [*rows, ("b", 1, "x")]),
         ["key"],
         ["n"],
         second_and_third,
@@ -100,7 +100,8 @@ def test_positions_and_neighbours_equal_those_of_a_plain_sort(spark, request, sp
     for _, members in groupby(sorted(rows, key=lambda r: (r[0] or "", -r[1])), lambda r: r[0]):
         group = [(None,) * 3, *members, (None,) * 3]
         size = len(group) - 2
-        expected += [(*group[i], i, size, group[i - 1][2], group[i + 1][1]) for i in range(1, size + 1)]
+        for position, (before, row, after) in enumerate(zip(group, group[1:], group[2:]), start=1):
+            expected.append((*row, position, size, before[2], after[1]))
 
     with_copies = frame(spark, ROWS, rows + rows[:100] + [rows[0]] * 500)
     numbered = number_in_groups(

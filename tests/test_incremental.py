@@ -43,7 +43,11 @@ def test_merging_a_slice_twice_gives_the_same_rows(spark, output):
     snapshot = Snapshot(spark, output)
     snapshot.merge(0, frame(spark, schemas.CELLS, [("a", 5, "x"), ("b", 5, "x")]))
     later = frame(spark, schemas.CELLS, [("a", 4, "late"), ("b", 6, None), ("c", 6, "x")])
-    expected = [("a", 5, "x", "kept", 5), ("b", 6, None, "updated", 5), ("c", 6, "x", "inserted", None)]
+    expected = [
+        ("a", 5, "x", "kept", 5),
+        ("b", 6, None, "updated", 5),
+        ("c", 6, "x", "inserted", None),
+    ]
     for _ in range(2):
         snapshot.merge(1, later)
         assert_same_rows(snapshot.read().collect(), expected)

@@ -64,7 +64,8 @@ def test_startup_times_are_predicted_better_than_by_hardware_alone(spark, sample
 
 def test_a_single_training_report_is_enough_to_predict(spark):
     pings = ["2014-01-05", "2014-03-01"]
-    reports = frame(spark, schemas.REPORTS, [(p, json.dumps(desktop_report(ping=p))) for p in pings])
+    rows = [(ping, json.dumps(desktop_report(ping=ping))) for ping in pings]
+    reports = frame(spark, schemas.REPORTS, rows)
     [row] = predict_startup_times(reports, AS_OF, train_before=date(2014, 2, 1)).collect()
     assert row.predicted_ms == pytest.approx(700)
     assert predict_startup_times(reports, AS_OF, train_before=date(2014, 1, 1)).collect() == []
@@ -116,7 +117,8 @@ def uploads_of(client: int, rng: random.Random) -> list[tuple]:
 def test_clients_that_forget_their_days_are_linked(spark):
     rng = random.Random(0)
     uploads = [upload for client in range(400) for upload in uploads_of(client, rng)]
-    reports = frame(spark, schemas.REPORTS, [*uploads, *uploads[:9], ("broken", "{"), ("none", None)])
+    odd_rows = [*uploads[:9], ("broken", "{"), ("none", None)]
+    reports = frame(spark, schemas.REPORTS, uploads + odd_rows)
     links = [(a.split("/"), b.split("/")) for a, b, _ in link_reports(reports).collect()]
     right = [(a, b) for a, b in links if a[0] == b[0]]
     assert len(right) >= 0.95 * len(links)

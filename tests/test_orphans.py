@@ -52,7 +52,8 @@ def test_only_the_losing_row_of_a_report_is_listed(spark):
 
 def test_a_day_is_lost_if_only_orphans_hold_it(spark):
     lost = orphans.lost_days(frame(spark, schemas.DAYS, CONTEST)).where("id IN ('b', 'd', 'i')")
-    assert_same_rows(lost.collect(), [("b", 3, 2, "a", 1), ("d", 1, 1, "b", 1), ("i", 1, 1, "f", 0)])
+    expected = [("b", 3, 2, "a", 1), ("d", 1, 1, "b", 1), ("i", 1, 1, "f", 0)]
+    assert_same_rows(lost.collect(), expected)
 
 
 def test_successors_are_followed_along_a_long_chain(spark):
@@ -63,7 +64,8 @@ def test_successors_are_followed_along_a_long_chain(spark):
 
 def test_a_long_chain_is_one_cluster_whatever_its_ranks(spark):
     merits = random.Random(0).sample(range(600), 600)
-    clusters = clients.client_clusters(frame(spark, schemas.DAYS, [*chain(merits), day_row("z", "")]))
+    rows = [*chain(merits), day_row("z", "")]
+    clusters = clients.client_clusters(frame(spark, schemas.DAYS, rows))
     expected = [(f"r{n:04d}", "r0000", 600, f"r{merits.index(599):04d}") for n in range(600)]
     assert_same_rows(clusters.collect(), [*expected, ("z", "z", 1, "z")])
 
@@ -71,7 +73,8 @@ def test_a_long_chain_is_one_cluster_whatever_its_ranks(spark):
 @pytest.mark.parametrize("block_size", [400, 10_000])
 def test_every_other_report_of_a_long_chain_is_kept(spark, block_size):
     rows = chain(range(1000)) + chain(range(7), "s")
-    verdicts = clients.non_overlapping_keepers(frame(spark, schemas.DAYS, rows), block_size).collect()
+    days = frame(spark, schemas.DAYS, rows)
+    verdicts = clients.non_overlapping_keepers(days, block_size).collect()
     assert sum(row.kept for row in verdicts) == 504
     assert_same_rows(verdicts, plain_days.keepers(rows))
 
@@ -97,7 +100,8 @@ def test_keepers_of_the_sample_table(spark, sample_dir):
 def test_tiles_yield_every_pair_exactly_once(spark):
     days = {"2014-03-01": day(1), "2014-03-02": day(2)}
     ids = [f"r{n:02d}" for n in range(30)]
-    reports = frame(spark, schemas.REPORTS, [(i, json.dumps(desktop_report(days))) for i in ids * 2])
+    payload = json.dumps(desktop_report(days))
+    reports = frame(spark, schemas.REPORTS, [(name, payload) for name in ids * 2])
     pairs = list(combinations(ids, 2))
     linked = overlap.linked_pairs(reports, tile_side=4).collect()
     assert_same_rows(linked, [(*pair, key) for pair in pairs for key in days])

@@ -51,7 +51,7 @@ def reports(spark, awkward_dir):
 
 
 def test_an_export_takes_the_newest_cell_inside_its_half_open_range(spark, output):
-    stored = [("a", 100, "old"), ("a", 150, None), ("a", 200, "late"), ("b", 100, "x"), ("c", 200, "")]
+    stored = [("a", 100, "w"), ("a", 150, None), ("a", 200, "y"), ("b", 100, "x"), ("c", 200, "z")]
     exported = exports.export_text(frame(spark, schemas.CELLS, stored), 100, 200, output)
     assert_same_rows(exported.collect(), [("a", None), ("b", "x")])
     assert {path.suffix for path in parts(output)} == {".snappy"}
@@ -111,7 +111,7 @@ def test_every_upload_is_either_accepted_or_quarantined(spark, cells, output):
     assert_same_rows(rejected + accepted, cells.distinct().collect())
 
 
-def test_duplicate_removal_writes_survivors_sizes_and_counters(spark, awkward_dir, tmp_path, output):
+def test_dedup_writes_survivors_sizes_and_counters(spark, awkward_dir, tmp_path, output):
     lines = load_table(spark, awkward_dir, "export_lines")
     lines.repartition(3).write.text(str(tmp_path / "raw"), compression="snappy")
     reports = split_lines(lines, schemas.REPORTS)
@@ -146,33 +146,34 @@ def test_other_cleanup_rules_reuse_the_export(spark, tmp_path, output):
     assert parts(f"{tmp_path}/raw") == export
 
 
-WORKFLOWS = {
-    "warehouse": (
-        lambda cells, out: warehouse.warehouse_workflow(cells, *ALL_TIME, AS_OF, out).addons,
-        (warehouse, "addon_report"),
-        (".pq", "-addons"),
-    ),
-    "dedup": (
-        lambda cells, out: dedup.dedup_workflow(cells, *ALL_TIME, AS_OF, AS_OF, out + "-raw", out)[0],
-        (dedup, "remove_duplicates"),
-        ("-raw", ""),
-    ),
-    "lineage": (
-        lambda cells, out: lineage.lineage_workflow(cells, *ALL_TIME, AS_OF, AS_OF, out),
-        (lineage, "export_lineage"),
-        (".seq", "-heads"),
-    ),
-    "all_days": (
-        lambda cells, out: all_days.all_days_workflow(cells, *ALL_TIME, out),
-        (all_days, "export_day_hashes"),
-        (".seq", "-orphans"),
-    ),
-}
-
-
-@pytest.mark.parametrize("name", WORKFLOWS)
-def test_a_stopped_workflow_resumes_at_its_unfinished_stage(spark, cells, output, monkeypatch, name):
-    run, second_stage, (first_output, last_output) = WORKFLOWS[name]
+def run_warehouse(cells, output):
+    return warehouse.warehouse_workflow(cells, *ALL_TIME, AS_OF, output).addons
+
+
+def run_dedup(cells, output):
+    return dedup.dedup_workflow(cells, *ALL_TIME, AS_OF, AS_OF, output + "-raw", output).survivors
+
+
+def run_lineage(cells, output):
+    return lineage.lineage_workflow(cells, *ALL_TIME, AS_OF, AS_OF, output)
+
+
+def run_all_days(cells, output):
+    return all_days.all_days_workflow(cells, *ALL_TIME, output)
+
+
+@pytest.mark.parametrize(
+    "run, second_stage, first_output, last_output",
+    [
+        (run_warehouse, (warehouse, "addon_report"), ".pq", "-addons"),
+        (run_dedup, (dedup, "remove_duplicates"), "-raw", ""),
+        (run_lineage, (lineage, "export_lineage"), ".seq", "-heads"),
+        (run_all_days, (all_days, "export_day_hashes"), ".seq", "-orphans"),
+    ],
+)
+def test_a_workflow_resumes_at_its_unfinished_stage(
+    spark, cells, output, monkeypatch, run, second_stage, first_output, last_output
+):
     expected = run(cells, output + "-whole").collect()
 
     stop_after(monkeypatch, *second_stage)
@@ -191,7 +192,8 @@ def test_a_stopped_workflow_resumes_at_its_unfinished_stage(spark, cells, output
 def test_purging_splits_the_ids_and_a_second_purge_removes_nothing(spark, reports, output):
     kept = all_days.purge_orphans(reports, output)
     removed = spark.read.parquet(output + "-removed")
-    assert_same_rows(kept.select("id").union(removed).collect(), set(reports.select("id").collect()))
+    every_id = set(reports.select("id").collect())
+    assert_same_rows(kept.select("id").union(removed).collect(), every_id)
     assert removed.count() > 0
     assert all_days.purge_orphans(kept, output + "2").count() == kept.count()
 
