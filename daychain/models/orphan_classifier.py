@@ -17,6 +17,15 @@ from daychain.sources.scratch import materialize
 _FOLDS = 2
 _UNINFORMED_SCORE = 0.5
 
+_INPUTS = (
+    "thisping",
+    "lastping",
+    "ndays",
+    "ndays_with_session_data",
+    "channel",
+    "app_build_id",
+    *TIMING_COLUMNS,
+)
 _THIS_DAY = "unix_date(try_cast(thisping AS DATE))"
 _LAST_DAY = "unix_date(try_cast(lastping AS DATE))"
 _FEATURES = (
@@ -69,5 +78,7 @@ def score_orphans(days: DataFrame, model_path: str) -> DataFrame:
 
 
 def _described_reports(days: DataFrame) -> DataFrame:
-    best_rows = best_per_group(days, ["id"], [*BEST_FIRST, "checksum"])
+    """The ``features`` of each report's best row; as a rule all its rows say the same."""
+    variants = days.select("id", *_INPUTS).distinct()
+    best_rows = best_per_group(variants, ["id"], [*BEST_FIRST, *_INPUTS])
     return with_features(best_rows, _FEATURES).select("id", "features")

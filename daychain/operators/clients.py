@@ -1,8 +1,7 @@
 """Follow shared days from report to report, through chains of any length.
 
-A report is a node named by the rank of its best row, so the smaller node is the better report.
-Reports are never paired up: each is tied to the best holder of each of its days, which connects
-the same reports with one edge per day row.
+Here a report ranks as its best row. Reports are never paired up: each is tied to the best holder of
+each of its days, which connects the same reports with one edge per day row.
 """
 
 import math
@@ -22,31 +21,26 @@ REPORTS_PER_BLOCK = 20_000
 
 def client_clusters(days: DataFrame) -> DataFrame:
     """For each report, the smallest id, the size and the best report of its cluster."""
-    reports = _ranked_reports(days)
-    roots = component_roots(_edges(reports).distinct())
-    members = materialize(
-        reports.join(roots, "node", "left").selectExpr(
-            "node.id", "coalesce(root, node).id AS head_id"
-        )
-    )
-    clusters = members.groupBy("head_id").agg(
-        F.expr("min(id) AS cluster_id"), F.expr("count(*) AS cluster_size")
+    members = materialize(_with_roots(_ranked_reports(days)).select("id", "rank", "root"))
+    clusters = members.groupBy("root").agg(
+        F.expr("min(id) AS cluster_id"),
+        F.expr("count(*) AS cluster_size"),
+        F.expr("min(rank).id AS head_id"),
     )
-    clustered = join_per_key(members, clusters, ["head_id"])
-    return clustered.select("id", "cluster_id", "cluster_size", "head_id")
+    return join_per_key(members.drop("rank"), clusters, ["root"]).drop("root")
 
 
 def final_successors(days: DataFrame) -> DataFrame:
     """For each report, the best one that shares a day with it, and where such steps end."""
     reports = _ranked_reports(days)
-    links = materialize(_edges(reports).groupBy("node").agg(F.expr("min(target) AS target")))
+    links = materialize(_successor_links(_defeats(reports)))
     return (
-        reports.join(links.withColumnRenamed("target", "successor"), "node", "left")
-        .join(follow_links(links), "node", "left")
+        reports.join(links.selectExpr("node AS id", "target AS successor"), "id", "left")
+        .join(follow_links(links).withColumnRenamed("node", "id"), "id", "left")
         .selectExpr(
-            "node.id",
-            "coalesce(successor, node).id AS successor_id",
-            "coalesce(target, node).id AS final_id",
+            "id",
+            "coalesce(successor, id) AS successor_id",
+            "coalesce(target, id) AS final_id",
             "coalesce(hops, 0) AS hops",
         )
     )
@@ -60,45 +54,63 @@ def non_overlapping_keepers(days: DataFrame, block_size: int = REPORTS_PER_BLOCK
     ``block_size`` reports, so a long chain needs a pass per block and not one per link.
     """
     reports = _ranked_reports(days)
-    kept = materialize(reports.join(_edges(reports), "node", "left_anti"))
+    beaten = _defeats(reports).select("id").distinct()
+    kept = materialize(reports.join(beaten, "id", "left_anti"))
     undecided, remaining = materialize_counting(_untouched_by(kept, reports))
     while remaining:
         chosen = materialize(_walk_blocks(_in_blocks(undecided, remaining, block_size)))
-        kept = kept.union(chosen)
+        kept = kept.unionByName(chosen)
+        if remaining <= block_size:
+            break
         undecided, remaining = materialize_counting(_untouched_by(chosen, undecided))
     return _best_keepers(kept, reports).selectExpr(
-        "node.id", "keeper = node AS kept", "nullif(keeper.id, node.id) AS blocked_by"
+        "id", "keeper = id AS kept", "nullif(keeper, id) AS blocked_by"
     )
 
 
 def _ranked_reports(days: DataFrame) -> DataFrame:
-    """One row per report: its ``node`` and its ``checksums``, which all came from one payload."""
-    reports = days.groupBy("id").agg(
-        F.expr(f"min({RANK}) AS node"), F.expr("collect_set(checksum) AS checksums")
+    """Each report's ``rank`` and its ``checksums``, which are few as they come from one payload."""
+    return materialize(
+        days.groupBy("id").agg(
+            F.expr(f"min({RANK}) AS rank"), F.expr("collect_set(checksum) AS checksums")
+        )
     )
-    return materialize(reports.drop("id"))
 
 
 def _holdings(reports: DataFrame, *columns: str) -> DataFrame:
-    return reports.selectExpr("node", *columns, "explode(checksums) AS checksum")
+    return reports.selectExpr(*columns, "explode(checksums) AS checksum")
+
 
+def _defeats(reports: DataFrame) -> DataFrame:
+    """For every day that a report loses, its ``id`` and the rank of the ``winner``."""
+    winners = _holdings(reports, "rank").groupBy("checksum").agg(F.expr("min(rank) AS winner"))
+    contests = join_per_key(_holdings(reports, "id"), winners, ["checksum"])
+    return contests.where("id != winner.id").drop("checksum")
 
-def _edges(reports: DataFrame) -> DataFrame:
-    """An edge from each report to the best holder of every day that it loses."""
-    holdings = _holdings(reports)
-    best = holdings.groupBy("checksum").agg(F.expr("min(node) AS target"))
-    return join_per_key(holdings, best, ["checksum"]).where("node != target").drop("checksum")
+
+def _successor_links(defeats: DataFrame) -> DataFrame:
+    return defeats.groupBy(F.expr("id AS node")).agg(F.expr("min(winner).id AS target"))
+
+
+def _with_roots(reports: DataFrame) -> DataFrame:
+    """Add ``root``, which is the same for reports exactly if shared days connect them.
+
+    Most clusters lead up to a single best report, so merging along successors leaves little to do.
+    """
+    defeats = materialize(_defeats(reports).distinct())
+    edges = defeats.selectExpr("id AS node", "winner.id AS target")
+    roots = component_roots(edges, _successor_links(defeats)).withColumnRenamed("node", "id")
+    return reports.join(roots, "id", "left").withColumn("root", F.expr("coalesce(root, id)"))
 
 
 def _best_keepers(kept: DataFrame, reports: DataFrame) -> DataFrame:
     """For each report with a day of a kept report, itself included, the best such ``keeper``."""
-    owners = _holdings(kept).withColumnRenamed("node", "keeper")
-    touched = join_per_key(_holdings(reports), owners, ["checksum"])
-    return touched.groupBy("node").agg(F.expr("min(keeper) AS keeper"))
+    touched = join_per_key(_holdings(reports, "id"), _holdings(kept, "rank"), ["checksum"])
+    return touched.groupBy("id").agg(F.expr("min(rank).id AS keeper"))
 
 
 def _untouched_by(kept: DataFrame, reports: DataFrame) -> DataFrame:
-    return reports.join(_best_keepers(kept, reports), "node", "left_anti")
+    return reports.join(_best_keepers(kept, reports), "id", "left_anti")
 
 
 def _in_blocks(reports: DataFrame, count: int, block_size: int) -> DataFrame:
@@ -109,18 +121,18 @@ def _in_blocks(reports: DataFrame, count: int, block_size: int) -> DataFrame:
     if count <= block_size:
         return reports.selectExpr("*", "0 AS block", "false AS waits")
     placed = materialize(
-        reports.join(component_roots(_edges(reports).distinct()), "node", "left")
-        .repartitionByRange(math.ceil(count / block_size), F.expr("coalesce(root, node)"), "node")
-        .selectExpr("node", "checksums", "spark_partition_id() AS block")
+        _with_roots(reports)
+        .repartitionByRange(math.ceil(count / block_size), "root", "rank")
+        .selectExpr(*reports.columns, "spark_partition_id() AS block")
     )
-    holdings = _holdings(placed, "block")
+    holdings = _holdings(placed, "id", "block")
     first_blocks = holdings.groupBy("checksum").agg(F.expr("min(block) AS first_block"))
     waiting = (
         join_per_key(holdings, first_blocks, ["checksum"])
-        .groupBy("node")
+        .groupBy("id")
         .agg(F.expr("any(first_block < block) AS waits"))
     )
-    return placed.join(waiting, "node")
+    return placed.join(waiting, "id")
 
 
 def _walk_blocks(blocks: DataFrame) -> DataFrame:
@@ -138,5 +150,5 @@ def _walk_blocks(blocks: DataFrame) -> DataFrame:
                 taken.update(checksums)
                 yield report
 
-    kept = select_per_group(blocks, ["block"], ["node"], keep_greedily, one_per=None)
-    return kept.select("node", "checksums")
+    kept = select_per_group(blocks, ["block"], ["rank"], keep_greedily, one_per=None)
+    return kept.drop("block", "waits")

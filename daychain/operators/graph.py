@@ -1,9 +1,11 @@
 """Follow links of any length in a logarithmic number of passes.
 
-Nodes may be of any type that can be ordered. Every pass is written to the shared folder, so plans
-stay short and a lost executor costs one pass at most.
+Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass
+at most.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,21 +31,21 @@ def follow_links(links: DataFrame) -> DataFrame:
     return materialize(_extend(paths, relays, find_hot_keys(links, ["target"])).drop("open"))
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
-    """The smallest node of each connected component, as ``(node, root)`` for all its other nodes.
+def component_roots(edges: DataFrame, links: DataFrame) -> DataFrame:
+    """One node of each connected component, as ``(node, root)`` for all its other nodes.
 
-    ``edges`` holds distinct ``(node, target)`` with the target the smaller. In each pass every node
-    joins its smallest neighbour and the trees so formed shrink to their roots, which at least
-    halves a component in two passes.
+    Each pass shrinks the trees that some links form to their roots. The first takes ``links``, any
+    choice from the ``(node, target)`` ``edges`` that :func:`follow_links` accepts. After that every
+    node links to its smallest neighbour, which at least halves a component in two passes.
     """
-    edges, remaining = materialize_counting(edges)
-    merges = edges.limit(0)
-    while remaining:
-        links = materialize(edges.groupBy("node").agg(F.expr("min(target) AS target")))
-        trees = follow_links(links).drop("hops")
-        merges = merges.union(trees)
+    merges = []
+    while True:
+        trees = follow_links(materialize(links)).drop("hops")
+        merges.append(trees)
         edges, remaining = materialize_counting(_edges_between(trees, edges))
-    return follow_links(merges).selectExpr("node", "target AS root")
+        if not remaining:
+            return reduce(_carry_on, reversed(merges)).selectExpr("node", "target AS root")
+        links = edges.groupBy("node").agg(F.expr("min(target) AS target"))
 
 
 def _jump_to_ends(paths: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def _extend(paths: DataFrame, onward: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def _edges_between(trees: DataFrame, edges: DataFrame) -> DataFrame:
-    """Move both ends of each edge to the roots of their trees, dropping edges within a tree."""
+    """The edges between the roots of ``trees``, each pointing to its smaller end."""
     moved = edges
     for end in ("node", "target"):
         roots = trees.selectExpr(f"node AS {end}", f"target AS {end}_root")
@@ -77,3 +79,10 @@ def _edges_between(trees: DataFrame, edges: DataFrame) -> DataFrame:
     ends = "coalesce(node_root, node), coalesce(target_root, target)"
     moved = moved.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS target")
     return moved.where("node != target").distinct()
+
+
+def _carry_on(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The merges of both, with the roots of ``earlier`` replaced by those they went into later."""
+    roots = later.selectExpr("node AS target", "target AS root")
+    carried = join_per_key(earlier, roots, ["target"], "left")
+    return carried.selectExpr("node", "coalesce(root, target) AS target").union(later)

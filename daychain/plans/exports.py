@@ -38,6 +38,7 @@ def backfill(
 
     Slices are ``slice_days`` long and one of them starts on ``origin``. Finished slices are skipped
     and unfinished ones replaced. ``max_slices`` ends a run early, to spread the work over several.
+    Each slice's bounds reach the scan, so a store in order of arrival is read about once in all.
     """
     if slice_days < 1:
         raise ValueError(f"a slice must be at least one day long, not {slice_days}")

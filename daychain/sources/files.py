@@ -67,7 +67,8 @@ class Files:
 
 def reads_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether ``rows`` is known to come from a few files of at most ``limit`` bytes in all."""
-    addresses = rows.inputFiles()
+    # The Python method would fetch every name with a call of its own, even if there are millions.
+    addresses = rows._jdf.inputFiles()
     if not 0 < len(addresses) <= _MOST_FILES_TO_MEASURE:
         return False
     files = Files(rows.sparkSession)

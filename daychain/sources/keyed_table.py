@@ -22,7 +22,8 @@ class KeyedTable:
     cheap. An ``append_only`` table is never given a key twice, so it needs neither.
 
     No folder is ever altered and unfinished ones are ignored, so a stopped merge leaves the table
-    as it was. There must be one writer at a time.
+    as it was. There must be one writer at a time. Folders before the last two whole copies are no
+    longer read, and can be expired.
     """
 
     spark: SparkSession
