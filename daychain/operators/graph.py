@@ -85,4 +85,4 @@ def _carry_on(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """The merges of both, with the roots of ``earlier`` replaced by those they went into later."""
     roots = later.selectExpr("node AS target", "target AS root")
     carried = join_per_key(earlier, roots, ["target"], "left")
-    return carried.selectExpr("node", "coalesce(root, target) AS target").union(later)
+    return materialize(carried.selectExpr("node", "coalesce(root, target) AS target").union(later))

@@ -16,8 +16,8 @@ from daychain.operators.groups import best_per_group
 from daychain.operators.lineage import COMPLETENESS, head_records
 from daychain.operators.orphans import BEST_FIRST, RANK, RANKED_BY, report_outcomes
 from daychain.operators.snapshots import newest_cells
+from daychain.plans.keyed_table import KeyedTable
 from daychain.schemas import BIGINT, STRING, schema_of
-from daychain.sources.keyed_table import KeyedTable
 from daychain.sources.scratch import materialize
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daychain.operators.skew import HotKeys, join_per_key
 from daychain.schemas import BIGINT, BOOLEAN, schema_of
+from daychain.sources.files import Files
 from daychain.sources.stages import finished_stages, run_stage
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -18,8 +20,9 @@ class KeyedTable:
     """One row per value of ``keys``, stored as one folder per batch.
 
     A batch writes only its own rows, and readers take for each key the row with the greatest
-    ``precedence``. After ``rewrite_every`` batches the whole table is written anew to keep reading
-    cheap. An ``append_only`` table is never given a key twice, so it needs neither.
+    ``precedence``. To keep reading cheap, the whole table is written anew once there are
+    ``min_changes`` such folders and they outweigh the last whole copy. An ``append_only`` table is
+    never given a key twice, so it needs neither.
 
     No folder is ever altered and unfinished ones are ignored, so a stopped merge leaves the table
     as it was. There must be one writer at a time. Folders before the last two whole copies are no
@@ -31,7 +34,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     precedence: str = "batch"
-    rewrite_every: int = 8
+    min_changes: int = 8
     append_only: bool = False
 
     def last_batch(self) -> int:
@@ -42,12 +45,14 @@ class KeyedTable:
         """The rows, each with the ``batch`` that wrote it.
 
         ``before`` gives the table as that batch found it. With ``matching``, stored rows that agree
-        with none of its rows are passed over at once, which spares shuffling them.
+        with none of its distinct rows are passed over at once, which spares shuffling them.
         """
         folders = self._live_folders(before)
         rows = self._scan(folders)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            on_keys = matching.columns == list(self.keys)
+            keys = HotKeys(self.keys) if on_keys else matching.columns
+            rows = join_per_key(rows, matching, keys, "left_semi")
         if len(folders) > 1 and not self.append_only:
             rows = self._latest(rows)
         return rows.selectExpr(*self.schema.names, "batch")
@@ -68,13 +73,13 @@ class KeyedTable:
         kind, rows = _CHANGES, changes.selectExpr(*self.schema.names, f"{batch}L AS batch", deleted)
         if not live:
             kind, rows = _WHOLE, rows.where("NOT deleted")
-        elif len(live) >= self.rewrite_every and not self.append_only:
+        elif self._is_due_for_rewrite(live):
             kind, rows = _WHOLE, self._latest(self._scan(live).unionByName(rows))
         folder = f"{self.path}/{batch:019d}-{kind}"
         run_stage(self.spark, [folder], lambda: rows.write.parquet(folder))
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last whole copy and the changes since."""
+        """The latest changes, newest first, and then the whole copy that they apply to."""
         live = []
         for name in finished_stages(self.spark, self.path):
             if before is None or _batch_of(name) < before:
@@ -83,6 +88,13 @@ class KeyedTable:
                     break
         return live
 
+    def _is_due_for_rewrite(self, live: Sequence[str]) -> bool:
+        if self.append_only or len(live) <= self.min_changes:
+            return False
+        files = Files(self.spark)
+        *changes, whole = (files.size(f"{self.path}/{name}") for name in live)
+        return sum(changes) >= whole
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, *schema_of(batch=BIGINT, deleted=BOOLEAN)])
         rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))

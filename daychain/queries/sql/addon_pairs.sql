@@ -1,6 +1,7 @@
 WITH @installs,
 owned AS (
-    SELECT *, count(*) OVER (PARTITION BY name) AS reports FROM (SELECT DISTINCT id, name FROM installs)
+    SELECT *, count(*) OVER (PARTITION BY name) AS reports
+    FROM (SELECT DISTINCT id, name FROM installs)
 ),
 pairs AS (
     SELECT a.name AS name_a, b.name AS name_b, count(*) AS together,

@@ -1,2 +1,3 @@
 WITH @dedup_rows
-SELECT this_code, last_code, checksum, count(*) AS cnt FROM dedup_rows WHERE checksum <> '' GROUP BY ALL
+SELECT this_code, last_code, checksum, count(*) AS cnt
+FROM dedup_rows WHERE checksum <> '' GROUP BY ALL

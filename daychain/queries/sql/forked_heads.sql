@@ -4,6 +4,7 @@ SELECT * EXCLUDE (place),
 FROM candidates a
 WHERE NOT EXISTS (
     FROM candidates b
-    WHERE b.checksum = a.checksum AND b.place < a.place AND starts_with(b.checksum_all, a.checksum_all)
+    WHERE b.checksum = a.checksum AND b.place < a.place
+      AND starts_with(b.checksum_all, a.checksum_all)
 )
 QUALIFY head_rank <= 3

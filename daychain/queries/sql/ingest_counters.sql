@@ -9,4 +9,5 @@ SELECT profile, 'v' || version AS counter, count(*) AS n
 FROM judged WHERE version IS NOT NULL GROUP BY ALL
 UNION ALL
 SELECT profile, 'errors', count(*)
-FROM judged WHERE NOT valid AND (profile = 'wide' OR version IS NULL OR version = 2) GROUP BY profile
+FROM judged WHERE NOT valid AND (profile = 'wide' OR version IS NULL OR version = 2)
+GROUP BY profile

@@ -5,7 +5,10 @@ anchors AS (
         d.key || d.content FOR d IN active_days
         IF d.code >= 20130523 AND d.key >= (DATE '2014-03-06' - lookback_days)::VARCHAR
     ][1] AS anchor
-    FROM (SELECT active_days, unnest([30, 60, 90, 180]) AS lookback_days FROM parsed WHERE lineage_valid)
+    FROM (
+        SELECT active_days, unnest([30, 60, 90, 180]) AS lookback_days
+        FROM parsed WHERE lineage_valid
+    )
 ),
 sizes AS (SELECT lookback_days, anchor, count(*) AS n FROM anchors GROUP BY ALL)
 SELECT lookback_days,

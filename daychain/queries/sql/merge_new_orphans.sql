@@ -5,5 +5,6 @@ old_rows AS (
 ),
 old_reports AS (SELECT id, max(old_place) > 1 AS was_orphan FROM old_rows GROUP BY id)
 SELECT DISTINCT id,
-       CASE was_orphan WHEN true THEN 'earlier' WHEN false THEN 'displaced' ELSE 'on_arrival' END AS status
+       CASE was_orphan WHEN true THEN 'earlier' WHEN false THEN 'displaced' ELSE 'on_arrival' END
+           AS status
 FROM placed LEFT JOIN old_reports USING (id) WHERE place > 1

@@ -4,7 +4,8 @@ members(id, version, path, name, value) AS (
     UNION ALL
     SELECT id, version,
            list_append(path, IF(
-               path = ['data', 'days'] OR (name = 'org.example.addons.active' AND child.key <> '_v'),
+               path = ['data', 'days']
+               OR (name = 'org.example.addons.active' AND child.key <> '_v'),
                '*', child.key)),
            child.key, child.value
     FROM (

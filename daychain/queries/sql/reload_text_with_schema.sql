@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT valid, version, last_code, this_code, ndays, ndays_with_session_data,
            nullif(regexp_replace(
-               COLUMNS(* EXCLUDE (valid, version, last_code, this_code, ndays, ndays_with_session_data)),
+               COLUMNS(* EXCLUDE (
+                   valid, version, last_code, this_code, ndays, ndays_with_session_data)),
                '[\t\r\n]', ' ', 'g'), '')
     FROM archive_lineage
 )

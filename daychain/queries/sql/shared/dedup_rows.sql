@@ -6,5 +6,6 @@ dedup_rows AS (
            checksum, chosen_date, ndays, val
     FROM windowed WHERE dedup_valid
     UNION ALL
-    SELECT id, false, 0, 0, 0, '0', '0', '0', '0', '', '', 0, val FROM windowed WHERE NOT dedup_valid
+    SELECT id, false, 0, 0, 0, '0', '0', '0', '0', '', '', 0, val
+    FROM windowed WHERE NOT dedup_valid
 )

@@ -1,2 +1,3 @@
 WITH @placed(archive_days)
-SELECT id, count(*) AS days, max(thisping) AS thisping FROM placed GROUP BY id HAVING max(holders) = 1
+SELECT id, count(*) AS days, max(thisping) AS thisping
+FROM placed GROUP BY id HAVING max(holders) = 1

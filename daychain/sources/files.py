@@ -21,8 +21,9 @@ class Files:
         return system.exists(location)
 
     def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
         system, location = self._resolve(path)
-        return system.getFileStatus(location).getLen()
+        return system.getContentSummary(location).getLength()
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""

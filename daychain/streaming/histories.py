@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from daychain.operators.lineage import lineage_candidates, mark_continued
 from daychain.operators.orphans import RANKED_BY
 from daychain.plans.incremental import Orphans
+from daychain.plans.keyed_table import KeyedTable
 from daychain.schemas import INT, STRING, schema_of
-from daychain.sources.keyed_table import KeyedTable
 from daychain.sources.scratch import materialize
 from daychain.streaming.base import StreamJob
 

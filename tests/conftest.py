@@ -1,3 +1,5 @@
+"""The Spark session and the tables that all tests share."""
+
 import os
 from pathlib import Path
 

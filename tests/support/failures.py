@@ -4,7 +4,7 @@ from types import ModuleType
 
 from pytest import MonkeyPatch
 
-from daychain.sources.keyed_table import KeyedTable
+from daychain.plans.keyed_table import KeyedTable
 
 
 class Stopped(Exception):

@@ -1,3 +1,5 @@
+"""The expressions for dates, orders and quoting."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Orphans, chains of reports, and pairs."""
+
 import json
 import random
 from itertools import combinations
