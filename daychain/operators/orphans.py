@@ -72,11 +72,12 @@ def orphan_reports(days: DataFrame) -> DataFrame:
         .agg(F.expr("sum(copies) AS spared"))
     )
     return (
-        days.groupBy(*columns)
-        .agg(F.expr("count(*) AS held"), F.expr(f"{content} AS content"))
+        days.drop("checksum")
+        .groupBy("id", F.expr(f"{content} AS content"))
+        .agg(F.expr("count(*) AS held"), F.expr("any_value(struct(*)) AS report"))
         .join(spared, ["id", "content"], "left")
         .where("held > coalesce(spared, 0)")
-        .selectExpr(*columns)
+        .selectExpr("report.*")
     )
 
 

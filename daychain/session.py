@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the jobs. Results never depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,20 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; ``settings`` take precedence over the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session; ``overrides`` take precedence over the recommended settings."""
+    merged = {**RECOMMENDED_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("daychain").config(map=merged).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -11,9 +11,10 @@ from daychain.operators.groups import best_per_group, select_per_group, top_per_
 from daychain.operators.ordered import number_in_groups
 from daychain.operators.skew import find_hot_keys, join_per_key
 from daychain.schemas import INT, STRING, schema_of
+from daychain.session import settings
 from tests.support.builders import frame
 from tests.support.comparison import assert_same_rows
-from tests.support.settings import ONLY_FULL_SHUFFLES, settings
+from tests.support.settings import ONLY_FULL_SHUFFLES
 
 ROWS = schema_of(key=STRING, n=INT, note=STRING)
 

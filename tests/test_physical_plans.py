@@ -7,10 +7,11 @@ import pytest
 from daychain import schemas
 from daychain.operators import addons, duplicates, extraction, lineage, orphans
 from daychain.operators.snapshots import newest_cells, overwrite_history
+from daychain.session import settings
 from daychain.sources.parquet import read_parquet
 from daychain.sources.tables import load_table, table_path
 from tests.support.builders import AS_OF, LOOKBACK
-from tests.support.settings import ONLY_FULL_SHUFFLES, settings
+from tests.support.settings import ONLY_FULL_SHUFFLES
 
 EXTRACTIONS = {
     "wide": lambda reports: extraction.wide_reports(reports, AS_OF),

@@ -12,6 +12,7 @@ from daychain.operators.counters import ingest_counters
 from daychain.operators.duplicates import NEWEST_FIRST
 from daychain.operators.snapshots import newest_cells
 from daychain.plans import all_days, dedup, exports, lineage, warehouse
+from daychain.session import settings
 from daychain.sources.sequence_files import write_sequence_files
 from daychain.sources.tables import load_table, table_path
 from daychain.sources.text import read_text, read_typed_text, split_lines, write_text
@@ -19,7 +20,7 @@ from tests.support import plain_payloads
 from tests.support.builders import AS_OF, day, desktop_report, frame
 from tests.support.comparison import assert_one_per_group, assert_same_rows
 from tests.support.failures import Stopped, stop_after
-from tests.support.settings import ONLY_FULL_SHUFFLES, settings
+from tests.support.settings import ONLY_FULL_SHUFFLES
 
 ALL_TIME = (0, midnight_ms(AS_OF))
 
