@@ -36,11 +36,11 @@ def anchor_hash(day_key: str) -> str:
     return f"sha1(concat({day_key}, to_json(try_element_at({_DAY_OBJECTS}, {day_key}))))"
 
 
-def history_chain(lookback: Lookback) -> str:
-    """The chain of the window days, in which an older copy is a prefix of a newer one."""
+def history_chain(day_texts: str) -> str:
+    """The chain of :func:`window_day_texts`, in which an older copy is a prefix of a newer one."""
     token = f"lpad(lower(hex(crc32(text))), {TOKEN_DIGITS}, '0')"
     link = f"(text, position) -> IF(position = 0, sha1(text), {token})"
-    return f"array_join(transform({window_day_texts(lookback)}, {link}), '')"
+    return f"array_join(transform({day_texts}, {link}), '')"
 
 
 def active_days(layout: Layout, *fields: str) -> str:

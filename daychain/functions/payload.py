@@ -72,8 +72,8 @@ def payload_parts(layout: Layout) -> dict[str, str]:
 
     ``last_ping``, ``this_ping``, ``country``, ``architecture``
         Text as sent, null if missing.
-    ``has_last``
-        Whether the object with the latest measurements is there.
+    ``has_last``, ``has_app``
+        Whether the object with the latest measurements, or the app section, is there.
     ``app``
         The app section as a struct of texts, null if missing.
     ``addon_section``, ``addon_attributes``
@@ -84,6 +84,7 @@ def payload_parts(layout: Layout) -> dict[str, str]:
     ``days``
         ``(key, is_object, active)`` for every day, null if the days are missing.
     """
+    app_paths = {2: [APP_SECTION], 3: [*MOBILE_PATH, APP_SECTION]}
     app_type = f"struct<{', '.join(f'{field}: string' for field in APP_FIELDS.values())}>"
     hardware = [_environment([layout.system, field]) for field in HARDWARE_FIELDS.values()]
     timings = [
@@ -96,7 +97,8 @@ def payload_parts(layout: Layout) -> dict[str, str]:
         "country": member("doc", ["geoCountry"], "string"),
         "architecture": _environment([layout.system, "architecture"], "string"),
         "has_last": f"{member('doc', LAST_PATH, ANY_OBJECT)} IS NOT NULL",
-        "app": _by_version({2: [APP_SECTION], 3: [*MOBILE_PATH, APP_SECTION]}, app_type),
+        "has_app": f"{_by_version(app_paths, ANY_OBJECT)} IS NOT NULL",
+        "app": _by_version(app_paths, app_type),
         "addon_section": _addons(layout, ANY_OBJECT),
         "addon_attributes": _addons(layout, "map<string, string>"),
         "hardware": _integers(hardware, UNKNOWN_HARDWARE),

@@ -63,17 +63,17 @@ DEDUP = Profile(
 
 LINEAGE = Profile(
     name="lineage",
-    parts=(*DEDUP.parts, "app"),
-    valid=f"(app IS NOT NULL AND {DEDUP.valid})",
+    parts=(*DEDUP.parts, "has_app"),
+    valid=f"(has_app AND {DEDUP.valid})",
 )
 
 DAY = Profile(
     name="day",
-    parts=("has_last", "days", "app", "timings"),
+    parts=("has_last", "days", "has_app", "timings"),
     valid=f"""({_HAS_HISTORY}
         AND forall(days, day -> day.is_object)
         AND (NOT exists(days, day -> day.active)
-             OR (app IS NOT NULL AND NOT {_has_null("timings")})))""",
+             OR (has_app AND NOT {_has_null("timings")})))""",
 )
 
 PROFILES = (WIDE, DEDUP, LINEAGE, DAY)

@@ -80,16 +80,14 @@ def lineage_metadata(
         **_header(lookback.as_of, APP_COLUMNS),
         "checksum": f"left(chain, {history.ANCHOR_DIGITS})",
         "checksum_all": "chain",
-        "chosen_date": "coalesce(get(window_days, 0), '')",
+        "chosen_date": f"coalesce(left(get(day_texts, 0), {history.DAY_KEY_LENGTH}), '')",
         "ndays": "size(days)",
-        "ndays_with_session_data": "size(window_days)",
+        "ndays_with_session_data": "size(day_texts)",
         "country": "country",
     }
-    chained = computed_once(
-        check_reports(reports, validity.LINEAGE, ["country"], layout),
-        window_days=history.window_days(lookback),
-        chain=f"IF(valid, {history.history_chain(lookback)}, NULL)",
-    )
+    checked = check_reports(reports, validity.LINEAGE, ["app", "country"], layout)
+    texts = computed_once(checked, day_texts=history.window_day_texts(lookback))
+    chained = computed_once(texts, chain=history.history_chain("day_texts"))
     return chained.selectExpr("id", "valid", *_or_placeholders(columns), *carry)
 
 
@@ -109,7 +107,7 @@ def day_metadata(
         **payload.timing_columns(),
     }
     fingerprinted = computed_once(
-        check_reports(reports, validity.DAY, ["last_ping", "this_ping", "country"], layout),
+        check_reports(reports, validity.DAY, ["app", "last_ping", "this_ping", "country"], layout),
         fingerprints=f"IF(valid, {history.active_days(layout, 'checksum')}, array())",
     )
     return fingerprinted.selectExpr("id", "valid", *aliased(**columns), *carry)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from daychain.functions.ordering import rank
+from daychain.operators.ordered import number_in_groups
 
 Record = dict[str, Any]
 Rule = Callable[[Iterator[Record]], Iterable[Record]]
@@ -37,11 +38,14 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group in ``order``, numbered from 1 in ``position_as``.
 
-    Spark cuts every group to the limit before the shuffle, so a group may be of any size. It does
-    so for limits up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    A group may be of any size, as Spark cuts each to the limit before the shuffle. It does not for
+    very high limits, and then hot groups are sorted in pieces. The rows must be distinct.
     """
     if limit < 1:
         raise ValueError(f"at least one row per group must be kept, not {limit}")
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        first = number_in_groups(rows, keys, order).where(f"position <= {limit}")
+        return first.selectExpr(*rows.columns, f"int(position) AS {position_as}")
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {position_as}")
     return numbered.where(f"{position_as} <= {limit}")

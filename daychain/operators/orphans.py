@@ -64,6 +64,7 @@ def orphan_reports(days: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS copies"))
     )
     winners = rows.groupBy("checksum").agg(F.expr("min(struct(rank, content, copies)) AS best"))
+    # The rows that do not lose: every copy of a repeated row, and the other winners.
     spared = (
         winners.selectExpr("best.*")
         .where("copies = 1")

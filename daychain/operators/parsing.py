@@ -1,4 +1,4 @@
-"""Parse payloads once and judge them. No payload, however broken, fails a job."""
+"""Parse payloads once and check them. No payload, however broken, fails a job."""
 
 from collections.abc import Sequence
 

@@ -14,7 +14,8 @@ from tests.support.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that retries can be tested.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # The tests run many short jobs, which never repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

@@ -2,6 +2,8 @@
 
 from types import ModuleType
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pytest import MonkeyPatch
 
 from daychain.plans.keyed_table import KeyedTable
@@ -23,7 +25,7 @@ def stop_after(monkeypatch: MonkeyPatch, module: ModuleType, name: str) -> None:
     monkeypatch.setattr(module, name, write_then_stop)
 
 
-def stop_one_merge(monkeypatch: MonkeyPatch, table_name: str, after_writing: bool) -> None:
+def stop_one_merge(monkeypatch: MonkeyPatch, table_name: str) -> None:
     """Make the next merge into the keyed table of that name fail."""
     merge = KeyedTable.merge
 
@@ -31,8 +33,17 @@ def stop_one_merge(monkeypatch: MonkeyPatch, table_name: str, after_writing: boo
         if not table.path.endswith(table_name):
             return merge(table, batch, changes)
         monkeypatch.setattr(KeyedTable, "merge", merge)
-        if after_writing:
-            merge(table, batch, changes)
         raise Stopped
 
     monkeypatch.setattr(KeyedTable, "merge", merge_or_stop)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """``rows``, but each task that reads them fails at the end of its first attempt."""
+
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("first attempt")
+
+    return rows.mapInArrow(pass_on_then_fail, rows.schema)

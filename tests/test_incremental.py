@@ -58,7 +58,7 @@ def test_a_stop_between_the_two_orphan_tables_is_harmless(spark, output, monkeyp
     orphans = Orphans(spark, output)
     orphans.merge(0, frame(spark, schemas.DAYS, [day_row("a", "k"), day_row("b", "k")]))
     batch = frame(spark, schemas.DAYS, [day_row("c", "k", "2014-03-02"), day_row("d", "k")])
-    stop_one_merge(monkeypatch, unwritten, after_writing=False)
+    stop_one_merge(monkeypatch, unwritten)
     with pytest.raises(Stopped):
         orphans.merge(1, batch)
     orphans.merge(1, batch)
