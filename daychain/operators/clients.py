@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daychain.operators.graph import component_roots, follow_links
+from daychain.operators.components import connected_components
+from daychain.operators.graph import follow_links
 from daychain.operators.groups import Record, select_per_group
 from daychain.operators.orphans import RANK
 from daychain.operators.skew import join_per_key
@@ -93,13 +94,9 @@ def _successor_links(defeats: DataFrame) -> DataFrame:
 
 
 def _with_roots(reports: DataFrame) -> DataFrame:
-    """Add ``root``, which is the same for reports exactly if shared days connect them.
-
-    Most clusters lead up to a single best report, so merging along successors leaves little to do.
-    """
-    defeats = materialize(_defeats(reports).distinct())
-    edges = defeats.selectExpr("id AS node", "winner.id AS target")
-    roots = component_roots(edges, _successor_links(defeats)).withColumnRenamed("node", "id")
+    """Add ``root``, which is the same for reports exactly if shared days connect them."""
+    edges = _defeats(reports).selectExpr("id AS node", "winner.id AS target").distinct()
+    roots = connected_components(edges).withColumnRenamed("node", "id")
     return reports.join(roots, "id", "left").withColumn("root", F.expr("coalesce(root, id)"))
 
 

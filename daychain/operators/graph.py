@@ -4,57 +4,30 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daychain.operators.skew import HotKeys, find_hot_keys, is_too_small_to_skew, join_per_key
+from daychain.operators.skew import HotKeys, find_hot_keys, join_per_key
 from daychain.sources.scratch import materialize, materialize_counting
 
-# On a small table, starting a job costs more than a join, so each pass takes several jumps.
-_JUMPS_PER_SMALL_PASS = 5
-
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` links to where they end: a table of ``(node, target, hops)``.
 
     A node has at most one link, and there are no cycles. ``links`` is read several times, so it
-    should be a stored table. Most nodes are leaves that nothing links to; in a large table they
-    sit out the passes and take one jump at the end.
+    should be a stored table. Most nodes are leaves that nothing links to; they sit out the passes
+    and take one jump at the end.
     """
     paths = links.selectExpr("node", "target", "1 AS hops", "true AS open")
-    if is_too_small_to_skew(links):
-        return _jump_to_ends(paths).drop("open")
     relays = paths.join(links.selectExpr("target AS node").distinct(), "node", "left_semi")
     relays = _jump_to_ends(materialize(relays))
     return materialize(_extend(paths, relays, find_hot_keys(links, ["target"])).drop("open"))
 
 
-def component_roots(edges: DataFrame, links: DataFrame) -> DataFrame:
-    """One node of each connected component, as ``(node, root)`` for all its other nodes.
-
-    Each pass shrinks the trees that some links form to their roots. The first takes ``links``, any
-    choice from the ``(node, target)`` ``edges`` that :func:`follow_links` accepts. After that every
-    node links to its smallest neighbour, which at least halves a component in two passes.
-    """
-    merges = []
-    while True:
-        trees = follow_links(materialize(links)).drop("hops")
-        merges.append(trees)
-        edges, remaining = materialize_counting(_edges_between(trees, edges))
-        if not remaining:
-            return reduce(_carry_on, reversed(merges)).selectExpr("node", "target AS root")
-        links = edges.groupBy("node").agg(F.expr("min(target) AS target"))
-
-
 def _jump_to_ends(paths: DataFrame) -> DataFrame:
-    """Extend the paths by one another until none is open; each pass at least doubles them."""
+    """Extend the paths by one another until none is open; each pass doubles them."""
     unfinished = True
     while unfinished:
-        hot, extended = find_hot_keys(paths, ["target"]), paths
-        for _ in range(_JUMPS_PER_SMALL_PASS if is_too_small_to_skew(paths) else 1):
-            extended = _extend(extended, paths, hot)
+        extended = _extend(paths, paths, find_hot_keys(paths, ["target"]))
         paths, unfinished = materialize_counting(extended, "open")
     return paths
 
@@ -68,21 +41,3 @@ def _extend(paths: DataFrame, onward: DataFrame, hot: HotKeys) -> DataFrame:
         "hops + coalesce(sequel.hops, 0) AS hops",
         "coalesce(sequel.open, false) AS open",
     )
-
-
-def _edges_between(trees: DataFrame, edges: DataFrame) -> DataFrame:
-    """The edges between the roots of ``trees``, each pointing to its smaller end."""
-    moved = edges
-    for end in ("node", "target"):
-        roots = trees.selectExpr(f"node AS {end}", f"target AS {end}_root")
-        moved = join_per_key(moved, roots, find_hot_keys(edges, [end]), "left")
-    ends = "coalesce(node_root, node), coalesce(target_root, target)"
-    moved = moved.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS target")
-    return moved.where("node != target").distinct()
-
-
-def _carry_on(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The merges of both, with the roots of ``earlier`` replaced by those they went into later."""
-    roots = later.selectExpr("node AS target", "target AS root")
-    carried = join_per_key(earlier, roots, ["target"], "left")
-    return materialize(carried.selectExpr("node", "coalesce(root, target) AS target").union(later))

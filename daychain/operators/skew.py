@@ -6,20 +6,18 @@ not: adaptive execution only splits a skewed join whose two sides come straight
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daychain.sources.files import reads_at_most
-
 MIN_HOT_ROWS_SETTING = "spark.daychain.skew.minRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_TASK = 4
-_STORED_BYTES_PER_ROW = 200
 
 
 @dataclass(frozen=True)
@@ -52,30 +50,17 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def is_too_small_to_skew(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are so small that looking for hot keys cannot pay off."""
-    return reads_at_most(rows, _min_hot_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW)
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find where ``keys`` gather over half a task's fair share of rows, in one pass over them."""
-    if is_too_small_to_skew(rows):
-        return HotKeys(keys)
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
     buckets = tasks * _BUCKETS_PER_TASK
-    loads = rows.groupBy(F.expr(f"{_bucket(keys, buckets)} AS bucket")).count()
-    full = (
-        loads.withColumn("total", loads.selectExpr("sum(count)").scalar())
-        .where(f"count > greatest(total / {2 * tasks}, {_min_hot_rows(spark)})")
-        .collect()
-    )
-    if not full:
-        return HotKeys(keys)
-    rows_per_piece = math.ceil(full[0].total / (tasks * _PIECES_PER_TASK))
-    fullest_first = sorted(full, key=lambda load: -load["count"])
-    pieces = {load.bucket: math.ceil(load["count"] / rows_per_piece) for load in fullest_first}
-    return HotKeys(keys, buckets, rows_per_piece, pieces)
+    loads = Counter(dict(rows.groupBy(F.expr(_bucket(keys, buckets))).count().collect()))
+    limit = max(loads.total() / (2 * tasks), _min_hot_rows(spark))
+    per_piece = math.ceil(loads.total() / (tasks * _PIECES_PER_TASK))
+    full = [(bucket, load) for bucket, load in loads.most_common() if load > limit]
+    pieces = {bucket: math.ceil(load / per_piece) for bucket, load in full}
+    return HotKeys(keys, buckets, per_piece, pieces)
 
 
 def join_per_key(

@@ -8,35 +8,35 @@ from daychain.operators import activity
 from daychain.queries.parameters import FULL_EXPORT_DAY, FULL_EXPORT_LOOKBACK, TEXT_EXPORT_DAY
 from daychain.sources.parquet import write_parquet
 from daychain.sources.scratch import scratch_path
-from daychain.sources.tables import load_for_parsing
+from daychain.sources.tables import load_table
 
 
 def activity_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's window days and anchor, with the window opening as for the text export."""
     lookback = replace(FULL_EXPORT_LOOKBACK, start_date=TEXT_EXPORT_DAY)
-    return activity.activity_windows(load_for_parsing(spark, data_dir, "raw_reports"), lookback)
+    return activity.activity_windows(load_table(spark, data_dir, "raw_reports"), lookback)
 
 
 def lookback_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the length of the lookback changes the number of anchored reports and histories."""
-    reports = load_for_parsing(spark, data_dir, "raw_reports")
+    reports = load_table(spark, data_dir, "raw_reports")
     return activity.compare_lookbacks(reports, FULL_EXPORT_LOOKBACK, lengths=[30, 60, 90, 180])
 
 
 def daily_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active clients and sessions per day, with copied days counted once."""
-    reports = load_for_parsing(spark, data_dir, "raw_reports")
+    reports = load_table(spark, data_dir, "raw_reports")
     return activity.daily_active_clients(reports, FULL_EXPORT_DAY)
 
 
 def merge_client_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all copies of each history as one record, so that no day is lost with a copy."""
-    reports = load_for_parsing(spark, data_dir, "raw_reports")
+    reports = load_table(spark, data_dir, "raw_reports")
     merged = activity.merge_histories(reports, FULL_EXPORT_LOOKBACK)
     return write_parquet(merged, scratch_path(spark, "histories"))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of the cleaned histories, by the week of their first active day."""
-    reports = load_for_parsing(spark, data_dir, "raw_reports")
+    reports = load_table(spark, data_dir, "raw_reports")
     return activity.retention_cohorts(reports, FULL_EXPORT_LOOKBACK)

@@ -11,7 +11,7 @@ from daychain.operators.lineage import compare_grouping_rules
 from daychain.plans import dedup
 from daychain.queries.parameters import TEXT_EXPORT_DAY, TEXT_EXPORT_LOOKBACK, TEXT_EXPORT_RANGE
 from daychain.sources.scratch import materialize, scratch_path
-from daychain.sources.tables import load_for_parsing, load_table
+from daychain.sources.tables import load_table
 from daychain.sources.text import split_lines
 
 
@@ -66,5 +66,5 @@ def dedup_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    reports = split_lines(load_for_parsing(spark, data_dir, "export_lines"), schemas.REPORTS)
+    reports = split_lines(load_table(spark, data_dir, "export_lines"), schemas.REPORTS)
     return dedup_metadata(reports, TEXT_EXPORT_LOOKBACK)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daychain.operators import fingerprints, overlap
 from daychain.operators.snapshots import newest_cells
-from daychain.sources.tables import load_for_parsing, load_table
+from daychain.sources.tables import load_table
 
 
 def day_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every active day of the raw export, and count the reports that hold it."""
-    return fingerprints.day_holders(load_for_parsing(spark, data_dir, "raw_reports"))
+    return fingerprints.day_holders(load_table(spark, data_dir, "raw_reports"))
 
 
 def best_report_per_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from daychain.plans import lineage as lineage_plans
 from daychain.queries.parameters import FULL_EXPORT_DAY, FULL_EXPORT_LOOKBACK, FULL_EXPORT_RANGE
 from daychain.sources.parquet import write_parquet
 from daychain.sources.scratch import scratch_path
-from daychain.sources.tables import load_for_parsing, load_table, table_path
+from daychain.sources.tables import load_table, table_path
 
 
 def lineage_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def forked_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_head_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one full report per history of the raw export, with the copies it stands for."""
-    heads = head_payloads(load_for_parsing(spark, data_dir, "raw_reports"), FULL_EXPORT_LOOKBACK)
+    heads = head_payloads(load_table(spark, data_dir, "raw_reports"), FULL_EXPORT_LOOKBACK)
     return write_parquet(heads, scratch_path(spark, "head-payloads"))
 
 

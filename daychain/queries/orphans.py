@@ -6,7 +6,7 @@ from daychain.operators import cleanup, clients, orphans
 from daychain.plans import all_days
 from daychain.queries.parameters import FULL_EXPORT_LOOKBACK, FULL_EXPORT_RANGE
 from daychain.sources.scratch import scratch_path
-from daychain.sources.tables import load_for_parsing, load_table, table_path
+from daychain.sources.tables import load_table, table_path
 
 
 def all_days_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def orphan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the raw export without its orphans."""
-    reports = load_for_parsing(spark, data_dir, "raw_reports")
+    reports = load_table(spark, data_dir, "raw_reports")
     return all_days.purge_orphans(reports, scratch_path(spark, "purged"))
 
 
@@ -44,7 +44,7 @@ def orphan_rate_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_cleanup_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the three cleanup methods agree and differ on the raw export."""
-    reports = load_for_parsing(spark, data_dir, "raw_reports")
+    reports = load_table(spark, data_dir, "raw_reports")
     return cleanup.compare_methods(reports, FULL_EXPORT_LOOKBACK)
 
 

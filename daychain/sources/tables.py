@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daychain import schemas
-from daychain.sources.files import MIB, reads_at_most
 
 TABLES = {
     "report_cells": schemas.CELLS,
@@ -14,8 +13,6 @@ TABLES = {
     "archive_days": schemas.DAYS,
 }
 
-_FEW_SPLITS = 16 * MIB
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a standard table lies in ``data_dir``."""
@@ -25,16 +22,3 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table under its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of payloads so that all cores share the parsing.
-
-    Payloads compress tenfold, so a small table is only a split or two but seconds of work, and is
-    worth a shuffle. A large table has splits enough and is parsed where it lies.
-    """
-    table = load_table(spark, data_dir, name)
-    if not reads_at_most(table, _FEW_SPLITS):
-        return table
-    keys = [column for column in TABLES[name].names if column != "val"]
-    return table.repartition(spark.sparkContext.defaultParallelism, *keys)
