@@ -9,6 +9,7 @@ Part of the sample is held back for calibration. It sets the temperature that tu
 a probability of being right, and the share of familiar n-grams that a known language has at least.
 """
 
+import math
 import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -38,10 +39,11 @@ _DIMENSIONS = 16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_PER_STEP = 1 << 18
 
-_EPOCHS = 2
-_BATCH = 64
-_EMBEDDING_RATE = 30.0
-_OUTPUT_RATE = 0.5
+# Whole epochs are run until there have been this many steps.
+_STEPS = 800
+_BATCH = 32
+_EMBEDDING_RATE = 20.0
+_OUTPUT_RATE = 0.2
 
 
 @dataclass(frozen=True)
@@ -158,12 +160,14 @@ def _descend(
 ) -> LanguageModel:
     """Minimise the cross-entropy in small batches, at a rate that falls linearly to zero.
 
-    Embeddings start at zero, so an n-gram that training never meets speaks for no language.
+    Embeddings start at zero, so an n-gram that training never meets speaks for no language. Each
+    layer's rate is divided by the squared size of the other, or the two could drive each other up.
     """
     embeddings = np.zeros((_DIMENSIONS, 1 << _BUCKET_BITS), np.float32)
     output = rng.normal(0, _DIMENSIONS**-0.5, (len(languages), _DIMENSIONS))
     familiar = np.zeros((1, 1 << _BUCKET_BITS), np.float32)
-    order = np.concatenate([rng.permutation(len(examples)) for _ in range(_EPOCHS)])
+    epochs = math.ceil(_STEPS * _BATCH / len(examples))
+    order = np.concatenate([rng.permutation(len(examples)) for _ in range(epochs)])
     for start in range(0, len(order), _BATCH):
         texts, labels = zip(*(examples[index] for index in order[start : start + _BATCH]))
         features = list(_ngrams(texts))
@@ -173,8 +177,10 @@ def _descend(
         errors[labels, np.arange(len(labels))] -= 1
 
         decay = 1 - start / len(order)
-        steps = (-decay * _EMBEDDING_RATE * output.T @ errors / sizes).astype(np.float32)
-        output -= decay * _OUTPUT_RATE * errors @ hidden.T / _BATCH
+        embedding_rate = decay * _EMBEDDING_RATE / max(np.linalg.norm(output, 2) ** 2, 1)
+        output_rate = decay * _OUTPUT_RATE / max(np.square(hidden).sum(), _BATCH)
+        steps = (-embedding_rate * output.T @ errors / sizes).astype(np.float32)
+        output -= output_rate * errors @ hidden.T
         for buckets, counts in features:
             familiar[0, buckets] = 1
             for dimension, step in zip(embeddings, steps.repeat(counts, axis=1)):
