@@ -14,7 +14,7 @@ from daychain.operators.components import connected_components
 from daychain.operators.graph import follow_links
 from daychain.operators.groups import Record, select_per_group
 from daychain.operators.orphans import RANK
-from daychain.operators.skew import join_per_key
+from daychain.operators.skew import find_hot_keys, join_per_key
 from daychain.sources.scratch import materialize, materialize_counting
 
 REPORTS_PER_BLOCK = 20_000
@@ -47,6 +47,33 @@ def final_successors(days: DataFrame) -> DataFrame:
     )
 
 
+def successor_overlap(days: DataFrame) -> DataFrame:
+    """Compare the days of each beaten report with those of the best report that shares one.
+
+    The ``relation`` is ``equal``, ``contained`` in the successor, ``contains`` it, or ``diverged``.
+    Only in the first two cases can the report be deleted without losing a day.
+    """
+    reports = _ranked_reports(days)
+    links = materialize(_successor_links(_defeats(reports)))
+    beaten = links.withColumnRenamed("node", "id").join(reports.drop("rank"), "id")
+    successors = reports.selectExpr("id AS target", "checksums AS theirs")
+    counted = join_per_key(beaten, successors, find_hot_keys(links, ["target"])).selectExpr(
+        "id",
+        "target AS successor_id",
+        "size(checksums) AS days",
+        "size(theirs) AS successor_days",
+        "size(array_intersect(checksums, theirs)) AS shared_days",
+    )
+    return counted.selectExpr(
+        "*",
+        "shared_days / (days + successor_days - shared_days) AS similarity",
+        """CASE WHEN shared_days = greatest(days, successor_days) THEN 'equal'
+                WHEN shared_days = days THEN 'contained'
+                WHEN shared_days = successor_days THEN 'contains'
+                ELSE 'diverged' END AS relation""",
+    )
+
+
 def non_overlapping_keepers(days: DataFrame, block_size: int = REPORTS_PER_BLOCK) -> DataFrame:
     """Keep each report unless it shares a day with a better one that is kept, its ``blocked_by``.
 

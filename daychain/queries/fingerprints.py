@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daychain.operators import fingerprints, overlap
-from daychain.operators.snapshots import newest_cells
+from daychain.operators import fingerprints
 from daychain.sources.tables import load_table
 
 
@@ -40,13 +39,3 @@ def fingerprint_group_histogram(spark: SparkSession, data_dir: str) -> DataFrame
 def hot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most widely shared fingerprints, to spot cloned images and false links."""
     return fingerprints.hot_fingerprints(load_table(spark, data_dir, "archive_days"), limit=100)
-
-
-def linked_report_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two current reports that share an active day, once per shared day."""
-    return overlap.linked_pairs(newest_cells(load_table(spark, data_dir, "report_cells")))
-
-
-def report_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the days of two linked current reports are equal, contained or diverged."""
-    return overlap.report_overlap(newest_cells(load_table(spark, data_dir, "report_cells")))

@@ -58,6 +58,11 @@ def final_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.final_successors(load_table(spark, data_dir, "archive_days"))
 
 
+def successor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each superseded report's days equal, lie within or diverge from its successor's."""
+    return clients.successor_overlap(load_table(spark, data_dir, "archive_days"))
+
+
 def non_overlapping_keepers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best reports that count no day twice, sparing those beaten only by dropped reports."""
     return clients.non_overlapping_keepers(load_table(spark, data_dir, "archive_days"))

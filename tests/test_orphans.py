@@ -1,17 +1,15 @@
-"""Orphans, chains of reports, and pairs."""
+"""Orphans and chains of reports."""
 
-import json
 import random
-from itertools import combinations
 
 import pytest
 
 from daychain import schemas
-from daychain.operators import clients, orphans, overlap
+from daychain.operators import clients, orphans
 from daychain.queries import orphans as orphan_queries
 from daychain.sources.tables import load_table
 from tests.support import awkward_tables, plain_days
-from tests.support.builders import day, day_row, desktop_report, frame
+from tests.support.builders import day_row, frame
 from tests.support.comparison import assert_same_rows
 
 CONTEST = [
@@ -99,13 +97,14 @@ def test_keepers_of_the_sample_table(spark, sample_dir):
     assert_same_rows(verdicts.collect(), plain_days.keepers(rows))
 
 
-def test_tiles_yield_every_pair_exactly_once(spark):
-    days = {"2014-03-01": day(1), "2014-03-02": day(2)}
-    ids = [f"r{n:02d}" for n in range(30)]
-    payload = json.dumps(desktop_report(days))
-    reports = frame(spark, schemas.REPORTS, [(name, payload) for name in ids * 2])
-    pairs = list(combinations(ids, 2))
-    linked = overlap.linked_pairs(reports, tile_side=4).collect()
-    assert_same_rows(linked, [(*pair, key) for pair in pairs for key in days])
-    related = overlap.report_overlap(reports, tile_side=4).collect()
-    assert_same_rows(related, [(*pair, 2, 2, 2, 1.0, "equal") for pair in pairs])
+def test_each_beaten_report_is_compared_with_its_successor(spark):
+    held = {"z": "123", "same": "123", "part": "2", "fork": "34", "more": "1235", "alone": "9"}
+    rows = [day_row(name, key, total_time=int(name == "z")) for name in held for key in held[name]]
+    expected = [
+        ("same", "z", 3, 3, 3, 1.0, "equal"),
+        ("part", "z", 1, 3, 1, 1 / 3, "contained"),
+        ("fork", "z", 2, 3, 1, 0.25, "diverged"),
+        ("more", "z", 4, 3, 3, 0.75, "contains"),
+    ]
+    compared = clients.successor_overlap(frame(spark, schemas.DAYS, rows))
+    assert_same_rows(compared.collect(), expected)
