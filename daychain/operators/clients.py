@@ -84,10 +84,11 @@ def non_overlapping_keepers(days: DataFrame, block_size: int = REPORTS_PER_BLOCK
     reports = _ranked_reports(days)
     beaten = _defeats(reports).select("id").distinct()
     kept = materialize(reports.join(beaten, "id", "left_anti"))
-    undecided, remaining = materialize_counting(_untouched_by(kept, reports))
+    undecided = materialize(_untouched_by(kept, reports))
+    undecided, remaining = materialize_counting(_with_roots(undecided))
     while remaining:
         chosen = materialize(_walk_blocks(_in_blocks(undecided, remaining, block_size)))
-        kept = kept.unionByName(chosen)
+        kept = kept.unionByName(chosen.drop("root"))
         if remaining <= block_size:
             break
         undecided, remaining = materialize_counting(_untouched_by(chosen, undecided))
@@ -144,11 +145,8 @@ def _in_blocks(reports: DataFrame, count: int, block_size: int) -> DataFrame:
     """
     if count <= block_size:
         return reports.selectExpr("*", "0 AS block", "false AS waits")
-    placed = materialize(
-        _with_roots(reports)
-        .repartitionByRange(math.ceil(count / block_size), "root", "rank")
-        .selectExpr(*reports.columns, "spark_partition_id() AS block")
-    )
+    ranges = reports.repartitionByRange(math.ceil(count / block_size), "root", "rank")
+    placed = materialize(ranges.selectExpr("*", "spark_partition_id() AS block"))
     holdings = _holdings(placed, "id", "block")
     first_blocks = holdings.groupBy("checksum").agg(F.expr("min(block) AS first_block"))
     waiting = (
