@@ -4,10 +4,13 @@ An older copy's chain is a prefix of a newer one's. A report that no other conti
 and a history whose copies went different ways has forked into several heads.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daychain.functions.dates import FIRST_REAL_CODE
 from daychain.functions.history import ANCHOR_DIGITS, TOKEN_DIGITS
@@ -22,6 +25,7 @@ from daychain.functions.quoting import literal
 from daychain.operators.groups import best_per_group, top_per_group
 from daychain.operators.ordered import number_in_groups
 from daychain.operators.skew import find_hot_keys, join_per_key
+from daychain.schemas import INT, schema_of
 
 MOST_COMPLETE_FIRST = (largest_first("ndays_with_session_data"), "id")
 COMPLETENESS = rank(MOST_COMPLETE_FIRST[:1], "id", "ndays_with_session_data")
@@ -34,6 +38,8 @@ GROUPING_RULES = {
     "chain": ("checksum_all",),
 }
 
+_FEW_HEADS = 100
+
 
 def lineage_candidates(lineage: DataFrame) -> DataFrame:
     """The rows that belong to a history: valid ones that have an anchor."""
@@ -41,13 +47,21 @@ def lineage_candidates(lineage: DataFrame) -> DataFrame:
 
 
 def head_records(lineage: DataFrame, max_rec_per_group: int = 1) -> DataFrame:
-    """Up to ``max_rec_per_group`` heads per history, numbered by completeness in ``head_rank``."""
+    """Up to ``max_rec_per_group`` heads per history, numbered by completeness in ``head_rank``.
+
+    This takes one scan and one shuffle, to which each task sends only its own best few of a history.
+    A limit so high that it would not thin out a hot history needs :func:`map_to_heads` instead.
+    """
     if max_rec_per_group < 1:
         raise ValueError(f"max_rec_per_group must be at least 1, not {max_rec_per_group}")
     candidates = lineage_candidates(lineage)
     if max_rec_per_group == 1:
         best = best_per_group(candidates, ["checksum"], MOST_COMPLETE_FIRST)
         return best.selectExpr("*", "1 AS head_rank")
+    if max_rec_per_group <= _FEW_HEADS:
+        contenders = _leading_heads(candidates, max_rec_per_group).repartition("checksum")
+        heads = _leading_heads(contenders, max_rec_per_group)
+        return heads.where(f"head_rank <= {max_rec_per_group}")
     head_ids = map_to_heads(lineage).where("is_head").select("id")
     heads = candidates.dropDuplicates(["id"]).join(head_ids, "id", "left_semi")
     return top_per_group(
@@ -55,6 +69,31 @@ def head_records(lineage: DataFrame, max_rec_per_group: int = 1) -> DataFrame:
     )
 
 
+def _leading_heads(candidates: DataFrame, branches: int) -> DataFrame:
+    """Within each partition, a history's heads in order until they lie on that many ``branches``.
+
+    No one report can supersede two branches. So whatever other partitions hold, that many heads
+    come before all the rows that are dropped here.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        history, tips, heads = None, [], 0
+        for batch in batches:
+            ranks = np.zeros(len(batch), np.int32)
+            columns = (np.asarray(batch[name]) for name in ("checksum", "checksum_all"))
+            for row, (checksum, chain) in enumerate(zip(*columns)):
+                if checksum != history:
+                    history, tips, heads = checksum, [], 0
+                if len(tips) < branches and not any(tip.startswith(chain) for tip in tips):
+                    tips = [*(tip for tip in tips if not chain.startswith(tip)), chain]
+                    ranks[row] = heads = heads + 1
+            yield batch.append_column("head_rank", pa.array(ranks)).filter(ranks > 0)
+
+    rows = candidates.drop("head_rank")
+    in_order = rows.sortWithinPartitions("checksum", *map(F.expr, MOST_COMPLETE_FIRST))
+    return in_order.mapInArrow(walk, StructType([*rows.schema, *schema_of(head_rank=INT)]))
+
+
 def map_to_heads(lineage: DataFrame) -> DataFrame:
     """For each candidate, the most complete report whose chain begins with its own.
 

@@ -53,31 +53,27 @@ def orphan_reports(days: DataFrame) -> DataFrame:
     """The distinct losing rows, without their checksum.
 
     Here a row that occurs more than once can win but never loses, which errs on the side of
-    keeping a report. Only a hash of the report's columns goes through the per-day steps; the
-    columns themselves are shuffled once per report.
+    keeping a report. The table is read twice and there is no join: only a hash of the report's
+    columns goes through the two per-day steps, and the columns themselves are shuffled once per
+    report, together with the number of its rows that are spared.
     """
     columns = [column for column in days.columns if column != "checksum"]
     content = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
-    rows = (
-        days.selectExpr("checksum", f"{RANK} AS rank", f"{content} AS content")
-        .groupBy("checksum", "rank", "content")
-        .agg(F.expr("count(*) AS copies"))
+    rows = materialize(
+        days.groupBy("checksum", *RANKED_BY, F.expr(f"{content} AS content")).agg(
+            F.expr("count(*) AS copies")
+        )
     )
-    winners = rows.groupBy("checksum").agg(F.expr("min(struct(rank, content, copies)) AS best"))
     # The rows that do not lose: every copy of a repeated row, and the other winners.
-    spared = (
-        winners.selectExpr("best.*")
-        .where("copies = 1")
-        .union(rows.where("copies > 1").drop("checksum"))
-        .groupBy("rank.id", "content")
-        .agg(F.expr("sum(copies) AS spared"))
-    )
+    winners = best_per_group(rows, ["checksum"], BEST_FIRST)
+    spared = winners.where("copies = 1").union(rows.where("copies > 1"))
+    report = f"struct({', '.join(columns)})"
     return (
-        days.drop("checksum")
-        .groupBy("id", F.expr(f"{content} AS content"))
-        .agg(F.expr("count(*) AS held"), F.expr("any_value(struct(*)) AS report"))
-        .join(spared, ["id", "content"], "left")
-        .where("held > coalesce(spared, 0)")
+        days.selectExpr("id", f"{content} AS content", "1L AS lost", f"{report} AS report")
+        .union(spared.selectExpr("id", "content", "-copies", "NULL"))
+        .groupBy("id", "content")
+        .agg(F.expr("sum(lost) AS lost"), F.expr("any_value(report, true) AS report"))
+        .where("lost > 0")
         .selectExpr("report.*")
     )
 

@@ -9,6 +9,7 @@ from daychain.operators import addons, duplicates, extraction, lineage, orphans
 from daychain.operators.snapshots import newest_cells, overwrite_history
 from daychain.session import settings
 from daychain.sources.parquet import read_parquet
+from daychain.sources.scratch import materialize
 from daychain.sources.tables import load_table, table_path
 from tests.support.builders import AS_OF, LOOKBACK
 from tests.support.settings import ONLY_FULL_SHUFFLES
@@ -65,13 +66,19 @@ def test_one_head_per_history_takes_one_combined_shuffle(table, plan_of):
     assert "partial_min_by" in plan and len(shuffled_columns(plan)) == 1
 
 
-def test_several_heads_are_cut_down_before_the_shuffle(table, plan_of):
-    assert "row_number(), 3, Partial" in plan_of(lineage.head_records(table("archive_lineage"), 3))
+def test_several_heads_take_one_scan_and_are_cut_down_before_the_one_shuffle(table, plan_of):
+    plan = plan_of(lineage.head_records(table("archive_lineage"), 3))
+    steps = re.findall(r"^\(\d+\) (Scan|MapInArrow|Exchange|\w*Join)", plan, re.MULTILINE)
+    assert steps == ["Scan", "MapInArrow", "Exchange", "MapInArrow"]
 
 
-def test_orphans_are_found_without_moving_wide_day_rows(table, plan_of):
-    plan = plan_of(orphans.orphan_reports(table("archive_days")))
-    assert "Window" not in plan
+def test_orphans_take_two_scans_and_three_shuffles_none_of_wide_day_rows(table, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(orphans, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    result = orphans.orphan_reports(table("archive_days"))
+    plan = "".join(map(plan_of, [*stored, result]))
+    assert len(re.findall("ReadSchema: .*lastping", plan)) == 2
+    assert "Window" not in plan and "Join" not in plan and len(shuffled_columns(plan)) == 3
     assert not any({"checksum", "country"} <= columns for columns in shuffled_columns(plan))
 
 
