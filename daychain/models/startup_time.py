@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from daychain.functions import payload
 from daychain.functions.dates import is_real_date
 from daychain.functions.payload import DEFAULT_LAYOUT, Layout
-from daychain.functions.quoting import aliased, literal
+from daychain.functions.quoting import aliased
 from daychain.functions.validity import WIDE
 from daychain.models.features import with_features
 from daychain.operators.parsing import check_reports
-from daychain.sources.scratch import materialize_counting
+from daychain.operators.skew import find_hot_keys, join_per_key
+from daychain.sources.scratch import materialize, materialize_counting
 
 _MEASURES = ("ln(cpus)", "ln(memory_in_mb)", "log1p(addons)")
-_TRAITS = "array(concat('os=', os), concat('channel=', channel))"
-_MOST_TRAITS = 32
-_MIN_REPORTS_PER_TRAIT = 10
+_TRAITS = ("os", "channel")
+# Each factor is pulled towards 1 as if by this many ordinary reports, so a rare value cannot mislead.
+_PRIOR_REPORTS = 20
 _RIDGE = 0.01
 
 
@@ -28,7 +29,7 @@ def predict_startup_times(
     """Learn from the reports pinged before ``train_before`` and predict for the others.
 
     Slow hardware multiplies start-up time rather than adding to it, so the model is linear in
-    logarithms, with a factor for each common system and channel.
+    logarithms, with a factor for every system and channel.
     """
     examples, training_size = materialize_counting(
         _measured_startups(reports, as_of, layout), f"this_ping < '{train_before}'"
@@ -37,13 +38,21 @@ def predict_startup_times(
         return examples.limit(0).selectExpr("id", "first_paint", "double(NULL) AS predicted_ms")
 
     training = examples.where(f"this_ping < '{train_before}'")
-    traits = [f"array_contains(traits, {literal(trait)})" for trait in _common_traits(training)]
-    features = [*_MEASURES, *traits]
-    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(
-        with_features(training, features).selectExpr("features", "ln(first_paint) AS label")
+    regression = LinearRegression(regParam=_RIDGE, solver="normal").fit(
+        with_features(training, _MEASURES).selectExpr("features", "ln(first_paint) AS label")
     )
-    later = with_features(examples.where(f"this_ping >= '{train_before}'"), features)
-    return model.transform(later).selectExpr("id", "first_paint", "exp(prediction) AS predicted_ms")
+    terms = [f"{weight}D * {term}" for weight, term in zip(regression.coefficients, _MEASURES)]
+    predicted = examples.selectExpr("*", f"{regression.intercept}D + {' + '.join(terms)} AS log_ms")
+    for trait in _TRAITS:
+        effect = f"sum(ln(first_paint) - log_ms) / (count(*) + {_PRIOR_REPORTS}) AS effect"
+        effects = predicted.where(f"this_ping < '{train_before}'").groupBy(trait).agg(F.expr(effect))
+        predicted = (
+            join_per_key(predicted, materialize(effects), find_hot_keys(examples, [trait]), "left")
+            .withColumn("log_ms", F.expr("log_ms + coalesce(effect, 0)"))
+            .drop("effect")
+        )
+    later = predicted.where(f"this_ping >= '{train_before}'")
+    return later.selectExpr("id", "first_paint", "exp(log_ms) AS predicted_ms")
 
 
 def _measured_startups(reports: DataFrame, as_of: date, layout: Layout) -> DataFrame:
@@ -59,16 +68,4 @@ def _measured_startups(reports: DataFrame, as_of: date, layout: Layout) -> DataF
         .selectExpr("id", "this_ping", *aliased(**columns))
         .where("cpus > 0 AND memory_in_mb > 0 AND first_paint > 0")
         .distinct()
-        .selectExpr("*", f"{_TRAITS} AS traits")
     )
-
-
-def _common_traits(training: DataFrame) -> list[str]:
-    common = (
-        training.selectExpr("explode(traits) AS trait")
-        .groupBy("trait")
-        .count()
-        .where(f"count >= {_MIN_REPORTS_PER_TRAIT}")
-        .orderBy(F.expr("-count"), "trait")
-    )
-    return [row.trait for row in common.take(_MOST_TRAITS)]

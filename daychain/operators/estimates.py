@@ -11,7 +11,7 @@ from daychain.sources.scratch import materialize
 _SKETCH_BITS = 14
 
 _SAMPLED_ROWS_AT_THRESHOLD = 400
-_NEGLIGIBLE_SHARE = 0.01
+_MINOR_SHARE = 0.01
 
 
 def history_sketches(lineage: DataFrame) -> DataFrame:
@@ -72,8 +72,9 @@ def linked_report_counts(days: DataFrame) -> DataFrame:
     """Estimate for each report how many others share a day with it, without forming pairs.
 
     The answer is the size of the union of its days' holders, which lies between that of the largest
-    set and the sum of all. Sets too small to matter beside the largest are left out, so the clones
-    of one image all ask the same question, and large sketches are merged once and not per report.
+    set and the sum of all. Sets that together are under a hundredth of the largest are added by
+    their exact sizes, and only the others by their sketches. The clones of one image then all ask
+    the same question, and large sketches are merged once and not per report.
     """
     hot = find_hot_keys(days, ["checksum"])
     holdings = days.select("checksum", "id").distinct()
@@ -85,7 +86,9 @@ def linked_report_counts(days: DataFrame) -> DataFrame:
         )
         .where("others > 0")
     )
-    weighty = f"filter(sets, day -> day.others * days > {_NEGLIGIBLE_SHARE} * at_least)"
+    is_minor = f"day.others * days <= {_MINOR_SHARE} * at_least"
+    minor = f"aggregate(filter(sets, day -> {is_minor}), 0L, (total, day) -> total + day.others)"
+    weighty = f"filter(sets, day -> NOT {is_minor})"
     reports = materialize(
         join_per_key(holdings, shared.drop("sketch"), hot, "left")
         .groupBy("id")
@@ -95,6 +98,7 @@ def linked_report_counts(days: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(others), 0) AS at_most"),
             F.expr("collect_list(struct(checksum, others)) AS sets"),
         )
+        .withColumn("minor", F.expr(minor))
         .withColumn("sets", F.expr(f"sort_array({weighty}.checksum)"))
         .selectExpr("*", "unhex(md5(to_json(sets))) AS question")
     )
@@ -105,5 +109,5 @@ def linked_report_counts(days: DataFrame) -> DataFrame:
         .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) - 1 AS estimate"))
     )
     return join_per_key(reports.drop("sets"), answers, ["question"], "left").selectExpr(
-        "id", "days", "least(greatest(estimate, at_least), at_most) AS linked"
+        "id", "days", "least(greatest(estimate, at_least) + minor, at_most) AS linked"
     )
