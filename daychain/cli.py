@@ -2,22 +2,25 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pkgutil import resolve_name
 
 from daychain import schemas
 from daychain.functions.dates import midnight_ms
 from daychain.functions.payload import Layout
-from daychain.plans import all_days, dedup, exports, lineage, warehouse
+from daychain.plans import all_days, dedup, exports, lineage, reports, warehouse
 from daychain.session import build_session
-from daychain.sources.parquet import read_parquet
+from daychain.sources.parquet import Storage, read_parquet
 
 JOBS = (
     exports.export_text,
     exports.export_sequence_files,
     exports.backfill,
     warehouse.export_wide,
+    warehouse.consolidate_exports,
     warehouse.platform_report,
     warehouse.addon_report,
     warehouse.quarantine,
@@ -28,10 +31,15 @@ JOBS = (
     lineage.export_lineage,
     lineage.find_heads,
     lineage.lineage_workflow,
+    lineage.match_runs,
     all_days.export_day_hashes,
     all_days.find_orphans,
     all_days.purge_orphans,
     all_days.all_days_workflow,
+    reports.explain_rejections,
+    reports.export_sessions,
+    reports.crash_report,
+    reports.search_report,
 )
 
 
@@ -40,6 +48,11 @@ def instant(text: str) -> int:
     return int(text) if text.removeprefix("-").isdigit() else midnight_ms(date.fromisoformat(text))
 
 
+def storage(text: str) -> Storage:
+    """Parquet settings, given as a JSON object with any of the fields of :class:`Storage`."""
+    return Storage(**json.loads(text))
+
+
 _OPTIONS = {
     "cells": {"help": "Parquet table of uploads: id, ts_ms, val"},
     "reports": {"help": "Parquet table of reports: id, val"},
@@ -49,6 +62,7 @@ _OPTIONS = {
     "min_ms": {"type": instant, "help": "first upload time: a date or epoch milliseconds"},
     "max_ms": {"type": instant, "help": "end of the upload times, exclusive"},
     "start_date": {"type": date.fromisoformat, "help": "day from which the lookback counts back"},
+    "old_start_date": {"type": date.fromisoformat, "help": "start date of the earlier run"},
     "as_of": {"type": date.fromisoformat, "help": "day against which future dates are judged"},
     "origin": {"type": date.fromisoformat, "help": "first day of any one slice"},
     "slice_days": {"type": int, "help": "length of a slice"},
@@ -56,6 +70,9 @@ _OPTIONS = {
     "max_rec_per_group": {"type": int, "help": "most heads to keep per history"},
     "keys": {"nargs": "+", "help": "columns that make a group of duplicates"},
     "order": {"nargs": "+", "help": "SQL expressions; the row with the smallest values survives"},
+    "select": {"type": resolve_name, "metavar": "MODULE:NAME", "help": "your own selection rule"},
+    "codec": {"help": "compression of the text output, such as none, snappy or gzip"},
+    "storage": {"type": storage, "help": 'Parquet settings, such as {"codec": "zstd"}'},
     "layout": {"type": Layout, "metavar": "NAMESPACE", "help": "prefix of the section names"},
     "by_position": {"action": "store_true", "help": "match stored columns by position, not name"},
 }

@@ -5,9 +5,19 @@ no needless escapes. So equal content gives equal hashes however a client spelle
 The expressions read the column ``doc`` and the payload part ``days``.
 """
 
+from collections.abc import Sequence
+
 from daychain.functions.dates import Lookback
 from daychain.functions.json_values import integer, member
-from daychain.functions.payload import DAYS_PATH, Layout, day_entries, is_active, session_of
+from daychain.functions.payload import (
+    DAYS_PATH,
+    FORMAT_MARKER,
+    Layout,
+    day_entries,
+    is_active,
+    session_of,
+)
+from daychain.functions.quoting import identifier
 
 # A chain is the anchor's SHA-1 followed by one CRC-32 per later day, in hex digits.
 ANCHOR_DIGITS = 40
@@ -15,6 +25,13 @@ TOKEN_DIGITS = 8
 
 DAY_KEY_LENGTH = len("yyyy-mm-dd")
 
+# The list in a session object behind each column of the session table.
+SESSION_FIELDS = {
+    "main_ms": "main",
+    "total_seconds": "cleanTotalTime",
+    "active_ticks": "cleanActiveTicks",
+}
+
 _DAY_OBJECTS = member("doc", DAYS_PATH, "map<string, variant>")
 
 
@@ -55,17 +72,49 @@ def active_days(layout: Layout, *fields: str) -> str:
         The number of sessions.
     ``seconds``
         The total length of the sessions that ended cleanly.
+    ``session_list``
+        One struct per session with the ``SESSION_FIELDS``, each null if it is no integer.
     """
+    entries = f"filter({day_entries(layout)}, day -> {is_active('day', layout)})"
+    return _described(entries, layout, fields)
+
+
+def dated_days(layout: Layout, lookback: Lookback, *fields: str) -> str:
+    """One struct per day inside ``lookback``, active or not.
+
+    It may have the fields of :func:`active_days`, and these.
+
+    ``crashes``
+        The number of crashes.
+    ``searches``
+        ``(origin, count)`` for each place from which a search engine was used; null if none is given.
+    """
+    entries = day_entries(layout, others=["crashes", layout.day_searches])
+    return _described(f"filter({entries}, day -> {lookback.contains('day.key')})", layout, fields)
+
+
+def _described(entries: str, layout: Layout, fields: Sequence[str]) -> str:
     session = session_of("day", layout)
-    durations = f"transform({_list_in(session, 'cleanTotalTime')}, sent -> {integer('sent')})"
+
+    def integers(name: str) -> str:
+        return f"transform({_list_in(session, name)}, sent -> {integer('sent')})"
+
+    durations = integers("cleanTotalTime")
+    lists = ", ".join(map(integers, SESSION_FIELDS.values()))
+    session_type = ", ".join(f"{column}: int" for column in SESSION_FIELDS)
+    searches = f"try_cast(day.value.{identifier(layout.day_searches)} AS map<string, variant>)"
     available = {
         "day_key": "day.key",
         "checksum": f"md5(concat(day.key, to_json({session})))",
         "sessions": f"size({_list_in(session, 'main')})",
         "seconds": f"aggregate({durations}, 0L, (total, length) -> total + greatest(length, 0))",
+        "session_list": f"CAST(arrays_zip({lists}) AS array<struct<{session_type}>>)",
+        "crashes": f"greatest({integer('day.value.crashes')}, 0)",
+        "searches": f"""transform(
+            filter(map_entries({searches}), entry -> entry.key != '{FORMAT_MARKER}'),
+            entry -> named_struct('origin', entry.key, 'count', {integer("entry.value")}))""",
     }
     chosen = ", ".join(f"'{field}', {available[field]}" for field in fields)
-    entries = f"filter({day_entries(layout)}, day -> {is_active('day', layout)})"
     return f"transform({entries}, day -> named_struct({chosen}))"
 
 

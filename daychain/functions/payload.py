@@ -63,6 +63,10 @@ class Layout:
     def day_sessions(self) -> str:
         return f"{self.namespace}.appSessions.previous"
 
+    @property
+    def day_searches(self) -> str:
+        return f"{self.namespace}.searches.counts"
+
 
 DEFAULT_LAYOUT = Layout()
 
@@ -110,9 +114,14 @@ def payload_parts(layout: Layout) -> dict[str, str]:
     }
 
 
-def day_entries(layout: Layout, member_type: str = "variant") -> str:
-    """The days as an array of entries for :func:`session_of` and :func:`is_active`."""
-    day_type = f"struct<{identifier(layout.day_sessions)}: map<string, {member_type}>>"
+def day_entries(layout: Layout, member_type: str = "variant", others: Sequence[str] = ()) -> str:
+    """The days as an array of entries for :func:`session_of` and :func:`is_active`.
+
+    Each day also has its members named in ``others``, as variants.
+    """
+    members = [f"{identifier(layout.day_sessions)}: map<string, {member_type}>"]
+    members += [f"{identifier(name)}: variant" for name in others]
+    day_type = f"struct<{', '.join(members)}>"
     return f"map_entries({member('doc', DAYS_PATH, f'map<string, {day_type}>')})"
 
 

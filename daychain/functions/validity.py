@@ -5,7 +5,7 @@ The jobs read different parts, so one may accept a report that another must turn
 
 from dataclasses import dataclass
 
-from daychain.functions.dates import has_date_shape, is_garbled
+from daychain.functions.dates import Lookback, has_date_shape, is_garbled
 
 
 @dataclass(frozen=True)
@@ -77,3 +77,45 @@ DAY = Profile(
 )
 
 PROFILES = (WIDE, DEDUP, LINEAGE, DAY)
+
+NOTHING_TO_COMPARE = ("no_anchor", "no_active_day")
+
+
+def cleanup_rejections(lookback: Lookback) -> dict[Profile, str]:
+    """For each cleanup job, the first cause for which it leaves a report out; null if none.
+
+    The causes in ``NOTHING_TO_COMPARE`` leave the report valid.
+    """
+    unusable = {
+        "empty": "val IS NULL OR val = ''",
+        "unreadable": "payload_version IS NULL",
+        "version": "payload_version != 2",
+        "no_last": "NOT has_last",
+        "no_days": "days IS NULL",
+    }
+    unanchored = {
+        "bad_day_key": _any_day(is_garbled("day.key")),
+        "bad_day": _any_day(f"NOT day.is_object AND {has_date_shape('day.key')}"),
+        "no_anchor": "NOT " + _any_day(f"day.active AND {lookback.contains('day.key')}"),
+    }
+    causes = {
+        DEDUP: {**unusable, "bad_ping": _GARBLED_PING, **unanchored},
+        LINEAGE: {**unusable, "bad_ping": _GARBLED_PING, "no_app": "NOT has_app", **unanchored},
+        DAY: {
+            **unusable,
+            "bad_day": _any_day("NOT day.is_object"),
+            "no_active_day": "NOT " + _any_day("day.active"),
+            "no_app": "NOT has_app",
+            "bad_timing": _has_null("timings"),
+        },
+    }
+    return {profile: _first_that_applies(tests) for profile, tests in causes.items()}
+
+
+def _any_day(test: str) -> str:
+    return f"exists(days, day -> {test})"
+
+
+def _first_that_applies(tests: dict[str, str]) -> str:
+    branches = " ".join(f"WHEN {test} THEN '{cause}'" for cause, test in tests.items())
+    return f"CASE {branches} END"

@@ -15,6 +15,8 @@ from daychain.operators.extraction import anchored_reports, distinct_active_days
 from daychain.operators.groups import best_per_group
 from daychain.operators.lineage import COMPLETENESS, MOST_COMPLETE_FIRST
 from daychain.operators.parsing import check_reports, computed_once
+from daychain.operators.skew import find_hot_keys, join_per_key
+from daychain.sources.scratch import materialize
 
 
 def activity_windows(
@@ -72,6 +74,41 @@ def compare_lookbacks(
     )
 
 
+def match_histories(
+    reports: DataFrame, old: Lookback, new: Lookback, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """How the histories under the ``old`` lookback carry on under the ``new`` one.
+
+    Each pair of anchors has its number of ``reports``. Its ``change`` is ``same``, ``moved``, or
+    ``expired`` if no anchor is left. A history ``is_split`` if it has several new anchors, and
+    ``is_merged`` if its new anchor is also that of another.
+    """
+    anchors = {
+        f"{run}_checksum": history.anchor_hash(f"get({history.window_days(lookback)}, 0)")
+        for run, lookback in (("old", old), ("new", new))
+    }
+    valid = check_reports(reports, validity.LINEAGE, layout=layout).where("valid")
+    pairs = materialize(
+        computed_once(valid, **anchors)
+        .where("old_checksum IS NOT NULL")
+        .groupBy(*anchors)
+        .agg(F.expr("count(DISTINCT id) AS reports"))
+    )
+    flagged = pairs
+    for anchor, flag in zip(anchors, ("is_split", "is_merged")):
+        shared = pairs.where("new_checksum IS NOT NULL").groupBy(anchor).count().where("count > 1")
+        marks = shared.selectExpr(anchor, f"true AS {flag}")
+        flagged = join_per_key(flagged, marks, find_hot_keys(pairs, [anchor]), "left")
+    return flagged.selectExpr(
+        *pairs.columns,
+        """CASE WHEN new_checksum IS NULL THEN 'expired'
+                WHEN new_checksum = old_checksum THEN 'same'
+                ELSE 'moved' END AS change""",
+        "is_split IS TRUE AS is_split",
+        "is_merged IS TRUE AS is_merged",
+    )
+
+
 def daily_active_clients(
     reports: DataFrame, as_of: date, layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
@@ -118,7 +155,7 @@ def retention_cohorts(
 ) -> DataFrame:
     """The share of heads still active in each week after that of their anchor, from Monday."""
     weeks = "array_distinct(transform(window_days, key -> trunc(date(key), 'WEEK')))"
-    heads = _heads(anchored_reports(reports, lookback, layout), weeks=weeks)
+    heads = measured_heads(anchored_reports(reports, lookback, layout), weeks=weeks)
     return (
         heads.selectExpr("get(weeks, 0) AS cohort_week", "explode(weeks) AS week")
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS week_offset"))
@@ -134,7 +171,7 @@ def history_usage(
     """The window ``days``, ``sessions`` and ``seconds`` of each history's head."""
     active = history.active_days(layout, "day_key", "sessions", "seconds")
     counted = f"filter({active}, used -> {lookback.contains('used.day_key')}) AS counted"
-    heads = _heads(
+    heads = measured_heads(
         anchored_reports(reports, lookback, layout).selectExpr("*", counted),
         sessions="aggregate(counted, 0L, (total, day) -> total + day.sessions)",
         seconds="aggregate(counted, 0L, (total, day) -> total + day.seconds)",
@@ -142,7 +179,7 @@ def history_usage(
     return heads.selectExpr("id", "ndays_with_session_data AS days", "sessions", "seconds")
 
 
-def _heads(anchored: DataFrame, **measures: str) -> DataFrame:
+def measured_heads(anchored: DataFrame, **measures: str) -> DataFrame:
     """Each history's most complete report, cut down to ``measures`` before the shuffle."""
     measured = computed_once(anchored, **measures)
     narrow = measured.select("id", "checksum", "ndays_with_session_data", *measures)

@@ -1,13 +1,15 @@
 """Remove resubmissions: reports that agree in their anchor and, by default, both ping dates."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from daychain.functions.dates import code_to_date
-from daychain.functions.history import ANCHOR_DIGITS
+from daychain.functions.history import ANCHOR_DIGITS, active_days
 from daychain.functions.ordering import largest_first, nulls_last, shuffled
-from daychain.operators.groups import Record, best_per_group, select_per_group
+from daychain.functions.payload import DEFAULT_LAYOUT, Layout
+from daychain.operators.groups import Record, Rule, best_per_group, select_per_group
 from daychain.operators.lineage import MOST_COMPLETE_FIRST, lineage_candidates
 from daychain.schemas import INT, schema_of
 
@@ -19,6 +21,41 @@ AT_RANDOM = (shuffled(0, "id", "val"),)
 NEWEST_FIRST = (largest_first("this_code"), largest_first("ndays"), nulls_last("id"), "val")
 
 
+@dataclass(frozen=True)
+class Selection:
+    """A ``rule`` of your own that keeps any number of reports from each group.
+
+    It sees a group's rows in ``order``, with their payloads and with the ``derived`` columns, which
+    are named expressions over the parsed payload. For ``combinable``, which relieves the task of a
+    hot group, see :func:`daychain.operators.groups.select_per_group`.
+    """
+
+    rule: Rule
+    order: Sequence[str] = AT_RANDOM
+    derived: Sequence[str] = ()
+    combinable: bool = False
+
+    def __str__(self) -> str:
+        """A description that is the same in every run, for the receipt of a stage."""
+        name = getattr(self.rule, "__qualname__", type(self.rule).__qualname__)
+        return f"{name} by {list(self.order)}"
+
+
+def covering_every_day(layout: Layout = DEFAULT_LAYOUT) -> Selection:
+    """From the most complete report down, keep each that has an active day which none before has."""
+
+    def with_a_new_day(reports: Iterator[Record]) -> Iterator[Record]:
+        covered = set()
+        for report in reports:
+            if not covered.issuperset(report["fingerprints"]):
+                covered.update(report["fingerprints"])
+                yield report
+
+    order = (largest_first("size(fingerprints)"), nulls_last("id"), "val")
+    fingerprints = f"{active_days(layout, 'checksum')}.checksum AS fingerprints"
+    return Selection(with_a_new_day, order, [fingerprints], combinable=True)
+
+
 def dedup_candidates(metadata: DataFrame) -> DataFrame:
     """The reports that can be compared with others: valid ones that have an anchor."""
     return metadata.where(IS_CANDIDATE)

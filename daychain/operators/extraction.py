@@ -120,13 +120,17 @@ def day_rows(metadata: DataFrame) -> DataFrame:
 
 
 def anchored_reports(
-    reports: DataFrame, lookback: Lookback, layout: Layout = DEFAULT_LAYOUT
+    reports: DataFrame,
+    lookback: Lookback,
+    layout: Layout = DEFAULT_LAYOUT,
+    parts: Sequence[str] = (),
 ) -> DataFrame:
     """The parsed reports that belong to a history: those that are lineage-valid and have an anchor.
 
-    Adds ``checksum``, ``window_days`` and their number, ``ndays_with_session_data``.
+    Adds the payload ``parts``, ``checksum``, ``window_days``, and their number as
+    ``ndays_with_session_data``.
     """
-    checked = check_reports(reports, validity.LINEAGE, layout=layout)
+    checked = check_reports(reports, validity.LINEAGE, parts, layout)
     anchored = _with_anchor(checked, lookback).where("checksum IS NOT NULL")
     return anchored.selectExpr("*", "size(window_days) AS ndays_with_session_data")
 

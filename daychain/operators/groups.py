@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from daychain.functions.ordering import rank
 from daychain.operators.ordered import number_in_groups
+from daychain.workers import expose_library
 
 Record = dict[str, Any]
 Rule = Callable[[Iterator[Record]], Iterable[Record]]
@@ -59,6 +60,7 @@ def select_per_group(
     *,
     one_per: Sequence[str] | None,
     added: Iterable[StructField] = (),
+    combinable: bool = False,
 ) -> DataFrame:
     """Let a Python ``rule`` choose any number of rows from each group.
 
@@ -67,7 +69,9 @@ def select_per_group(
 
     One task walks a group, so its size needs a bound. Name in ``one_per`` columns with few values,
     such as a date, and the rule sees only the first row for each of them; the others are dropped
-    before the shuffle. Pass ``None`` only if the groups are bounded already.
+    before the shuffle. A rule is ``combinable`` if it keeps the same rows after any parts of the
+    group have been thinned out by it; each task then does so first. Otherwise pass ``None`` only if
+    the groups are bounded already.
     """
     if one_per is not None:
         rows = best_per_group(rows, [*keys, *one_per], order)
@@ -81,5 +85,9 @@ def select_per_group(
         while batch := list(islice(chosen, _RECORDS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, schema=arrow_schema)
 
-    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *map(F.expr, order))
-    return grouped.mapInArrow(apply_rule, schema)
+    def walk(partitioned: DataFrame) -> DataFrame:
+        in_order = partitioned.sortWithinPartitions(*keys, *map(F.expr, order))
+        return in_order.mapInArrow(apply_rule, schema)
+
+    expose_library(rows.sparkSession)
+    return walk((walk(rows) if combinable else rows).repartition(*keys))

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daychain.functions import payload
-from daychain.functions.dates import date_code, date_verdict
+from daychain.functions import payload, validity
+from daychain.functions.dates import Lookback, date_code, date_verdict
 from daychain.functions.payload import DEFAULT_LAYOUT, Layout
 from daychain.functions.quoting import aliased
 from daychain.functions.validity import PROFILES, WIDE, WIDE_REJECTION
@@ -34,6 +34,25 @@ def rejection_reasons(reports: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
     return computed_once(parsed, reason=WIDE_REJECTION).select(*reports.columns, "reason")
 
 
+def cleanup_rejections(
+    reports: DataFrame, lookback: Lookback, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """One row per report and cleanup job that leaves it out, with the ``reason`` and the payload."""
+    causes = validity.cleanup_rejections(lookback)
+    parsed = parse_reports(reports, [part for profile in causes for part in profile.parts], layout)
+    reasons = {profile.name: cause for profile, cause in causes.items()}
+    return (
+        computed_once(parsed, **reasons)
+        .where(f"coalesce({', '.join(reasons)}) IS NOT NULL")
+        .select("id", "val", *reasons)
+        .dropDuplicates(["id"])
+        .unpivot(["id", "val"], list(reasons), "profile", "reason")
+        .where("reason IS NOT NULL")
+        .withColumn("valid", F.col("reason").isin(*validity.NOTHING_TO_COMPARE))
+        .select("id", "profile", "valid", "reason", "val")
+    )
+
+
 def report_environment(reports: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """App, hardware and timings of each version 2 or 3 report; a bad number nulls only itself."""
     columns = {

@@ -1,5 +1,7 @@
 """Views of the upload store, in which a later cell overwrites an earlier one of its id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,17 @@ from daychain.operators.ordered import number_in_groups
 
 
 def newest_cells(
-    cells: DataFrame, min_ms: int | None = None, max_ms: int | None = None
+    cells: DataFrame, min_ms: int | None = None, max_ms: int | None = None, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Each id's newest cell with ``min_ms <= ts_ms < max_ms``, even if its payload is broken."""
+    """Each id's newest cell with ``min_ms <= ts_ms < max_ms``, even if its payload is broken.
+
+    With ``per``, an id has a newest cell for each value of those columns.
+    """
     if min_ms is not None:
         cells = cells.where(f"ts_ms >= {min_ms:d}L")
     if max_ms is not None:
         cells = cells.where(f"ts_ms < {max_ms:d}L")
-    return cells.groupBy("id").agg(
+    return cells.groupBy(*per, "id").agg(
         F.expr("max(ts_ms) AS ts_ms"), F.expr("max_by(val, ts_ms) AS val")
     )
 

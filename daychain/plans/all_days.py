@@ -8,13 +8,19 @@ from daychain import schemas
 from daychain.concurrency import concurrently
 from daychain.functions.payload import DEFAULT_LAYOUT, Layout
 from daychain.operators.cleanup import purge_verdicts, without_orphans
-from daychain.operators.counters import WriteCounters
+from daychain.operators.counters import total_counters
 from daychain.operators.extraction import day_metadata, day_rows
 from daychain.operators.orphans import orphan_reports
 from daychain.plans.exports import export_sequence_files
 from daychain.plans.lineage import EXPORT_SUFFIX
 from daychain.plans.results import Extracted, report_counters
-from daychain.sources.parquet import METADATA_ROW_GROUP_SIZE, read_parquet, write_parquet
+from daychain.sources.parquet import (
+    DEFAULT_STORAGE,
+    METADATA_STORAGE,
+    Storage,
+    read_parquet,
+    write_parquet,
+)
 from daychain.sources.scratch import materialize
 from daychain.sources.sequence_files import read_sequence_files
 from daychain.sources.stages import run_stage
@@ -26,18 +32,22 @@ REMOVED_SUFFIX = "-removed"
 
 
 def export_day_hashes(
-    spark: SparkSession, source: str, output: str, *, layout: Layout = DEFAULT_LAYOUT
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    storage: Storage = METADATA_STORAGE,
+    layout: Layout = DEFAULT_LAYOUT,
 ) -> Extracted:
     """Turn the SequenceFiles at ``source`` into a Parquet table of one row per active day."""
-    metadata = day_metadata(read_sequence_files(spark, source), layout=layout, carry=["counters"])
-    counters = WriteCounters()
-    days = day_rows(counters.watch(metadata))
-    table = write_parquet(days, output, row_group_size=METADATA_ROW_GROUP_SIZE)
-    return report_counters(table, counters.totals(), output)
+    reports = read_sequence_files(spark, source)
+    metadata = materialize(day_metadata(reports, layout=layout, carry=["counters"]))
+    table = write_parquet(day_rows(metadata), output, storage)
+    return report_counters(table, total_counters(metadata), output)
 
 
 def find_orphans(
-    spark: SparkSession, source: str, output: str, *, by_position: bool = False
+    spark: SparkSession, source: str, output: str, *, codec: str = "none", by_position: bool = False
 ) -> DataFrame:
     """Write the orphans of the day table at ``source`` as text.
 
@@ -45,12 +55,19 @@ def find_orphans(
     """
     days = read_parquet(spark, source, schemas.DAYS, by_position=by_position)
     orphans = materialize(orphan_reports(days))
-    write_text(orphans, output)
+    write_text(orphans, output, codec=codec)
     return orphans
 
 
 def all_days_workflow(
-    cells: DataFrame, min_ms: int, max_ms: int, output: str, *, layout: Layout = DEFAULT_LAYOUT
+    cells: DataFrame,
+    min_ms: int,
+    max_ms: int,
+    output: str,
+    *,
+    codec: str = "none",
+    storage: Storage = METADATA_STORAGE,
+    layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Write ``<output>.seq``, ``<output>.days`` and ``<output>-orphans``, and return the orphans.
 
@@ -67,19 +84,24 @@ def all_days_workflow(
     extracted = run_stage(
         spark,
         [table],
-        partial(export_day_hashes, spark, export, table, layout=layout),
+        partial(export_day_hashes, spark, export, table, storage=storage, layout=layout),
         parameters={"layout": layout},
         after=exported.token,
     )
-    found = run_stage(
-        spark, [orphans], partial(find_orphans, spark, table, orphans), after=extracted.token
-    )
+    find = partial(find_orphans, spark, table, orphans, codec=codec)
+    found = run_stage(spark, [orphans], find, after=extracted.token)
     if found.result is not None:
         return found.result
     return orphan_reports(read_parquet(spark, table, schemas.DAYS))
 
 
-def purge_orphans(reports: DataFrame, output: str, *, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def purge_orphans(
+    reports: DataFrame,
+    output: str,
+    *,
+    storage: Storage = DEFAULT_STORAGE,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """Write ``reports`` without their orphans as Parquet, and return them as read back.
 
     The ids of the orphans go to ``<output>-removed``.
@@ -88,7 +110,7 @@ def purge_orphans(reports: DataFrame, output: str, *, layout: Layout = DEFAULT_L
     removed = verdicts.where("reason = 'orphan'").select("id")
     kept, _ = concurrently(
         reports.sparkSession,
-        partial(write_parquet, without_orphans(reports, verdicts), output),
-        partial(write_parquet, removed, output + REMOVED_SUFFIX),
+        partial(write_parquet, without_orphans(reports, verdicts), output, storage),
+        partial(write_parquet, removed, output + REMOVED_SUFFIX, storage),
     )
     return kept

@@ -17,22 +17,28 @@ from daychain.operators.duplicates import (
     AT_RANDOM,
     IS_CANDIDATE,
     RESUBMISSION_KEYS,
+    Selection,
     dedup_candidates,
+    group_sizes,
 )
 from daychain.operators.extraction import dedup_metadata
-from daychain.operators.groups import best_per_group
+from daychain.operators.groups import Rule, best_per_group, select_per_group
 from daychain.plans.exports import export_text
 from daychain.plans.results import Extracted, report_counters
 from daychain.sources.scratch import materialize
 from daychain.sources.stages import run_stage
-from daychain.sources.text import read_text, write_text
+from daychain.sources.text import read_text, write_typed_text
 
 COUNTS_SUFFIX = "-counts"
 METADATA_SUFFIX = "-wmeta"
 
+# In a line that this job wrote, the extracted fields stand between the id and the payload. They
+# begin with the columns valid and version, as no readable payload does.
+_EXTRACTED_FIELDS = rf"^(true|false)\t\d+\t([^\t]*\t){{{len(schemas.DEDUP) - 4}}}"
+
 
 class Deduplicated(NamedTuple):
-    """The two results of :func:`dedup_workflow`, as read back from its text files."""
+    """The two results of :func:`dedup_workflow`; both have their group's size as ``cnt``."""
 
     survivors: DataFrame
     group_sizes: DataFrame
@@ -47,31 +53,32 @@ def remove_duplicates(
     *,
     keys: Sequence[str] = RESUBMISSION_KEYS,
     order: Sequence[str] = AT_RANDOM,
+    select: Rule | Selection | None = None,
+    codec: str = "snappy",
     layout: Layout = DEFAULT_LAYOUT,
 ) -> Extracted:
-    """Keep one report per group from the text files that match ``source``.
+    """Keep one report per group, or those that a rule selects, from the text files at ``source``.
 
     Writes the survivors to ``output`` and the group sizes to ``<output>-counts``. Reports that are
     invalid or have no anchor are dropped. ``keys`` and ``order`` replace the rules for grouping and
-    for choosing, over the columns of :data:`daychain.schemas.DEDUP`.
+    for choosing, over the columns of :data:`daychain.schemas.DEDUP`; the one survivor is returned
+    with its group's size as ``cnt``. ``select`` instead is a function that is given each group's
+    rows in ``order`` and yields any number of them, or a :class:`Selection`.
     """
-    reports = read_text(spark, source, schemas.REPORTS)
-    lookback = Lookback(start_date, as_of)
-    metadata = dedup_metadata(reports, lookback, layout=layout, carry=["counters"])
-    # Dropped reports form groups of their own, so one parse and one shuffle yield the counters too.
-    flagged = metadata.selectExpr("*", f"{IS_CANDIDATE} AS is_candidate")
-    groups = materialize(
-        best_per_group(flagged, [*keys, "is_candidate", "counters"], order, size_as="cnt")
+    if callable(select):
+        select = Selection(select, order)
+    carry = ["counters", *(select.derived if select else ())]
+    reports, lookback = read_reports(spark, source), Lookback(start_date, as_of)
+    metadata = dedup_metadata(reports, lookback, layout=layout, carry=carry)
+    kept, sizes, counters = (
+        _keep_selected(metadata, keys, select) if select else _keep_first(metadata, keys, order)
     )
-    kept = dedup_candidates(groups)
-    survivors = kept.selectExpr(*schemas.DEDUP.names)
-    counters, *_ = concurrently(
+    concurrently(
         spark,
-        partial(total_counters, groups, "cnt"),
-        partial(write_reports, survivors, output),
-        partial(write_group_sizes, kept.select(*keys, "cnt"), output),
+        partial(write_reports, kept.drop("cnt"), output, codec),
+        partial(write_group_sizes, sizes, output, codec),
     )
-    return report_counters(survivors, counters, output)
+    return report_counters(kept, counters, output)
 
 
 def export_dedup_metadata(
@@ -81,28 +88,42 @@ def export_dedup_metadata(
     as_of: date,
     output: str,
     *,
+    codec: str = "snappy",
     layout: Layout = DEFAULT_LAYOUT,
-) -> None:
-    """Write what duplicate removal sees in each line of ``source`` to ``<output>-wmeta``."""
-    reports = read_text(spark, source, schemas.REPORTS)
-    write_metadata(dedup_metadata(reports, Lookback(start_date, as_of), layout=layout), output)
+) -> DataFrame:
+    """Write what duplicate removal sees in each line of ``source`` to ``<output>-wmeta``.
+
+    The rows returned, unlike the text, tell null from empty.
+    """
+    reports, lookback = read_reports(spark, source), Lookback(start_date, as_of)
+    return write_metadata(dedup_metadata(reports, lookback, layout=layout), output, codec)
 
 
-def write_reports(metadata: DataFrame, output: str) -> None:
-    """Write reports with their extracted fields as Snappy text, the payload last."""
-    write_text(metadata, output, codec="snappy", payload_last=True)
+def read_reports(spark: SparkSession, source: str) -> DataFrame:
+    """The ``id`` and ``val`` of lines from text exports, from earlier runs of this job, or both."""
+    lines = read_text(spark, source, schemas.REPORTS)
+    payload = F.regexp_replace("val", _EXTRACTED_FIELDS, "")
+    has_fields = F.col("val").startswith("true\t") | F.col("val").startswith("false\t")
+    return lines.withColumn("val", F.when(has_fields, payload).otherwise(F.col("val")))
 
 
-def write_metadata(metadata: DataFrame, output: str) -> None:
-    """Write every report with its extracted fields to ``<output>-wmeta``, for inspection."""
-    write_reports(metadata, output + METADATA_SUFFIX)
+def write_reports(metadata: DataFrame, output: str, codec: str = "snappy") -> None:
+    """Write reports with their extracted fields as text, the payload last."""
+    write_typed_text(metadata, output, codec=codec, payload_last=True)
 
 
-def write_group_sizes(sizes: DataFrame, output: str) -> None:
-    """Write the groups to ``<output>-counts`` as Snappy text, largest ``cnt`` first."""
+def write_metadata(metadata: DataFrame, output: str, codec: str = "snappy") -> DataFrame:
+    """Write every report with its extracted fields to ``<output>-wmeta``, and return them."""
+    stored = materialize(metadata)
+    write_reports(stored, output + METADATA_SUFFIX, codec)
+    return stored
+
+
+def write_group_sizes(sizes: DataFrame, output: str, codec: str = "snappy") -> None:
+    """Write the groups to ``<output>-counts`` as text, largest ``cnt`` first."""
     # Most groups have one member; the keys let the sort spread these ties over its tasks.
     largest_first = sizes.orderBy(F.expr("-cnt"), *sizes.drop("cnt").columns)
-    write_text(largest_first, output + COUNTS_SUFFIX, codec="snappy")
+    write_typed_text(largest_first, output + COUNTS_SUFFIX, codec=codec)
 
 
 def dedup_workflow(
@@ -116,6 +137,8 @@ def dedup_workflow(
     *,
     keys: Sequence[str] = RESUBMISSION_KEYS,
     order: Sequence[str] = AT_RANDOM,
+    select: Rule | Selection | None = None,
+    codec: str = "snappy",
     layout: Layout = DEFAULT_LAYOUT,
 ) -> Deduplicated:
     """Export a time slice as text to ``export``, then remove its duplicates into ``output``.
@@ -129,17 +152,49 @@ def dedup_workflow(
         partial(export_text, cells, min_ms, max_ms, export),
         parameters={"min_ms": min_ms, "max_ms": max_ms},
     )
-    rules = {"keys": list(keys), "order": list(order), "layout": layout}
-    run_stage(
+    selection = Selection(select, order) if callable(select) else select
+    rules = {"keys": list(keys), "order": list(order), "select": selection, "layout": layout}
+    source = f"{export}/*.snappy"
+    cleaned = run_stage(
         spark,
         [output, output + COUNTS_SUFFIX],
-        partial(remove_duplicates, spark, f"{export}/*.snappy", start_date, as_of, output, **rules),
+        partial(remove_duplicates, spark, source, start_date, as_of, output, codec=codec, **rules),
         parameters={"start_date": start_date, "as_of": as_of, **rules},
         after=exported.token,
     )
-    sizes = schemas.schema_of(
-        **{key: schemas.DEDUP[key].dataType for key in keys}, cnt=schemas.BIGINT
+    sizes = read_typed_text(spark, output + COUNTS_SUFFIX)
+    kept = read_typed_text(spark, output) if cleaned.result is None else cleaned.result.rows
+    if "cnt" not in kept.columns:
+        same_group = F.expr(" AND ".join(f"kept.{key} <=> sizes.{key}" for key in keys))
+        kept = kept.alias("kept").join(sizes.alias("sizes"), same_group).select("kept.*", "cnt")
+    return Deduplicated(kept, sizes)
+
+
+def _keep_first(
+    metadata: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The survivors, group sizes and counters when each group keeps its first report."""
+    # Dropped reports form groups of their own, so one parse and one shuffle yield the counters too.
+    flagged = metadata.selectExpr("*", f"{IS_CANDIDATE} AS is_candidate")
+    groups = materialize(
+        best_per_group(flagged, [*keys, "is_candidate", "counters"], order, size_as="cnt")
     )
-    return Deduplicated(
-        read_text(spark, output, schemas.DEDUP), read_text(spark, output + COUNTS_SUFFIX, sizes)
+    kept = dedup_candidates(groups).selectExpr(*schemas.DEDUP.names, "cnt")
+    return kept, kept.select(*keys, "cnt"), total_counters(groups, "cnt")
+
+
+def _keep_selected(
+    metadata: DataFrame, keys: Sequence[str], selection: Selection
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The survivors, group sizes and counters under a rule of the caller's."""
+    parsed = materialize(metadata)
+    kept = select_per_group(
+        dedup_candidates(parsed).drop("counters"),
+        keys,
+        selection.order,
+        selection.rule,
+        one_per=None,
+        combinable=selection.combinable,
     )
+    kept = materialize(kept.selectExpr(*schemas.DEDUP.names))
+    return kept, group_sizes(parsed, keys), total_counters(parsed)

@@ -1,16 +1,16 @@
 """Export time slices of the upload store. Bounds are epoch milliseconds, the upper exclusive."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daychain import schemas
-from daychain.concurrency import concurrently
-from daychain.functions.dates import midnight_ms, utc_date
+from daychain.functions.dates import DAY_MS, midnight_ms
 from daychain.operators.snapshots import newest_cells
-from daychain.sources.parquet import write_parquet
+from daychain.sources.files import Files
 from daychain.sources.sequence_files import read_sequence_files, write_sequence_files
 from daychain.sources.stages import finished_stages, run_stage
 from daychain.sources.text import read_text, write_text
@@ -33,43 +33,53 @@ def export_sequence_files(cells: DataFrame, min_ms: int, max_ms: int, output: st
 
 def backfill(
     cells: DataFrame, origin: date, slice_days: int, output: str, *, max_slices: int | None = None
-) -> list[date]:
+) -> list[int]:
     """Export the whole store as Parquet, one folder per slice, and return the slices now written.
 
-    Slices are ``slice_days`` long and one of them starts on ``origin``. Finished slices are skipped
-    and unfinished ones replaced. ``max_slices`` ends a run early, to spread the work over several.
-    Each slice's bounds reach the scan, so a store in order of arrival is read about once in all.
+    Slices are ``slice_days`` long and one of them starts on ``origin``. They go by their first day
+    as a number of days since 1970, which even the wildest upload time has.
+
+    A run writes all its slices in one pass, to ``<output>/<run>/first_day=<number>``, and then a
+    receipt for them. The next run skips those, and replaces the folder of a run that was stopped.
+    ``max_slices`` takes only the earliest pending ones, so that a stop costs less; their time bounds
+    reach the scan.
     """
     if slice_days < 1:
         raise ValueError(f"a slice must be at least one day long, not {slice_days}")
     spark = cells.sparkSession
-    grid = {"slice_days": slice_days, "offset": origin.toordinal() % slice_days}
-
-    def export_slice(start: date) -> None:
-        folder = f"{output}/{start}"
-        run_stage(spark, [folder], partial(write_slice, start, folder), parameters=grid)
-
-    def write_slice(start: date, folder: str) -> None:
-        end = start + timedelta(days=slice_days)
-        newest = newest_cells(cells, midnight_ms(start), midnight_ms(end))
-        write_parquet(newest.selectExpr(f"DATE '{start}' AS slice_start", "*"), folder)
-
-    finished = [date.fromisoformat(name) for name in finished_stages(spark, output)]
-    if finished:
+    grid = {"slice_days": slice_days, "offset": midnight_ms(origin) // DAY_MS % slice_days}
+    runs = [f"{output}/{name}" for name in finished_stages(spark, output)]
+    if runs:
         # This writes nothing, but fails if the folder was cut into other slices.
-        export_slice(finished[0])
-    pending = sorted(_slice_starts(cells, origin, slice_days) - set(finished))[:max_slices]
-    concurrently(spark, *(partial(export_slice, start) for start in pending))
-    return pending
+        run_stage(spark, runs[:1], lambda: None, parameters=grid)
+
+    day = f"(ts_ms DIV {DAY_MS} - int(ts_ms % {DAY_MS} < 0))"
+    first_day = f"{day} - pmod({day} - {grid['offset']}, {slice_days}) AS first_day"
+    pending = cells.selectExpr("*", first_day)
+    if finished := [str(number) for run in runs for number in _slices_of(spark, run)]:
+        pending = pending.where(f"first_day NOT IN ({', '.join(finished)})")
+    bounds = F.expr("min(ts_ms) AS low"), F.expr("max(ts_ms) AS high")
+    slices = pending.groupBy("first_day").agg(*bounds)
+    if max_slices is not None:
+        slices = slices.orderBy("first_day").limit(max_slices)
+    low, high = slices.selectExpr("min(low)", "max(high)").first()
+    if low is None:
+        return []
+
+    newest = newest_cells(pending.where(F.col("ts_ms").between(low, high)), per=["first_day"])
+    dated = newest.selectExpr("date_from_unix_date(try_cast(first_day AS INT)) AS slice_start", "*")
+    folder = f"{output}/{len(runs):06d}"
+    write = partial(dated.write.parquet, folder, partitionBy="first_day")
+    run_stage(spark, [folder], write, parameters=grid)
+    return _slices_of(spark, folder)
 
 
 def read_backfill(spark: SparkSession, output: str) -> DataFrame:
-    """The cells of all finished slices, each with its ``slice_start``."""
+    """The cells of all finished slices, each with its ``slice_start`` if a date can hold that."""
     folders = [f"{output}/{name}" for name in finished_stages(spark, output)]
-    return spark.read.schema(_SLICES).parquet(*folders)
+    return spark.read.schema(_SLICES).parquet(*folders, recursiveFileLookup=True)
 
 
-def _slice_starts(cells: DataFrame, origin: date, slice_days: int) -> set[date]:
-    days = cells.selectExpr(f"{utc_date('ts_ms')} AS day")
-    starts = days.selectExpr(f"day - pmod(datediff(day, DATE '{origin}'), {slice_days}) AS start")
-    return {row.start for row in starts.distinct().collect()}
+def _slices_of(spark: SparkSession, run: str) -> list[int]:
+    names = (name.partition("=") for name in Files(spark).names_in(run))
+    return sorted(int(number) for column, _, number in names if column == "first_day")

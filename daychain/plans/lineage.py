@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from daychain import schemas
 from daychain.functions.dates import Lookback
 from daychain.functions.payload import DEFAULT_LAYOUT, Layout
-from daychain.operators.counters import WriteCounters
+from daychain.operators.activity import match_histories
+from daychain.operators.counters import total_counters
 from daychain.operators.extraction import lineage_metadata
 from daychain.operators.lineage import head_records
 from daychain.plans.exports import export_sequence_files
 from daychain.plans.results import Extracted, report_counters
-from daychain.sources.parquet import METADATA_ROW_GROUP_SIZE, read_parquet, write_parquet
+from daychain.sources.parquet import METADATA_STORAGE, Storage, read_parquet, write_parquet
 from daychain.sources.scratch import materialize
 from daychain.sources.sequence_files import read_sequence_files
 from daychain.sources.stages import run_stage
@@ -31,16 +32,16 @@ def export_lineage(
     as_of: date,
     output: str,
     *,
+    storage: Storage = METADATA_STORAGE,
     layout: Layout = DEFAULT_LAYOUT,
 ) -> Extracted:
     """Turn the SequenceFiles at ``source`` into the lineage table ``<output>.meta``."""
     folder = output + TABLE_SUFFIX
     reports = read_sequence_files(spark, source)
-    counters = WriteCounters()
     lookback = Lookback(start_date, as_of)
-    lineage = lineage_metadata(reports, lookback, layout=layout, carry=["counters"])
-    table = write_parquet(counters.watch(lineage), folder, row_group_size=METADATA_ROW_GROUP_SIZE)
-    return report_counters(table, counters.totals(), folder)
+    lineage = materialize(lineage_metadata(reports, lookback, layout=layout, carry=["counters"]))
+    table = write_parquet(lineage.drop("counters"), folder, storage)
+    return report_counters(table, total_counters(lineage), folder)
 
 
 def find_heads(
@@ -49,6 +50,7 @@ def find_heads(
     output: str,
     max_rec_per_group: int = 1,
     *,
+    codec: str = "none",
     by_position: bool = False,
 ) -> DataFrame:
     """Write the heads of the lineage table at ``source`` as text with a schema side file.
@@ -57,7 +59,7 @@ def find_heads(
     """
     lineage = read_parquet(spark, source, schemas.LINEAGE, by_position=by_position)
     heads = materialize(head_records(lineage, max_rec_per_group))
-    write_typed_text(heads.drop("head_rank"), output)
+    write_typed_text(heads.drop("head_rank"), output, codec=codec)
     return heads
 
 
@@ -70,6 +72,8 @@ def lineage_workflow(
     output: str,
     max_rec_per_group: int = 1,
     *,
+    codec: str = "none",
+    storage: Storage = METADATA_STORAGE,
     layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Write ``<output>.seq``, ``<output>.meta`` and ``<output>-heads``, and return the heads."""
@@ -84,17 +88,34 @@ def lineage_workflow(
     extracted = run_stage(
         spark,
         [table],
-        partial(export_lineage, spark, export, start_date, as_of, output, layout=layout),
+        partial(
+            export_lineage, spark, export, start_date, as_of, output, storage=storage, layout=layout
+        ),
         parameters={"start_date": start_date, "as_of": as_of, "layout": layout},
         after=exported.token,
     )
     found = run_stage(
         spark,
         [heads],
-        partial(find_heads, spark, table, heads, max_rec_per_group),
+        partial(find_heads, spark, table, heads, max_rec_per_group, codec=codec),
         parameters={"max_rec_per_group": max_rec_per_group},
         after=extracted.token,
     )
     if found.result is not None:
         return found.result
     return head_records(read_parquet(spark, table, schemas.LINEAGE), max_rec_per_group)
+
+
+def match_runs(
+    reports: DataFrame,
+    old_start_date: date,
+    start_date: date,
+    as_of: date,
+    output: str,
+    *,
+    storage: Storage = METADATA_STORAGE,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Write a table that maps the history keys of an earlier run to those of a later one."""
+    old, new = Lookback(old_start_date, as_of), Lookback(start_date, as_of)
+    return write_parquet(match_histories(reports, old, new, layout), output, storage)

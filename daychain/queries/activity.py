@@ -5,6 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from daychain.operators import activity
+from daychain.plans.lineage import match_runs
+from daychain.plans.reports import crash_report, export_sessions, search_report
 from daychain.queries.parameters import FULL_EXPORT_DAY, FULL_EXPORT_LOOKBACK, TEXT_EXPORT_DAY
 from daychain.sources.parquet import write_parquet
 from daychain.sources.scratch import scratch_path
@@ -40,3 +42,27 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of the cleaned histories, by the week of their first active day."""
     reports = load_table(spark, data_dir, "raw_reports")
     return activity.retention_cohorts(reports, FULL_EXPORT_LOOKBACK)
+
+
+def match_histories_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the histories as of the text export to those as of the full export."""
+    reports, output = load_table(spark, data_dir, "raw_reports"), scratch_path(spark, "matches")
+    return match_runs(reports, TEXT_EXPORT_DAY, FULL_EXPORT_DAY, FULL_EXPORT_DAY, output)
+
+
+def export_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one row per browser session, with copied days counted once."""
+    reports = load_table(spark, data_dir, "raw_reports")
+    return export_sessions(reports, FULL_EXPORT_DAY, scratch_path(spark, "sessions"))
+
+
+def weekly_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes per hour of use by week, channel and system, on the cleaned histories."""
+    reports = load_table(spark, data_dir, "raw_reports")
+    return crash_report(reports, FULL_EXPORT_DAY, FULL_EXPORT_DAY, scratch_path(spark, "crashes"))
+
+
+def search_engine_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search engine's share by month and country, on the cleaned histories."""
+    reports = load_table(spark, data_dir, "raw_reports")
+    return search_report(reports, FULL_EXPORT_DAY, FULL_EXPORT_DAY, scratch_path(spark, "searches"))

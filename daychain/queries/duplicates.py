@@ -1,7 +1,6 @@
 """Queries that remove resubmissions or help to choose the rules for doing so."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daychain import schemas
 from daychain.operators import duplicates
@@ -17,9 +16,7 @@ from daychain.sources.text import split_lines
 
 def export_dedup_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every line of the text export with its extracted fields, invalid lines included."""
-    metadata = materialize(_line_metadata(spark, data_dir))
-    dedup.write_metadata(metadata, scratch_path(spark, "dedup"))
-    return metadata
+    return dedup.write_metadata(_line_metadata(spark, data_dir), scratch_path(spark, "dedup"))
 
 
 def duplicate_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +46,7 @@ def grouping_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export two weeks of the store, remove the duplicates, and give each survivor's group size."""
     folder = scratch_path(spark, "dedup")
-    survivors, sizes = dedup.dedup_workflow(
+    survivors, _ = dedup.dedup_workflow(
         load_table(spark, data_dir, "report_cells"),
         *TEXT_EXPORT_RANGE,
         start_date=TEXT_EXPORT_DAY,
@@ -57,12 +54,7 @@ def dedup_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
         export=f"{folder}/raw",
         output=f"{folder}/clean",
     )
-    same_group = F.expr(" AND ".join(f"kept.{key} <=> sizes.{key}" for key in RESUBMISSION_KEYS))
-    return (
-        survivors.alias("kept")
-        .join(sizes.alias("sizes"), same_group)
-        .select(*(f"kept.{key}" for key in RESUBMISSION_KEYS), "chosen_date", "cnt", "id", "val")
-    )
+    return survivors.select(*RESUBMISSION_KEYS, "chosen_date", "cnt", "id", "val")
 
 
 def _line_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

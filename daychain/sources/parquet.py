@@ -1,6 +1,8 @@
 """Parquet tables under declared schemas."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -8,30 +10,32 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from daychain.functions.quoting import identifier
 from daychain.sources.files import MIB
 
-# Sizes in bytes: tables of hashes get larger row groups than tables that hold payloads.
-PAGE_SIZE = 1 * MIB
-PAYLOAD_ROW_GROUP_SIZE = 128 * MIB
-METADATA_ROW_GROUP_SIZE = 512 * MIB
-
 # Older exports put this before the name of every extracted column.
 LEGACY_PREFIX = "t::"
 
 
-def write_parquet(
-    rows: DataFrame,
-    path: str,
-    *,
-    codec: str = "snappy",
-    row_group_size: int = PAYLOAD_ROW_GROUP_SIZE,
-    page_size: int = PAGE_SIZE,
-    dictionary: bool = True,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Storage:
+    """How a Parquet table is written. Sizes are in bytes."""
+
+    codec: str = "snappy"
+    row_group_size: int = 128 * MIB
+    page_size: int = 1 * MIB
+    dictionary: bool = True
+
+
+DEFAULT_STORAGE = Storage()
+# Tables of hashes get larger row groups than tables that hold payloads.
+METADATA_STORAGE = Storage(row_group_size=512 * MIB)
+
+
+def write_parquet(rows: DataFrame, path: str, storage: Storage = DEFAULT_STORAGE) -> DataFrame:
     """Write ``rows`` to the new folder ``path`` and return them as read back from there."""
     options = {
-        "compression": codec,
-        "parquet.block.size": row_group_size,
-        "parquet.page.size": page_size,
-        "parquet.enable.dictionary": dictionary,
+        "compression": storage.codec,
+        "parquet.block.size": storage.row_group_size,
+        "parquet.page.size": storage.page_size,
+        "parquet.enable.dictionary": storage.dictionary,
     }
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -47,28 +51,37 @@ def read_parquet(
 ) -> DataFrame:
     """Read ``columns`` of a table, all by default, with the names and types of ``schema``.
 
-    Stored columns are found by name, with or without the legacy prefix, or ``by_position`` if the
-    files name them differently. A column that the files lack is an error: Spark alone would fill
-    it with nulls, and a job would go on to write wrong counts.
+    Stored columns are found by name, or ``by_position`` if the files all name them in one other
+    way. The executors read every file's footer, so files with and without the legacy prefix may
+    share a folder. A column that no file has is an error: Spark alone would fill it with nulls, and
+    a job would go on to write wrong counts.
     """
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path, mergeSchema=True)
+    spellings = defaultdict(list)
+    for field in stored.schema:
+        spellings[field.name.removeprefix(LEGACY_PREFIX)].append(field)
     if by_position:
-        fields = dict(zip(schema.names, stored.schema))
-    else:
-        fields = {field.name.removeprefix(LEGACY_PREFIX): field for field in stored.schema}
+        if len(spellings) > len(spark.read.parquet(path).columns):
+            raise ValueError(f"the files at {path} differ in their columns, so these have no position")
+        spellings = dict(zip(schema.names, spellings.values()))
     wanted = schema.names if columns is None else columns
-    absent = [name for name in wanted if name not in fields or name not in schema.names]
+    absent = [name for name in wanted if name not in spellings or name not in schema.names]
     if absent:
         raise ValueError(f"the table at {path} has no column {', '.join(absent)}")
-    return stored.selectExpr(*(_as_declared(fields[name], schema[name]) for name in wanted))
+
+    def column(name: str) -> str:
+        values = ", ".join(_as_declared(field, schema[name]) for field in spellings[name])
+        return f"coalesce({values}) AS {identifier(name)}"
+
+    return stored.selectExpr(*map(column, wanted))
 
 
 def _as_declared(stored: StructField, declared: StructField) -> str:
     value, kind = identifier(stored.name), declared.dataType.simpleString()
-    if stored.dataType.simpleString() != kind:
-        element = stored.dataType.elementType if isinstance(stored.dataType, ArrayType) else None
-        if isinstance(element, StructType) and len(element) == 1:
-            # Older exports wrap each element of a list in a record of one field.
-            value = f"{value}.{identifier(element.names[0])}"
-        value = f"CAST({value} AS {kind})"
-    return f"{value} AS {identifier(declared.name)}"
+    if stored.dataType.simpleString() == kind:
+        return value
+    element = stored.dataType.elementType if isinstance(stored.dataType, ArrayType) else None
+    if isinstance(element, StructType) and len(element) == 1:
+        # Older exports wrap each element of a list in a record of one field.
+        value = f"{value}.{identifier(element.names[0])}"
+    return f"CAST({value} AS {kind})"

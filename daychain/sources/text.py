@@ -31,9 +31,11 @@ def write_text(
     lines.write.text(path, compression=codec)
 
 
-def write_typed_text(rows: DataFrame, path: str, *, codec: str = "none") -> None:
+def write_typed_text(
+    rows: DataFrame, path: str, *, codec: str = "none", payload_last: bool = False
+) -> None:
     """Write text together with a side file that names and types its columns."""
-    write_text(rows, path, codec=codec)
+    write_text(rows, path, codec=codec, payload_last=payload_last)
     Files(rows.sparkSession).write_text(f"{path}/{SCHEMA_FILE}", rows.schema.json())
 
 

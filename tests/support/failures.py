@@ -25,6 +25,17 @@ def stop_after(monkeypatch: MonkeyPatch, module: ModuleType, name: str) -> None:
     monkeypatch.setattr(module, name, write_then_stop)
 
 
+def stop_before(monkeypatch: MonkeyPatch, owner: type, name: str) -> None:
+    """Make the next call of a method fail before it does anything."""
+    method = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        monkeypatch.setattr(owner, name, method)
+        raise Stopped
+
+    monkeypatch.setattr(owner, name, stop)
+
+
 def stop_one_merge(monkeypatch: MonkeyPatch, table_name: str) -> None:
     """Make the next merge into the keyed table of that name fail."""
     merge = KeyedTable.merge

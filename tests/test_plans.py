@@ -4,22 +4,25 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from daychain import cli, schemas
 from daychain.functions.dates import midnight_ms
 from daychain.operators.counters import ingest_counters
-from daychain.operators.duplicates import NEWEST_FIRST
+from daychain.operators.duplicates import NEWEST_FIRST, covering_every_day
 from daychain.operators.snapshots import newest_cells
 from daychain.plans import all_days, dedup, exports, lineage, warehouse
 from daychain.session import settings
+from daychain.sources.files import Files
+from daychain.sources.parquet import LEGACY_PREFIX, Storage
 from daychain.sources.sequence_files import write_sequence_files
 from daychain.sources.tables import load_table, table_path
 from daychain.sources.text import read_text, read_typed_text, split_lines, write_text
 from tests.support import plain_payloads
 from tests.support.builders import AS_OF, day, desktop_report, frame
-from tests.support.comparison import assert_one_per_group, assert_same_rows
-from tests.support.failures import Stopped, stop_after
+from tests.support.comparison import assert_one_per_group, assert_same_rows, bag
+from tests.support.failures import Stopped, stop_after, stop_before
 from tests.support.settings import ONLY_FULL_SHUFFLES
 
 ALL_TIME = (0, midnight_ms(AS_OF))
@@ -62,26 +65,91 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling(spark, cells, out
     origin = date(2014, 1, 1)
     every_slice = exports.backfill(cells, origin, 14, output + "-whole")
     [first] = exports.backfill(cells, origin, 14, output, max_slices=1)
-    untouched = parts(f"{output}/{first}")
+    first_folder = f"{output}/000000/first_day={first}"
+    untouched = parts(first_folder)
 
-    stop_after(monkeypatch, exports, "write_parquet")
+    stop_before(monkeypatch, Files, "write_text")
     with pytest.raises(Stopped):
         exports.backfill(cells, origin, 14, output, max_slices=1)
-    assert {row.slice_start for row in exports.read_backfill(spark, output).collect()} == {first}
+    starts = exports.read_backfill(spark, output).selectExpr("unix_date(slice_start)").distinct()
+    assert starts.collect() == [(first,)]
 
     assert exports.backfill(cells, origin, 14, output) == every_slice[1:]
     assert exports.backfill(cells, origin, 14, output) == []
-    assert parts(f"{output}/{first}") == untouched
+    assert parts(first_folder) == untouched != {}
     resumed, whole = (exports.read_backfill(spark, output + end) for end in ("", "-whole"))
     assert_same_rows(resumed.collect(), whole.collect())
     with pytest.raises(FileExistsError):
         exports.backfill(cells, origin, 7, output)
 
 
-def test_the_wide_export_reports_its_counters(cells, output):
+def test_wild_upload_times_get_slices_of_their_own(spark, output):
+    now = midnight_ms(date(2014, 1, 20))
+    times = [now, now * 1000, -1, 2**63 - 1, -(2**63)]
+    cells = frame(spark, schemas.CELLS, [("a", time, "x") for time in times])
+    first_days = [(day := time // 86_400_000) - (day - 16_071) % 14 for time in times]
+    assert exports.backfill(cells, date(2014, 1, 1), 14, output) == sorted(first_days)
+    stored = exports.read_backfill(spark, output).selectExpr("ts_ms", "unix_date(slice_start)")
+    assert_same_rows(stored.collect(), zip(times, [*first_days[:3], None, None]))
+
+
+def test_the_wide_export_reports_its_counters(spark, cells, output):
     result = warehouse.export_wide(cells, *ALL_TIME, AS_OF, output)
-    assert result.counters == counters_of(newest_cells(cells, *ALL_TIME), "wide")
-    assert json.loads(Path(output + ".pq", "_counters.json").read_text()) == result.counters
+    expected = counters_of(newest_cells(cells, *ALL_TIME), "wide")
+    assert dict(result.counters.collect()) == expected
+    assert dict(spark.read.parquet(f"{output}.pq/_counters/totals").collect()) == expected
+
+
+def test_counters_are_exact_for_thousands_of_versions(spark, tmp_path, output):
+    # Made-up corrupt payloads, each of a version of its own.
+    payloads = [*({"version": n} for n in range(10, 5010)), *[desktop_report(), []] * 50]
+    cells = frame(spark, schemas.CELLS, [(str(n), 1, json.dumps(p)) for n, p in enumerate(payloads)])
+    text, sequences = str(tmp_path / "text"), str(tmp_path / "sequences")
+    exports.export_text(cells, *ALL_TIME, text)
+    exports.export_sequence_files(cells, *ALL_TIME, sequences)
+    versions = {"v2": 50, **{f"v{n}": 1 for n in range(10, 5010)}}
+    for result, errors in [
+        (warehouse.export_wide(cells, *ALL_TIME, AS_OF, output), 5050),
+        (dedup.remove_duplicates(spark, text, AS_OF, AS_OF, output), 50),
+        (lineage.export_lineage(spark, sequences, AS_OF, AS_OF, output), 50),
+        (all_days.export_day_hashes(spark, sequences, output + ".days"), 50),
+    ]:
+        assert dict(result.counters.collect()) == {**versions, "errors": errors}
+
+
+def test_a_folder_may_mix_both_column_spellings(spark, awkward_dir, tmp_path, output):
+    wide, source = load_table(spark, awkward_dir, "archive_wide"), str(tmp_path / "exports")
+    wide.write.parquet(source)
+    older = wide.toDF("id", *(LEGACY_PREFIX + name for name in wide.columns[1:]))
+    older.write.parquet(source, "append")
+
+    warehouse.platform_report(spark, source, output, codec="gzip")
+    expected = wide.union(wide).groupBy(*schemas.PLATFORM_COLUMNS).count()
+    write_text(expected, output + "-expected")
+    lines = (spark.read.text(output + end).collect() for end in ("", "-expected"))
+    assert_same_rows(*lines)
+    assert {path.suffix for path in parts(output)} == {".gz"}
+
+    names = [(row.id, [(addon or {}).get("name") for addon in row.addons]) for row in wide.collect()]
+    lists = warehouse.read_addon_lists(spark, source).select("id", "addon_names")
+    assert_same_rows(lists.collect(), names * 2)
+
+    storage = Storage(codec="zstd", dictionary=False)
+    merged = warehouse.consolidate_exports(spark, source, output + "-all", storage=storage)
+    assert bag(row[:-1] for row in merged.collect() for _ in range(row.copies)) == bag(
+        wide.collect() * 2
+    )
+    column = pq.read_metadata(next(iter(parts(output + "-all")))).row_group(0).column(5)
+    assert (column.compression, column.has_dictionary_page) == ("ZSTD", False)
+
+
+def test_heads_and_orphans_are_written_with_the_given_codec(spark, sample_dir, output):
+    for job, table in ((lineage.find_heads, "lineage"), (all_days.find_orphans, "days")):
+        source, folder = table_path(sample_dir, f"archive_{table}"), output + table
+        rows = job(spark, source, folder, codec="snappy").drop("head_rank")
+        assert {path.suffix for path in parts(folder)} == {".snappy"}
+        written = read_text(spark, folder, rows.schema)
+        assert_same_rows(written.collect(), rows.replace("", None).collect())
 
 
 def test_extraction_from_sequence_files(spark, reports, tmp_path, output):
@@ -90,12 +158,12 @@ def test_extraction_from_sequence_files(spark, reports, tmp_path, output):
     texts = reports.collect()
 
     chains = lineage.export_lineage(spark, source, AS_OF, AS_OF, output)
-    assert chains.counters == counters_of(reports, "lineage")
+    assert dict(chains.counters.collect()) == counters_of(reports, "lineage")
     expected = [(name, *plain_payloads.lineage_row(text)) for name, text in texts]
     assert_same_rows(spark.read.parquet(output + ".meta").collect(), expected)
 
     days = all_days.export_day_hashes(spark, source, output)
-    assert days.counters == counters_of(reports, "day")
+    assert dict(days.counters.collect()) == counters_of(reports, "day")
     expected = [(name, *row) for name, text in texts for row in plain_payloads.day_rows(text)]
     assert_same_rows(days.rows.collect(), expected)
 
@@ -124,15 +192,42 @@ def test_dedup_writes_survivors_sizes_and_counters(spark, awkward_dir, tmp_path,
 
     keys_first = ["this_code", "last_code", "checksum", "*"]
     expected = candidates.select(*keys_first).collect()
-    assert_one_per_group(result.rows.select(*keys_first), expected, key=slice(0, 3))
+    survivors = result.rows.drop("cnt")
+    assert_one_per_group(survivors.select(*keys_first), expected, key=slice(0, 3))
     sizes = last_fields(spark, output + "-counts")
     assert sizes == sorted(sizes, reverse=True) and sum(sizes) == len(expected) > len(sizes)
-    assert result.counters == counters_of(reports, "dedup")
-
-    written = read_text(spark, output, schemas.DEDUP).select("id", "val")
-    write_text(written, str(tmp_path / "again"), payload_last=True)
-    second = dedup.remove_duplicates(spark, f"{tmp_path}/again", AS_OF, AS_OF, output + "2")
-    assert_same_rows(second.rows.collect(), result.rows.collect())
+    assert dict(result.counters.collect()) == counters_of(reports, "dedup")
+
+    second = dedup.remove_duplicates(spark, output, AS_OF, AS_OF, output + "2")
+    assert_same_rows(second.rows.drop("cnt").collect(), survivors.collect())
+    assert_same_rows(*(spark.read.text(output + end).collect() for end in ("", "2")))
+
+    seen = dedup.export_dedup_metadata(spark, f"{tmp_path}/raw", AS_OF, AS_OF, output)
+    assert_same_rows(seen.collect(), rows)
+    columns = ["id", "valid", "this_code", "checksum", "val"]
+    written = read_typed_text(spark, output + "-wmeta").select(columns)
+    assert_same_rows(written.collect(), seen.select(columns).replace("", None).collect())
+
+
+def test_a_rule_may_keep_several_reports_of_a_group(spark, tmp_path, output):
+    held = {"most": "2345", "part": "23", "b": "26", "a": "26", None: "26", "other": "7"}
+    lines = []
+    for name, dates in [*held.items()] * 2:
+        days = {f"2014-02-0{number}": day(1) for number in "1" + dates}
+        lines.append((name, json.dumps(desktop_report(days))))
+    source = str(tmp_path / "raw")
+    write_text(frame(spark, schemas.REPORTS, [*lines, ("torn", "{")]).repartition(3), source)
+
+    def run(source: str, name: str, **options) -> list[str]:
+        result = dedup.remove_duplicates(spark, source, AS_OF, AS_OF, output + name, **options)
+        return sorted(row.id for row in result.rows.collect())
+
+    assert run(source, "", select=covering_every_day(), codec="gzip") == ["a", "most", "other"]
+    assert [row.cnt for row in read_typed_text(spark, output + "-counts").collect()] == [12]
+    assert {path.suffix for end in ("", "-counts") for path in parts(output + end)} == {".gz"}
+    assert run(output, "2", select=covering_every_day()) == ["a", "most", "other"]
+    late = run(source, "3", select=lambda rows: (row for row in rows if "02-07" in row["val"]))
+    assert late == ["other", "other"]
 
 
 def test_other_cleanup_rules_reuse_the_export(spark, tmp_path, output):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from daychain.operators.counters import WriteCounters
+from daychain.operators.counters import total_counters
 from daychain.operators.duplicates import survivors
 from daychain.operators.extraction import dedup_metadata, wide_reports
 from daychain.operators.fingerprints import number_holders
@@ -20,9 +20,8 @@ def reports(spark, awkward_dir):
 
 def test_a_retried_write_counts_and_stores_each_report_once(reports, tmp_path):
     def export(rows, name):
-        counters = WriteCounters()
-        watched = counters.watch(wide_reports(rows, AS_OF, carry=["counters"]))
-        return bag(write_parquet(watched, str(tmp_path / name)).collect()), counters.totals()
+        table = write_parquet(wide_reports(rows, AS_OF, carry=["counters"]), str(tmp_path / name))
+        return bag(table.collect()), bag(total_counters(table).collect())
 
     assert export(failing_once(reports), "retried") == export(reports, "smooth")
 
