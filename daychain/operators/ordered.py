@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from daychain.functions.ordering import rank
 from daychain.operators.skew import HotKeys, find_hot_keys
-from daychain.sources.scratch import materialize
 
 _SAMPLES_PER_PIECE = 32
 
@@ -76,10 +75,13 @@ def _numbered(
 
 
 def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Each hot group's ascending cut points, written out so that every reader sees the same."""
+    """Each hot group's ascending cut points, fixed so that every reader sees the same.
+
+    There are about four per shuffle partition in all, however large the table is.
+    """
     fraction = min(1.0, _SAMPLES_PER_PIECE / hot.rows_per_piece)
     stride = min(_SAMPLES_PER_PIECE, hot.rows_per_piece)
-    return materialize(
+    cuts = (
         rows.where(hot.is_hot)
         .sample(fraction, seed=0)
         .selectExpr(f"{rank(hot.keys)} AS _group", f"{rank(order)} AS place")
@@ -88,6 +90,7 @@ def _cut_points(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFram
         .groupBy("_group")
         .agg(F.expr("sort_array(collect_list(place)) AS _cuts"))
     )
+    return rows.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
 
 
 def _cut_into_pieces(

@@ -4,21 +4,18 @@ Batches are numbered in rising order by the caller. Merging the last one again c
 after a stop it is enough to repeat it. ``read`` tells what the last batch did to each row.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daychain import schemas
-from daychain.concurrency import concurrently
 from daychain.operators.groups import best_per_group
 from daychain.operators.lineage import COMPLETENESS, head_records
 from daychain.operators.orphans import BEST_FIRST, RANK, RANKED_BY, report_outcomes
 from daychain.operators.snapshots import newest_cells
 from daychain.plans.keyed_table import KeyedTable
 from daychain.schemas import BIGINT, STRING, schema_of
-from daychain.sources.scratch import materialize
+from daychain.sources.scratch import cached
 
 
 class Snapshot:
@@ -67,7 +64,7 @@ class Heads:
 class Orphans:
     """The ids of all superseded reports, and the winner of every day that later ones must beat.
 
-    No id ever leaves the list, so each batch only appends a folder to ``<path>/orphans``.
+    No id ever leaves the list, so each batch only appends to ``<path>/orphans``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -83,23 +80,19 @@ class Orphans:
         """
         columns = self._winners.schema.names
         incumbents = self._winners.read(before=batch, matching=days.select("checksum").distinct())
-        rivals = materialize(
+        both = (
             days.selectExpr(*columns, "false AS stored")
             .union(incumbents.selectExpr(*columns, "true AS stored"))
             .groupBy(*columns)
             .agg(F.expr("any(stored) AS stored"))
         )
-        new_winners = best_per_group(rivals, ["checksum"], BEST_FIRST).where("NOT stored")
-        new_orphans = (
-            report_outcomes(rivals.selectExpr("checksum", f"{RANK} AS rank"))
-            .where("is_orphan")
-            .join(self._orphans.read(before=batch), "id", "left_anti")
-        )
-        concurrently(
-            days.sparkSession,
-            partial(self._winners.merge, batch, new_winners),
-            partial(self._orphans.merge, batch, new_orphans),
-        )
+        with cached(both) as rivals:
+            new_winners = best_per_group(rivals, ["checksum"], BEST_FIRST).where("NOT stored")
+            outcomes = report_outcomes(rivals.selectExpr("checksum", f"{RANK} AS rank"))
+            losers = outcomes.where("is_orphan").select("id")
+            listed = self._orphans.read(before=batch, matching=losers)
+            self._winners.merge(batch, new_winners)
+            self._orphans.merge(batch, losers.join(listed, "id", "left_anti"))
 
     def ids(self) -> DataFrame:
         """The ``id`` of every orphan so far."""

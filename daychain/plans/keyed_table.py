@@ -1,5 +1,6 @@
 """A Parquet table that numbered batches update by key."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,9 +11,15 @@ from pyspark.sql.types import StructType
 from daychain.operators.skew import HotKeys, join_per_key
 from daychain.schemas import BIGINT, BOOLEAN, schema_of
 from daychain.sources.files import Files
-from daychain.sources.stages import finished_stages, run_stage
+from daychain.sources.stages import is_finished, run_stage
 
-_WHOLE, _CHANGES = "whole", "changes"
+# A folder holds the whole table, all changes since the last such copy, or those of one batch.
+_WHOLE, _GATHERED, _CHANGES = "whole", "gathered", "changes"
+
+# The filter on the keys of a batch has 2 ** 26 bits, in at most a million rows of two numbers.
+_FILTER_WORDS = 2**20
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -20,9 +27,10 @@ class KeyedTable:
     """One row per value of ``keys``, stored as one folder per batch.
 
     A batch writes only its own rows, and readers take for each key the row with the greatest
-    ``precedence``. To keep reading cheap, the whole table is written anew once there are
-    ``min_changes`` such folders and they outweigh the last whole copy. An ``append_only`` table is
-    never given a key twice, so it needs neither.
+    ``precedence``. Once there are ``min_changes`` such folders, the next batch gathers them into its
+    own, and takes the last whole copy along if they outweigh it. A reader thus never needs more
+    than ``min_changes + 1`` folders. An ``append_only`` table is never given a key twice, so its rows
+    need no comparing.
 
     No folder is ever altered and unfinished ones are ignored, so a stopped merge leaves the table
     as it was. There must be one writer at a time. Folders before the last two whole copies are no
@@ -52,9 +60,9 @@ class KeyedTable:
         if matching is not None:
             on_keys = matching.columns == list(self.keys)
             keys = HotKeys(self.keys) if on_keys else matching.columns
-            rows = join_per_key(rows, matching, keys, "left_semi")
-        if len(folders) > 1 and not self.append_only:
-            rows = self._latest(rows)
+            rows = join_per_key(_possibly_among(rows, matching), matching, keys, "left_semi")
+        if len(folders) > 1:
+            rows = self._latest(rows).where("NOT deleted")
         return rows.selectExpr(*self.schema.names, "batch")
 
     def merge(self, batch: int, changes: DataFrame) -> None:
@@ -67,30 +75,35 @@ class KeyedTable:
         if batch < max(last, 0):
             raise ValueError(f"batch numbers must rise from 0, but {batch} follows {last}")
         if batch == last:
+            log.warning("%s already has batch %d; its rows are not merged again", self.path, batch)
             return
 
         deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
         kind, rows = _CHANGES, changes.selectExpr(*self.schema.names, f"{batch}L AS batch", deleted)
         if not live:
             kind, rows = _WHOLE, rows.where("NOT deleted")
-        elif self._is_due_for_rewrite(live):
-            kind, rows = _WHOLE, self._latest(self._scan(live).unionByName(rows))
+        elif len(live) > self.min_changes and self._changes_outweigh_copy(live):
+            kind, rows = _WHOLE, self._latest(self._scan(live).union(rows)).where("NOT deleted")
+        elif len(live) > self.min_changes:
+            kind, rows = _GATHERED, self._latest(self._scan(live[:-1]).union(rows))
         folder = f"{self.path}/{batch:019d}-{kind}"
         run_stage(self.spark, [folder], lambda: rows.write.parquet(folder))
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The latest changes, newest first, and then the whole copy that they apply to."""
-        live = []
-        for name in finished_stages(self.spark, self.path):
-            if before is None or _batch_of(name) < before:
+        files, live = Files(self.spark), []
+        wanted = (_WHOLE, _GATHERED, _CHANGES)
+        for name in reversed(files.names_in(self.path)):
+            is_wanted = name.endswith(wanted) and (before is None or _batch_of(name) < before)
+            if is_wanted and is_finished(files, f"{self.path}/{name}"):
                 live.append(name)
                 if name.endswith(_WHOLE):
                     break
+                if name.endswith(_GATHERED):
+                    wanted = (_WHOLE,)
         return live
 
-    def _is_due_for_rewrite(self, live: Sequence[str]) -> bool:
-        if self.append_only or len(live) <= self.min_changes:
-            return False
+    def _changes_outweigh_copy(self, live: Sequence[str]) -> bool:
         files = Files(self.spark)
         *changes, whole = (files.size(f"{self.path}/{name}") for name in live)
         return sum(changes) >= whole
@@ -101,9 +114,25 @@ class KeyedTable:
         return rows if folders else rows.limit(0)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row with the greatest precedence, even if that marks it as deleted."""
+        if self.append_only:
+            return rows
         values = [name for name in rows.columns if name not in self.keys]
         latest = [F.expr(f"max_by({name}, {self.precedence}) AS {name}") for name in values]
-        return rows.groupBy(*self.keys).agg(*latest).where("NOT deleted")
+        return rows.groupBy(*self.keys).agg(*latest)
+
+
+def _possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys``, and a few more, without shuffling ``rows``.
+
+    What is broadcast is a bitmap of the keys' hashes, whose size is bounded however many they are.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    place = f"pmod(shiftright({digest}, 6), {_FILTER_WORDS}) AS _word"
+    bit = f"shiftleft(1L, int({digest} & 63))"
+    bitmap = keys.groupBy(F.expr(place)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    probed = rows.selectExpr("*", place).join(F.broadcast(bitmap), "_word")
+    return probed.where(f"(_bits & {bit}) != 0").select(rows.columns)
 
 
 def _batch_of(folder: str) -> int:

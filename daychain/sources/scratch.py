@@ -1,6 +1,8 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,3 +48,15 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     observation = Observation()
     table = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
     return table, observation.get["matches"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a ``with`` block; a lost part is computed again.
+
+    This leaves no files behind, which suits steps that run for every batch of a stream.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

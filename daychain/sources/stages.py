@@ -65,10 +65,15 @@ def finished_stages(spark: SparkSession, parent: str) -> Iterator[str]:
     """The names of the folders in ``parent`` that a stage has finished, the greatest first."""
     files = Files(spark)
     for name in reversed(files.names_in(parent)):
-        if name != _RECORDS_FOLDER and files.exists(f"{parent}/{name}/{RECEIPT_FILE}"):
+        if name != _RECORDS_FOLDER and is_finished(files, f"{parent}/{name}"):
             yield name
 
 
+def is_finished(files: Files, folder: str) -> bool:
+    """Whether a stage has finished ``folder``."""
+    return files.exists(f"{folder}/{RECEIPT_FILE}")
+
+
 def _claim(files: Files, output: str) -> None:
     """Make way for ``output``, noting beforehand that whatever appears there is a stage's."""
     parent, separator, name = output.rstrip("/").rpartition("/")

@@ -8,7 +8,7 @@ from daychain.operators.orphans import RANKED_BY
 from daychain.plans.incremental import Orphans
 from daychain.plans.keyed_table import KeyedTable
 from daychain.schemas import INT, STRING, schema_of
-from daychain.sources.scratch import materialize
+from daychain.sources.scratch import cached
 from daychain.streaming.base import StreamJob
 
 _HEADS = schema_of(id=STRING, checksum=STRING, checksum_all=STRING, ndays_with_session_data=INT)
@@ -31,11 +31,10 @@ class CurrentHeads(StreamJob):
     def _merge(self, arrivals: DataFrame, batch: int) -> None:
         table = self._table()
         stored = table.read(matching=arrivals.select("checksum").distinct()).drop("batch")
-        rivals = materialize(
-            arrivals.selectExpr("*", "false AS stored").union(stored.selectExpr("*", "true"))
-        )
-        changes = mark_continued(rivals, "stored").where("IF(stored, continued, NOT continued)")
-        table.merge(batch, changes.withColumnRenamed("continued", "deleted"))
+        both = arrivals.selectExpr("*", "false AS stored").union(stored.selectExpr("*", "true"))
+        with cached(both) as rivals:
+            changes = mark_continued(rivals, "stored").where("IF(stored, continued, NOT continued)")
+            table.merge(batch, changes.withColumnRenamed("continued", "deleted"))
 
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/heads", _HEADS, ["id"])

@@ -39,7 +39,7 @@ def test_orphans(spark, awkward_dir, output):
     assert sorted(row.id for row in merged.collect()) == sorted(expected)
 
 
-def test_merging_a_slice_twice_gives_the_same_rows(spark, output):
+def test_merging_a_slice_twice_gives_the_same_rows(spark, output, caplog):
     snapshot = Snapshot(spark, output)
     snapshot.merge(0, frame(spark, schemas.CELLS, [("a", 5, "x"), ("b", 5, "x")]))
     later = frame(spark, schemas.CELLS, [("a", 4, "late"), ("b", 6, None), ("c", 6, "x")])
@@ -51,6 +51,10 @@ def test_merging_a_slice_twice_gives_the_same_rows(spark, output):
     for _ in range(2):
         snapshot.merge(1, later)
         assert_same_rows(snapshot.read().collect(), expected)
+    assert "already has batch 1" in caplog.text
+
+    snapshot.merge(2, later)
+    assert_same_rows(snapshot.read().collect(), [(*row[:3], "kept", row[1]) for row in expected])
 
 
 @pytest.mark.parametrize("unwritten", ["winners", "orphans"])
