@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_HOT_ROWS_SETTING = "spark.daychain.skew.minRows"
-DEFAULT_MIN_HOT_ROWS = 20_000
+DEFAULT_MIN_HOT_ROWS = 500
 
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_TASK = 4

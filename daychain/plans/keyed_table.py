@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daychain.operators.prefilter import possibly_among
 from daychain.operators.skew import HotKeys, join_per_key
 from daychain.schemas import BIGINT, BOOLEAN, schema_of
 from daychain.sources.files import Files
@@ -16,9 +17,6 @@ from daychain.sources.stages import is_finished, run_stage
 # A folder holds the whole table, all changes since the last such copy, or those of one batch.
 _WHOLE, _GATHERED, _CHANGES = "whole", "gathered", "changes"
 
-# The filter on the keys of a batch has 2 ** 26 bits, in at most a million rows of two numbers.
-_FILTER_WORDS = 2**20
-
 log = logging.getLogger(__name__)
 
 
@@ -60,7 +58,7 @@ class KeyedTable:
         if matching is not None:
             on_keys = matching.columns == list(self.keys)
             keys = HotKeys(self.keys) if on_keys else matching.columns
-            rows = join_per_key(_possibly_among(rows, matching), matching, keys, "left_semi")
+            rows = join_per_key(possibly_among(rows, matching), matching, keys, "left_semi")
         if len(folders) > 1:
             rows = self._latest(rows).where("NOT deleted")
         return rows.selectExpr(*self.schema.names, "batch")
@@ -122,18 +120,5 @@ class KeyedTable:
         return rows.groupBy(*self.keys).agg(*latest)
 
 
-def _possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with a row of ``keys``, and a few more, without shuffling ``rows``.
-
-    What is broadcast is a bitmap of the keys' hashes, whose size is bounded however many they are.
-    """
-    digest = f"xxhash64({', '.join(keys.columns)})"
-    place = f"pmod(shiftright({digest}, 6), {_FILTER_WORDS}) AS _word"
-    bit = f"shiftleft(1L, int({digest} & 63))"
-    bitmap = keys.groupBy(F.expr(place)).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    probed = rows.selectExpr("*", place).join(F.broadcast(bitmap), "_word")
-    return probed.where(f"(_bits & {bit}) != 0").select(rows.columns)
-
-
 def _batch_of(folder: str) -> int:
     return int(folder.partition("-")[0])
