@@ -42,6 +42,7 @@ from daychain.llm.shingles import (
     word_edges,
 )
 from daychain.llm.storage import store
+from daychain.operators.prefilter import possibly_among
 from daychain.operators.skew import join_per_key
 
 _PLACES = "doc_id long, word array<int>, key array<long>"
@@ -114,13 +115,13 @@ def _repeated_paragraphs(texts: DataFrame, passages: Passages) -> DataFrame:
     )
     candidates = rank_candidates(_collisions(distinct))
 
-    wanted = (
+    wanted = store(
         distinct.join(candidate_ids(candidates), "id", "left_semi")
         .groupBy("place.doc_id")
         .agg(F.expr("collect_list(struct(id, place.start, place.end)) AS wanted"))
     )
     fetch = partial(_paragraph_sets, passages.shingle_words)
-    holders = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    holders = _texts_of(texts, wanted).dropDuplicates(["doc_id"])
     sets = store(map_texts(holders, fetch, "id long, shingles array<long>"))
     components = link_sets(candidates, sets, passages.min_percent).withColumnRenamed("node", "id")
 
@@ -155,11 +156,15 @@ def _collisions(paragraphs: DataFrame) -> DataFrame:
 def _repeated_stretches(texts: DataFrame, passages: Passages) -> DataFrame:
     """Per document, the first ``word`` of each stretch that equals an earlier one."""
     banded = store(map_texts(texts, partial(_band_stretches, passages), _PLACES))
-    colliding = texts.join(store(_places_except_first(banded, "holders = 1")), "doc_id")
+    colliding = _texts_of(texts, store(_places_except_first(banded, "holders = 1")))
     spelled_out = store(map_texts(colliding, partial(_hash_stretches, passages), _PLACES))
     return store(_places_except_first(spelled_out, "true"))
 
 
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return possibly_among(texts, wanted.select("doc_id")).join(wanted, "doc_id")
+
+
 def _places_except_first(places: DataFrame, condition: str) -> DataFrame:
     """Each document's places, without the first holder of each key that meets ``condition``.
 
