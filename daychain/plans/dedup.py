@@ -27,7 +27,7 @@ from daychain.plans.exports import export_text
 from daychain.plans.results import Extracted, report_counters
 from daychain.sources.scratch import materialize
 from daychain.sources.stages import run_stage
-from daychain.sources.text import read_text, write_typed_text
+from daychain.sources.text import read_text, read_typed_text, write_typed_text
 
 COUNTS_SUFFIX = "-counts"
 METADATA_SUFFIX = "-wmeta"
