@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -17,8 +18,10 @@ from daychain.queries import models
 from daychain.queries.equivalent_sql import equivalent_sql
 from daychain.schemas import BIGINT, INT, STRING, schema_of
 from daychain.sources.tables import load_table
+from tests.support import plain_payloads
 from tests.support.builders import ADDONS, AS_OF, SYSTEM, day, day_row, desktop_report, frame
 from tests.support.comparison import assert_matches_sql, connect
+from tests.support.graphs import smallest_reachable
 
 
 def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
@@ -99,7 +102,7 @@ def test_equal_usage_shares_a_segment(spark):
 
 
 def uploads_of(client: int, rng: random.Random) -> list[tuple]:
-    """Four made-up reports of one client; every fifth client forgets its days between uploads."""
+    """Four made-up reports of a client; every fifth forgets its days, and every tenth is mobile."""
     system = {"cpuCount": rng.choice([2, 4, 8]), "memoryMB": rng.choice([1024, 2048, 4096, 8192])}
     addons = {f"addon{n}": {} for n in rng.sample(range(30), rng.randrange(4))}
     country, ping = rng.choice(["DE", "FR", "US"]), date(2014, 1, rng.randrange(1, 20))
@@ -110,6 +113,9 @@ def uploads_of(client: int, rng: random.Random) -> list[tuple]:
         report = desktop_report({str(active): day(client) for active in dates}, str(ping))
         report.update(lastPingDate=str(last), geoCountry=country)
         report["data"]["last"].update({SYSTEM: system, ADDONS: addons})
+        if client % 10 == 0:
+            current = {"geckoAppInfo": report.pop("geckoAppInfo"), **report.pop("data")["last"]}
+            report.update(version=3, environments={"current": current})
         uploads.append((f"{client}/{upload}", json.dumps(report)))
     return uploads
 
@@ -124,3 +130,25 @@ def test_clients_that_forget_their_days_are_linked(spark):
     assert len(right) >= 0.95 * len(links)
     hidden_steps = 3 * 400 // 5
     assert sum(int(b[1]) == int(a[1]) + 1 for a, b in right) >= 0.9 * hidden_steps
+
+
+def test_links_are_found_again_for_sample_clients_whose_days_are_hidden(spark, sample_dir):
+    texts = dict(load_table(spark, sample_dir, "raw_reports").collect())
+    holders = defaultdict(set)
+    for name, text in texts.items():
+        for row in plain_payloads.day_rows(text):
+            holders[row[10]].add(name)
+    # A day that many reports hold comes from a cloned image, and does not show a client.
+    rare_days = [names for names in holders.values() if len(names) <= 8]
+    client_of = smallest_reachable((min(names), name) for names in rare_days for name in names)
+    held_out = set(sorted(set(client_of.values()))[::3])
+    hidden = {name for name, client in client_of.items() if client in held_out}
+    for name in hidden:
+        report = json.loads(texts[name])
+        texts[name] = json.dumps({**report, "data": {**report["data"], "days": {}}})
+
+    links = link_reports(frame(spark, schemas.REPORTS, texts.items())).collect()
+    judged = [(a, b) for a, b, _ in links if {a, b} & hidden and {a, b} <= client_of.keys()]
+    right = [(a, b) for a, b in judged if client_of[a] == client_of[b]]
+    precision, recall = len(right) / len(judged), len(right) / (len(hidden) - len(held_out))
+    assert precision >= 0.85 and recall >= 0.85, (precision, recall)
