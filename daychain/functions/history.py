@@ -87,7 +87,7 @@ def dated_days(layout: Layout, lookback: Lookback, *fields: str) -> str:
     ``crashes``
         The number of crashes.
     ``searches``
-        ``(origin, count)`` for each place from which a search engine was used; null if none is given.
+        ``(origin, count)`` for each place from which a search engine was used, or null.
     """
     entries = day_entries(layout, others=["crashes", layout.day_searches])
     return _described(f"filter({entries}, day -> {lookback.contains('day.key')})", layout, fields)

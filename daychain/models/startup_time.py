@@ -18,7 +18,7 @@ from daychain.sources.scratch import materialize, materialize_counting
 
 _MEASURES = ("ln(cpus)", "ln(memory_in_mb)", "log1p(addons)")
 _TRAITS = ("os", "channel")
-# Each factor is pulled towards 1 as if by this many ordinary reports, so a rare value cannot mislead.
+# Each factor is pulled towards 1 as if by this many ordinary reports, for the sake of rare values.
 _PRIOR_REPORTS = 20
 _RIDGE = 0.01
 
@@ -45,7 +45,8 @@ def predict_startup_times(
     predicted = examples.selectExpr("*", f"{regression.intercept}D + {' + '.join(terms)} AS log_ms")
     for trait in _TRAITS:
         effect = f"sum(ln(first_paint) - log_ms) / (count(*) + {_PRIOR_REPORTS}) AS effect"
-        effects = predicted.where(f"this_ping < '{train_before}'").groupBy(trait).agg(F.expr(effect))
+        earlier = predicted.where(f"this_ping < '{train_before}'")
+        effects = earlier.groupBy(trait).agg(F.expr(effect))
         predicted = (
             join_per_key(predicted, materialize(effects), find_hot_keys(examples, [trait]), "left")
             .withColumn("log_ms", F.expr("log_ms + coalesce(effect, 0)"))

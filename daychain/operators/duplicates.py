@@ -42,7 +42,7 @@ class Selection:
 
 
 def covering_every_day(layout: Layout = DEFAULT_LAYOUT) -> Selection:
-    """From the most complete report down, keep each that has an active day which none before has."""
+    """From the most complete report down, keep each that brings an active day not seen yet."""
 
     def with_a_new_day(reports: Iterator[Record]) -> Iterator[Record]:
         covered = set()

@@ -49,7 +49,7 @@ def lineage_candidates(lineage: DataFrame) -> DataFrame:
 def head_records(lineage: DataFrame, max_rec_per_group: int = 1) -> DataFrame:
     """Up to ``max_rec_per_group`` heads per history, numbered by completeness in ``head_rank``.
 
-    This takes one scan and one shuffle, to which each task sends only its own best few of a history.
+    This takes one scan and one shuffle, to which each task sends only its best few of a history.
     A limit so high that it would not thin out a hot history needs :func:`map_to_heads` instead.
     """
     if max_rec_per_group < 1:

@@ -37,7 +37,7 @@ def rejection_reasons(reports: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
 def cleanup_rejections(
     reports: DataFrame, lookback: Lookback, layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """One row per report and cleanup job that leaves it out, with the ``reason`` and the payload."""
+    """One row per report and cleanup job that leaves it out, with ``reason`` and payload."""
     causes = validity.cleanup_rejections(lookback)
     parsed = parse_reports(reports, [part for profile in causes for part in profile.parts], layout)
     reasons = {profile.name: cause for profile, cause in causes.items()}

@@ -30,8 +30,9 @@ def sessions(reports: DataFrame, as_of: date, layout: Layout = DEFAULT_LAYOUT) -
         **payload.app_columns(_RELEASE),
     }
     valid = check_reports(reports, validity.DAY, ["app", "this_ping"], layout).where("valid")
+    active = history.active_days(layout, "day_key", "checksum", "session_list")
     days = (
-        computed_once(valid, active=history.active_days(layout, "day_key", "checksum", "session_list"))
+        computed_once(valid, active=active)
         .selectExpr("id", *aliased(**columns), "active")
         .distinct()
         .selectExpr("id", *columns, "inline(active)")

@@ -41,8 +41,8 @@ def backfill(
 
     A run writes all its slices in one pass, to ``<output>/<run>/first_day=<number>``, and then a
     receipt for them. The next run skips those, and replaces the folder of a run that was stopped.
-    ``max_slices`` takes only the earliest pending ones, so that a stop costs less; their time bounds
-    reach the scan.
+    ``max_slices`` takes only the earliest pending ones, so that a stop costs less; their time
+    bounds reach the scan.
     """
     if slice_days < 1:
         raise ValueError(f"a slice must be at least one day long, not {slice_days}")

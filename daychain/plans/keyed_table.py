@@ -25,10 +25,10 @@ class KeyedTable:
     """One row per value of ``keys``, stored as one folder per batch.
 
     A batch writes only its own rows, and readers take for each key the row with the greatest
-    ``precedence``. Once there are ``min_changes`` such folders, the next batch gathers them into its
-    own, and takes the last whole copy along if they outweigh it. A reader thus never needs more
-    than ``min_changes + 1`` folders. An ``append_only`` table is never given a key twice, so its rows
-    need no comparing.
+    ``precedence``. Once there are ``min_changes`` such folders, the next batch gathers them into
+    its own, and takes the last whole copy along if they outweigh it. A reader thus never needs more
+    than ``min_changes + 1`` folders. An ``append_only`` table is never given a key twice, so its
+    rows need no comparing.
 
     No folder is ever altered and unfinished ones are ignored, so a stopped merge leaves the table
     as it was. There must be one writer at a time. Folders before the last two whole copies are no

@@ -14,12 +14,18 @@ from daychain.sources.text import write_typed_text
 
 
 def explain_rejections(
-    reports: DataFrame, start_date: date, as_of: date, output: str, *, layout: Layout = DEFAULT_LAYOUT
+    reports: DataFrame,
+    start_date: date,
+    as_of: date,
+    output: str,
+    *,
+    layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Write the reports that each cleanup job leaves out, and why, to ``<output>/profile=<job>``."""
+    """Write what each cleanup job leaves out, and why, to ``<output>/profile=<job>``."""
     rejected = cleanup_rejections(reports, Lookback(start_date, as_of), layout)
     rejected.write.partitionBy("profile").parquet(output)
-    return reports.sparkSession.read.schema(rejected.schema).parquet(output).select(rejected.columns)
+    written = reports.sparkSession.read.schema(rejected.schema).parquet(output)
+    return written.select(rejected.columns)
 
 
 def export_sessions(
@@ -58,7 +64,7 @@ def search_report(
     codec: str = "snappy",
     layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Write the search engines' monthly shares in the cleaned histories as text, and return them."""
+    """Write the monthly search shares of the cleaned histories as text, and return them."""
     shares = materialize(usage.search_engine_shares(reports, Lookback(start_date, as_of), layout))
     write_typed_text(shares, output, codec=codec)
     return shares

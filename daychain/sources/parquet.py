@@ -62,7 +62,7 @@ def read_parquet(
         spellings[field.name.removeprefix(LEGACY_PREFIX)].append(field)
     if by_position:
         if len(spellings) > len(spark.read.parquet(path).columns):
-            raise ValueError(f"the files at {path} differ in their columns, so these have no position")
+            raise ValueError(f"the files at {path} do not all have the same columns")
         spellings = dict(zip(schema.names, spellings.values()))
     wanted = schema.names if columns is None else columns
     absent = [name for name in wanted if name not in spellings or name not in schema.names]

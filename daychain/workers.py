@@ -11,8 +11,8 @@ _LOCATION = str(Path(__file__).resolve().parents[1])
 def expose_library(spark: SparkSession) -> None:
     """Let Python workers find this package where this process found it.
 
-    That is enough for a local session, from whatever folder it was started. On a cluster the package
-    is installed or sent with ``--py-files`` as usual, and the extra path does no harm.
+    That is enough for a local session, from whatever folder it was started. On a cluster the
+    package is installed or sent with ``--py-files`` as usual, and the extra path does no harm.
     """
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

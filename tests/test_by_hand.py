@@ -12,8 +12,8 @@ from tests.support.comparison import assert_same_rows
 
 
 def wide_row(report_id: str, cpus: int, memory: int, *addons: dict, valid: bool = True) -> dict:
-    platform = {"app_version": "27", "channel": "beta", "os": "Linux", "xpcomabi": "x", "arch": "x86"}
-    hardware = {"cpus": cpus, "memory_in_mb": memory}
+    platform = {"app_version": "27", "channel": "beta", "os": "Linux", "xpcomabi": "x"}
+    hardware = {"arch": "x86", "cpus": cpus, "memory_in_mb": memory}
     return {"id": report_id, "valid": valid, **platform, **hardware, "addons": list(addons)}
 
 
@@ -89,7 +89,10 @@ EXPECTED = {
         (date(2014, 2, 18), 3, 1, 2, 3.0),
         (date(2014, 3, 3), 1, 1, 1, 1.0),
     ],
-    activity.lookback_sweep: [(30, 3, 1, 1, 3), (60, 3, 1, 1, 3), (90, 4, 0, 2, 3), (180, 4, 0, 2, 3)],
+    activity.lookback_sweep: [
+        *((days, 3, 1, 1, 3) for days in (30, 60)),
+        *((days, 4, 0, 2, 3) for days in (90, 180)),
+    ],
     orphans.compare_cleanup_methods: [
         ("kept", "kept", "kept", 2),
         ("kept", "removed", "removed", 1),

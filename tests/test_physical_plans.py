@@ -72,9 +72,14 @@ def test_several_heads_take_one_scan_and_are_cut_down_before_the_one_shuffle(tab
     assert steps == ["Scan", "MapInArrow", "Exchange", "MapInArrow"]
 
 
-def test_orphans_take_two_scans_and_three_shuffles_none_of_wide_day_rows(table, plan_of, monkeypatch):
+def test_orphans_take_two_scans_and_three_narrow_shuffles(table, plan_of, monkeypatch):
     stored = []
-    monkeypatch.setattr(orphans, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+
+    def note_and_store(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(orphans, "materialize", note_and_store)
     result = orphans.orphan_reports(table("archive_days"))
     plan = "".join(map(plan_of, [*stored, result]))
     assert len(re.findall("ReadSchema: .*lastping", plan)) == 2

@@ -103,7 +103,8 @@ def test_the_wide_export_reports_its_counters(spark, cells, output):
 def test_counters_are_exact_for_thousands_of_versions(spark, tmp_path, output):
     # Made-up corrupt payloads, each of a version of its own.
     payloads = [*({"version": n} for n in range(10, 5010)), *[desktop_report(), []] * 50]
-    cells = frame(spark, schemas.CELLS, [(str(n), 1, json.dumps(p)) for n, p in enumerate(payloads)])
+    stored = [(str(n), 1, json.dumps(payload)) for n, payload in enumerate(payloads)]
+    cells = frame(spark, schemas.CELLS, stored)
     text, sequences = str(tmp_path / "text"), str(tmp_path / "sequences")
     exports.export_text(cells, *ALL_TIME, text)
     exports.export_sequence_files(cells, *ALL_TIME, sequences)
@@ -130,15 +131,14 @@ def test_a_folder_may_mix_both_column_spellings(spark, awkward_dir, tmp_path, ou
     assert_same_rows(*lines)
     assert {path.suffix for path in parts(output)} == {".gz"}
 
-    names = [(row.id, [(addon or {}).get("name") for addon in row.addons]) for row in wide.collect()]
+    rows = wide.collect()
+    names = [(row.id, [(addon or {}).get("name") for addon in row.addons]) for row in rows]
     lists = warehouse.read_addon_lists(spark, source).select("id", "addon_names")
     assert_same_rows(lists.collect(), names * 2)
 
     storage = Storage(codec="zstd", dictionary=False)
     merged = warehouse.consolidate_exports(spark, source, output + "-all", storage=storage)
-    assert bag(row[:-1] for row in merged.collect() for _ in range(row.copies)) == bag(
-        wide.collect() * 2
-    )
+    assert bag(row[:-1] for row in merged.collect() for _ in range(row.copies)) == bag(rows * 2)
     column = pq.read_metadata(next(iter(parts(output + "-all")))).row_group(0).column(5)
     assert (column.compression, column.has_dictionary_page) == ("ZSTD", False)
 

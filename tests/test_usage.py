@@ -29,7 +29,10 @@ SEARCHES = "org.example.searches.counts"
 
 def table_of(spark, **payloads):
     """Each payload twice under its keyword, as repeated rows must count once."""
-    texts = [(name, p if isinstance(p, str | None) else json.dumps(p)) for name, p in payloads.items()]
+    texts = [
+        (name, json.dumps(payload) if isinstance(payload, dict) else payload)
+        for name, payload in payloads.items()
+    ]
     return frame(spark, schemas.REPORTS, texts * 2)
 
 
@@ -52,7 +55,7 @@ def test_crash_rates_count_only_heads_but_also_their_idle_days(spark, output):
     first = {"2014-02-24": day(180, crashes=1)}
     head = {**first, "2014-03-02": day(180, crashes="2"), "2014-03-03": {"crashes": 4}}
     other = {"2014-02-25": day(360, -1, crashes=-5), "2013-09-06": day(1, crashes=9)}
-    table = table_of(spark, a=desktop_report(first), b=desktop_report(head), c=desktop_report(other))
+    table = table_of(spark, **dict(zip("abc", map(desktop_report, (first, head, other)))))
     expected = [
         (date(2014, 2, 24), "release", "Linux", 2, 1, 3, 7200, 1.5),
         (date(2014, 3, 3), "release", "Linux", 1, 1, 4, 0, None),
@@ -65,8 +68,9 @@ def test_searches_are_shared_out_by_the_key_before_its_last_dot(spark, output):
     counts = {"_v": 2, "x.org.bar": 2, "x.org.menu": "1", "plain": 1, "none.bar": 0, "odd.bar": 1.5}
     one = desktop_report({"2014-03-01": day(1, **{SEARCHES: counts}), "2014-02-01": {SEARCHES: 3}})
     two = desktop_report({"2014-03-02": day(2), "2014-03-03": {SEARCHES: {"plain.": 4}}})
-    table = table_of(spark, a=changed(one, ["geoCountry"], None), b=changed(two, ["geoCountry"], None))
-    expected = [(date(2014, 3, 1), None, *row) for row in [("x.org", 3, 1, 3 / 8), ("plain", 5, 2, 5 / 8)]]
+    table = table_of(spark, a=one | {"geoCountry": None}, b=two | {"geoCountry": None})
+    march = date(2014, 3, 1)
+    expected = [(march, None, "x.org", 3, 1, 3 / 8), (march, None, "plain", 5, 2, 5 / 8)]
     assert_same_rows(reports.search_report(table, AS_OF, AS_OF, output).collect(), expected)
     assert_same_rows(read_typed_text(spark, output).collect(), expected)
 
@@ -75,7 +79,8 @@ def test_histories_move_split_merge_and_expire_with_the_window(spark, output):
     held = {"a": ["08-01", "10-01"], "b": ["08-01", "10-02"], "c": ["08-01"], "d": ["10-01"]}
     held |= {"e": ["10-01"], "f": ["08-02", "11-01"], "none": ["06-01"]}
     payloads = {n: desktop_report({f"2013-{key}": day(1) for key in held[n]}) for n in held}
-    matched = lineage.match_runs(table_of(spark, **payloads), date(2014, 1, 15), AS_OF, AS_OF, output)
+    table = table_of(spark, **payloads)
+    matched = lineage.match_runs(table, date(2014, 1, 15), AS_OF, AS_OF, output)
     expected = [
         (1, "moved", True, True),
         (1, "moved", True, False),
@@ -122,6 +127,11 @@ def test_exactly_the_reports_that_a_job_leaves_out_have_a_cause(spark, output):
         "lineage": lambda text: plain_payloads.lineage_row(text)[10],
         "day": plain_payloads.day_rows,
     }
-    expected = [(n, job, text) for n, text in texts.items() for job in is_used if not is_used[job](text)]
+    expected = [
+        (name, job, text)
+        for name, text in texts.items()
+        for job in is_used
+        if not is_used[job](text)
+    ]
     rejected = reports.explain_rejections(table_of(spark, **texts), AS_OF, AS_OF, output)
     assert_same_rows(rejected.select("id", "profile", "val").collect(), expected)
