@@ -1,9 +1,9 @@
 """Near-duplicate embeddings within the cells of spherical k-means.
 
 Vectors are compared only within cells (Abbas et al., "SemDeDup", 2023), by blocked matrix products.
-No link is lost at a border: if two linked vectors lie in different cells, one of them is within half
-their distance of the plane between the two centroids. A vector that close to a plane also visits
-the cell behind it. The centroids therefore affect only the speed, never the result.
+No link is lost at a border: if two linked vectors lie in different cells, one of them is within
+half their distance of the plane between the two centroids. A vector that close to a plane also
+visits the cell behind it. The centroids therefore affect only the speed, never the result.
 
 Exact copies are compared once. A cell of more than ``block_size`` vectors is cut into blocks, and
 a task takes two blocks. It passes on a count and one edge per vector, never the pairs.
@@ -87,7 +87,9 @@ def embedding_duplicates(
         .join(linked.groupBy("node").agg(F.expr("sum(links) AS links")), "node", "left")
         .join(connected_components(linked), "node", "left")
         .selectExpr(
-            "fingerprint", "copies - 1 + coalesce(links, 0) AS links", "coalesce(root, node) AS root"
+            "fingerprint",
+            "copies - 1 + coalesce(links, 0) AS links",
+            "coalesce(root, node) AS root",
         )
     )
     members = rows.select("vec_id", "fingerprint")

@@ -9,7 +9,7 @@ def let(name: str, value: str, body: str) -> str:
 def running(values: str, combine: str) -> str:
     """Each element of the array named ``values``, combined with all before it.
 
-    ``combine`` is associative and has two ``{}`` for its operands. The reach doubles with each step,
+    ``combine`` is associative and has two ``{}`` for its operands. The reach doubles every step,
     so n elements take n log n operations; appending to an array n times would take n squared.
     """
     reach = "shiftleft(1, step)"

@@ -26,7 +26,7 @@ _NEVER_CONTENT = _names(
     "template textarea title video"
 )
 _FURNITURE = _names("aside footer form header menu nav")
-# For an element whose end tag may be left out: the open ones that it ends, and where to stop looking.
+# For an element whose end tag may be left out: the open ones that it ends, and how far to look.
 _IMPLIED_ENDS = {
     "li": (_names("li"), _names("menu ol ul")),
     "dd": (_names("dd dt"), _names("dl")),
@@ -108,7 +108,8 @@ class _TreeBuilder(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         attributes = {name: value or "" for name, value in attrs}
-        node = Node(tag, self._open[-1], attributes.get("class", ""), _is_furniture(tag, attributes))
+        style_class = attributes.get("class", "")
+        node = Node(tag, self._open[-1], style_class, _is_furniture(tag, attributes))
         if not _is_invisible(tag, attributes):
             node.parent.children.append(node)
         if tag not in _VOID:

@@ -44,7 +44,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 
 class PermutationIndex(NamedTuple):
-    """The ``pivots``, and a stored table of ``vec_id``, ``embedding``, ``nearest`` and ``shard``."""
+    """The pivots, and a stored table of ``vec_id``, ``embedding``, ``nearest`` and ``shard``."""
 
     pivots: np.ndarray
     pivots_per_vector: int

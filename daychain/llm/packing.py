@@ -118,8 +118,8 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
 class _Unpacked:
     """The items that wait for a bin, by length.
 
-    The lengths in stock are the bits of an integer, and are kept mirrored in a second one. All pairs
-    with a given sum are then found by one shift and one ``&``.
+    The lengths in stock are the bits of an integer, and are kept mirrored in a second one. All
+    pairs with a given sum are then found by one shift and one ``&``.
     """
 
     def __init__(self, lengths: Sequence[int], capacity: int):

@@ -29,7 +29,9 @@ _CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/_-]")
 
 def inferred_encoding(token: str) -> str:
     """The name of the smallest encoding that can have produced ``token``."""
-    cases = (f"WHEN {token} RLIKE '^{form}$' THEN '{name}'" for name, (_, form) in ENCODINGS.items())
+    cases = (
+        f"WHEN {token} RLIKE '^{form}$' THEN '{name}'" for name, (_, form) in ENCODINGS.items()
+    )
     return f"CASE {' '.join(cases)} END"
 
 
@@ -67,7 +69,7 @@ def _symbol_uniformity() -> str:
 
 
 def _class_uniformity() -> str:
-    """Chi-squared over digits, capitals, small letters and signs, which has power on short strings."""
+    """Chi-squared over digits, capitals, small letters and signs; strong on short strings."""
     deviation = "pow(c.seen - sample.n * c.share, 2) / (sample.n * c.share)"
     return _chi_squared_tail(_total("classes", "c", deviation), "(size(classes) - 1)")
 
@@ -85,7 +87,8 @@ def _runs() -> str:
 def _serial_correlation() -> str:
     """The correlation of each symbol's value with the next, which finds counting and repeating."""
     standardised = """transform(split(sample.chars, ''), symbol ->
-        (instr(sample.alphabet, symbol) - (sample.k + 1) / 2) / sqrt((pow(sample.k, 2) - 1) / 12))"""
+        (instr(sample.alphabet, symbol) - (sample.k + 1) / 2)
+        / sqrt((pow(sample.k, 2) - 1) / 12))"""
     products = _total("sequence(1, size(scores) - 1)", "at", "scores[at - 1] * scores[at]")
     return _both_tails(let("scores", standardised, f"{products} / sqrt(sample.n - 1)"))
 

@@ -31,7 +31,8 @@ class Rule(NamedTuple):
     condition: str = "true"
 
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_KEYWORDS = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"""(?i)({_KEYWORDS})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
     Rule("assign", _ASSIGNMENT, f"length(regexp_extract(found, {literal(_ASSIGNMENT)}, 2)) >= 12"),
     Rule("access", "AKIA[A-Z0-9]{14,}"),
@@ -133,7 +134,8 @@ def _spans(rule: Rule, rank: int) -> str:
         "transform(matches, (found, at) -> bigint(length(gaps[at]) + length(found)))",
     )
     span = f"""named_struct(
-        'start', ends[at] - length(found), 'rank', {rank}, 'end', ends[at], 'kind', '{rule.kind}')"""
+        'start', ends[at] - length(found), 'rank', {rank},
+        'end', ends[at], 'kind', '{rule.kind}')"""
     spans = let(
         "ends",
         let("steps", steps, running("steps", "{} + {}")),

@@ -39,9 +39,9 @@ def count_tokens(
     """Add ``n_tokens``, as the tokenizer counts the whole ``text``, and ``n_splices``.
 
     No special tokens are added; their strings within a text count as one token each. Null and empty
-    texts have no tokens, and texts over ``chunk_chars`` are spliced from chunks. Every row, repeated
-    or not, keeps its other columns; columns with the two new names are replaced. There is no
-    shuffle, and an empty table gives an empty one.
+    texts have no tokens, and texts over ``chunk_chars`` are spliced from chunks. Every row,
+    repeated or not, keeps its other columns; columns with the two new names are replaced. There is
+    no shuffle, and an empty table gives an empty one.
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("the overlap must be positive and shorter than a chunk")

@@ -43,7 +43,7 @@ def unit_length(matrix: np.ndarray) -> np.ndarray:
 
 
 def spread_out(directions: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` distinct rows, each the farthest from those before, so a crowd gets only one."""
+    """Up to ``count`` distinct rows, each the farthest from those before, so a crowd gets one."""
     chosen, nearness = [], np.full(len(directions), -np.inf)
     while len(chosen) < count and nearness.min(initial=1) < 1 - 1e-9:
         chosen.append(nearness.argmin())

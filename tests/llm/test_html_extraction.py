@@ -11,13 +11,14 @@ from daychain.llm import queries
 from daychain.llm.html_extraction import extract_main_text, main_text
 from tests.llm.support import sample_rows
 
-STORY = [f"Paragraph {n} tells of the river and of the mill beside it. " * 4 + "End." for n in range(4)]
+STORY = [f"Paragraph {n} tells of the river and the mill by it. " * 4 + "End." for n in range(4)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in STORY)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another page {n}</a>' for n in range(8)) + "</ul>"
 REMARKS = "".join(
     f'<div><span><a href="/u">reader</a></span><p>Remark {n}: I knew that mill well.</p></div>'
     for n in range(5)
 )
+NINE_TIMES = "\n\n".join(["first tie"] * 9)
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title"
     f"</h1><span>by someone</span></header>{BODY}<aside>{BODY}</aside></article>"
@@ -48,11 +49,11 @@ def test_the_article_is_found_in_any_layout(layout):
         ("bare text & more", "bare text & more"),
         ("</div></p><p>stray<![odd]></span> tags</p><a href='cut", "stray tags"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
-        ("<div><p>tie A</p><p>tie B</p></div><div><p>tie C</p><p>tie D</p></div>", None),
+        (f"<div>{'<p>first tie</p>' * 9}</div><div>{'<p>other tie</p>' * 9}", NINE_TIMES),
     ],
 )
 def test_text_is_decoded_and_tidied(page, text):
-    assert main_text(page) == text if text is not None else main_text(page).startswith("tie A")
+    assert main_text(page) == text
 
 
 def test_a_very_long_and_deep_page_is_read_whole():
@@ -60,7 +61,7 @@ def test_a_very_long_and_deep_page_is_read_whole():
     assert main_text(page) == "\n\n".join(["word"] * 20_000)
 
 
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|<|&#?|\w", "".join(LAYOUTS.values()) + "<&#"))))
+@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *"<&#x1 "])))
 def test_no_jumble_of_tags_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
 

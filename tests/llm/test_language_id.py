@@ -64,7 +64,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
     texts = [None, "", "12 ... ́", "ЖЗИК", "ЖЗИК", "где " * 300_000]
     docs = texts_table(spark, texts).selectExpr("NULL AS doc_id", "text", "'old' AS score")
     rows = identify_languages(docs, model).collect()
-    assert [(row.lang_pred, row.rejected) for row in rows] == [("und", True)] * 3 + [("ru", False)] * 3
+    verdicts = [(row.lang_pred, row.rejected) for row in rows]
+    assert verdicts == [("und", True)] * 3 + [("ru", False)] * 3
     assert [row.score for row in rows[:3]] == [0, 0, 0]
     assert identify_languages(docs.limit(0), model).collect() == []
 

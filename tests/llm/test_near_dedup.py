@@ -46,7 +46,8 @@ def test_no_link_is_lost_in_crowds_or_between_batches(spark):
 
 
 def test_members_of_a_crowd_are_linked_exactly_even_without_any_candidate(spark):
-    sets = {n: {hash(s) for s in shingles_of(words_of(t), 5)} for n, t in enumerate(crowded_texts())}
+    texts = enumerate(crowded_texts())
+    sets = {n: set(map(hash, shingles_of(words_of(text), 5))) for n, text in texts}
     table = spark.createDataFrame([(n, list(s)) for n, s in sets.items()], ["id", "shingles"])
     crowd = table.selectExpr("id AS node", "id AS target", "1 AS weight", "true AS crowded")
     roots = dict(link_sets(rank_candidates(crowd), table, 80).collect())

@@ -31,7 +31,7 @@ def stages(spark) -> dict[str, list]:
         [None, "tops sport", "bb", "books"],
         rows[6],
     ]
-    docs = spark.createDataFrame([(*row, row[1] and len(row[1]) or None) for row in rows], DOCUMENTS)
+    docs = spark.createDataFrame([(*row, len(row[1] or "")) for row in rows], DOCUMENTS)
     docs = docs.selectExpr("*", "1 AS score", "2 AS secrets", "3 AS epoch", "4 AS original")
     results = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:

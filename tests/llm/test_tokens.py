@@ -22,7 +22,7 @@ VOCABULARIES = [queries.COUNTING_VOCABULARY, queries.PACKING_VOCABULARY]
 FRAGMENTS = [
     *(" ", " ", "  ", "\n", "\r\n", "\t", " ", "\u0085", "　", "\x1c", "\x00"),
     *("the", "River", "é", "é", "̣", "İ", "Σ", "言葉", "😀", "12", "aaaaaaaaaaaaaaaaaaaa"),
-    *("'s", "'", "re", "!!", ".", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
+    *("'s", "'", "re", "!!", ".", ",", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
 ]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
@@ -113,7 +113,8 @@ def test_sequences_hold_every_row_exactly_whatever_the_partitioning(spark):
     rows = packed.collect()
     assert set(rows) == set(pack_pieces(pieces.repartition(3), 64, 100).collect())
 
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     assert max(map(len, sequences.values())) == 64
     rebuilt = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.piece):

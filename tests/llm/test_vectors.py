@@ -53,7 +53,8 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
 
 def test_search_among_odd_rows_with_ties(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0])]
-    rows = [(*row, None) for row in [*usable, (None, [9.0, 9.0]), *enumerate(WITHOUT_DIRECTION, 10)]]
+    unusable = [(None, [9.0, 9.0]), *enumerate(WITHOUT_DIRECTION, 10)]
+    rows = [(*row, None) for row in usable + unusable]
     vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS shard", "2 AS score")
     found = search(build_index(vectors), vectors.where("vec_id = 0 OR vec_id >= 10"), 20)
     assert sorted(found.collect()) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -1.0)]
@@ -83,7 +84,8 @@ def test_no_link_is_lost_or_doubled_across_cells_and_blocks(spark):
     linked = (directions @ directions.T >= 0.98) & (labels[:, None] == labels)
     roots = smallest_reachable(np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum() - 1, roots[n], roots[n] == n) for n in range(1500)]
-    found = embedding_duplicates(table_of(spark, matrix, labels), vectors_per_cell=60, block_size=50)
+    vectors = table_of(spark, matrix, labels)
+    found = embedding_duplicates(vectors, vectors_per_cell=60, block_size=50)
     assert sorted(found.collect()) == expected
 
 
