@@ -21,6 +21,7 @@ from daychain.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, TEXT, Node, par
 
 # Within the article, several links that make up this share of a thin block are a list of links.
 _LINK_LIST_SHARE = 0.7
+_TITLE_FAVOUR = 8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -100,8 +101,19 @@ def _composite_density(node: Measure, page_link_share: float) -> float:
 
 
 def _densest_container(body: Node, measures: dict[Node, Measure]) -> Node:
-    """The node with the greatest density sum, widened to the article or container around it."""
-    densest = max(body.subtree(), key=lambda node: measures[node].density_sum)
+    """The node with the greatest density sum, widened to the article or container around it.
+
+    A thread of unlabelled comments can outweigh a short article, so the part that holds the title
+    is favoured.
+    """
+    titles = (node for node in body.subtree() if node.tag == "h1" and not measures[node].link_chars)
+    titled = {title.parent for title in titles} - {body}
+
+    def merit(node: Node) -> float:
+        has_prose = node in titled and any(child.tag == "p" for child in node.children)
+        return measures[node].density_sum * (_TITLE_FAVOUR if has_prose else 1)
+
+    densest = max(body.subtree(), key=merit)
     containers = [node for node in densest.path_up() if node.tag in CONTAINERS]
     return next((node for node in containers if node.tag == "article"), containers[0])
 

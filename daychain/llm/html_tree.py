@@ -48,6 +48,8 @@ _FURNITURE_WORDS = _names(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits; such a reference is as invalid as that to zero.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 
 
 @dataclass(slots=True, eq=False)
@@ -81,7 +83,7 @@ class Node:
 def parse_body(html: str) -> Node:
     """The body of a page, without scripts, hidden elements and labelled page furniture."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("&#0", html))
     builder.close()
     _remove_furniture(builder.body)
     return builder.body

@@ -46,6 +46,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>a &amp;amp; &lt;b&gt; &#x1F600;&eacute;</p>", "a &amp; <b> 😀é"),
         ("<p> one\n\t two<br>th<b>re</b>e </p><p></p><p>four", "one two three\n\nfour"),
         ("<article><p>see <a href=x>this</a></p><ul><li>a<li>b</ul>", "see this\n\na\n\nb"),
+        ("<p>a&#" + "9" * 5000 + ";b", "a\ufffdb"),
         ("bare text & more", "bare text & more"),
         ("</div></p><p>stray<![odd]></span> tags</p><a href='cut", "stray tags"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
@@ -56,6 +57,11 @@ def test_text_is_decoded_and_tidied(page, text):
     assert main_text(page) == text
 
 
+def test_a_short_article_beats_a_long_thread_of_unlabelled_comments():
+    page = f"{LINKS}<div><h1>Title</h1><p>{STORY[0]}</div><div>{f'<div>{BODY}</div>' * 4}</div>"
+    assert main_text(page) == f"Title\n\n{STORY[0]}"
+
+
 def test_a_very_long_and_deep_page_is_read_whole():
     page = "<div>" * 5000 + "<p>word</p>" * 20_000
     assert main_text(page) == "\n\n".join(["word"] * 20_000)
