@@ -74,6 +74,13 @@ def day_rows(text: str | None) -> list[tuple]:
         return []
 
 
+def fingerprints(text: str) -> set[str]:
+    """The key and session object of each active day of a dedup-valid payload."""
+    _, days = _read_history(text)
+    sessions = {key: _optional_section(_optional_section(days, key), PREVIOUS) for key in days}
+    return {key + _canonical(session) for key, session in sessions.items() if session}
+
+
 def _read(text: str | None, versions: tuple[int, ...]) -> tuple[dict, int]:
     def without_repeats(members: list) -> dict:
         _require(len(dict(members)) == len(members))
