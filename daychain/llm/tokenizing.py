@@ -1,8 +1,10 @@
 """Encode many texts with a ``tokenizers`` vocabulary, paying for each distinct word only once."""
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +14,17 @@ from tokenizers import Tokenizer
 from daychain.llm.batches import as_lists, bounds_of, utf8_bytes
 
 # Large portions keep down the cost of looking the remembered words up again.
-PORTION_BYTES = 8 * 1024 * 1024
+PORTION_BYTES = 3 * 1024 * 1024
 
 _MEMORY_BYTES = 48 * 1024 * 1024
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
+_BYTES_PER_STEP = 64 * 1024
+
+# Words between which a text would be cut again if they were written one after the other.
+_JOINABLE = r"(?s)^[ \n].*[!-~\x{C0}-\x{7FF}]$"
 
 # Made-up text on which encoding word by word must agree with encoding the whole.
-_PROBE = "It's a  Test,\n\n of é 12 345\tcuts:\n\twe'll see . . .\r\nΣΟΦΟΣ 言葉 a\nb  \n"
+_PROBE = "It's a  Test,\n\n of é 12 345\tcuts:\n\twe'll see... a.b,'s . .\r\nΣΟΦΟΣ 言葉 a\nb  \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,9 +46,9 @@ def encoder_for(path: str) -> "WordEncoder":
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    The usual pre-tokenizers never join a visible character to the white space after it, so a text
-    can be cut there and its words encoded apart. Words are remembered, within ``memory_bytes``. For
-    a tokenizer that does join them, texts are left whole.
+    The usual pre-tokenizers never join a visible character to the white space after it, nor a
+    letter to a stop or comma, so a text can be cut there and its words encoded apart. Words are
+    remembered, within ``memory_bytes``. For a tokenizer that does join them, texts are left whole.
     """
 
     def __init__(self, tokenizer: Tokenizer, memory_bytes: int = _MEMORY_BYTES):
@@ -51,8 +57,10 @@ class WordEncoder:
         self._words = pa.array([], pa.large_string())
         self._ids = self._encode_each(self._words)
         probe = pa.array([_PROBE])
-        by_word = self._encode_each(_cut_into_words(probe)[0])
-        self._may_cut = by_word.flatten() == self._encode_each(probe).flatten()
+        words, _ = _cut_into_words(probe)
+        by_word = self._encode_each(words)
+        is_exact = by_word.flatten() == self._encode_each(probe).flatten()
+        self._may_cut = is_exact and by_word == self._encode_words(words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text's; null is empty."""
@@ -70,16 +78,34 @@ class WordEncoder:
             # The words met first tend to be the frequent ones.
             kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._encode_each(coded.dictionary[known:])
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # Hashing the few words at hand is cheaper than hashing all that are remembered.
+        found = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        return self._ids.take(places).take(coded.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """As :meth:`_encode_each` at half the cost: most are encoded as one text and told apart."""
+        is_joinable = np.asarray(pc.match_substring_regex(words, _JOINABLE))
+        sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+        for some in _in_calls(words.filter(is_joinable)):
+            encoding = self.tokenizer.encode("".join(some), add_special_tokens=False)
+            token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
+            word_bounds = bounds_of(np.fromiter(map(len, some), np.int64))
+            sizes.append(np.diff(token_ends.searchsorted(word_bounds, "right")))
+            ids.append(np.array(encoding.ids, np.uint32))
+        joined = as_lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+        both = pa.concat_arrays([self._encode_each(words.filter(~is_joinable)), joined])
+        return both.take(np.argsort(np.argsort(is_joinable, kind="stable")))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         sizes, ids = [], [np.empty(0, np.uint32)]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        for some in _in_calls(texts):
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             sizes.extend(map(len, lists))
@@ -87,17 +113,27 @@ class WordEncoder:
         return as_lists(np.concatenate(ids), bounds_of(np.array(sizes, np.int64)))
 
 
+def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
+    strings = texts.to_numpy(zero_copy_only=False).tolist()
+    return (strings[at : at + _WORDS_PER_CALL] for at in range(0, len(strings), _WORDS_PER_CALL))
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with the white space before it, and the bounds of each text's.
 
-    Cuts follow only printable ASCII and the two-byte characters from U+00C0, none of which is
-    white space. A missed cut merely makes a longer word.
+    White space is cut off only from printable ASCII and from the two-byte characters from U+00C0,
+    none of which is white space itself. A missed cut merely makes a longer word.
     """
     content, text_bounds = utf8_bytes(texts)
-    spaces = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) + 2
-    last, lead = content[spaces - 1], content[spaces - 2]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    for start in range(0, len(content), _BYTES_PER_STEP):
+        part = content[start : start + _BYTES_PER_STEP + 2]
+        lead, last, here = part[:-2], part[1:-1], part[2:]
+        is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+        at_space = is_visible & ((here == ord(" ")) | (here == ord("\n")))
+        is_letter = (last >= ord("a")) & (last <= ord("z"))
+        at_stop = is_letter & ((here == ord(".")) | (here == ord(",")))
+        is_cut[start + 2 :][: len(here)] = at_space | at_stop
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = pa.py_buffer(cuts), pa.py_buffer(content)
