@@ -1,4 +1,7 @@
-"""Thin out the large side of a selective join before it is shuffled."""
+"""Thin out the large side of a selective join before it is shuffled.
+
+Follow the filter with an inner or outer join. Spark would move a semi or anti join in front of it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,12 @@ _WORDS = 2**20
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with a row of ``keys`` in its columns and types, and some more.
+    """The ``rows`` that agree with a row of ``keys`` in its columns and types, and some more."""
+    return split_by_keys(rows, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may agree with a row of ``keys``, and the others, which surely do not.
 
     What is broadcast is a bitmap of the keys' hashes, so its size is bounded however many they are.
     From some ten million keys on it lets ever more rows through, and the join does the rest.
@@ -17,5 +25,7 @@ def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     place = f"pmod(shiftright({digest}, 6), {_WORDS}) AS _word"
     bit = f"shiftleft(1L, int({digest} & 63))"
     bitmap = keys.groupBy(F.expr(place)).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    probed = rows.selectExpr("*", place).join(F.broadcast(bitmap), "_word")
-    return probed.where(f"(_bits & {bit}) != 0").select(rows.columns)
+    probed = rows.selectExpr("*", place).join(F.broadcast(bitmap), "_word", "left")
+    is_set = f"(_bits & {bit}) != 0"
+    possible, others = probed.where(is_set), probed.where(f"({is_set}) IS NOT TRUE")
+    return possible.select(rows.columns), others.select(rows.columns)

@@ -58,7 +58,7 @@ class KeyedTable:
         if matching is not None:
             on_keys = matching.columns == list(self.keys)
             keys = HotKeys(self.keys) if on_keys else matching.columns
-            rows = join_per_key(possibly_among(rows, matching), matching, keys, "left_semi")
+            rows = join_per_key(possibly_among(rows, matching), matching, keys)
         if len(folders) > 1:
             rows = self._latest(rows).where("NOT deleted")
         return rows.selectExpr(*self.schema.names, "batch")

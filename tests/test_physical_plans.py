@@ -7,6 +7,7 @@ import pytest
 from daychain import schemas
 from daychain.operators import addons, duplicates, extraction, lineage, orphans
 from daychain.operators.snapshots import newest_cells, overwrite_history
+from daychain.plans.keyed_table import KeyedTable
 from daychain.session import settings
 from daychain.sources.parquet import read_parquet
 from daychain.sources.scratch import materialize
@@ -98,3 +99,11 @@ def test_payloads_are_not_shuffled_where_hashes_will_do(table, plan_of):
 def test_a_hot_id_is_sorted_in_pieces(table, plan_of):
     plan = plan_of(overwrite_history(table("report_cells")))
     assert re.search(r"row_number\(\) windowspecdefinition\(id#\d+, _piece#", plan)
+
+
+def test_stored_rows_meet_the_bitmap_of_a_batch_before_any_shuffle(spark, table, plan_of, output):
+    stored = KeyedTable(spark, output, schemas.REPORTS, ["id"])
+    stored.merge(0, table("raw_reports").distinct())
+    plan = plan_of(stored.read(matching=table("report_cells").select("id").distinct()))
+    joins = re.findall(r"^\(\d+\) (\w+Join)", plan, re.MULTILINE)
+    assert joins == ["BroadcastHashJoin", "SortMergeJoin"]
