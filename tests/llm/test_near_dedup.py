@@ -17,6 +17,7 @@ from tests.llm.support import (
     texts_table,
     words_of,
 )
+from tests.support.failures import failing_once
 
 
 def expected_groups(texts: dict[int, str | None], width: int) -> list[tuple]:
@@ -38,10 +39,10 @@ def crowded_texts() -> list[str]:
 
 
 @pytest.mark.usefixtures("split_hot_keys")
-def test_no_link_is_lost_in_crowds_or_between_batches(spark):
+def test_no_link_is_lost_in_crowds_between_batches_or_with_retried_tasks(spark):
     texts = crowded_texts()
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        found = near_duplicates(texts_table(spark, texts)).collect()
+        found = near_duplicates(failing_once(texts_table(spark, texts))).collect()
     assert sorted(found) == expected_groups(dict(enumerate(texts)), 5)
 
 

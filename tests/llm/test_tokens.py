@@ -17,6 +17,7 @@ from daychain.llm.packing import assemble_sequences, best_two_fit, pack_pieces,
 from daychain.llm.token_counts import count_tokens, spliced_ids
 from daychain.llm.tokenizing import WordEncoder, tokenizer_file
 from tests.llm.support import prose, sample_rows, texts_table
+from tests.support.failures import failing_once
 
 VOCABULARIES = [queries.COUNTING_VOCABULARY, queries.PACKING_VOCABULARY]
 FRAGMENTS = [
@@ -111,7 +112,7 @@ def test_sequences_hold_every_row_exactly_whatever_the_partitioning(spark):
     pieces = token_pieces(docs, tokenizer_file(name), 64).selectExpr("*", "1 AS offset", "2 AS row")
     packed = pack_pieces(pieces, 64, pieces_per_shard=100)
     rows = packed.collect()
-    assert set(rows) == set(pack_pieces(pieces.repartition(3), 64, 100).collect())
+    assert set(rows) == set(pack_pieces(failing_once(pieces.repartition(3)), 64, 100).collect())
 
     assembled = assemble_sequences(packed).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
