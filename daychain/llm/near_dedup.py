@@ -25,13 +25,14 @@ from daychain.llm.batches import Columns, as_lists, map_texts, rows_as_lists, un
 from daychain.llm.set_linking import candidate_ids, link_sets, rank_candidates
 from daychain.llm.shingles import band_keys, hash_words, minhashes, shingle_sets
 from daychain.llm.storage import store
+from daychain.operators.prefilter import possibly_among
 from daychain.operators.skew import join_per_key
 
 TREES = 24
 REGION_SIZE = 6
 
-# A path is a "trunk", one key for the values down to the minimum depth, and a "crown" that holds one
-# byte of each further value.
+# A path is a "trunk", one key for the values down to the minimum depth, and a "crown" that holds
+# one byte of each further value.
 _MIN_DEPTH = 4
 _CROWN_DEPTH = 8
 
@@ -61,7 +62,8 @@ def near_duplicates(
     )
 
     candidates = rank_candidates(_forest_neighbours(distinct_sets, region_size))
-    wanted = texts.join(candidate_ids(candidates), "id", "left_semi")
+    ids = candidate_ids(candidates)
+    wanted = possibly_among(texts, ids).join(ids, "id")
     sets = map_texts(wanted, partial(_full_sets, shingle_words), "id long, shingles array<long>")
     components = link_sets(candidates, store(sets), min_percent)
 
@@ -79,7 +81,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` but those that ``groups``, from :func:`near_duplicates`, does not keep."""
+    """``docs`` without the rows that ``groups``, from :func:`near_duplicates`, does not keep."""
     name = unused_name(docs)
     dropped = groups.where("NOT kept").selectExpr(f"doc_id AS {name}")
     return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daychain.llm.storage import store, store_counting
 from daychain.operators.components import connected_components
+from daychain.operators.prefilter import possibly_among
 from daychain.operators.skew import join_per_key
 
 _FIRST_TRIES = 2
@@ -48,7 +49,8 @@ def link_sets(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     """
     components = connected_components(_confirmed(candidates.where("likely"), sets, min_percent))
     crowded = candidates.where("crowded").selectExpr("node AS id")
-    members = _with_root(sets.join(crowded, "id", "left_semi"), components, "id")
+    crowded = store(_with_root(crowded.distinct(), components, "id"))
+    members = possibly_among(sets, crowded.select("id")).join(crowded, "id")
     prefixes = store(_prefixes(members, min_percent))
 
     prospects, count = store_counting(_prospects(prefixes, min_percent))
@@ -75,11 +77,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
     Popular targets are joined last and by a plain join, whose hot keys adaptive execution splits.
     """
+
+    def sets_of(end: str, name: str) -> DataFrame:
+        named = sets.selectExpr(f"id AS {end}", f"shingles AS {name}")
+        return possibly_among(named, pairs.select(end))
+
     shared, both = "size(array_intersect(own, other))", "(size(own) + size(other))"
     return (
         pairs.where("node != target")
-        .join(sets.selectExpr("id AS node", "shingles AS own"), "node")
-        .join(sets.selectExpr("id AS target", "shingles AS other"), "target")
+        .join(sets_of("node", "own"), "node")
+        .join(sets_of("target", "other"), "target")
         .where(f"{100 + min_percent}L * {shared} >= {min_percent}L * {both}")
         .select("node", "target")
     )
@@ -87,8 +94,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 def _grow(components: DataFrame, pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """``components`` after confirming those ``pairs`` that would join two of them."""
-    pairs = _with_root(_with_root(pairs.distinct(), components, "node"), components, "target", "far")
-    pairs, count = store_counting(pairs.where("root != far").select("node", "target"))
+    pairs = _with_root(pairs.distinct(), components, "node")
+    pairs = _with_root(pairs, components, "target", "target_root")
+    pairs, count = store_counting(pairs.where("root != target_root").select("node", "target"))
     if not count:
         return components
     known = components.selectExpr("node", "root AS target")
@@ -106,7 +114,9 @@ def _prefixes(members: DataFrame, min_percent: int) -> DataFrame:
 
     ``rest`` counts the set's shingles from that one on, rarest first, and so bounds the overlap.
     """
-    held = members.selectExpr("id", "root", "size(shingles) AS size", "explode(shingles) AS shingle")
+    held = members.selectExpr(
+        "id", "root", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
     shared = (
         held.groupBy("shingle")
         .agg(F.expr("count(*) AS holders"), F.expr("min(root) != max(root) AS is_shared"))
