@@ -11,7 +11,7 @@ from daychain.functions.quoting import identifier
 from daychain.llm.language_id import identify_languages, train_language_model
 from daychain.llm.mixing import mix_sources
 from daychain.llm.near_dedup import drop_near_duplicates, near_duplicates
-from daychain.llm.packing import pack_pieces, token_pieces
+from daychain.llm.packing import pack_documents
 from daychain.llm.queries import PACKING_VOCABULARY
 from daychain.llm.secret_scan import redact_secrets, scan_secrets
 from daychain.llm.storage import store
@@ -47,7 +47,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of every piece of every row, with its place in a sequence of 2048."""
-    return pack_pieces(token_pieces(docs, tokenizer_file(PACKING_VOCABULARY)))
+    return pack_documents(docs, tokenizer_file(PACKING_VOCABULARY))
 
 
 STAGES = [

@@ -23,6 +23,7 @@ from daychain.llm.vectors import (
     HAS_DIRECTION,
     as_matrix,
     count_and_width,
+    row_blocks,
     sample_directions,
     spread_out,
     unit_length,
@@ -40,7 +41,6 @@ MAX_CELLS = 2048
 
 _SAMPLES_PER_CELL = 128
 _ITERATIONS = 10
-_ROWS_PER_PRODUCT = 256
 _ROUNDING = 1e-7
 
 
@@ -105,7 +105,8 @@ def spherical_kmeans(directions: np.ndarray, cells: int) -> np.ndarray:
     """Up to ``cells`` unit centroids, each the mean direction of the rows nearest to it."""
     centroids = spread_out(directions, cells)
     for _ in range(_ITERATIONS if len(centroids) else 0):
-        nearest = [(directions[rows] @ centroids.T).argmax(axis=1) for rows in _steps(directions)]
+        products = (directions[rows] @ centroids.T for rows in row_blocks(directions))
+        nearest = [block.argmax(axis=1) for block in products]
         sums = np.zeros_like(centroids)
         np.add.at(sums, np.concatenate(nearest), directions)
         centroids = np.where(sums.any(axis=1, keepdims=True), unit_length(sums), centroids)
@@ -118,7 +119,7 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, min_cosine: float) ->
 
     def cells(embeddings: pa.Array) -> pa.Array:
         directions, lists = unit_length(as_matrix(embeddings, centroids.shape[1])), []
-        for step in _steps(directions):
+        for step in row_blocks(directions):
             products = directions[step] @ centroids.T
             homes = products.argmax(axis=1)
             apart = np.sqrt((2 - 2 * centroids[homes] @ centroids.T).clip(0))
@@ -161,7 +162,7 @@ def _compare(tile: pa.Table, width: int, min_cosine: float) -> pa.Table:
 
     residents = np.flatnonzero(homes == cell)
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for step in _steps(residents):
+    for step in row_blocks(residents):
         found, other = np.nonzero(directions[residents[step]] @ directions.T >= min_cosine)
         own = residents[step][found]
         is_counted_there = visits[own, homes[other]] & (homes[other] < cell)
@@ -172,7 +173,3 @@ def _compare(tile: pa.Table, width: int, min_cosine: float) -> pa.Table:
         np.add.at(links, other, copies[own])
         roots = unite(roots, own, other)
     return pa.table({"node": ids, "target": ids[roots], "links": links}).filter(links > 0)
-
-
-def _steps(rows: np.ndarray) -> list[slice]:
-    return [slice(at, at + _ROWS_PER_PRODUCT) for at in range(0, len(rows), _ROWS_PER_PRODUCT)]

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from daychain.llm.batches import Columns, as_lists, map_texts, rows_as_lists, unused_name
+from daychain.llm.batches import Columns, as_lists, map_texts, rows_as_lists
 from daychain.llm.set_linking import candidate_ids, link_sets, rank_candidates
 from daychain.llm.shingles import band_keys, hash_words, minhashes, shingle_sets
 from daychain.llm.storage import store
-from daychain.operators.prefilter import possibly_among
+from daychain.operators.prefilter import possibly_among, split_by_keys
 from daychain.operators.skew import join_per_key
 
 TREES = 24
@@ -81,10 +81,15 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``groups``, from :func:`near_duplicates`, does not keep."""
-    name = unused_name(docs)
-    dropped = groups.where("NOT kept").selectExpr(f"doc_id AS {name}")
-    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
+    """``docs`` without the rows that ``groups``, from :func:`near_duplicates`, does not keep.
+
+    Only the rows that a bitmap of those ids cannot clear are shuffled.
+    """
+    dropped = store(groups.where("NOT kept").select("doc_id"))
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS original")
+    suspects, others = split_by_keys(rows, dropped)
+    judged = suspects.join(dropped.selectExpr("doc_id", "true AS goes"), "doc_id", "left")
+    return others.union(judged.where("goes IS NULL").drop("goes")).select("original.*")
 
 
 def _shingled(shingle_words: int, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -26,6 +26,7 @@ from daychain.llm.vectors import (
     HAS_DIRECTION,
     as_matrix,
     count_and_width,
+    row_blocks,
     sample_directions,
     spread_out,
 )
@@ -138,20 +139,28 @@ def _search_shard(
         # The footrule sees only directions. The root of the closeness roughly follows the cosine,
         # so with the vector's length it stands in for the inner product.
         closeness = 1 - files.footrule_distances(nearest) / files.greatest_distance
-        order = np.argsort(-lengths * np.sqrt(closeness + _LEAST_CLOSENESS))
+        order = _roughly_descending(lengths * np.sqrt(closeness + _LEAST_CLOSENESS))
         rows, scores = _rerank(order[ids[order] != query_id], ids, vectors, query, k)
         yield pa.record_batch([np.full(len(rows), query_id), ids[rows], scores], schema=_FOUND)
 
 
+def _roughly_descending(values: np.ndarray) -> np.ndarray:
+    """The order of positive numbers to three digits, ties by place; 16 bits sort in linear time."""
+    rounded = (values / values.max() * np.finfo(np.float16).max).astype(np.float16)
+    return np.argsort(~rounded.view(np.uint16), kind="stable")
+
+
 def _rerank(
     order: np.ndarray, ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` rows and their scores, going along ``order`` for as long as that pays."""
     best, best_scores, start, end = order[:0], np.empty(0), 0, _FIRST_STEP_PER_NEIGHBOUR * k
     while start < len(order):
-        rows = np.concatenate([best, order[start:end]])
+        step = order[start:end]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        scores = np.concatenate([best_scores, (vectors[order[start:end]] * query).sum(axis=1)])
+        scores = np.einsum("ij,j", vectors.take(step, axis=0), query)
+        contends = scores >= (best_scores[-1] if start else -np.inf)
+        rows, scores = np.append(best, step[contends]), np.append(best_scores, scores[contends])
         top = np.lexsort((ids[rows], -scores))[:k]
         if top.max() < len(best):
             break
@@ -168,8 +177,13 @@ def _with_nearest(vectors: DataFrame, pivots: np.ndarray, per_vector: int) -> Da
     expose_library(vectors.sparkSession)
 
     def nearest(embeddings: pa.Array) -> pa.Array:
-        products = as_matrix(embeddings, pivots.shape[1]) @ pivots.T
-        return rows_as_lists(np.argsort(products)[:, : -per_vector - 1 : -1].astype(np.int32))
+        matrix, lists = as_matrix(embeddings, pivots.shape[1]), []
+        for step in row_blocks(matrix):
+            remoteness = -matrix[step] @ pivots.T
+            chosen = np.argpartition(remoteness, per_vector - 1)[:, :per_vector]
+            in_order = np.take_along_axis(remoteness, chosen, axis=1).argsort()
+            lists.append(np.take_along_axis(chosen, in_order, axis=1).astype(np.int32))
+        return rows_as_lists(np.concatenate(lists))
 
     described = F.arrow_udf(nearest, "array<int>")("embedding")
     return vectors.dropDuplicates(["vec_id"]).withColumn("nearest", described)

@@ -26,9 +26,19 @@ from daychain.llm.tokenizing import PORTION_BYTES, encoder_for
 from daychain.workers import expose_library
 
 CAPACITY = 2048
-PIECES_PER_SHARD = 16_384
+PIECES_PER_SHARD = 8192
 
 _ID_TYPE = np.dtype("<u4")
+_PIECE_KEYS = ("doc_id", "piece", "length")
+_TYPICAL_BYTES_PER_TOKEN = 3
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """:func:`token_pieces` and :func:`pack_pieces` in one go, without storing the ids between."""
+    piece_bytes = capacity * _TYPICAL_BYTES_PER_TOKEN
+    estimate = f"count(*) + coalesce(sum(octet_length(text) DIV {piece_bytes}), 0)"
+    pieces = token_pieces(docs, tokenizer_path, capacity)
+    return pack_pieces(pieces, capacity, about=docs.selectExpr(estimate).first()[0])
 
 
 def token_pieces(
@@ -48,7 +58,10 @@ def token_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PIECES_PER_SHARD
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+    about: int | None = None,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, which leaves no gaps from 0 on.
 
@@ -56,22 +69,26 @@ def pack_pieces(
     carried along, except any with the two new names. Repeated rows are each packed, equal lengths
     are taken in the order of their ids, and an empty table gives an empty one. The result does not
     depend on how the input is partitioned.
+
+    Unless told ``about`` how many pieces there are, this stores them first in order to count them.
     """
     expose_library(pieces.sparkSession)
-    stored, count = store_counting(pieces.drop("sequence_id", "offset"))
-    shards = max(1, math.ceil(count / pieces_per_shard))
-    dealt = stored.selectExpr(
-        "struct(*) AS row", f"pmod(xxhash64(doc_id, piece, length), {shards}) AS shard"
+    pieces = pieces.drop("sequence_id", "offset")
+    if about is None:
+        pieces, about = store_counting(pieces)
+    shards = max(1, math.ceil(about / pieces_per_shard))
+    dealt = pieces.selectExpr(
+        "struct(*) AS row", f"pmod(xxhash64({', '.join(_PIECE_KEYS)}), {shards}) AS shard"
     )
     schema = dealt.select("row").schema.add("sequence_id", LongType()).add("offset", LongType())
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        rows = shard["row"].combine_chunks()
-        keys = pa.table({name: rows.field(name) for name in ("doc_id", "piece", "length")})
-        rows = rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
-        sequences, offsets = _place(rows.field("length").to_pylist(), capacity)
+        keys = pa.table({name: pc.struct_field(shard["row"], name) for name in _PIECE_KEYS})
+        order = pc.sort_indices(keys, [(name, "ascending") for name in _PIECE_KEYS]).to_numpy()
+        placed = _place(keys["length"].take(order).to_pylist(), capacity)
+        sequences, offsets = placed[:, order.argsort()]
         sequence_ids = sequences * shards + shard["shard"][0].as_py()
-        return pa.table({"row": rows, "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     packed = dealt.groupBy("shard").applyInArrow(pack_shard, schema)
     return packed.select("row.*", "sequence_id", "offset")
@@ -170,15 +187,15 @@ def _highest_bit(bits: int, limit: int) -> int:
     return max(0, (bits & ((2 << limit) - 1)).bit_length() - 1)
 
 
-def _place(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each item's bin, and its offset there."""
-    sequences, offsets = np.empty((2, len(lengths)), np.int64)
+def _place(lengths: Sequence[int], capacity: int) -> np.ndarray:
+    """A column per item: the number of its bin, and its offset there."""
+    places = np.empty((2, len(lengths)), np.int64)
     for sequence, contents in enumerate(best_two_fit(lengths, capacity)):
         offset = 0
         for item in contents:
-            sequences[item], offsets[item] = sequence, offset
+            places[:, item] = sequence, offset
             offset += lengths[item]
-    return sequences, offsets
+    return places
 
 
 def _cut_into_pieces(path: str, capacity: int, end_id: int, docs: pa.RecordBatch) -> Columns:

@@ -6,8 +6,8 @@ A crowded bucket is never expanded into its pairs, and yet loses no link:
    number of comparisons linear in its size, and pairs within a component need no further look.
 2. Members of crowded buckets go through an exact prefix filter (Xiao et al., "Efficient similarity
    joins for near duplicate detection", 2008), on only those shingles that occur in several
-   components. Each is compared with the best prospect in every component that it may still link to.
-3. Whatever the filter cannot rule out even then is compared.
+   components. Each is first compared with only the best holder of each shingle in its prefix.
+3. Pairs that are still in two components, and that the filter cannot rule out, are compared.
 """
 
 from pyspark.sql import DataFrame
@@ -51,25 +51,15 @@ def link_sets(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     crowded = candidates.where("crowded").selectExpr("node AS id")
     crowded = store(_with_root(crowded.distinct(), components, "id"))
     members = possibly_among(sets, crowded.select("id")).join(crowded, "id")
-    prefixes = store(_prefixes(members, min_percent))
+    prefixes, count = store_counting(_prefixes(members, min_percent))
 
-    prospects, count = store_counting(_prospects(prefixes, min_percent))
     untried = candidates.where("NOT likely").select("node", "target")
-    best = prospects.selectExpr("id AS node", "best AS target")
-    components = _grow(components, untried.union(best), sets, min_percent)
+    promising = untried.union(_with_best_holders(prefixes, min_percent))
+    components = _grow(components, promising, sets, min_percent)
     if not count:
         return components
-
-    merged = _with_root(_with_root(prospects, components, "id"), components, "best", "best_root")
-    members = _indexed(prefixes, min_percent).selectExpr(
-        "shingle", "root AS other_root", "id AS target", "size AS other_size", "rest AS other_rest"
-    )
-    remaining = (
-        merged.where("root != best_root")
-        .join(members, ["shingle", "other_root"])
-        .where(_may_link(min_percent))
-    )
-    return _grow(components, remaining.selectExpr("id AS node", "target"), sets, min_percent)
+    remaining = _with_all_holders(store(_with_root(prefixes, components, "id")), min_percent)
+    return _grow(components, remaining, sets, min_percent)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -125,34 +115,44 @@ def _prefixes(members: DataFrame, min_percent: int) -> DataFrame:
     rest = "row_number() OVER (PARTITION BY id ORDER BY holders DESC, shingle)"
     return (
         join_per_key(held, shared, ["shingle"])
-        .selectExpr("id", "root", "size", "shingle", f"{rest} AS rest")
+        .selectExpr("id", "size", "shingle", f"{rest} AS rest")
         .where(f"100L * rest >= {min_percent}L * size")
     )
 
 
-def _indexed(prefixes: DataFrame, min_percent: int) -> DataFrame:
-    """The shorter prefix that suffices for the smaller set of a pair."""
-    return prefixes.where(f"{100 + min_percent}L * rest >= {2 * min_percent}L * size")
+def _holders(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """The shorter prefix that suffices for the smaller set of a pair, here called ``other``."""
+    shorter = prefixes.where(f"{100 + min_percent}L * rest >= {2 * min_percent}L * size")
+    return shorter.selectExpr("shingle", "struct(* EXCEPT (shingle)) AS other")
 
 
-def _prospects(prefixes: DataFrame, min_percent: int) -> DataFrame:
-    """For a set and shingle, each other component that may hold a link, and its ``best`` member."""
-    holders = (
-        _indexed(prefixes, min_percent)
-        .groupBy("shingle", F.expr("root AS other_root"))
-        .agg(
-            F.expr("min(struct(size, id)).id AS best"),
-            F.expr("min(size) AS other_size"),
-            F.expr("max(rest) AS other_rest"),
-        )
-    )
+def _with_best_holders(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """Pair each set, for each shingle of its prefix, with the holder that has least of its own."""
+    merit = "struct(other.size - other.rest, other.size, other.id)"
+    holders = _holders(prefixes, min_percent)
+    best = holders.groupBy("shingle").agg(F.expr(f"min_by(other, {merit}) AS other"))
+    pairs = join_per_key(prefixes, best, ["shingle"]).where(_may_link(min_percent))
+    return pairs.selectExpr("id AS node", "other.id AS target")
+
+
+def _with_all_holders(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs from two components that the prefix filter cannot rule out.
+
+    A set first meets just the best case of each component, so it never meets the members of its
+    own, nor those of a component that is out of its reach.
+    """
+    holders = _holders(prefixes, min_percent).selectExpr("*", "other.root AS other_root")
+    best_case = "struct(min(other.size) AS size, max(other.rest) AS rest) AS other"
+    is_possible = f"root != other_root AND other.size <= size AND {_may_link(min_percent)}"
     return (
-        prefixes.join(holders, "shingle")
-        .where(f"root != other_root AND {_may_link(min_percent)}")
-        .select("id", "size", "shingle", "rest", "other_root", "best")
+        prefixes.join(holders.groupBy("shingle", "other_root").agg(F.expr(best_case)), "shingle")
+        .where(is_possible)
+        .drop("other")
+        .join(holders, ["shingle", "other_root"])
+        .where(is_possible)
+        .selectExpr("id AS node", "other.id AS target")
     )
 
 
 def _may_link(min_percent: int) -> str:
-    return f"""other_size <= size AND
-        {100 + min_percent}L * least(rest, other_rest) >= {min_percent}L * (size + other_size)"""
+    return f"{100 + min_percent}L * least(rest, other.rest) >= {min_percent}L * (size + other.size)"

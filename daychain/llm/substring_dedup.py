@@ -43,7 +43,7 @@ from daychain.llm.shingles import (
 )
 from daychain.llm.storage import store
 from daychain.operators.prefilter import possibly_among
-from daychain.operators.skew import join_per_key
+from daychain.operators.skew import find_hot_keys, join_per_key
 
 _PLACES = "doc_id long, word array<int>, key array<long>"
 _CUT = "text string, removed array<struct<start: long, end: long>>, n_removed_words long"
@@ -109,14 +109,12 @@ def _repeated_paragraphs(texts: DataFrame, passages: Passages) -> DataFrame:
     """Per document, the word ranges of its ``paragraphs`` that are not the first of a component."""
     schema = "doc_id long, start int, end int, id long, bands array<long>"
     paragraphs = store(map_texts(texts, partial(_sign_paragraphs, passages), schema))
-    # Equal paragraphs have one id, and enter the bands once.
-    distinct = paragraphs.groupBy("id").agg(
-        F.expr("min(struct(doc_id, start, end)) AS place"), F.expr("first(bands) AS bands")
-    )
-    candidates = rank_candidates(_collisions(distinct))
+    candidates = rank_candidates(_collisions(paragraphs))
 
+    # Equal paragraphs have one id, for which the first of them stands.
+    distinct = paragraphs.groupBy("id").agg(F.expr("min(struct(doc_id, start, end)) AS place"))
     wanted = store(
-        distinct.join(candidate_ids(candidates), "id", "left_semi")
+        distinct.join(candidate_ids(candidates), "id")
         .groupBy("place.doc_id")
         .agg(F.expr("collect_list(struct(id, place.start, place.end)) AS wanted"))
     )
@@ -139,15 +137,25 @@ def _repeated_paragraphs(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _collisions(paragraphs: DataFrame) -> DataFrame:
-    """Join each paragraph to the first of every bucket that it shares."""
+    """Join each paragraph to the leader of every bucket that it shares.
+
+    The leader is the member with the most company over all its bands. Among near copies that is
+    the one closest to the original, and so the likeliest to be similar to all the others.
+    """
     entries = paragraphs.selectExpr("id AS node", "explode(bands) AS band")
+    # Nearly all buckets hold one paragraph. An aggregate finds the others; only they are joined.
+    mixed = entries.groupBy("band").agg(F.expr("min(node) != max(node) AS is_shared"))
+    shared = store(mixed.where("is_shared").select("band"))
+    entries = store(possibly_among(entries, shared).distinct())
+    hot = find_hot_keys(entries, ["band"])
+    sized = join_per_key(entries, entries.groupBy("band").count(), hot)
     buckets = (
-        entries.groupBy("band")
-        .agg(F.expr("min(node) AS target"), F.expr("count(*) AS members"))
-        .where("members > 1")
+        sized.selectExpr("*", "sum(count) OVER (PARTITION BY node) AS company")
+        .groupBy("band")
+        .agg(F.expr("max(struct(company, node)).node AS target"), F.expr("count(*) AS members"))
     )
     return (
-        join_per_key(entries, buckets, ["band"])
+        join_per_key(entries, buckets, hot)
         .selectExpr("node", "target", "1 AS weight", "members > 2 AS crowded")
         .where("node != target OR crowded")
     )

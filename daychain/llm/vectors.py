@@ -14,6 +14,8 @@ from daychain.functions.ordering import uniform_draw
 HAS_DIRECTION = """coalesce(
     exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf')), false)"""
 
+_ROWS_PER_PRODUCT = 256
+
 
 def count_and_width(vectors: DataFrame) -> tuple[int, int]:
     """The number of vectors, and the length of the longest."""
@@ -42,6 +44,11 @@ def unit_length(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def row_blocks(rows: np.ndarray) -> list[slice]:
+    """Ranges of few enough rows to multiply with a large matrix at once."""
+    return [slice(at, at + _ROWS_PER_PRODUCT) for at in range(0, len(rows), _ROWS_PER_PRODUCT)]
+
+
 def spread_out(directions: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` distinct rows, each the farthest from those before, so a crowd gets one."""
     chosen, nearness = [], np.full(len(directions), -np.inf)
