@@ -102,8 +102,15 @@ class KeyedTable:
         return live
 
     def _changes_outweigh_copy(self, live: Sequence[str]) -> bool:
+        """Whether the live changes and every gathering since the copy are together as large as it.
+
+        Without the earlier gatherings, changes that stay a little smaller than the copy would be
+        written again and again, and their deleted keys would never go.
+        """
         files = Files(self.spark)
-        *changes, whole = (files.size(f"{self.path}/{name}") for name in live)
+        since = (name for name in files.names_in(self.path) if live[-1] < name < live[0])
+        written = {*live, *(name for name in since if name.endswith(_GATHERED))}
+        whole, *changes = (files.size(f"{self.path}/{name}") for name in sorted(written))
         return sum(changes) >= whole
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
