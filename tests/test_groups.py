@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daychain.functions.ordering import largest_first
 from daychain.operators.groups import best_per_group, select_per_group, top_per_group
 from daychain.operators.ordered import number_in_groups
-from daychain.operators.skew import find_hot_keys, join_per_key
+from daychain.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys, join_per_key
 from daychain.schemas import INT, STRING, schema_of
 from daychain.session import settings
 from tests.support.builders import frame
@@ -64,7 +64,17 @@ def test_a_rule_sees_one_row_per_value_in_order_and_may_stop_early(spark):
 
 
 def test_small_groups_are_never_split(spark):
-    assert not find_hot_keys(frame(spark, ROWS, skewed_rows()), ["key"]).pieces
+    spark.conf.set(MIN_HOT_ROWS_SETTING, "20000")
+    try:
+        assert not find_hot_keys(frame(spark, ROWS, skewed_rows()), ["key"]).pieces
+    finally:
+        spark.conf.unset(MIN_HOT_ROWS_SETTING)
+
+
+@pytest.mark.parametrize(("count", "is_split"), [(500, False), (501, True)])
+def test_by_default_a_group_is_split_beyond_500_rows(spark, count, is_split):
+    rows = spark.range(count).selectExpr("'only' AS key")
+    assert bool(find_hot_keys(rows, ["key"]).pieces) == is_split
 
 
 @pytest.mark.usefixtures("split_hot_keys")
