@@ -30,6 +30,9 @@ _HALVINGS_PER_JOB = 7
 _BISECTION_JOBS = 3
 _TOLERANCE = 1e-12
 
+# A permutation is summed in this many stretches, so that a large source is shared by many tasks.
+_STRETCHES = 256
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -153,16 +156,26 @@ def _bisect_exponent(shares: DataFrame, target: float, mixture: Mixture) -> tupl
 def _plan_epochs(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     """Per source: its whole ``epochs``, and the turn of the first block that the next one lacks.
 
-    A block is read if at least half of it fits the budget. The window holds one row per block, so
-    it is bounded however large the source is.
+    A block is read if at least half of it fits the budget. The tokens up to a block are those of
+    the earlier stretches and a running sum within its own, so no window holds a whole source.
     """
     quotas = weights.selectExpr(
         "source_key", "weight", "int(budget DIV tokens) AS epochs", "budget % tokens AS rest"
     )
-    so_far = "sum(tokens) OVER (PARTITION BY source_key ORDER BY turn)"
-    return (
-        blocks.join(quotas, "source_key")
+    turns = (
+        join_per_key(blocks, quotas, ["source_key"])
         .selectExpr("*", f"{uniform_draw(seed, 'source_key', 'epochs', 'block')} AS turn")
+        .selectExpr("*", f"int(turn * {_STRETCHES}) AS stretch")
+    )
+    earlier = "sum(tokens) OVER (PARTITION BY source_key ORDER BY stretch) - tokens"
+    stretches = (
+        turns.groupBy("source_key", "stretch")
+        .agg(F.expr("sum(tokens) AS tokens"))
+        .selectExpr("source_key", "stretch", f"{earlier} AS earlier")
+    )
+    so_far = "earlier + sum(tokens) OVER (PARTITION BY source_key, stretch ORDER BY turn)"
+    return (
+        turns.join(stretches, ["source_key", "stretch"])
         .selectExpr("*", f"{so_far} - tokens / 2 < rest AS fits")
         .groupBy("source_key", "weight", "epochs")
         .agg(F.expr("coalesce(min(turn) FILTER (WHERE NOT fits), 1D) AS cutoff"))

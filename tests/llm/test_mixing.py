@@ -62,6 +62,24 @@ def test_budgets_are_met_by_whole_epochs_and_one_partial_epoch(spark):
     assert max(row.epoch for row in rows) == 5 and all(0 <= row.position < 1 for row in rows)
 
 
+def test_a_partial_epoch_is_exactly_the_leading_blocks_of_the_permutation(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'web' AS source", "id % 7 * 10 AS size")
+    whole = mix_sources(docs, tokens="size").where("epoch = 0").collect()
+    blocks = Counter()
+    for row in whole:
+        blocks[row.position] += row.size
+
+    budget, read, leading = round(0.37 * blocks.total()), 0, set()
+    for position, tokens in sorted(blocks.items()):
+        if read + tokens / 2 < budget:
+            leading.add(position)
+        read += tokens
+
+    part = mix_sources(docs, Mixture(budget=0.37), tokens="size").collect()
+    expected = [row.doc_id for row in whole if row.position in leading]
+    assert sorted(row.doc_id for row in part) == sorted(expected)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [(1, None), (2, ""), (None, "a b"), (4, "w " * 200_000), (5, "c"), (5, "c")]
     rows = [*((*text, None) for text in texts), (6, " ", "blank")]
