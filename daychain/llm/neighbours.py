@@ -4,7 +4,9 @@ Similar vectors see a set of pivots in a similar order. Each vector is therefore
 nearest pivots, nearest first, and posted in those pivots' inverted files. A query reads only the
 files of its own nearest pivots, which yields its Spearman footrule distance to every vector (Amato,
 Gennaro and Savino, "MI-File", 2014). Vectors are then reranked exactly in that order, in steps of
-doubling size, until a whole step no longer improves the result.
+doubling size, until a whole step no longer improves the result. A crowd must not fill a step and so
+end the search: equal vectors are ranked once, and those with the same leading pivots, such as near
+copies, are all reranked but count as one towards a step.
 
 The index is cut into shards by hash and the queries into blocks, and a task searches one shard for
 one block. So no popular pivot or crowd of copies makes a task larger.
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from daychain.llm.batches import bounds_of, rows_as_lists
+from daychain.llm.batches import bounds_of, enumerate_groups, rows_as_lists
 from daychain.llm.storage import store, store_counting
 from daychain.llm.vectors import (
     HAS_DIRECTION,
@@ -40,6 +42,7 @@ VECTORS_PER_SHARD = 32_768
 QUERIES_PER_BLOCK = 1024
 
 _FIRST_STEP_PER_NEIGHBOUR = 8
+_LEADING_PIVOTS = 3
 _LEAST_CLOSENESS = 0.01
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -125,6 +128,32 @@ class InvertedFiles:
         return self.greatest_distance - 2 * saved
 
 
+class _Copies:
+    """The ids that hold each distinct vector, given rows in ascending order of ``ids``."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        _, firsts, groups = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+        self.first_rows, self._sizes = np.unique(firsts[groups], return_counts=True)
+        self._ids = ids[np.argsort(firsts[groups], kind="stable")]
+        self._starts = bounds_of(self._sizes)[:-1]
+        self._smallest = self._ids[self._starts]
+        self._next = self._ids[self._starts + (self._sizes > 1)]
+
+    def leaders(self, query_id: int) -> np.ndarray:
+        """Each vector's smallest id, which is ``query_id`` only if it has no other."""
+        return np.where(self._smallest == query_id, self._next, self._smallest)
+
+    def best_ids(
+        self, found: np.ndarray, scores: np.ndarray, query_id: int, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` ids but ``query_id`` that hold the ``found`` vectors, and their scores."""
+        owners, places = enumerate_groups(np.minimum(self._sizes[found], k + 1))
+        ids, scores = self._ids[self._starts[found][owners] + places], scores[owners]
+        order = np.lexsort((ids, -scores))
+        top = order[ids[order] != query_id][:k]
+        return ids[top], scores[top]
+
+
 def _search_shard(
     queries: pa.Table, shard: pa.Table, pivot_shape: tuple[int, int], k: int
 ) -> Iterator[pa.RecordBatch]:
@@ -132,16 +161,22 @@ def _search_shard(
         return
     pivots, width = pivot_shape
     shard = shard.sort_by("vec_id")
-    ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"], width)
-    files, lengths = InvertedFiles(_pivot_lists(shard), pivots), np.linalg.norm(vectors, axis=1)
+    vectors = as_matrix(shard["embedding"], width)
+    copies = _Copies(shard["vec_id"].to_numpy(), vectors)
+    vectors, lists = vectors[copies.first_rows], _pivot_lists(shard)[copies.first_rows]
+    files, lengths = InvertedFiles(lists, pivots), np.linalg.norm(vectors, axis=1)
+    _, crowds = np.unique(lists[:, :_LEADING_PIVOTS], axis=0, return_inverse=True)
+    weights = 1 / np.bincount(crowds)[crowds]
     asked = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"], width)
     for query_id, query, nearest in zip(*asked, _pivot_lists(queries)):
         # The footrule sees only directions. The root of the closeness roughly follows the cosine,
         # so with the vector's length it stands in for the inner product.
         closeness = 1 - files.footrule_distances(nearest) / files.greatest_distance
         order = _roughly_descending(lengths * np.sqrt(closeness + _LEAST_CLOSENESS))
-        rows, scores = _rerank(order[ids[order] != query_id], ids, vectors, query, k)
-        yield pa.record_batch([np.full(len(rows), query_id), ids[rows], scores], schema=_FOUND)
+        leaders = copies.leaders(query_id)
+        steps = _steps(order[leaders[order] != query_id], weights, k)
+        ids, scores = copies.best_ids(*_rerank(steps, leaders, vectors, query, k), query_id, k)
+        yield pa.record_batch([np.full(len(ids), query_id), ids, scores], schema=_FOUND)
 
 
 def _roughly_descending(values: np.ndarray) -> np.ndarray:
@@ -150,21 +185,29 @@ def _roughly_descending(values: np.ndarray) -> np.ndarray:
     return np.argsort(~rounded.view(np.uint16), kind="stable")
 
 
+def _steps(order: np.ndarray, weights: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Consecutive parts of ``order``, each of which doubles the weight covered so far."""
+    covered, start, goal = np.cumsum(weights[order]), 0, _FIRST_STEP_PER_NEIGHBOUR * k
+    while start < len(order):
+        end = covered.searchsorted(goal, "right")
+        yield order[start:end]
+        start, goal = end, 2 * goal
+
+
 def _rerank(
-    order: np.ndarray, ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int
+    steps: Iterator[np.ndarray], ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` rows and their scores, going along ``order`` for as long as that pays."""
-    best, best_scores, start, end = order[:0], np.empty(0), 0, _FIRST_STEP_PER_NEIGHBOUR * k
-    while start < len(order):
-        step = order[start:end]
+    """The best ``k`` rows and their scores, taking ``steps`` for as long as that pays."""
+    best, best_scores = np.empty(0, int), np.empty(0)
+    for step in steps:
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         scores = np.einsum("ij,j", vectors.take(step, axis=0), query)
-        contends = scores >= (best_scores[-1] if start else -np.inf)
+        contends = scores >= (best_scores[-1] if len(best) else -np.inf)
         rows, scores = np.append(best, step[contends]), np.append(best_scores, scores[contends])
         top = np.lexsort((ids[rows], -scores))[:k]
         if top.max() < len(best):
             break
-        best, best_scores, start, end = rows[top], scores[top], end, 2 * end
+        best, best_scores = rows[top], scores[top]
     return best, best_scores
 
 

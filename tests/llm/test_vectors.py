@@ -51,6 +51,31 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
     assert recall_of(rows, matrix, 10) >= 0.95
 
 
+@pytest.mark.parametrize("noise", [0, 0.001])
+def test_many_groups_of_copies_do_not_end_the_search(spark, noise):
+    rng = np.random.default_rng(4)
+    single = unit_length(rng.normal(size=(10_000, 64)))
+    copies = np.repeat(single[:20], 500, axis=0) + rng.normal(0, noise, (10_000, 64))
+    matrix = rng.permutation(np.concatenate([single, copies]))
+    vectors = table_of(spark, matrix)
+    rows = search(build_index(vectors), vectors.where("vec_id < 500"), 20).collect()
+    products = matrix[:500] @ matrix.T
+    np.fill_diagonal(products, -np.inf)
+    kth_best = np.sort(products, axis=1)[:, -20]
+    assert len({(row.query_id, row.vec_id) for row in rows}) == len(rows) == 500 * 20
+    hits = [products[row.query_id, row.vec_id] >= kth_best[row.query_id] - 1e-9 for row in rows]
+    recall = np.mean(hits)
+    assert recall >= 0.97
+
+
+def test_copies_give_their_smallest_ids_but_never_the_query(spark):
+    vectors = table_of(spark, np.array([[1.0, 0.0], [1.0, 1.0], [1.0, 2.0], *[[1.0, 0.0]] * 5]))
+    index, asked = build_index(vectors), vectors.where("vec_id IN (0, 3)")
+    for k in (2, 5):
+        found = [row.vec_id for row in sorted(search(index, asked, k).collect())]
+        assert found == [1, 2, 3, 4, 5][:k] + [0, 1, 2, 4, 5][:k]
+
+
 def test_search_among_odd_rows_with_ties(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0])]
     unusable = [(None, [9.0, 9.0]), *enumerate(WITHOUT_DIRECTION, 10)]
