@@ -132,6 +132,24 @@ def test_clients_that_forget_their_days_are_linked(spark):
     assert sum(int(b[1]) == int(a[1]) + 1 for a, b in right) >= 0.9 * hidden_steps
 
 
+def test_look_alikes_do_not_hide_the_true_predecessor(spark, split_hot_keys):
+    # Made-up clients with one profile and the same ping dates; only the app version differs.
+    # Every fifth forgets its days, and every other one gets a new build before its last upload.
+    uploads = []
+    for client in range(100):
+        for upload in range(3):
+            last, ping = f"2014-02-0{upload + 1}", f"2014-02-0{upload + 2}"
+            dates = [ping] if client % 5 == 0 else [last, ping]
+            report = desktop_report({active: day(client) for active in dates}, ping)
+            build = "0014" if client % 2 or upload == 2 else "0013"
+            report["geckoAppInfo"].update(version=f"{client}.0", appBuildID=build)
+            uploads.append((f"{client}/{upload}", json.dumps({**report, "lastPingDate": last})))
+    links = {(a, b) for a, b, _ in link_reports(frame(spark, schemas.REPORTS, uploads)).collect()}
+    hidden = {(f"{n}/{step}", f"{n}/{step + 1}") for n in range(0, 100, 5) for step in range(2)}
+    recall = len(links & hidden) / len(hidden)
+    assert (recall, len(links - hidden)) == (1, 0)
+
+
 def test_links_are_found_again_for_sample_clients_whose_days_are_hidden(spark, sample_dir):
     texts = dict(load_table(spark, sample_dir, "raw_reports").collect())
     holders = defaultdict(set)
