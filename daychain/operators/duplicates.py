@@ -1,17 +1,20 @@
 """Remove resubmissions: reports that agree in their anchor and, by default, both ping dates."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daychain.functions.dates import code_to_date
 from daychain.functions.history import ANCHOR_DIGITS, active_days
-from daychain.functions.ordering import largest_first, nulls_last, shuffled
+from daychain.functions.ordering import largest_first, nulls_last, rank, shuffled
 from daychain.functions.payload import DEFAULT_LAYOUT, Layout
 from daychain.operators.groups import Record, Rule, best_per_group, select_per_group
 from daychain.operators.lineage import MOST_COMPLETE_FIRST, lineage_candidates
+from daychain.operators.ordered import number_in_groups
 from daychain.schemas import INT, schema_of
+from daychain.sources.scratch import materialize
 
 RESUBMISSION_KEYS = ("this_code", "last_code", "checksum")
 IS_CANDIDATE = f"valid AND version = 2 AND length(checksum) = {ANCHOR_DIGITS}"
@@ -28,12 +31,16 @@ class Selection:
     It sees a group's rows in ``order``, with their payloads and with the ``derived`` columns, which
     are named expressions over the parsed payload. For ``combinable``, which relieves the task of a
     hot group, see :func:`daychain.operators.groups.select_per_group`.
+
+    ``for_hot_groups`` is the same rule as a function of a DataFrame, its group keys and ``order``.
+    If given, it takes the groups that are too large for one task.
     """
 
     rule: Rule
     order: Sequence[str] = AT_RANDOM
     derived: Sequence[str] = ()
     combinable: bool = False
+    for_hot_groups: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] | None = None
 
     def __str__(self) -> str:
         """A description that is the same in every run, for the receipt of a stage."""
@@ -53,7 +60,23 @@ def covering_every_day(layout: Layout = DEFAULT_LAYOUT) -> Selection:
 
     order = (largest_first("size(fingerprints)"), nulls_last("id"), "val")
     fingerprints = f"{active_days(layout, 'checksum')}.checksum AS fingerprints"
-    return Selection(with_a_new_day, order, [fingerprints], combinable=True)
+    return Selection(
+        with_a_new_day, order, [fingerprints], combinable=True, for_hot_groups=_first_with_each_day
+    )
+
+
+def _first_with_each_day(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that are the first of their group in ``order`` to hold any of their fingerprints."""
+    # Positions stand in for the order, so that no payload is copied for each of its days.
+    numbered = materialize(
+        number_in_groups(rows, keys, order).selectExpr("*", f"{rank(keys)} AS group_key")
+    )
+    winners = (
+        numbered.selectExpr("group_key", "position", "explode(fingerprints) AS fingerprint")
+        .groupBy("group_key", "fingerprint")
+        .agg(F.expr("min(position) AS position"))
+    )
+    return numbered.join(winners, ["group_key", "position"], "left_semi").select(*rows.columns)
 
 
 def dedup_candidates(metadata: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from daychain.operators.duplicates import (
 )
 from daychain.operators.extraction import dedup_metadata
 from daychain.operators.groups import Rule, best_per_group, select_per_group
+from daychain.operators.skew import HotKeys, find_hot_keys
 from daychain.plans.exports import export_text
 from daychain.plans.results import Extracted, report_counters
 from daychain.sources.scratch import materialize
@@ -188,13 +189,18 @@ def _keep_selected(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The survivors, group sizes and counters under a rule of the caller's."""
     parsed = materialize(metadata)
+    candidates = dedup_candidates(parsed).drop("counters")
+    hot = find_hot_keys(candidates, keys) if selection.for_hot_groups else HotKeys(keys)
     kept = select_per_group(
-        dedup_candidates(parsed).drop("counters"),
+        candidates.where(f"NOT ({hot.is_hot})") if hot.pieces else candidates,
         keys,
         selection.order,
         selection.rule,
         one_per=None,
         combinable=selection.combinable,
     )
+    if hot.pieces:
+        crowded = candidates.where(hot.is_hot)
+        kept = kept.unionByName(selection.for_hot_groups(crowded, keys, selection.order))
     kept = materialize(kept.selectExpr(*schemas.DEDUP.names))
     return kept, group_sizes(parsed, keys), total_counters(parsed)

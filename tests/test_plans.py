@@ -1,6 +1,7 @@
 """The batch jobs, from input files to output files."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -230,6 +231,31 @@ def test_a_rule_may_keep_several_reports_of_a_group(spark, tmp_path, output):
     assert late == ["other", "other"]
 
 
+def test_a_hot_group_keeps_every_day_without_meeting_in_one_task(spark, tmp_path, output):
+    def line(name: str | None, *starts: int, ping: str = "2014-03-04") -> tuple:
+        days = {f"2014-02-0{n}": day(start) for n, start in enumerate((1, *starts), 1)}
+        return name, json.dumps(desktop_report(days, ping))
+
+    kept = [line(f"r{n}", n) for n in range(600)]
+    kept += [line("long", 700, 700), line("small", 1, ping="2014-03-03"), line(None, 900)]
+    kept += [line("tie", 800, 800), line("tie", 800, 801), line("tie", 801, 800)]
+    beaten = [line("a", 700), line("s", 5), line(None, 6), line("tie", 801, 801), *kept[:50]]
+    source = str(tmp_path / "raw")
+    write_text(frame(spark, schemas.REPORTS, beaten + kept).repartition(3), source)
+    covering = covering_every_day()
+
+    def for_small_groups(reports):
+        reports = list(reports)
+        if len(reports) > 500:
+            raise ValueError(f"{len(reports)} lines met in one task")
+        return covering.rule(iter(reports))
+
+    select = replace(covering, rule=for_small_groups)
+    result = dedup.remove_duplicates(spark, source, AS_OF, AS_OF, output, select=select)
+    found = [(row.id or "", row.val) for row in result.rows.collect()]
+    assert sorted(found) == sorted((name or "", text) for name, text in kept)
+
+
 def test_other_cleanup_rules_reuse_the_export(spark, tmp_path, output):
     stored = [(f"r{n}", n, json.dumps(desktop_report(ping=f"2014-03-0{n}"))) for n in (1, 3, 2)]
     arguments = (frame(spark, schemas.CELLS, stored), *ALL_TIME, AS_OF, AS_OF, f"{tmp_path}/raw")
