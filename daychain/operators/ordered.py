@@ -1,4 +1,4 @@
-"""Positions and neighbours within ordered groups of any size.
+"""Positions, neighbours and running totals within ordered groups of any size.
 
 A window sorts each group in one task. Here a hot group is cut at sampled points into consecutive
 pieces that are sorted separately. Each piece then only needs to learn how many rows precede it
@@ -14,6 +14,7 @@ from daychain.functions.ordering import rank
 from daychain.operators.skew import HotKeys, find_hot_keys
 
 _SAMPLES_PER_PIECE = 32
+_COMBINERS = {"sum": "+", "bit_xor": "^"}
 
 
 def number_in_groups(
@@ -56,6 +57,37 @@ def number_in_groups(
     )
 
 
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    order: Sequence[str],
+    **totals: tuple[str, str],
+) -> DataFrame:
+    """Add each of ``totals`` up to and including the row, and as ``total_<name>`` for its group.
+
+    A total is ``sum`` or ``bit_xor``, and an expression that is never null. ``block`` is an
+    expression that never falls along ``order``, such as the leading bits of a number. Only blocks
+    are sorted, and a group of several then passes on one row per block.
+    """
+    blocked = rows.selectExpr("*", f"struct({rank(keys)} AS key, {block} AS place) AS _block")
+    in_block = f"PARTITION BY _block ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    in_group = "PARTITION BY _block.key ORDER BY _block.place ROWS BETWEEN UNBOUNDED PRECEDING"
+    per_block, local, carried, results = [], [], [], []
+    for name, (total, value) in totals.items():
+        per_block.append(F.expr(f"{total}({value}) AS {name}"))
+        local.append(f"{total}({value}) OVER ({in_block} AND CURRENT ROW) AS _here_{name}")
+        local.append(f"{total}({value}) OVER ({in_block} AND UNBOUNDED FOLLOWING) AS _own_{name}")
+        carried.append(f"{total}({name}) OVER ({in_group} AND 1 PRECEDING) AS _before_{name}")
+        carried.append(f"{total}({name}) OVER ({in_group} AND UNBOUNDED FOLLOWING) AS _all_{name}")
+        results.append(f"_here_{name} {_COMBINERS[total]} coalesce(_before_{name}, 0) AS {name}")
+        results.append(f"coalesce(_all_{name}, _own_{name}) AS total_{name}")
+    block_count = f"count(*) OVER ({in_group} AND UNBOUNDED FOLLOWING) AS _blocks"
+    carries = blocked.groupBy("_block").agg(*per_block).selectExpr("_block", block_count, *carried)
+    joined = blocked.selectExpr("*", *local).join(carries.where("_blocks > 1"), "_block", "left")
+    return joined.selectExpr(*rows.columns, *results)
+
+
 def _numbered(
     rows: DataFrame,
     keys: Sequence[str],
