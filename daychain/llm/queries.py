@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daychain.llm import neighbours
 from daychain.llm.embedding_dedup import embedding_duplicates
+from daychain.llm.fill_in_middle import fill_in_middle, restored_text
 from daychain.llm.html_extraction import extract_main_text
 from daychain.llm.language_id import identify_languages, train_language_model
 from daychain.llm.mixing import mix_sources
 from daychain.llm.near_dedup import near_duplicates
 from daychain.llm.packing import pack_pieces, token_pieces
+from daychain.llm.quality_rules import judge_quality
 from daychain.llm.secret_scan import BASE_RULES, RANDOM, scan_secrets
 from daychain.llm.substring_dedup import remove_repeated_passages
 from daychain.llm.token_counts import count_tokens
@@ -105,5 +107,33 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for infilling, with checksums of the output and its way back."""
+    return fill_in_middle(_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        f"sha2({restored_text()}, 256) AS restored_sha256",
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether it is usual for its language and source."""
+    return judge_quality(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

@@ -5,11 +5,15 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import combinations
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from daychain import llm
 from daychain.sources.tables import table_path
+from tests.support.comparison import assert_same_rows
 from tests.support.graphs import smallest_reachable
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,6 +41,14 @@ def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 
 
+def assert_matches_document_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    """``result`` has the columns and rows that the statement ``name`` gives for the documents."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(table_path(data_dir, "documents")).create_view("documents")
+        expected = connection.sql((Path(llm.__file__).parent / "sql" / f"{name}.sql").read_text())
+        assert_same_rows(result.select(expected.columns).collect(), expected.fetchall())
+
+
 def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
