@@ -16,6 +16,16 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether any path matches a glob."""
+        system, location = self._resolve(pattern)
+        return bool(system.globStatus(location))
+
+    def qualified(self, path: str) -> str:
+        """``path`` made absolute, with its file system."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         system, location = self._resolve(path)

@@ -1,18 +1,21 @@
 """Parquet tables under declared schemas."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, NullType, StructField, StructType
 
-from daychain.functions.quoting import identifier
+from daychain.functions.quoting import identifier, literal
 from daychain.sources.files import MIB
+from daychain.sources.footers import ParquetFiles
 
 # Older exports put this before the name of every extracted column.
 LEGACY_PREFIX = "t::"
 
+# For one file of each distinct schema, its stored fields by their plain names.
+_Layouts = dict[str, dict[str, StructField]]
+
 
 @dataclass(frozen=True)
 class Storage:
@@ -23,6 +26,16 @@ class Storage:
     page_size: int = 1 * MIB
     dictionary: bool = True
 
+    @property
+    def options(self) -> dict:
+        """These settings as options of Spark's writer."""
+        return {
+            "compression": self.codec,
+            "parquet.block.size": self.row_group_size,
+            "parquet.page.size": self.page_size,
+            "parquet.enable.dictionary": self.dictionary,
+        }
+
 
 DEFAULT_STORAGE = Storage()
 # Tables of hashes get larger row groups than tables that hold payloads.
@@ -31,13 +44,7 @@ METADATA_STORAGE = Storage(row_group_size=512 * MIB)
 
 def write_parquet(rows: DataFrame, path: str, storage: Storage = DEFAULT_STORAGE) -> DataFrame:
     """Write ``rows`` to the new folder ``path`` and return them as read back from there."""
-    options = {
-        "compression": storage.codec,
-        "parquet.block.size": storage.row_group_size,
-        "parquet.page.size": storage.page_size,
-        "parquet.enable.dictionary": storage.dictionary,
-    }
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**storage.options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -52,28 +59,91 @@ def read_parquet(
     """Read ``columns`` of a table, all by default, with the names and types of ``schema``.
 
     Stored columns are found by name, or ``by_position`` if the files all name them in one other
-    way. The executors read every file's footer, so files with and without the legacy prefix may
-    share a folder. A column that no file has is an error: Spark alone would fill it with nulls, and
-    a job would go on to write wrong counts.
+    way. Files with and without the legacy prefix may share a folder.
+
+    The executors check every file's own footer first, and a faulty file is refused by name: one
+    that is no Parquet, lacks a wanted column, or stores it with another type than other files do.
+    Spark alone would fill a missing column with nulls, and a job would go on to write wrong counts.
     """
-    stored = spark.read.parquet(path, mergeSchema=True)
-    spellings = defaultdict(list)
-    for field in stored.schema:
-        spellings[field.name.removeprefix(LEGACY_PREFIX)].append(field)
-    if by_position:
-        if len(spellings) > len(spark.read.parquet(path).columns):
-            raise ValueError(f"the files at {path} do not all have the same columns")
-        spellings = dict(zip(schema.names, spellings.values()))
     wanted = schema.names if columns is None else columns
-    absent = [name for name in wanted if name not in spellings or name not in schema.names]
-    if absent:
-        raise ValueError(f"the table at {path} has no column {', '.join(absent)}")
+    if undeclared := [name for name in wanted if name not in schema.names]:
+        raise ValueError(f"the declared schema has no column {', '.join(undeclared)}")
+    layouts = _stored_columns(ParquetFiles(spark, path))
+    if not layouts:
+        raise ValueError(f"there are no files at {path}")
+    if by_position:
+        layouts = _renamed_by_position(layouts, schema.names)
+    for file, stored in layouts.items():
+        if absent := [name for name in wanted if name not in stored]:
+            raise ValueError(f"{file} has no column {', '.join(absent)}")
+
+    spellings = {name: _spellings(layouts, schema[name]) for name in wanted}
 
     def column(name: str) -> str:
         values = ", ".join(_as_declared(field, schema[name]) for field in spellings[name])
         return f"coalesce({values}) AS {identifier(name)}"
 
-    return stored.selectExpr(*map(column, wanted))
+    stored_schema = StructType([field for fields in spellings.values() for field in fields])
+    return spark.read.schema(stored_schema).parquet(path).selectExpr(*map(column, wanted))
+
+
+def audit_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each ``file`` at ``path`` with its ``row_count`` and its ``verdict`` against ``schema``.
+
+    The verdict lists ``missing:NAME`` and ``type:NAME`` in the order of the schema, or is ``ok``,
+    or ``unreadable``. The legacy prefix, nullability and further columns are no faults.
+    """
+    files = ParquetFiles(spark, path)
+    in_folder_names = {field.name for field in files.partition_columns}
+
+    def fault(field: StructField) -> str:
+        name, kind = field.name, literal(field.dataType.simpleString())
+        plain, prefixed = (f"types[{literal(prefix + name)}]" for prefix in ("", LEGACY_PREFIX))
+        return f"""CASE WHEN coalesce({plain}, {prefixed}) IS NULL THEN {literal(f"missing:{name}")}
+            WHEN {plain} != {kind} OR {prefixed} != {kind} THEN {literal(f"type:{name}")} END"""
+
+    faults = ["','", *(fault(field) for field in schema if field.name not in in_folder_names)]
+    listed = f"coalesce(nullif(concat_ws({', '.join(faults)}), ''), 'ok')"
+    verdict = f"IF(types IS NULL, 'unreadable', {listed}) AS verdict"
+    return files.footers().selectExpr("file", "row_count", verdict)
+
+
+def _stored_columns(files: ParquetFiles) -> _Layouts:
+    layouts = {}
+    for stored, file in files.layouts():
+        if stored is None:
+            raise ValueError(f"{file} is damaged or no Parquet file")
+        fields = [*stored, *files.partition_columns]
+        layouts[file] = {field.name.removeprefix(LEGACY_PREFIX): field for field in fields}
+    return layouts
+
+
+def _renamed_by_position(layouts: _Layouts, names: Sequence[str]) -> _Layouts:
+    first = next(iter(layouts))
+    for file, stored in layouts.items():
+        if list(stored) != list(layouts[first]):
+            raise ValueError(f"{file} does not have the same columns as {first}")
+    return {file: dict(zip(names, stored.values())) for file, stored in layouts.items()}
+
+
+def _spellings(layouts: _Layouts, declared: StructField) -> list[StructField]:
+    """The fields under which a column is stored; each of them must have one type in all files."""
+
+    def kind(file: str) -> str:
+        return layouts[file][declared.name].dataType.simpleString()
+
+    # Files with the declared type come first, so that the blame falls on the others.
+    examples = {}
+    for file in sorted(layouts, key=lambda file: kind(file) != declared.dataType.simpleString()):
+        example = examples.setdefault(layouts[file][declared.name].name, file)
+        if kind(file) != kind(example):
+            raise ValueError(f"{file} stores {declared.name} as {kind(file)}, not {kind(example)}")
+    fields = (layouts[file][declared.name] for file in examples.values())
+    # What has no exact counterpart, such as an unsigned number, is left for Spark to convert.
+    return [
+        StructField(field.name, declared.dataType) if field.dataType == NullType() else field
+        for field in fields
+    ]
 
 
 def _as_declared(stored: StructField, declared: StructField) -> str:
