@@ -4,13 +4,10 @@ An older copy's chain is a prefix of a newer one's. A report that no other conti
 and a history whose copies went different ways has forked into several heads.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daychain.functions.dates import FIRST_REAL_CODE
 from daychain.functions.history import ANCHOR_DIGITS, TOKEN_DIGITS
@@ -21,11 +18,10 @@ from daychain.functions.ordering import (
     shuffled,
     uniform_draw,
 )
-from daychain.functions.quoting import literal
+from daychain.functions.quoting import identifier, literal
 from daychain.operators.groups import best_per_group, top_per_group
 from daychain.operators.ordered import number_in_groups
 from daychain.operators.skew import find_hot_keys, join_per_key
-from daychain.schemas import INT, schema_of
 
 MOST_COMPLETE_FIRST = (largest_first("ndays_with_session_data"), "id")
 COMPLETENESS = rank(MOST_COMPLETE_FIRST[:1], "id", "ndays_with_session_data")
@@ -38,7 +34,12 @@ GROUPING_RULES = {
     "chain": ("checksum_all",),
 }
 
-_FEW_HEADS = 100
+# Lines of a text export can lack their id, or share it with a different report.
+_HEAD_ORDER = (MOST_COMPLETE_FIRST[0], "id IS NULL", "id", "xxhash64(checksum_all)")
+
+# A history is gathered into one row only up to this size. Larger ones are known by a hash slot.
+MAX_FOLDED_ROWS = 256
+_SLOT = "int(pmod(xxhash64(checksum), 65536))"
 
 
 def lineage_candidates(lineage: DataFrame) -> DataFrame:
@@ -46,52 +47,69 @@ def lineage_candidates(lineage: DataFrame) -> DataFrame:
     return lineage.where("valid AND chosen_date != ''")
 
 
-def head_records(lineage: DataFrame, max_rec_per_group: int = 1) -> DataFrame:
+def head_records(
+    lineage: DataFrame, max_rec_per_group: int = 1, max_folded_rows: int = MAX_FOLDED_ROWS
+) -> DataFrame:
     """Up to ``max_rec_per_group`` heads per history, numbered by completeness in ``head_rank``.
 
-    This takes one scan and one shuffle, to which each task sends only its best few of a history.
-    A limit so high that it would not thin out a hot history needs :func:`map_to_heads` instead.
+    A single head is an aggregate. For several, an ordinary history is shuffled once and folded in
+    order. One of over ``max_folded_rows`` is never brought together, and gives the same heads by
+    way of its prefixes.
     """
     if max_rec_per_group < 1:
         raise ValueError(f"max_rec_per_group must be at least 1, not {max_rec_per_group}")
-    candidates = lineage_candidates(lineage)
+    candidates = lineage_candidates(lineage).drop("head_rank")
     if max_rec_per_group == 1:
-        best = best_per_group(candidates, ["checksum"], MOST_COMPLETE_FIRST)
+        best = best_per_group(candidates, ["checksum"], _HEAD_ORDER)
         return best.selectExpr("*", "1 AS head_rank")
-    if max_rec_per_group <= _FEW_HEADS:
-        contenders = _leading_heads(candidates, max_rec_per_group).repartition("checksum")
-        heads = _leading_heads(contenders, max_rec_per_group)
-        return heads.where(f"head_rank <= {max_rec_per_group}")
-    head_ids = map_to_heads(lineage).where("is_head").select("id")
-    heads = candidates.dropDuplicates(["id"]).join(head_ids, "id", "left_semi")
-    return top_per_group(
-        heads, ["checksum"], MOST_COMPLETE_FIRST, max_rec_per_group, position_as="head_rank"
+
+    slots, lengths = (
+        candidates.groupBy("checksum")
+        .agg(F.expr("count(*) AS size"), F.expr("collect_set(length(checksum_all)) AS lengths"))
+        .where(f"size > {max_folded_rows:d}")
+        .selectExpr(f"{_SLOT} AS slot", "explode(lengths) AS length")
+        .selectExpr("collect_set(slot)", "collect_set(length)")
+        .first()
+    )
+    if not slots:
+        return _heads_by_folding(candidates, max_rec_per_group)
+    is_crowded = f"{_SLOT} IN ({', '.join(map(str, slots))})"
+    ordinary = _heads_by_folding(candidates.where(f"NOT {is_crowded}"), max_rec_per_group)
+    crowded = _heads_by_prefix(candidates.where(is_crowded), lengths, max_rec_per_group)
+    return ordinary.union(crowded)
+
+
+def _heads_by_folding(candidates: DataFrame, limit: int) -> DataFrame:
+    """Go through each history in order, and keep a report unless a kept one continues it."""
+    in_order = f"sort_array(collect_list(struct({rank(_HEAD_ORDER)}, struct(*) AS report))).report"
+    is_continued = "exists(heads, head -> startswith(head.checksum_all, report.checksum_all))"
+    step = f"IF(size(heads) >= {limit:d} OR {is_continued}, heads, array_append(heads, report))"
+    heads = f"aggregate(reports, slice(reports, 1, 0), (heads, report) -> {step})"
+    return (
+        candidates.groupBy("checksum")
+        .agg(F.expr(f"{in_order} AS reports"))
+        .selectExpr(f"posexplode({heads}) AS (place, head)")
+        .selectExpr("head.*", "place + 1 AS head_rank")
     )
 
 
-def _leading_heads(candidates: DataFrame, branches: int) -> DataFrame:
-    """Within each partition, a history's heads in order until they lie on that many ``branches``.
+def _heads_by_prefix(candidates: DataFrame, lengths: Sequence[int], limit: int) -> DataFrame:
+    """Let each report bid for the prefixes of its chain; a head is the best bidder for its own.
 
-    No one report can supersede two branches. So whatever other partitions hold, that many heads
-    come before all the rows that are dropped here.
+    ``lengths`` are those that any chain has. A bid for a shorter prefix carries no report, and each
+    task passes on only its best bid for a prefix, so a shared stem costs next to nothing.
     """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        history, tips, heads = None, [], 0
-        for batch in batches:
-            ranks = np.zeros(len(batch), np.int32)
-            columns = (np.asarray(batch[name]) for name in ("checksum", "checksum_all"))
-            for row, (checksum, chain) in enumerate(zip(*columns)):
-                if checksum != history:
-                    history, tips, heads = checksum, [], 0
-                if len(tips) < branches and not any(tip.startswith(chain) for tip in tips):
-                    tips = [*(tip for tip in tips if not chain.startswith(tip)), chain]
-                    ranks[row] = heads = heads + 1
-            yield batch.append_column("head_rank", pa.array(ranks)).filter(ranks > 0)
-
-    rows = candidates.drop("head_rank")
-    in_order = rows.sortWithinPartitions("checksum", *map(F.expr, MOST_COMPLETE_FIRST))
-    return in_order.mapInArrow(walk, StructType([*rows.schema, *schema_of(head_rank=INT)]))
+    cuts = f"filter(array({', '.join(map(str, lengths))}), cut -> cut <= length(checksum_all))"
+    report = f"struct({', '.join(map(identifier, candidates.columns))})"
+    bid = f"IF(_cut = length(checksum_all), {report}, NULL)"
+    heads = (
+        candidates.selectExpr("*", f"explode({cuts}) AS _cut")
+        .groupBy("checksum", F.expr("unhex(md5(left(checksum_all, _cut)))"))
+        .agg(F.expr(f"min_by({bid}, {rank(_HEAD_ORDER)}) AS head"))
+        .where("head IS NOT NULL")
+        .select("head.*")
+    )
+    return top_per_group(heads, ["checksum"], _HEAD_ORDER, limit, position_as="head_rank")
 
 
 def map_to_heads(lineage: DataFrame) -> DataFrame:

@@ -67,10 +67,16 @@ def test_one_head_per_history_takes_one_combined_shuffle(table, plan_of):
     assert "partial_min_by" in plan and len(shuffled_columns(plan)) == 1
 
 
-def test_several_heads_take_one_scan_and_are_cut_down_before_the_one_shuffle(table, plan_of):
+def test_several_heads_are_folded_in_the_jvm_after_one_shuffle(table, plan_of):
     plan = plan_of(lineage.head_records(table("archive_lineage"), 3))
-    steps = re.findall(r"^\(\d+\) (Scan|MapInArrow|Exchange|\w*Join)", plan, re.MULTILINE)
-    assert steps == ["Scan", "MapInArrow", "Exchange", "MapInArrow"]
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange|\w*(?:Join|Arrow|Python))", plan, re.MULTILINE)
+    assert steps == ["Scan", "Exchange"]
+
+
+def test_the_heads_of_crowded_histories_are_cut_down_before_each_shuffle(table, plan_of):
+    plan = plan_of(lineage.head_records(table("archive_lineage"), 3, max_folded_rows=50))
+    assert "partial_min_by" in plan and re.search(r"row_number\(\), 3, Partial", plan)
+    assert not re.search("Join|Arrow|Python", plan)
 
 
 def test_orphans_take_two_scans_and_three_narrow_shuffles(table, plan_of, monkeypatch):
