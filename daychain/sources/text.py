@@ -1,16 +1,22 @@
 """Unquoted tab-separated text.
 
 Nothing is quoted or escaped, so a JSON payload stays readable on its line. The price is that
-separators inside a value become spaces, and that null and the empty string look the same.
+separators inside a value become spaces, and that null and the empty string look the same. Lists,
+maps and structs are written as JSON, and come back exactly as they were.
 """
 
 import json
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from daychain.functions.nested import decode_nested, encode_nested, is_nested
 from daychain.functions.quoting import identifier
-from daychain.schemas import LINES
+from daychain.schemas import BIGINT, LINES
 from daychain.sources.files import Files
 
 SCHEMA_FILE = "_schema.json"
@@ -19,23 +25,34 @@ _TAB, _LINE_FEED, _CARRIAGE_RETURN = "chr(9)", "chr(10)", "chr(13)"
 
 
 def write_text(
-    rows: DataFrame, path: str, *, codec: str = "none", payload_last: bool = False
+    rows: DataFrame,
+    path: str,
+    *,
+    codec: str = "none",
+    payload_last: bool = False,
+    max_file_bytes: int | None = None,
 ) -> None:
     """Write one line per row to the new folder ``path``, keeping any order of ``rows``.
 
     With ``payload_last`` the last column keeps its tabs, as readers take the rest of the line.
+
+    One task must read a compressed file whole. With ``max_file_bytes`` no file holds more
+    uncompressed text than that, unless it holds a single line. Each task then puts its first file
+    in ``part=1``, its second in ``part=2`` and so on, and the files' names no longer give an order.
     """
     *leading, last = rows.schema
     fields = [*map(_as_field, leading), _as_field(last, keep_tabs=payload_last)]
     lines = rows.selectExpr(f"concat_ws({_TAB}, {', '.join(fields)}) AS line")
-    lines.write.text(path, compression=codec)
+    if max_file_bytes is None:
+        writer = lines.write
+    else:
+        writer = lines.withColumn("part", _file_number(max_file_bytes)).write.partitionBy("part")
+    writer.text(path, compression=codec)
 
 
-def write_typed_text(
-    rows: DataFrame, path: str, *, codec: str = "none", payload_last: bool = False
-) -> None:
-    """Write text together with a side file that names and types its columns."""
-    write_text(rows, path, codec=codec, payload_last=payload_last)
+def write_typed_text(rows: DataFrame, path: str, **options) -> None:
+    """:func:`write_text`, together with a side file that names and types the columns."""
+    write_text(rows, path, **options)
     Files(rows.sparkSession).write_text(f"{path}/{SCHEMA_FILE}", rows.schema.json())
 
 
@@ -52,7 +69,7 @@ def read_typed_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a folder or glob of text files as ``raw_line``, blank ones included."""
-    return spark.read.schema(LINES).text(path)
+    return spark.read.schema(LINES).text(path, recursiveFileLookup=True)
 
 
 def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -77,7 +94,28 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_number(max_file_bytes: int) -> Column:
+    """Which of its task's files each ``line`` goes to. Python sees only the lines' sizes."""
+    if max_file_bytes < 1:
+        raise ValueError(f"a file must be allowed at least one byte, not {max_file_bytes}")
+
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files, room = 0, 0
+        for batch in batches:
+            offsets = np.concatenate([[0], batch.to_numpy().cumsum(dtype=np.int64)])
+            opens_file, line = np.zeros(len(batch), np.int64), 0
+            while (line := max(line, offsets[1:].searchsorted(room, "right"))) < len(batch):
+                opens_file[line], room = 1, int(offsets[line]) + max_file_bytes
+                line += 1
+            yield pa.array(files + opens_file.cumsum())
+            files, room = files + opens_file.sum(), room - int(offsets[-1])
+
+    return F.arrow_udf(number, BIGINT).asNondeterministic()(F.expr("octet_length(line) + 1L"))
+
+
 def _as_field(column: StructField, keep_tabs: bool = False) -> str:
+    if is_nested(column.dataType):
+        return f"coalesce({encode_nested(identifier(column.name), column.dataType)}, '')"
     text = f"CAST({identifier(column.name)} AS STRING)"
     separators = [_LINE_FEED, _CARRIAGE_RETURN] + ([] if keep_tabs else [_TAB])
     for separator in separators:
@@ -91,4 +129,6 @@ def _with_fields(lines: DataFrame, count: int) -> DataFrame:
 
 def _from_field(index: int, column: StructField) -> str:
     text = f"nullif(get(fields, {index}), '')"
+    if is_nested(column.dataType):
+        return f"{decode_nested(text, column.dataType)} AS {identifier(column.name)}"
     return f"try_cast({text} AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
