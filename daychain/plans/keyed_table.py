@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,17 @@ from pyspark.sql.types import StructType
 
 from daychain.operators.prefilter import possibly_among
 from daychain.operators.skew import HotKeys, join_per_key
-from daychain.schemas import BIGINT, BOOLEAN, schema_of
+from daychain.schemas import BIGINT, BOOLEAN, INT, schema_of
 from daychain.sources.files import Files
+from daychain.sources.scratch import cached
 from daychain.sources.stages import is_finished, run_stage
 
+ROWS_PER_SHARD_SETTING = "spark.daychain.store.rowsPerShard"
+DEFAULT_ROWS_PER_SHARD = 100_000
+
+# A folder has a power of two of shards, so a key's shard among many tells its shard among fewer.
+_MOST_SHARDS = 2**16
+
 # A folder holds the whole table, all changes since the last such copy, or those of one batch.
 _WHOLE, _GATHERED, _CHANGES = "whole", "gathered", "changes"
 
@@ -30,6 +38,10 @@ class KeyedTable:
     than ``min_changes + 1`` folders. An ``append_only`` table is never given a key twice, so its
     rows need no comparing.
 
+    Each folder is partitioned by a hash of the columns ``shard_by``, by default the keys, whose
+    values must never change for a key. It has as many shards as its size calls for, so looking up a
+    few values reads a few files of bounded size, however large the table has grown.
+
     No folder is ever altered and unfinished ones are ignored, so a stopped merge leaves the table
     as it was. There must be one writer at a time. Folders before the last two whole copies are no
     longer read, and can be expired.
@@ -42,6 +54,7 @@ class KeyedTable:
     precedence: str = "batch"
     min_changes: int = 8
     append_only: bool = False
+    shard_by: Sequence[str] | None = None
 
     def last_batch(self) -> int:
         """The number of the last batch that was merged; -1 if there is none."""
@@ -51,10 +64,11 @@ class KeyedTable:
         """The rows, each with the ``batch`` that wrote it.
 
         ``before`` gives the table as that batch found it. With ``matching``, stored rows that agree
-        with none of its distinct rows are passed over at once, which spares shuffling them.
+        with none of its distinct rows are passed over at once, which spares shuffling them. If it
+        has the columns ``shard_by``, the shards that it does not touch are not even read.
         """
         folders = self._live_folders(before)
-        rows = self._scan(folders)
+        rows = self._scan(folders, self._touched_shards(folders, matching))
         if matching is not None:
             on_keys = matching.columns == list(self.keys)
             keys = HotKeys(self.keys) if on_keys else matching.columns
@@ -77,15 +91,45 @@ class KeyedTable:
             return
 
         deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
-        kind, rows = _CHANGES, changes.selectExpr(*self.schema.names, f"{batch}L AS batch", deleted)
-        if not live:
-            kind, rows = _WHOLE, rows.where("NOT deleted")
-        elif len(live) > self.min_changes and self._changes_outweigh_copy(live):
-            kind, rows = _WHOLE, self._latest(self._scan(live).union(rows)).where("NOT deleted")
-        elif len(live) > self.min_changes:
-            kind, rows = _GATHERED, self._latest(self._scan(live[:-1]).union(rows))
-        folder = f"{self.path}/{batch:019d}-{kind}"
-        run_stage(self.spark, [folder], lambda: rows.write.parquet(folder))
+        with cached(changes.selectExpr(*self.schema.names, f"{batch}L AS batch", deleted)) as rows:
+            self._write(batch, rows, live)
+
+    def _write(self, batch: int, rows: DataFrame, live: Sequence[str]) -> None:
+        """Write the folder of ``batch``, which takes in some of the ``live`` ones if it is time."""
+        if live and len(live) <= self.min_changes:
+            kind, absorbed = _CHANGES, []
+        elif live and not self._changes_outweigh_copy(live):
+            kind, absorbed = _GATHERED, live[:-1]
+        else:
+            kind, absorbed = _WHOLE, live
+        if absorbed:
+            rows = self._scan(absorbed).union(rows)
+        shards = self._shards_for(rows.count())
+        if absorbed:
+            rows = self._latest(rows)
+        if kind == _WHOLE:
+            rows = rows.where("NOT deleted")
+
+        folder = f"{self.path}/{batch:019d}-{shards}-{kind}"
+        sharded = rows.selectExpr("*", f"{self._shard(shards)} AS shard").hint("rebalance", "shard")
+        run_stage(self.spark, [folder], partial(sharded.write.parquet, folder, partitionBy="shard"))
+
+    def _shards_for(self, row_count: int) -> int:
+        per_shard = int(self.spark.conf.get(ROWS_PER_SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD)))
+        return min(2 ** (max(row_count - 1, 0) // per_shard).bit_length(), _MOST_SHARDS)
+
+    def _shard(self, shards: int) -> str:
+        # The seed keeps the shards independent of the hashes that find and split hot keys.
+        return f"int(pmod(xxhash64(1, {', '.join(self.shard_by or self.keys)}), {shards}))"
+
+    def _touched_shards(self, folders: Sequence[str], matching: DataFrame | None) -> list | None:
+        """The shards of ``matching`` in the most divided folder; None if all must be read."""
+        if matching is None or not set(self.shard_by or self.keys) <= set(matching.columns):
+            return None
+        shards = max(map(_shards_of, folders), default=1)
+        if shards == 1:
+            return None
+        return matching.selectExpr(f"collect_set({self._shard(shards)})").first()[0]
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The latest changes, newest first, and then the whole copy that they apply to."""
@@ -113,10 +157,18 @@ class KeyedTable:
         whole, *changes = (files.size(f"{self.path}/{name}") for name in sorted(written))
         return sum(changes) >= whole
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        stored = StructType([*self.schema, *schema_of(batch=BIGINT, deleted=BOOLEAN)])
-        rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if folders else rows.limit(0)
+    def _scan(self, folders: Sequence[str], touched: Sequence[int] | None = None) -> DataFrame:
+        stored = StructType([*self.schema, *schema_of(batch=BIGINT, deleted=BOOLEAN, shard=INT)])
+
+        def scan(folder: str) -> DataFrame:
+            rows = self.spark.read.schema(stored).parquet(f"{self.path}/{folder}")
+            if touched is None or _shards_of(folder) == 1:
+                return rows
+            wanted = sorted({shard % _shards_of(folder) for shard in touched})
+            return rows.where(f"shard IN ({', '.join(map(str, wanted))})" if wanted else "false")
+
+        scans = list(map(scan, folders)) or [self.spark.read.schema(stored).parquet().limit(0)]
+        return reduce(DataFrame.union, scans).drop("shard")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         """Each key's row with the greatest precedence, even if that marks it as deleted."""
@@ -129,3 +181,9 @@ class KeyedTable:
 
 def _batch_of(folder: str) -> int:
     return int(folder.partition("-")[0])
+
+
+def _shards_of(folder: str) -> int:
+    """The number in the middle of a folder's name; a folder without one is not partitioned."""
+    _, *shards, _ = folder.split("-")
+    return int(shards[0]) if shards else 1

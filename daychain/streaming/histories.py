@@ -18,7 +18,8 @@ class CurrentHeads(StreamJob):
     """Keeps every head of every history, forks included, in ``<output>/heads``.
 
     Whatever supersedes a report is itself continued by some head, so a batch of lineage rows need
-    only be compared with the stored heads of the histories that it touches.
+    only be compared with the stored heads of the histories that it touches. The heads are stored in
+    shards by history, and the others are not read.
     """
 
     def read(self) -> DataFrame:
@@ -37,7 +38,7 @@ class CurrentHeads(StreamJob):
             table.merge(batch, changes.withColumnRenamed("continued", "deleted"))
 
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/heads", _HEADS, ["id"])
+        return KeyedTable(self.spark, f"{self.output}/heads", _HEADS, ["id"], shard_by=["checksum"])
 
 
 class OrphanAlerts(StreamJob):

@@ -7,6 +7,7 @@ import pytest
 
 from daychain import build_session
 from daychain.operators.skew import MIN_HOT_ROWS_SETTING
+from daychain.plans.keyed_table import ROWS_PER_SHARD_SETTING
 from tests.support.awkward_tables import write_awkward_tables
 
 
@@ -53,6 +54,14 @@ def split_hot_keys(spark):
     spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_shards(spark):
+    """Divide even a small stored result into several shards."""
+    spark.conf.set(ROWS_PER_SHARD_SETTING, "50")
+    yield
+    spark.conf.unset(ROWS_PER_SHARD_SETTING)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A path at which nothing exists yet."""
