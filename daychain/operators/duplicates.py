@@ -1,5 +1,6 @@
 """Remove resubmissions: reports that agree in their anchor and, by default, both ping dates."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,11 +30,12 @@ class Selection:
     """A ``rule`` of your own that keeps any number of reports from each group.
 
     It sees a group's rows in ``order``, with their payloads and with the ``derived`` columns, which
-    are named expressions over the parsed payload. For ``combinable``, which relieves the task of a
-    hot group, see :func:`daychain.operators.groups.select_per_group`.
+    are named expressions over the parsed payload. For ``combinable``, which shares a hot group among
+    many tasks, see :func:`daychain.operators.groups.select_per_group`.
 
     ``for_hot_groups`` is the same rule as a function of a DataFrame, its group keys and ``order``.
-    If given, it takes the groups that are too large for one task.
+    If given, it takes the groups that are too large for one task. A combinable rule needs it only
+    if even the rows that it keeps of a group may be too many.
     """
 
     rule: Rule
@@ -131,3 +133,24 @@ def thin_histories(lineage: DataFrame, min_gap_days: int) -> DataFrame:
         added=schema_of(idx=INT, gap_days=INT),
     )
     return thinned.drop("ndays_with_session_data", "day")
+
+
+def frontier_reports(lineage: DataFrame) -> DataFrame:
+    """Keep the reports of each history that no other is both as recent and as complete as.
+
+    A client that loses its old days sends newer but shorter reports, and neither kind can stand in
+    for the other. Of equal reports the smallest id stays, and those without a real date go. What is
+    beaten within a part of a history is beaten in the whole, so the rule is combinable.
+    """
+
+    def unbeaten(reports: Iterator[Record]) -> Iterator[Record]:
+        most_days = -math.inf
+        for report in reports:
+            if report["ndays_with_session_data"] > most_days:
+                most_days = report["ndays_with_session_data"]
+                yield report
+
+    dated = lineage_candidates(lineage).where(f"{code_to_date('this_code')} IS NOT NULL")
+    reports = dated.select("checksum", "id", "this_code", "ndays_with_session_data")
+    order = [largest_first("this_code"), *MOST_COMPLETE_FIRST]
+    return select_per_group(reports, ["checksum"], order, unbeaten, one_per=None, combinable=True)

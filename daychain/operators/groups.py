@@ -1,6 +1,7 @@
 """Choose rows from groups by the caller's own grouping and rule."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -13,12 +14,16 @@ from pyspark.sql.types import StructField, StructType
 
 from daychain.functions.ordering import rank
 from daychain.operators.ordered import number_in_groups
+from daychain.operators.skew import find_hot_keys
 from daychain.workers import expose_library
 
 Record = dict[str, Any]
 Rule = Callable[[Iterator[Record]], Iterable[Record]]
 
+FAN_IN = 8
+
 _RECORDS_PER_BATCH = 5_000
+_SALT = "_salt"
 
 
 def best_per_group(
@@ -61,6 +66,7 @@ def select_per_group(
     one_per: Sequence[str] | None,
     added: Iterable[StructField] = (),
     combinable: bool = False,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Let a Python ``rule`` choose any number of rows from each group.
 
@@ -69,25 +75,51 @@ def select_per_group(
 
     One task walks a group, so its size needs a bound. Name in ``one_per`` columns with few values,
     such as a date, and the rule sees only the first row for each of them; the others are dropped
-    before the shuffle. A rule is ``combinable`` if it keeps the same rows after any parts of the
-    group have been thinned out by it; each task then does so first. Otherwise pass ``None`` only if
-    the groups are bounded already.
+    before the shuffle. Pass ``None`` if the groups are bounded already, or the rule is combinable.
+
+    A rule is ``combinable`` if it keeps the same rows after any parts of the group have been
+    thinned out by it. Each task then thins its own rows first. A hot group is also salted into
+    pieces that are thinned separately, in levels that each have ``fan_in`` times fewer. No call of
+    the rule is then given more of it than one task's share, or than ``fan_in`` calls have kept.
     """
+    if fan_in < 2:
+        raise ValueError(f"each level must combine at least two pieces, not {fan_in}")
     if one_per is not None:
         rows = best_per_group(rows, [*keys, *one_per], order)
-    schema = StructType([*rows.schema, *added])
+    expose_library(rows.sparkSession)
+    walk = partial(_walk, order=order, rule=rule, schema=StructType([*rows.schema, *added]))
+    if not combinable:
+        return walk(rows.repartition(*keys), keys)
+
+    hot = find_hot_keys(rows, keys)
+    thinned = walk(rows.where(f"NOT ({hot.is_hot})"), keys)
+    if hot.pieces:
+        crowded, salted, merged = walk(rows.where(hot.is_hot), keys), [*keys, _SALT], 1
+        while merged < max(hot.pieces.values()):
+            # Maps cannot be hashed, but their JSON can.
+            salt = f"pmod(xxhash64(to_json(struct(*))), ceil({hot.piece_count} / {merged}))"
+            pieces = crowded.selectExpr("*", f"{salt} AS {_SALT}").repartition(*salted)
+            crowded, merged = walk(pieces, salted), merged * fan_in
+        thinned = thinned.union(crowded)
+    return walk(thinned.repartition(*keys), keys)
+
+
+def _walk(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Rule, schema: StructType
+) -> DataFrame:
+    """Apply ``rule`` to each group's rows within each partition."""
     arrow_schema = to_arrow_schema(schema)
 
+    def unsalted(group: Iterator[Record]) -> Iterator[Record]:
+        for record in group:
+            record.pop(_SALT, None)
+            yield record
+
     def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in batch.to_pylist())
         groups = groupby(records, key=itemgetter(*keys))
-        chosen = (record for _, group in groups for record in rule(group))
+        chosen = (record for _, group in groups for record in rule(unsalted(group)))
         while batch := list(islice(chosen, _RECORDS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, schema=arrow_schema)
 
-    def walk(partitioned: DataFrame) -> DataFrame:
-        in_order = partitioned.sortWithinPartitions(*keys, *map(F.expr, order))
-        return in_order.mapInArrow(apply_rule, schema)
-
-    expose_library(rows.sparkSession)
-    return walk((walk(rows) if combinable else rows).repartition(*keys))
+    return rows.sortWithinPartitions(*keys, *map(F.expr, order)).mapInArrow(apply_rule, schema)

@@ -35,6 +35,8 @@ class HotKeys:
     @property
     def is_hot(self) -> str:
         """An expression for whether a row's key lies in a full bucket."""
+        if not self.pieces:
+            return "false"
         return f"{_bucket(self.keys, self.buckets)} IN ({', '.join(map(str, self.pieces))})"
 
     @property

@@ -1,19 +1,21 @@
 """Choosing from groups, and spreading the hot ones over tasks."""
 
 import random
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
+from operator import xor
 
 import pytest
 from pyspark.sql import functions as F
 
 from daychain.functions.ordering import largest_first
 from daychain.operators.groups import best_per_group, select_per_group, top_per_group
-from daychain.operators.ordered import number_in_groups
+from daychain.operators.ordered import number_in_groups, running_totals
 from daychain.operators.skew import MIN_HOT_ROWS_SETTING, find_hot_keys, join_per_key
 from daychain.schemas import INT, STRING, schema_of
 from daychain.session import settings
 from tests.support.builders import frame
 from tests.support.comparison import assert_same_rows
+from tests.support.failures import failing_once
 from tests.support.settings import ONLY_FULL_SHUFFLES
 
 ROWS = schema_of(key=STRING, n=INT, note=STRING)
@@ -63,6 +65,37 @@ def test_a_rule_sees_one_row_per_value_in_order_and_may_stop_early(spark):
     assert_same_rows(chosen.collect(), [("a", 3, None, 6), ("a", 4, "z", 8)])
 
 
+def test_a_combinable_rule_thins_half_a_table_in_calls_of_bounded_size(spark):
+    def first_hundred(group):
+        rows = list(group)
+        if len(rows) > 600 or rows[0].keys() != set(ROWS.names):
+            raise ValueError(f"one call was given {len(rows)} rows like {rows[0]}")
+        return rows[:100]
+
+    rows = skewed_rows()
+    # Thinning within each of these tasks still leaves 1,200 rows of the hot key.
+    table = failing_once(frame(spark, ROWS, rows).repartition(12, "n"))
+    chosen = select_per_group(
+        table, ["key"], ["n"], first_hundred, one_per=None, combinable=True, fan_in=4
+    )
+    in_order = sorted(rows, key=lambda row: (row[0] or "", row[1]))
+    groups = groupby(in_order, lambda row: row[0])
+    assert_same_rows(chosen.collect(), [row for _, group in groups for row in islice(group, 100)])
+
+
+def test_running_totals_carry_on_from_block_to_block(spark):
+    rows = [*skewed_rows(1200), ("hot", None, None)]
+    expected = []
+    in_order = sorted(rows, key=lambda row: (row[0] or "", row[1] is not None, row[1]))
+    for _, members in groupby(in_order, lambda row: row[0]):
+        group = list(members)
+        mixed = list(accumulate((row[1] or 0 for row in group), xor))
+        expected += [(*row, n + 1, len(group), mixed[n], mixed[-1]) for n, row in enumerate(group)]
+    totals = {"place": ("sum", "1"), "mixed": ("bit_xor", "coalesce(n, 0)")}
+    summed = running_totals(frame(spark, ROWS, rows), ["key"], "n DIV 100", ["n"], **totals)
+    assert_same_rows(summed.collect(), expected)
+
+
 def test_small_groups_are_never_split(spark):
     spark.conf.set(MIN_HOT_ROWS_SETTING, "20000")
     try:
