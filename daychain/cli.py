@@ -6,21 +6,30 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 from pkgutil import resolve_name
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 from daychain import schemas
 from daychain.functions.dates import midnight_ms
 from daychain.functions.payload import Layout
-from daychain.plans import all_days, dedup, exports, lineage, reports, warehouse
+from daychain.plans import all_days, dedup, exports, lineage, reports, text_workflow, warehouse
 from daychain.session import build_session
 from daychain.sources.parquet import Storage, read_parquet
+from daychain.sources.store import DAY_COLUMN, is_store, read_store
+from daychain.sources.tables import TABLES
 
 JOBS = (
     exports.export_text,
     exports.export_sequence_files,
     exports.backfill,
+    exports.partition_store,
+    exports.store_workflow,
     warehouse.export_wide,
     warehouse.consolidate_exports,
+    warehouse.audit_export,
     warehouse.platform_report,
     warehouse.addon_report,
     warehouse.quarantine,
@@ -33,9 +42,11 @@ JOBS = (
     lineage.lineage_workflow,
     lineage.match_runs,
     all_days.export_day_hashes,
+    all_days.bucket_days,
     all_days.find_orphans,
     all_days.purge_orphans,
     all_days.all_days_workflow,
+    text_workflow.text_workflow,
     reports.explain_rejections,
     reports.export_sessions,
     reports.crash_report,
@@ -53,10 +64,18 @@ def storage(text: str) -> Storage:
     return Storage(**json.loads(text))
 
 
+def declared_schema(text: str) -> StructType:
+    """The schema of the standard table of that name, or the one in a local file of Spark's JSON."""
+    return TABLES.get(text) or StructType.fromJson(json.loads(Path(text).read_text()))
+
+
 _OPTIONS = {
-    "cells": {"help": "Parquet table of uploads: id, ts_ms, val"},
+    "cells": {"help": "Parquet table of uploads (id, ts_ms, val), or a store laid out by day"},
     "reports": {"help": "Parquet table of reports: id, val"},
     "source": {"help": "folder or glob to read"},
+    "source_format": {"choices": exports.SOURCE_FORMATS, "help": "kind of files to read"},
+    "schema": {"type": declared_schema, "help": "name of a standard table, or a JSON schema file"},
+    "store": {"help": "folder for the uploads laid out by day; a finished one is reused"},
     "export": {"help": "folder for the text export; a finished one is reused"},
     "output": {"help": "name of the output"},
     "min_ms": {"type": instant, "help": "first upload time: a date or epoch milliseconds"},
@@ -72,11 +91,12 @@ _OPTIONS = {
     "order": {"nargs": "+", "help": "SQL expressions; the row with the smallest values survives"},
     "select": {"type": resolve_name, "metavar": "MODULE:NAME", "help": "your own selection rule"},
     "codec": {"help": "compression of the text output, such as none, snappy or gzip"},
+    "max_file_bytes": {"type": int, "help": "most uncompressed text in one file"},
+    "buckets": {"type": int, "help": "number of buckets by checksum in the day table"},
     "storage": {"type": storage, "help": 'Parquet settings, such as {"codec": "zstd"}'},
     "layout": {"type": Layout, "metavar": "NAMESPACE", "help": "prefix of the section names"},
     "by_position": {"action": "store_true", "help": "match stored columns by position, not name"},
 }
-_TABLE_OPTIONS = {"cells": schemas.CELLS, "reports": schemas.REPORTS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -89,8 +109,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     if "spark" in inspect.signature(job).parameters:
         arguments["spark"] = spark
-    for name in arguments.keys() & _TABLE_OPTIONS.keys():
-        arguments[name] = read_parquet(spark, arguments[name], _TABLE_OPTIONS[name])
+    if "cells" in arguments:
+        time_range = arguments.get("min_ms"), arguments.get("max_ms")
+        arguments["cells"] = _read_cells(spark, arguments["cells"], *time_range)
+    if "reports" in arguments:
+        arguments["reports"] = read_parquet(spark, arguments["reports"], schemas.REPORTS)
     job(**arguments)
 
 
@@ -105,6 +128,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _read_cells(spark: SparkSession, path: str, *time_range: int | None) -> DataFrame:
+    if is_store(spark, path):
+        return read_store(spark, path, *time_range).drop(DAY_COLUMN)
+    return read_parquet(spark, path, schemas.CELLS)
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
     for name, parameter in inspect.signature(job).parameters.items():

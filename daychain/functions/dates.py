@@ -83,6 +83,11 @@ def code_to_date(code: str) -> str:
     return f"IF({code} BETWEEN {FIRST_REAL_CODE} AND 99991231, try_cast({dashed} AS DATE), NULL)"
 
 
+def epoch_day(epoch_ms: str) -> str:
+    """The UTC day of a time as a number of days since 1970, which even the wildest time has."""
+    return f"({epoch_ms} DIV {DAY_MS} - int({epoch_ms} % {DAY_MS} < 0))"
+
+
 def utc_date(epoch_ms: str) -> str:
     """The UTC date of a time in epoch milliseconds, whatever the session's time zone."""
     return f"date_from_unix_date(int(({epoch_ms} - pmod({epoch_ms}, {DAY_MS})) DIV {DAY_MS}))"

@@ -26,6 +26,9 @@ BEST_FIRST = (
 )
 RANK = rank(BEST_FIRST[:-1], "id")
 
+# Lines of a text export can lack their id, and then lose every tie.
+_NAMED_FIRST = (*BEST_FIRST[:-1], "id IS NULL", "id")
+
 
 def ranked_days(days: DataFrame) -> DataFrame:
     """The distinct ``(checksum, rank)`` of the day rows; ``rank.id`` is the report."""
@@ -53,25 +56,23 @@ def report_outcomes(ranked: DataFrame) -> DataFrame:
 def orphan_reports(days: DataFrame) -> DataFrame:
     """The distinct losing rows, without their checksum.
 
-    Here a row that occurs more than once can win but never loses, which errs on the side of
-    keeping a report. The table is read twice and there is no join: only a hash of the report's
+    Here an id that holds a day more than once can win it but never loses it, which errs on the side
+    of keeping a report. The table is read twice and there is no join: only a hash of the report's
     columns goes through the two per-day steps, and the columns themselves are shuffled once per
-    report, together with the number of its rows that are spared.
+    report, together with the number of days that it holds once and the number of those it wins.
     """
     columns = [column for column in days.columns if column != "checksum"]
     content = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
-    rows = materialize(
-        days.groupBy("checksum", *RANKED_BY, F.expr(f"{content} AS content")).agg(
-            F.expr("count(*) AS copies")
-        )
+    narrow = days.selectExpr("checksum", *RANKED_BY, f"{content} AS content")
+    holdings = materialize(
+        best_per_group(narrow, ["checksum", "id"], BEST_FIRST[:-1], size_as="copies")
     )
-    # The rows that do not lose: every copy of a repeated row, and the other winners.
-    winners = best_per_group(rows, ["checksum"], BEST_FIRST)
-    spared = winners.where("copies = 1").union(rows.where("copies > 1"))
+    winners = best_per_group(holdings, ["checksum"], _NAMED_FIRST)
     report = f"struct({', '.join(columns)})"
     return (
-        days.selectExpr("id", f"{content} AS content", "1L AS lost", f"{report} AS report")
-        .union(spared.selectExpr("id", "content", "-copies", "NULL"))
+        days.selectExpr("id", f"{content} AS content", "0 AS lost", f"{report} AS report")
+        .union(holdings.where("copies = 1").selectExpr("id", "content", "1", "NULL"))
+        .union(winners.where("copies = 1").selectExpr("id", "content", "-1", "NULL"))
         .groupBy("id", "content")
         .agg(F.expr("sum(lost) AS lost"), F.expr("any_value(report, true) AS report"))
         .where("lost > 0")
@@ -79,6 +80,19 @@ def orphan_reports(days: DataFrame) -> DataFrame:
     )
 
 
+def orphans_within_buckets(bucketed: DataFrame, spread: DataFrame) -> DataFrame:
+    """:func:`orphan_reports` for a table whose ordinary days are ``bucketed`` by checksum.
+
+    Those days are decided where they lie, in one scan, and only their losers are shuffled. The hot
+    days, ``spread``, are decided by aggregates.
+    """
+    place = f"row_number() OVER (PARTITION BY checksum ORDER BY {', '.join(_NAMED_FIRST)})"
+    copies = "count(*) OVER (PARTITION BY checksum, id)"
+    judged = bucketed.selectExpr("*", f"{place} > 1 AND {copies} = 1 AS loses")
+    losers = judged.where("loses").drop("checksum", "loses")
+    return losers.union(orphan_reports(spread)).distinct()
+
+
 def superseded_days(days: DataFrame) -> DataFrame:
     """Every ``(checksum, id)`` whose day another report wins, with that report as ``winner_id``."""
     lost = _with_winners(days).where("id != winner.id")

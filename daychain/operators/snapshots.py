@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from daychain.operators.ordered import number_in_groups
 
 
+def cells_between(cells: DataFrame, min_ms: int | None, max_ms: int | None) -> DataFrame:
+    """The cells with ``min_ms <= ts_ms < max_ms``; either bound may be left open."""
+    if min_ms is not None:
+        cells = cells.where(f"ts_ms >= {min_ms:d}L")
+    if max_ms is not None:
+        cells = cells.where(f"ts_ms < {max_ms:d}L")
+    return cells
+
+
 def newest_cells(
     cells: DataFrame, min_ms: int | None = None, max_ms: int | None = None, per: Sequence[str] = ()
 ) -> DataFrame:
@@ -15,13 +24,8 @@ def newest_cells(
 
     With ``per``, an id has a newest cell for each value of those columns.
     """
-    if min_ms is not None:
-        cells = cells.where(f"ts_ms >= {min_ms:d}L")
-    if max_ms is not None:
-        cells = cells.where(f"ts_ms < {max_ms:d}L")
-    return cells.groupBy(*per, "id").agg(
-        F.expr("max(ts_ms) AS ts_ms"), F.expr("max_by(val, ts_ms) AS val")
-    )
+    uploads = cells_between(cells, min_ms, max_ms).groupBy(*per, "id")
+    return uploads.agg(F.expr("max(ts_ms) AS ts_ms"), F.expr("max_by(val, ts_ms) AS val"))
 
 
 def overwrite_history(cells: DataFrame) -> DataFrame:

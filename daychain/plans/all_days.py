@@ -10,10 +10,11 @@ from daychain.functions.payload import DEFAULT_LAYOUT, Layout
 from daychain.operators.cleanup import purge_verdicts, without_orphans
 from daychain.operators.counters import total_counters
 from daychain.operators.extraction import day_metadata, day_rows
-from daychain.operators.orphans import orphan_reports
-from daychain.plans.exports import export_sequence_files
+from daychain.operators.orphans import orphan_reports, orphans_within_buckets
+from daychain.plans.exports import export_sequence_files, read_export
 from daychain.plans.lineage import EXPORT_SUFFIX
 from daychain.plans.results import Extracted, report_counters
+from daychain.sources.buckets import is_bucketed, read_bucketed, write_bucketed
 from daychain.sources.parquet import (
     DEFAULT_STORAGE,
     METADATA_STORAGE,
@@ -22,7 +23,6 @@ from daychain.sources.parquet import (
     write_parquet,
 )
 from daychain.sources.scratch import materialize
-from daychain.sources.sequence_files import read_sequence_files
 from daychain.sources.stages import run_stage
 from daychain.sources.text import write_text
 
@@ -36,25 +36,49 @@ def export_day_hashes(
     source: str,
     output: str,
     *,
+    source_format: str = "sequence",
+    buckets: int | None = None,
     storage: Storage = METADATA_STORAGE,
     layout: Layout = DEFAULT_LAYOUT,
 ) -> Extracted:
-    """Turn the SequenceFiles at ``source`` into a Parquet table of one row per active day."""
-    reports = read_sequence_files(spark, source)
+    """Turn the SequenceFiles or text at ``source`` into a Parquet table of one row per active day.
+
+    With a number of ``buckets`` the table is bucketed by ``checksum``.
+    """
+    reports = read_export(spark, source, source_format)
     metadata = materialize(day_metadata(reports, layout=layout, carry=["counters"]))
-    table = write_parquet(day_rows(metadata), output, storage)
+    if buckets is None:
+        table = write_parquet(day_rows(metadata), output, storage)
+    else:
+        table = write_bucketed(day_rows(metadata), output, "checksum", buckets, storage).rows
     return report_counters(table, total_counters(metadata), output)
 
 
+def bucket_days(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    buckets: int,
+    *,
+    storage: Storage = METADATA_STORAGE,
+    by_position: bool = False,
+) -> DataFrame:
+    """Copy the day table at ``source`` into ``buckets`` by ``checksum``, with hot days apart.
+
+    This pays for the shuffle once, and every later job that groups by ``checksum`` can skip it.
+    """
+    days = read_parquet(spark, source, schemas.DAYS, by_position=by_position)
+    return write_bucketed(days, output, "checksum", buckets, storage).rows
+
+
 def find_orphans(
     spark: SparkSession, source: str, output: str, *, codec: str = "none", by_position: bool = False
 ) -> DataFrame:
-    """Write the orphans of the day table at ``source`` as text.
+    """Write the orphans of the day table at ``source`` as text, using its buckets if it has any.
 
     The rows returned, unlike the text, tell null from empty.
     """
-    days = read_parquet(spark, source, schemas.DAYS, by_position=by_position)
-    orphans = materialize(orphan_reports(days))
+    orphans = materialize(_stored_orphans(spark, source, by_position))
     write_text(orphans, output, codec=codec)
     return orphans
 
@@ -65,6 +89,7 @@ def all_days_workflow(
     max_ms: int,
     output: str,
     *,
+    buckets: int | None = None,
     codec: str = "none",
     storage: Storage = METADATA_STORAGE,
     layout: Layout = DEFAULT_LAYOUT,
@@ -73,26 +98,45 @@ def all_days_workflow(
 
     The lineage workflow makes the same export, so under one ``output`` the two share it.
     """
-    spark = cells.sparkSession
-    export, table, orphans = (output + end for end in (EXPORT_SUFFIX, TABLE_SUFFIX, ORPHANS_SUFFIX))
+    spark, export = cells.sparkSession, output + EXPORT_SUFFIX
     exported = run_stage(
         spark,
         [export],
         partial(export_sequence_files, cells, min_ms, max_ms, export),
         parameters={"min_ms": min_ms, "max_ms": max_ms},
     )
+    options = {"buckets": buckets, "codec": codec, "storage": storage, "layout": layout}
+    return orphans_of_export(spark, export, output, after=exported.token, **options)
+
+
+def orphans_of_export(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    source_format: str = "sequence",
+    after: str | None = None,
+    buckets: int | None = None,
+    codec: str = "none",
+    storage: Storage = METADATA_STORAGE,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Run :func:`export_day_hashes` and :func:`find_orphans` as stages that a restart can skip.
+
+    ``after`` is the token of the stage that made ``source``, if one did.
+    """
+    table, orphans = output + TABLE_SUFFIX, output + ORPHANS_SUFFIX
+    options = {"source_format": source_format, "buckets": buckets, "storage": storage}
     extracted = run_stage(
         spark,
         [table],
-        partial(export_day_hashes, spark, export, table, storage=storage, layout=layout),
+        partial(export_day_hashes, spark, source, table, layout=layout, **options),
         parameters={"layout": layout},
-        after=exported.token,
+        after=after or source,
     )
     find = partial(find_orphans, spark, table, orphans, codec=codec)
     found = run_stage(spark, [orphans], find, after=extracted.token)
-    if found.result is not None:
-        return found.result
-    return orphan_reports(read_parquet(spark, table, schemas.DAYS))
+    return _stored_orphans(spark, table) if found.result is None else found.result
 
 
 def purge_orphans(
@@ -114,3 +158,9 @@ def purge_orphans(
         partial(write_parquet, removed, output + REMOVED_SUFFIX, storage),
     )
     return kept
+
+
+def _stored_orphans(spark: SparkSession, source: str, by_position: bool = False) -> DataFrame:
+    if is_bucketed(spark, source):
+        return orphans_within_buckets(*read_bucketed(spark, source))
+    return orphan_reports(read_parquet(spark, source, schemas.DAYS, by_position=by_position))

@@ -56,6 +56,7 @@ def remove_duplicates(
     order: Sequence[str] = AT_RANDOM,
     select: Rule | Selection | None = None,
     codec: str = "snappy",
+    max_file_bytes: int | None = None,
     layout: Layout = DEFAULT_LAYOUT,
 ) -> Extracted:
     """Keep one report per group, or those that a rule selects, from the text files at ``source``.
@@ -64,7 +65,8 @@ def remove_duplicates(
     invalid or have no anchor are dropped. ``keys`` and ``order`` replace the rules for grouping and
     for choosing, over the columns of :data:`daychain.schemas.DEDUP`; the one survivor is returned
     with its group's size as ``cnt``. ``select`` instead is a function that is given each group's
-    rows in ``order`` and yields any number of them, or a :class:`Selection`.
+    rows in ``order`` and yields any number of them, or a :class:`Selection`. ``max_file_bytes``
+    bounds the text in each file of survivors.
     """
     if callable(select):
         select = Selection(select, order)
@@ -76,7 +78,7 @@ def remove_duplicates(
     )
     concurrently(
         spark,
-        partial(write_reports, kept.drop("cnt"), output, codec),
+        partial(write_reports, kept.drop("cnt"), output, codec, max_file_bytes),
         partial(write_group_sizes, sizes, output, codec),
     )
     return report_counters(kept, counters, output)
@@ -108,9 +110,11 @@ def read_reports(spark: SparkSession, source: str) -> DataFrame:
     return lines.withColumn("val", F.when(has_fields, payload).otherwise(F.col("val")))
 
 
-def write_reports(metadata: DataFrame, output: str, codec: str = "snappy") -> None:
+def write_reports(
+    rows: DataFrame, output: str, codec: str = "snappy", max_file_bytes: int | None = None
+) -> None:
     """Write reports with their extracted fields as text, the payload last."""
-    write_typed_text(metadata, output, codec=codec, payload_last=True)
+    write_typed_text(rows, output, codec=codec, payload_last=True, max_file_bytes=max_file_bytes)
 
 
 def write_metadata(metadata: DataFrame, output: str, codec: str = "snappy") -> DataFrame:
@@ -140,6 +144,7 @@ def dedup_workflow(
     order: Sequence[str] = AT_RANDOM,
     select: Rule | Selection | None = None,
     codec: str = "snappy",
+    max_file_bytes: int | None = None,
     layout: Layout = DEFAULT_LAYOUT,
 ) -> Deduplicated:
     """Export a time slice as text to ``export``, then remove its duplicates into ``output``.
@@ -150,16 +155,16 @@ def dedup_workflow(
     exported = run_stage(
         spark,
         [export],
-        partial(export_text, cells, min_ms, max_ms, export),
+        partial(export_text, cells, min_ms, max_ms, export, max_file_bytes=max_file_bytes),
         parameters={"min_ms": min_ms, "max_ms": max_ms},
     )
     selection = Selection(select, order) if callable(select) else select
     rules = {"keys": list(keys), "order": list(order), "select": selection, "layout": layout}
-    source = f"{export}/*.snappy"
+    files = {"codec": codec, "max_file_bytes": max_file_bytes}
     cleaned = run_stage(
         spark,
         [output, output + COUNTS_SUFFIX],
-        partial(remove_duplicates, spark, source, start_date, as_of, output, codec=codec, **rules),
+        partial(remove_duplicates, spark, export, start_date, as_of, output, **files, **rules),
         parameters={"start_date": start_date, "as_of": as_of, **rules},
         after=exported.token,
     )
@@ -192,7 +197,7 @@ def _keep_selected(
     candidates = dedup_candidates(parsed).drop("counters")
     hot = find_hot_keys(candidates, keys) if selection.for_hot_groups else HotKeys(keys)
     kept = select_per_group(
-        candidates.where(f"NOT ({hot.is_hot})") if hot.pieces else candidates,
+        candidates.where(f"NOT ({hot.is_hot})"),
         keys,
         selection.order,
         selection.rule,

@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daychain import schemas
-from daychain.functions.dates import DAY_MS, midnight_ms
+from daychain.functions.dates import DAY_MS, epoch_day, midnight_ms
 from daychain.operators.snapshots import newest_cells
 from daychain.sources.files import Files
+from daychain.sources.parquet import DEFAULT_STORAGE, Storage
 from daychain.sources.sequence_files import read_sequence_files, write_sequence_files
 from daychain.sources.stages import finished_stages, run_stage
+from daychain.sources.store import DAY_COLUMN, read_store, write_store
 from daychain.sources.text import read_text, write_text
 
+SOURCE_FORMATS = ("sequence", "text")
+
 _SLICES = StructType([*schemas.schema_of(slice_start=schemas.DATE), *schemas.CELLS])
 
 
-def export_text(cells: DataFrame, min_ms: int, max_ms: int, output: str) -> DataFrame:
-    """Write each id's newest payload in the range as Snappy text, and return it as read back."""
+def export_text(
+    cells: DataFrame, min_ms: int, max_ms: int, output: str, *, max_file_bytes: int | None = None
+) -> DataFrame:
+    """Write each id's newest payload in the range as Snappy text, and return it as read back.
+
+    ``max_file_bytes`` bounds the text in a file, and so the work of the task that later parses it.
+    """
     reports = newest_cells(cells, min_ms, max_ms).drop("ts_ms")
-    write_text(reports, output, codec="snappy", payload_last=True)
+    write_text(reports, output, codec="snappy", payload_last=True, max_file_bytes=max_file_bytes)
     return read_text(cells.sparkSession, output, schemas.REPORTS)
 
 
@@ -31,6 +40,55 @@ def export_sequence_files(cells: DataFrame, min_ms: int, max_ms: int, output: st
     return read_sequence_files(cells.sparkSession, output)
 
 
+def read_export(spark: SparkSession, source: str, source_format: str) -> DataFrame:
+    """The ``id`` and ``val`` of an export in one of the :data:`SOURCE_FORMATS`."""
+    if source_format == "sequence":
+        return read_sequence_files(spark, source)
+    if source_format == "text":
+        return read_text(spark, source, schemas.REPORTS)
+    raise ValueError(f"the format must be one of {SOURCE_FORMATS}, not {source_format!r}")
+
+
+def partition_store(cells: DataFrame, store: str, *, storage: Storage = DEFAULT_STORAGE) -> str:
+    """Lay the uploads out in ``store`` with a folder per day, unless an earlier run has done so.
+
+    Returns the token of that stage.
+    """
+    write = partial(write_store, cells, store, storage)
+    return run_stage(cells.sparkSession, [store], write).token
+
+
+def store_workflow(
+    cells: DataFrame,
+    min_ms: int,
+    max_ms: int,
+    max_file_bytes: int,
+    store: str,
+    export: str,
+    *,
+    storage: Storage = DEFAULT_STORAGE,
+) -> DataFrame:
+    """Lay the uploads out by day, then export a time range as text from those days alone.
+
+    For another range, run it again with the same ``store`` and a new ``export``. Returns all stored
+    cells, each with its ``upload_date`` and whether it was ``exported``.
+    """
+    spark = cells.sparkSession
+    stored = partition_store(cells, store, storage=storage)
+    in_range = read_store(spark, store, min_ms, max_ms)
+    run_stage(
+        spark,
+        [export],
+        partial(export_text, in_range, min_ms, max_ms, export, max_file_bytes=max_file_bytes),
+        parameters={"min_ms": min_ms, "max_ms": max_ms, "max_file_bytes": max_file_bytes},
+        after=stored,
+    )
+    # The time is part of the key, so the cells of a hot id do not meet.
+    exported = newest_cells(in_range).selectExpr("id", "ts_ms", "true AS exported")
+    marked = read_store(spark, store).join(exported, ["id", "ts_ms"], "left")
+    return marked.select(DAY_COLUMN, *schemas.CELLS.names, "exported").fillna({"exported": False})
+
+
 def backfill(
     cells: DataFrame, origin: date, slice_days: int, output: str, *, max_slices: int | None = None
 ) -> list[int]:
@@ -53,7 +111,7 @@ def backfill(
         # This writes nothing, but fails if the folder was cut into other slices.
         run_stage(spark, runs[:1], lambda: None, parameters=grid)
 
-    day = f"(ts_ms DIV {DAY_MS} - int(ts_ms % {DAY_MS} < 0))"
+    day = epoch_day("ts_ms")
     first_day = f"{day} - pmod({day} - {grid['offset']}, {slice_days}) AS first_day"
     pending = cells.selectExpr("*", first_day)
     if finished := [str(number) for run in runs for number in _slices_of(spark, run)]:

@@ -12,11 +12,10 @@ from daychain.operators.activity import match_histories
 from daychain.operators.counters import total_counters
 from daychain.operators.extraction import lineage_metadata
 from daychain.operators.lineage import head_records
-from daychain.plans.exports import export_sequence_files
+from daychain.plans.exports import export_sequence_files, read_export
 from daychain.plans.results import Extracted, report_counters
 from daychain.sources.parquet import METADATA_STORAGE, Storage, read_parquet, write_parquet
 from daychain.sources.scratch import materialize
-from daychain.sources.sequence_files import read_sequence_files
 from daychain.sources.stages import run_stage
 from daychain.sources.text import write_typed_text
 
@@ -32,12 +31,13 @@ def export_lineage(
     as_of: date,
     output: str,
     *,
+    source_format: str = "sequence",
     storage: Storage = METADATA_STORAGE,
     layout: Layout = DEFAULT_LAYOUT,
 ) -> Extracted:
-    """Turn the SequenceFiles at ``source`` into the lineage table ``<output>.meta``."""
+    """Turn the SequenceFiles or text at ``source`` into the lineage table ``<output>.meta``."""
     folder = output + TABLE_SUFFIX
-    reports = read_sequence_files(spark, source)
+    reports = read_export(spark, source, source_format)
     lookback = Lookback(start_date, as_of)
     lineage = materialize(lineage_metadata(reports, lookback, layout=layout, carry=["counters"]))
     table = write_parquet(lineage.drop("counters"), folder, storage)
@@ -77,22 +77,43 @@ def lineage_workflow(
     layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Write ``<output>.seq``, ``<output>.meta`` and ``<output>-heads``, and return the heads."""
-    spark = cells.sparkSession
-    export, table, heads = (output + end for end in (EXPORT_SUFFIX, TABLE_SUFFIX, HEADS_SUFFIX))
+    spark, export = cells.sparkSession, output + EXPORT_SUFFIX
     exported = run_stage(
         spark,
         [export],
         partial(export_sequence_files, cells, min_ms, max_ms, export),
         parameters={"min_ms": min_ms, "max_ms": max_ms},
     )
+    options = {"after": exported.token, "codec": codec, "storage": storage, "layout": layout}
+    return heads_of_export(spark, export, start_date, as_of, output, max_rec_per_group, **options)
+
+
+def heads_of_export(
+    spark: SparkSession,
+    source: str,
+    start_date: date,
+    as_of: date,
+    output: str,
+    max_rec_per_group: int = 1,
+    *,
+    source_format: str = "sequence",
+    after: str | None = None,
+    codec: str = "none",
+    storage: Storage = METADATA_STORAGE,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """Run :func:`export_lineage` and :func:`find_heads` as stages that a restart can skip.
+
+    ``after`` is the token of the stage that made ``source``, if one did.
+    """
+    table, heads = output + TABLE_SUFFIX, output + HEADS_SUFFIX
+    options = {"source_format": source_format, "storage": storage, "layout": layout}
     extracted = run_stage(
         spark,
         [table],
-        partial(
-            export_lineage, spark, export, start_date, as_of, output, storage=storage, layout=layout
-        ),
+        partial(export_lineage, spark, source, start_date, as_of, output, **options),
         parameters={"start_date": start_date, "as_of": as_of, "layout": layout},
-        after=exported.token,
+        after=after or source,
     )
     found = run_stage(
         spark,
