@@ -38,6 +38,11 @@ def dedup_custom_selector(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.thin_histories(lineage, min_gap_days=7)
 
 
+def dedup_keep_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each stored report that no other of its history matches in both date and length."""
+    return duplicates.frontier_reports(load_table(spark, data_dir, "archive_lineage"))
+
+
 def grouping_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five grouping rules would keep and remove."""
     return compare_grouping_rules(load_table(spark, data_dir, "archive_lineage"))

@@ -6,6 +6,7 @@ from daychain.operators import snapshots
 from daychain.plans import exports
 from daychain.queries.parameters import (
     FULL_EXPORT_RANGE,
+    MAX_FILE_BYTES,
     SLICE_DAYS,
     SLICE_START,
     TEXT_EXPORT_RANGE,
@@ -41,6 +42,13 @@ def export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_backfill(spark, output)
 
 
+def partition_report_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the store out by day, export two weeks from it in bounded files, and mark what went."""
+    cells, folder = load_table(spark, data_dir, "report_cells"), scratch_path(spark, "store")
+    folders = f"{folder}/cells", f"{folder}/export"
+    return exports.store_workflow(cells, *TEXT_EXPORT_RANGE, MAX_FILE_BYTES, *folders)
+
+
 def reload_text_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lineage table as text with a schema side file, and load it by its path alone."""
     output = scratch_path(spark, "typed-text")
@@ -48,6 +56,13 @@ def reload_text_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed_text(spark, output)
 
 
+def reload_nested_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the warehouse table over as text, and load it again with its add-on lists intact."""
+    output = scratch_path(spark, "nested-text")
+    write_typed_text(load_table(spark, data_dir, "archive_wide"), output)
+    return read_typed_text(spark, output)
+
+
 def overwrite_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of time in which each upload was its id's current payload."""
     return snapshots.overwrite_history(load_table(spark, data_dir, "report_cells"))

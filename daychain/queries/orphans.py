@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daychain.operators import cleanup, clients, orphans
+from daychain.operators import cleanup, clients, orphans, regressions
+from daychain.operators.skew import shuffle_tasks
 from daychain.plans import all_days
 from daychain.queries.parameters import FULL_EXPORT_LOOKBACK, FULL_EXPORT_RANGE
 from daychain.sources.scratch import scratch_path
@@ -21,6 +22,13 @@ def orphan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_days.find_orphans(spark, source, scratch_path(spark, "orphans"))
 
 
+def bucketed_orphan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket the day table by fingerprint, and list its orphans without shuffling it again."""
+    table = scratch_path(spark, "days")
+    all_days.bucket_days(spark, table_path(data_dir, "archive_days"), table, shuffle_tasks(spark))
+    return all_days.find_orphans(spark, table, scratch_path(spark, "orphans"))
+
+
 def purge_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the raw export without its orphans."""
     reports = load_table(spark, data_dir, "raw_reports")
@@ -42,6 +50,11 @@ def orphan_rate_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.orphan_rates(load_table(spark, data_dir, "archive_days"))
 
 
+def startup_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which builds start more slowly than the one before, once the orphans are removed."""
+    return regressions.startup_regressions(load_table(spark, data_dir, "archive_days"))
+
+
 def compare_cleanup_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the three cleanup methods agree and differ on the raw export."""
     reports = load_table(spark, data_dir, "raw_reports")

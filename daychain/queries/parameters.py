@@ -3,6 +3,7 @@
 from datetime import date
 
 from daychain.functions.dates import Lookback, midnight_ms
+from daychain.sources.files import MIB
 
 # The full export holds all uploads before this day, and is processed on it.
 FULL_EXPORT_DAY = date(2014, 3, 6)
@@ -16,5 +17,8 @@ TEXT_EXPORT_DAY = date(2014, 1, 15)
 TEXT_EXPORT_RANGE = (midnight_ms(SLICE_START), midnight_ms(TEXT_EXPORT_DAY))
 TEXT_EXPORT_LOOKBACK = Lookback(start_date=TEXT_EXPORT_DAY, as_of=TEXT_EXPORT_DAY)
 
+# The most uncompressed text in one file of an export.
+MAX_FILE_BYTES = 8 * MIB
+
 # Stored results and models are made from the data before this day; the rest is the new batch.
 NEW_BATCH_DAY = date(2014, 2, 12)
