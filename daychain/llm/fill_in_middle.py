@@ -58,7 +58,7 @@ class Sentinels:
 
 @dataclass(frozen=True)
 class Infilling:
-    """``percent`` of the texts are rearranged, and ``spm_percent`` of those put the suffix first."""
+    """``percent`` of the texts are rearranged; ``spm_percent`` of those put the suffix first."""
 
     unit: str = CODE_POINTS
     percent: int = 90
@@ -103,7 +103,7 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataF
         "suffix": f"substr(text, {cuts}.prefix_chars + {cuts}.middle_chars + 1)",
     }
     marked = {part: f"{literal(getattr(sentinels, part))}, {text}" for part, text in parts.items()}
-    outputs = {name: f"concat({', '.join(map(marked.get, order))})" for name, order in FORMS.items()}
+    outputs = {name: f"concat({', '.join(map(marked.get, FORMS[name]))})" for name in FORMS}
     added = {
         "n_units": f"{cuts}.n_units",
         "prefix_chars": f"IF(form = '{PLAIN}', NULL, {cuts}.prefix_chars)",

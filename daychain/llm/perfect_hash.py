@@ -16,7 +16,7 @@ _MAX_LEVELS = 64
 
 
 class PerfectHash:
-    """Maps ``n`` distinct keys, rows of two unsigned 64-bit numbers, to the slots 0 to ``n - 1``."""
+    """Maps ``n`` distinct keys, rows of two unsigned 64-bit numbers, to slots 0 to ``n - 1``."""
 
     def __init__(self, keys: np.ndarray):
         self._levels: list[tuple[np.ndarray, np.ndarray]] = []

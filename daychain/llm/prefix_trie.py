@@ -70,10 +70,10 @@ def build_trie(
     ``conversations`` may list further ``conv_id`` values; one without turns ends at the root.
     ``tokens`` is an expression for the size of a turn's ``text``; by default words are counted.
 
-    A null role or text is empty, and a row without a ``conv_id`` is left out. Null turn numbers come
-    first, ties go by role and then by a hash of the text, and a repeated row is a repeated turn.
-    Texts of any length are hashed whole and never shuffled. Other columns are ignored, and without
-    any conversation there is no root either.
+    A null role or text is empty, and a row without a ``conv_id`` is left out. Null turn numbers
+    come first, ties go by role and then by a hash of the text, and a repeated row is a repeated
+    turn. Texts of any length are hashed whole and never shuffled. Other columns are ignored, and
+    without any conversation there is no root either.
     """
     expose_library(turns.sparkSession)
     visits, count = store_counting(_visits(turns, conversations, tokens))
@@ -93,7 +93,8 @@ def build_trie(
     sums = (F.sum(name).alias(name) for name in _COUNTS)
     nodes = shares.groupBy("node", "parent", "depth", "tokens")
     nodes = store(nodes.agg(F.min("conv_id").alias("conv_id"), *sums))
-    parents = nodes.where("n_children > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id")
+    inner = nodes.where("n_children > 0")
+    parents = inner.selectExpr("node AS parent", "conv_id AS parent_conv_id")
     named = join_per_key(nodes, parents, ["parent"], "left")
     ends = visits.where("is_last").select("conv_id", "node")
     return PrefixTrie(named.select(*nodes.columns, "parent_conv_id"), ends)
@@ -120,8 +121,8 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
 def _visits(turns: DataFrame, conversations: DataFrame | None, tokens: str) -> DataFrame:
     """One row for each node on each conversation's path, the root included.
 
-    A prefix's digest is the XOR of a hash of each of its turns and that turn's depth. Unlike a chain
-    of hashes, this can be worked out for the blocks of a very long conversation side by side.
+    A prefix's digest is the XOR of a hash of each of its turns and that turn's depth. Unlike a
+    chain of hashes, this can be worked out for the blocks of a very long conversation side by side.
     """
     said = "coalesce(role, ''), coalesce(text, '')"
     hashed = store(
@@ -179,9 +180,8 @@ def _claims(visits: DataFrame) -> DataFrame:
 
 def _count_shard(turns_per_segment: int, visits: pa.Table, claims: pa.Table) -> pa.Table:
     """One shard's share of the counts of each node that it visits."""
-    conv_ids, depths, tokens, later_tokens, is_last = (
-        visits[name].to_numpy() for name in ("conv_id", "depth", "tokens", "later_tokens", "is_last")
-    )
+    names = "conv_id", "depth", "tokens", "later_tokens", "is_last"
+    conv_ids, depths, tokens, later_tokens, is_last = (visits[name].to_numpy() for name in names)
     claims = claims.take(pc.index_in(visits["conv_id"], claims["conv_id"].combine_chunks()))
     own_depths = claims["own_depth"].fill_null(np.iinfo(np.int64).max).to_numpy()
     own_tokens = claims["own_tokens"].fill_null(0).to_numpy()

@@ -62,14 +62,14 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per row: ``doc_id``, the text statistics, ``base_failed``, ``distance`` and if it is ``kept``.
+    """Per row: ``doc_id``, the text statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``distance`` is null if a fixed rule failed, or if there are too few documents to compare with.
 
     A null or empty text has no words and fails. Texts of any length are counted whole, and are not
-    shuffled. A null ``lang`` or ``source`` is a value of its own, and a null ``doc_id`` is passed on.
-    A repeated row counts again and gets the same verdict, as do all rows with tied statistics in one
-    language and source. Other columns are ignored, and an empty table gives an empty one.
+    shuffled. A null ``lang`` or ``source`` is a value of its own, and a null ``doc_id`` is passed
+    on. A repeated row counts again and gets the same verdict, as do all rows with tied statistics
+    in one language and source. Other columns are ignored, and an empty table gives an empty one.
     """
     counted = with_text_columns(
         docs.selectExpr("doc_id", "text", "string(lang) AS lang", "string(source) AS source"),

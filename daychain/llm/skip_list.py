@@ -14,7 +14,7 @@ _LINKS_IN_TOP_LANE = 8
 
 
 class Lane(NamedTuple):
-    """For each link: the ``units`` and ``chars`` it spans, and where it starts in the lane below."""
+    """For each link: the ``units`` and ``chars`` it spans, and its start in the lane below."""
 
     units: np.ndarray
     chars: np.ndarray

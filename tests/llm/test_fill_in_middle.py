@@ -66,11 +66,12 @@ def test_rates_and_sentinels_can_be_chosen(spark):
     sentinels = Sentinels("<|pre'|>", "<|suf\\|>", "<|mid{}|>")
     infilling = Infilling(percent=100, spm_percent=100, seed=5, sentinels=sentinels)
     rows = fill_in_middle(texts_table(spark, ["a<P>b"] * 50), infilling)
-    for form, output, restored in rows.selectExpr("form", "output", restored_text(sentinels)).collect():
+    results = rows.selectExpr("form", "output", restored_text(sentinels)).collect()
+    for form, output, restored in results:
         assert (form, restored) == ("spm", "a<P>b") and output.startswith(sentinels.suffix)
 
 
-@pytest.mark.parametrize("marks", [("|a|", "<S>", "<M>"), ("<P>", "<P>", "<M>"), ("", "<S>", "<M>")])
+@pytest.mark.parametrize("marks", [("|a|",), ("<P>", "<P>"), ("",), ("<P>", ">S]")])
 def test_sentinels_that_could_be_misread_are_refused(marks):
     with pytest.raises(ValueError, match="mistaken"):
         Sentinels(*marks)

@@ -14,7 +14,8 @@ from tests.support.comparison import assert_same_rows
 from tests.support.failures import failing_once
 
 TURNS = "conv_id long, turn long, role string, text string"
-FIGURES = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+PLACE = ["conv_id", "depth", "parent_conv_id"]
+COUNTS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 
 
 def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
@@ -37,7 +38,7 @@ def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
 
 
 def figures(trie) -> list:
-    return with_end_digests(trie).select(*FIGURES, "ends_sha256").collect()
+    return with_end_digests(trie).select(*PLACE, *COUNTS, "ends_sha256").collect()
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 31, 32, 33, 50_000])

@@ -62,8 +62,8 @@ def exhaustive_estimate(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def estimates_of(spark, groups: dict[str, np.ndarray], partitions: int = 3) -> dict:
     rows = [(n, name, *p) for name, points in groups.items() for n, p in enumerate(points.tolist())]
     points = spark.createDataFrame(rows, "id long, stratum string, x0 double, x1 double")
-    fitted = {}
-    for row in robust_estimates(points.repartition(partitions), Concentration((FLOOR,) * 2)).collect():
+    fitted, concentration = {}, Concentration((FLOOR, FLOOR))
+    for row in robust_estimates(points.repartition(partitions), concentration).collect():
         whitening = np.reshape(row.whitening, (2, 2))
         fitted[row.stratum] = np.array(row.center), np.linalg.inv(whitening.T @ whitening)
     return fitted
@@ -94,9 +94,11 @@ def test_estimates_ignore_a_masking_cluster_and_the_partitioning(spark):
 
     def contaminated(clean: int, odd: int) -> np.ndarray:
         cluster = rng.normal([4, -4], 0.1, (odd, 2))
-        return np.rint(np.vstack([rng.multivariate_normal([0, 0], SHAPE, clean), cluster]) * 1024) / 1024
+        points = np.vstack([rng.multivariate_normal([0, 0], SHAPE, clean), cluster])
+        return np.rint(points * 1024) / 1024
 
-    groups = {"large": contaminated(8000, 2000)} | {f"small{n}": contaminated(12, 4) for n in range(5)}
+    groups = {"large": contaminated(8000, 2000)}
+    groups |= {f"small{n}": contaminated(12, 4) for n in range(5)}
     fitted, again = estimates_of(spark, groups), estimates_of(spark, groups, partitions=7)
     for name, (center, scatter) in fitted.items():
         expected = ([0, 0], SHAPE) if name == "large" else exhaustive_estimate(groups[name])
