@@ -30,8 +30,8 @@ class Selection:
     """A ``rule`` of your own that keeps any number of reports from each group.
 
     It sees a group's rows in ``order``, with their payloads and with the ``derived`` columns, which
-    are named expressions over the parsed payload. For ``combinable``, which shares a hot group among
-    many tasks, see :func:`daychain.operators.groups.select_per_group`.
+    are named expressions over the parsed payload. For ``combinable``, which shares a hot group
+    among many tasks, see :func:`daychain.operators.groups.select_per_group`.
 
     ``for_hot_groups`` is the same rule as a function of a DataFrame, its group keys and ``order``.
     If given, it takes the groups that are too large for one task. A combinable rule needs it only
