@@ -3,25 +3,40 @@
 Content has many characters per tag and few links; menus and teasers have the opposite. Every node
 gets a link-adjusted density, and the node whose children's densities have the greatest sum is the
 heart of the article (Sun, Song and Liao, "DOM based content extraction via text density", 2011).
-The lowest density on the path from there to the body is the threshold for further parts.
+The lowest density on the path from there to the body sets the threshold for further parts.
+
+The whole body is measured. A label such as ``<aside>`` or ``class="comments"`` only discounts a
+node's score, so an article is found even inside a wrapper with a misleading name.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, takewhile
+from itertools import groupby, pairwise
 from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daychain.llm.batches import Columns, with_text_columns
-from daychain.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, TEXT, Node, parse_body
+from daychain.llm.html_tree import ARTICLES, BLOCKS, CONTAINERS, HEADINGS, TEXT, Node, parse_body
 
 # Within the article, several links that make up this share of a thin block are a list of links.
 _LINK_LIST_SHARE = 0.7
 _TITLE_FAVOUR = 8
+_FURNITURE_DISCOUNT = 1 / 64
+# On a page that is all article, half of its parts are thinner than the body.
+_THRESHOLD_SLACK = 0.5
+
+# A further part has a paragraph of this many characters, or as much bare text as the second number,
+# and at least a share of the heart's density. Notices and captions are dense, but short.
+_PARAGRAPH_CHARS, _BARE_TEXT_CHARS = 40, 160
+_SHARE_OF_HEART = 0.2
+# Without prose of its own, a node with this many containers is a thread or a list of teasers.
+_POSTS_IN_A_THREAD = 3
+_POSTS = CONTAINERS | {"li"}
+_TEXT_BLOCKS = BLOCKS - CONTAINERS - {"tr"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -40,17 +55,18 @@ def main_text(html: str) -> str:
     """The article in one page."""
     body = parse_body(html)
     measures = measure(body)
-    heart = _densest_container(body, measures)
-    threshold = min(measures[node].density for node in heart.path_up())
-    parts = _article_parts(body, heart, measures, threshold)
-    runs = groupby(_text_runs(body, parts, measures, threshold), attrgetter("block"))
+    article = _Article(_densest_container(body, measures), measures)
+    runs = groupby(article.text_runs(), attrgetter("block"))
     blocks = (" ".join("".join(run.text for run in block).split()) for _, block in runs)
     return "\n\n".join(filter(None, blocks))
 
 
 @dataclass(slots=True)
 class Measure:
-    """What lies below a node, its composite density, and the sum of its children's densities."""
+    """What lies below a node, its composite density, and the sum of its children's densities.
+
+    ``trust`` is what labels on it or above it leave of its score, and ``place`` is its page order.
+    """
 
     chars: int = 0
     link_chars: int = 0
@@ -58,6 +74,8 @@ class Measure:
     link_tags: int = 0
     density: float = 0.0
     density_sum: float = 0.0
+    trust: float = 1.0
+    place: int = 0
 
 
 def measure(body: Node) -> dict[Node, Measure]:
@@ -76,8 +94,10 @@ def measure(body: Node) -> dict[Node, Measure]:
 
     page_link_share = measures[body].link_chars / max(measures[body].chars, 1)
     measures[body].density = _composite_density(measures[body], page_link_share)
-    for node in nodes[1:]:
+    for place, node in enumerate(nodes[1:], start=1):
         own, above = measures[node], measures[node.parent]
+        own.place = place
+        own.trust = above.trust * (_FURNITURE_DISCOUNT if node.is_furniture else 1)
         if above.link_chars == above.chars:
             own.link_chars = own.chars
         own.density = _composite_density(own, page_link_share)
@@ -101,74 +121,143 @@ def _composite_density(node: Measure, page_link_share: float) -> float:
 
 
 def _densest_container(body: Node, measures: dict[Node, Measure]) -> Node:
-    """The node with the greatest density sum, widened to the article or container around it.
+    """The nearest container around the node with the greatest density sum, after discounts.
 
-    A thread of unlabelled comments can outweigh a short article, so the part that holds the title
-    is favoured.
+    A thread of unlabelled comments can outweigh a short article, and so can the notices around it,
+    so a container that holds both the title and a paragraph is favoured.
     """
-    titles = (node for node in body.subtree() if node.tag == "h1" and not measures[node].link_chars)
-    titled = {title.parent for title in titles} - {body}
+    titled = {node.parent for node in body.subtree() if _is_title(node, measures)} - {body}
 
     def merit(node: Node) -> float:
+        labelled = sum(measures[child].density for child in node.children if child.is_furniture)
+        score = measures[node].density_sum - (1 - _FURNITURE_DISCOUNT) * labelled
         has_prose = node in titled and any(child.tag == "p" for child in node.children)
-        return measures[node].density_sum * (_TITLE_FAVOUR if has_prose else 1)
-
-    densest = max(body.subtree(), key=merit)
-    containers = [node for node in densest.path_up() if node.tag in CONTAINERS]
-    return next((node for node in containers if node.tag == "article"), containers[0])
-
-
-def _article_parts(
-    body: Node, heart: Node, measures: dict[Node, Measure], threshold: float
-) -> set[Node]:
-    """The heart, the dense parts that are marked up like it, and the title that precedes them.
-
-    Adverts often split an article into several such parts. They are sought from the body down,
-    along nodes that reach the threshold; beside the heart, a thin one counts too.
-    """
-
-    def is_like_heart(node: Node) -> bool:
-        is_telling = heart.style_class or heart.tag == "section"
-        return bool(is_telling) and (node.tag, node.style_class) == (heart.tag, heart.style_class)
-
-    parts, waiting = {heart}, [body]
-    while waiting:
-        for child in waiting.pop().children:
-            is_dense = measures[child].density >= threshold
-            if is_like_heart(child) and (is_dense or child.parent is heart.parent):
-                parts.add(child)
-            elif is_dense and child is not heart:
-                waiting.append(child)
-
-    if not any(node.tag == "h1" for part in parts for node in part.subtree()):
-        before = takewhile(lambda node: node not in parts, body.subtree())
-        titles = [node for node in before if node.tag == "h1" and not measures[node].link_chars]
-        parts.update(titles[-1:])
-    return parts
-
-
-def _text_runs(
-    body: Node, parts: set[Node], measures: dict[Node, Measure], threshold: float
-) -> Iterator[Node]:
-    """The text within ``parts`` in page order, without lists of links."""
-    waiting = [(body, False)]
-    while waiting:
-        node, inside = waiting.pop()
-        inside = inside or node in parts
-        if inside and node.tag == TEXT:
-            yield node
-        elif not (inside and _is_link_list(node, measures[node], threshold)):
-            waiting.extend((child, inside) for child in reversed(node.children))
-
-
-def _is_link_list(node: Node, measured: Measure, threshold: float) -> bool:
-    return (
-        node.tag in BLOCKS
-        and node.tag not in HEADINGS
-        and measured.link_tags > 1
-        and measured.link_chars >= _LINK_LIST_SHARE * measured.chars
-        and measured.density <= threshold
-    )
+        return score * measures[node].trust * (_TITLE_FAVOUR if has_prose else 1)
+
+    densest = max((node for node in body.subtree() if node.tag != TEXT), key=merit)
+    return next(node for node in densest.path_up() if node.tag in CONTAINERS)
+
+
+def _is_title(node: Node, measures: dict[Node, Measure]) -> bool:
+    return node.tag == "h1" and not measures[node].link_chars
+
+
+class _Article:
+    """The heart of a page, and what the threshold on its path admits beside it."""
+
+    def __init__(self, heart: Node, measures: dict[Node, Measure]):
+        self._heart, self._measures = heart, measures
+        self._path = list(heart.path_up())
+        self._on_path = set(self._path)
+        self._threshold = _THRESHOLD_SLACK * min(measures[node].density for node in self._path)
+
+    def text_runs(self) -> Iterator[Node]:
+        """The text of the article in page order."""
+        parts = self._parts()
+        waiting = [(self._path[-1], False)]
+        while waiting:
+            node, inside = waiting.pop()
+            inside = inside or node in parts
+            if inside and node.tag == TEXT:
+                yield node
+            elif not (self._is_ruled_out(node) or inside and self._is_link_list(node)):
+                waiting.extend((child, inside) for child in reversed(node.children))
+
+    def _parts(self) -> set[Node]:
+        """The heart, its title, the dense parts that follow the title, and the text among them."""
+        title = self._title()
+        first_place = 0 if title is None else self._measures[title].place
+        parts, among = {self._heart, title} - {None}, []
+        around_title = set() if title is None else set(title.path_up())
+        for below, above in pairwise(self._path):
+            if below.tag in ARTICLES:
+                break
+            beside = [
+                node
+                for node in above.children
+                if node is not below
+                and (self._measures[node].place >= first_place or node in around_title)
+            ]
+            dense = list(self._dense_parts(beside))
+            among += filter(_is_running_text, beside)
+            joins_title = above in around_title and below not in around_title and above.parent
+            if dense or joins_title or above.tag == "article":
+                parts.update(dense, among)
+                among = []
+        return parts
+
+    def _title(self) -> Node | None:
+        """The first title in the heart, or else the last one before it."""
+        within = (node for node in self._kept_nodes(self._heart) if _is_title(node, self._measures))
+        before = [
+            node
+            for node in self._kept_nodes(self._path[-1])
+            if _is_title(node, self._measures)
+            and self._measures[node].place < self._measures[self._heart].place
+        ]
+        return next(within, before[-1] if before else None)
+
+    def _kept_nodes(self, top: Node) -> Iterator[Node]:
+        waiting = [top]
+        while waiting:
+            if not self._is_ruled_out(node := waiting.pop()):
+                yield node
+                waiting.extend(reversed(node.children))
+
+    def _dense_parts(self, tops: list[Node]) -> Iterator[Node]:
+        """The nodes with prose that can be reached from ``tops`` without passing a thin one.
+
+        Adverts often split an article into parts that are marked up alike. Right beside the heart,
+        even a thin one of those counts.
+        """
+        heart, waiting = self._heart, list(tops)
+        least = max(self._threshold, _SHARE_OF_HEART * self._measures[heart].density)
+        while waiting:
+            node = waiting.pop()
+            density = self._measures[node].density
+            is_alike = (node.tag, node.style_class) == (heart.tag, heart.style_class)
+            is_alike &= bool(heart.style_class) or heart.tag == "section"
+            if is_alike and (density >= self._threshold or node.parent is heart.parent):
+                yield node
+            elif density < self._threshold or self._is_ruled_out(node):
+                continue
+            elif self._has_prose(node):
+                if density >= least:
+                    yield node
+            elif sum(child.tag in _POSTS for child in node.children) < _POSTS_IN_A_THREAD:
+                waiting.extend(node.children)
+
+    def _has_prose(self, node: Node) -> bool:
+        def plain_chars(part: Node) -> int:
+            return self._measures[part].chars - self._measures[part].link_chars
+
+        paragraphs = (part for part in (node, *node.children) if part.tag == "p")
+        bare = sum(plain_chars(child) for child in node.children if child.tag not in BLOCKS)
+        longest = max(map(plain_chars, paragraphs), default=0)
+        return longest >= _PARAGRAPH_CHARS or bare >= _BARE_TEXT_CHARS
+
+    def _is_ruled_out(self, node: Node) -> bool:
+        """Whether a label leaves too little of a node's density; around the heart it is void."""
+        if not node.is_furniture or node in self._on_path:
+            return False
+        least = max(self._measures[self._heart].density, _BARE_TEXT_CHARS)
+        return self._measures[node].density * _FURNITURE_DISCOUNT <= least
+
+    def _is_link_list(self, node: Node) -> bool:
+        measured = self._measures[node]
+        return (
+            node.tag in BLOCKS
+            and node.tag not in HEADINGS
+            and measured.link_tags > 1
+            and measured.link_chars >= _LINK_LIST_SHARE * measured.chars
+            and measured.density <= self._threshold
+        )
+
+
+def _is_running_text(node: Node) -> bool:
+    """Whether a node is, or directly holds, a paragraph, heading, list, quotation or the like."""
+    blocks = node.children if node.tag in CONTAINERS else [node]
+    return any(block.tag in _TEXT_BLOCKS for block in blocks)
 
 
 def _extract(pages: pa.Array) -> Columns:

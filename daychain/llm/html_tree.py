@@ -1,8 +1,8 @@
-"""A forgiving DOM of a web page, without the parts that its markup declares to be no content."""
+"""A forgiving DOM of a web page, with what its markup says about the purpose of each part."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -15,6 +15,7 @@ def _names(text: str) -> frozenset[str]:
 
 # Element names from the HTML standard, by how they shape the text.
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+ARTICLES = _names("article main")
 CONTAINERS = _names("article aside body center details div footer form header main nav section td")
 BLOCKS = CONTAINERS | HEADINGS | _names(
     "address blockquote caption dd dialog dl dt fieldset figcaption figure hgroup hr legend li "
@@ -46,6 +47,8 @@ _FURNITURE_WORDS = _names(
     "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget"
 )
+# First words of class names that tell what an element has or is about, and not what it is.
+_MODIFIER_WORDS = _names("category has no tag topic with without")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits; such a reference is as invalid as that to zero.
@@ -54,7 +57,10 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """An element, or a run of text within the ``block`` of that number."""
+    """An element, or a run of text within the ``block`` of that number.
+
+    An element ``is_furniture`` if its tag, role, class or id labels it as lying around articles.
+    """
 
     tag: str
     parent: "Node | None" = None
@@ -81,11 +87,11 @@ class Node:
 
 
 def parse_body(html: str) -> Node:
-    """The body of a page, without scripts, hidden elements and labelled page furniture."""
+    """The body of a page, without scripts and hidden elements."""
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("&#0", html))
     builder.close()
-    _remove_furniture(builder.body)
+    _lift_article_headings(builder.body)
     return builder.body
 
 
@@ -96,7 +102,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.body = Node("body")
         self._open = [self.body]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._block = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,14 +121,14 @@ class _TreeBuilder(HTMLParser):
         if not _is_invisible(tag, attributes):
             node.parent.children.append(node)
         if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(node)
-            self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        remaining = self._open_tags[tag] - 1
-        while 0 <= remaining < self._open_tags[tag]:
+        depth = self._innermost([tag])
+        while 0 < depth < len(self._open):
             closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            self._depths[closed].pop()
             self._block += closed in BLOCKS
 
     def handle_data(self, data: str) -> None:
@@ -139,11 +145,13 @@ class _TreeBuilder(HTMLParser):
             super().close()
 
     def _end_sibling(self, siblings: frozenset[str], limits: frozenset[str]) -> None:
-        if any(self._open_tags[tag] for tag in siblings):
-            tags = (node.tag for node in reversed(self._open))
-            nearest = next(tag for tag in tags if tag in siblings or tag in limits)
-            if nearest in siblings:
-                self.handle_endtag(nearest)
+        depth = self._innermost(siblings)
+        if depth and depth > self._innermost(limits):
+            self.handle_endtag(self._open[depth].tag)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of ``tags``; 0 if there is none."""
+        return max((depths[-1] for depths in map(self._depths.get, tags) if depths), default=0)
 
 
 def _is_invisible(tag: str, attributes: dict[str, str]) -> bool:
@@ -160,45 +168,26 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
         return True
     if not attributes or tag not in BLOCKS or tag in HEADINGS:
         return False
-    words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-
-
-def _remove_furniture(body: Node) -> None:
-    """Cut out the furniture, except where a label only describes a wrapper of the content.
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return any(
+        _FURNITURE_WORDS.intersection(words) and words[0] not in _MODIFIER_WORDS
+        for words in spelled
+    )
 
-    Sites put whole pages in a ``form`` or in ``<div class="with-sidebar">``. A wrapper is known by
-    holding ``main``, or the title together with most of the page's text. The ``header`` of an
-    article keeps its headings.
-    """
-    nodes = list(body.subtree())
-    chars, has_title, has_main = Counter(), set(), set()
-    for node in reversed(nodes):
-        chars[node] += len(node.text.strip())
-        chars[node.parent] += chars[node]
-        if node.tag == "h1" or node in has_title:
-            has_title.add(node.parent)
-        if node.tag == "main" or node in has_main:
-            has_main.update((node, node.parent))
-
-    def is_content(node: Node) -> bool:
-        if not node.is_furniture or node in has_main:
-            return True
-        return node in has_title and 2 * chars[node] > chars[body]
 
+def _lift_article_headings(body: Node) -> None:
+    """Put the headings of an article's ``header`` in its place; bylines and buttons go."""
     in_article = set()
     for node in body.subtree():
-        if node.tag in ("article", "main") or node.parent in in_article:
+        if node.tag in ARTICLES or node.parent in in_article:
             in_article.add(node)
-        kept = []
-        for child in node.children:
-            if is_content(child):
-                kept.append(child)
-            elif node in in_article and (child.tag == "header" or child in has_title):
-                kept.extend(_outermost_headings(child))
-        for child in kept:
-            child.parent = node
-        node.children = kept
+            lifted = []
+            for child in node.children:
+                lifted.extend(_outermost_headings(child) if child.tag == "header" else [child])
+            for child in lifted:
+                child.parent = node
+            node.children = lifted
 
 
 def _outermost_headings(top: Node) -> Iterator[Node]:

@@ -1,14 +1,17 @@
 """Main text of made-up pages, and of the sample pages."""
 
 import html
+import math
 import re
+import time
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from daychain.llm import queries
-from daychain.llm.html_extraction import extract_main_text, main_text
+from daychain.llm.html_extraction import extract_main_text, main_text, measure
+from daychain.llm.html_tree import TEXT, parse_body
 from tests.llm.support import sample_rows
 
 STORY = [f"Paragraph {n} tells of the river and the mill by it. " * 4 + "End." for n in range(4)]
@@ -18,6 +21,7 @@ REMARKS = "".join(
     f'<div><span><a href="/u">reader</a></span><p>Remark {n}: I knew that mill well.</p></div>'
     for n in range(5)
 )
+LEAD, REST = f"<p>{STORY[0]}</p>", BODY.partition("</p>")[2]
 NINE_TIMES = "\n\n".join(["first tie"] * 9)
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title"
@@ -40,6 +44,49 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == "\n\n".join(["Title", *STORY])
 
 
+@pytest.mark.parametrize("surroundings", ["{}", f"{LINKS}{{}}<div>Imprint</div>"])
+@pytest.mark.parametrize(
+    "article",
+    [
+        f'<main><article class="post tag-cookies"><h2>Title</h2>{BODY}</article></main>',
+        f'<div class="content with-sidebar"><article><h2>Title</h2>{BODY}</article></div>',
+        f'<div class="sidebar-left"><div><h2>Title</h2>{BODY}</div></div>',
+        f'<h1>Title</h1><article class="post has-comments">{BODY}</article>',
+        f'<h1>Title</h1><article class="comments-open">{BODY}</article>',
+        f"<main><div><h1>Title</h1>{LEAD}</div><div>{REST}</div></main>",
+        f"<main><h2>Title</h2><div>{LEAD}</div><div>Buy a boat!</div><div>{REST}</div></main>",
+        f'<h1>Title</h1><div class="lead">{STORY[0]}</div><div class="body">{REST}</div>',
+        f'<div><h1>Title</h1><div class="lead">{LEAD}</div><div class="body">{REST}</div></div>',
+    ],
+    ids=range(9),
+)
+def test_neither_misleading_names_nor_split_containers_lose_text(article, surroundings):
+    assert main_text(surroundings.format(article)) == "\n\n".join(["Title", *STORY])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_densities_equal_a_plain_recursion(layout):
+    def totals(node, in_link: bool) -> list[int]:
+        """Characters, those in links, tags and link tags below a node."""
+        sums = [len(node.text.strip()), len(node.text.strip()) * in_link, 0, 0]
+        for child in node.children:
+            own = 0, 0, child.tag != TEXT, child.tag == "a"
+            sums = list(map(sum, zip(sums, own, totals(child, in_link or child.tag == "a"))))
+        return sums
+
+    def density(node) -> float:
+        chars, linked, tags, links = totals(node, any(up.tag == "a" for up in node.path_up()))
+        weight = chars * linked / max(chars - linked, 1) + chars * page[1] / page[0]
+        ratio = max(chars, 1) / max(linked, 1) * max(tags, 1) / max(links, 1)
+        return chars / max(tags, 1) * math.log(ratio, max(math.log(weight + math.e), math.e))
+
+    body = parse_body(LAYOUTS[layout])
+    page = totals(body, False)
+    for node, measured in measure(body).items():
+        assert measured.density == pytest.approx(density(node))
+        assert measured.density_sum == pytest.approx(sum(map(density, node.children)))
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -67,6 +114,15 @@ def test_a_very_long_and_deep_page_is_read_whole():
     assert main_text(page) == "\n\n".join(["word"] * 20_000)
 
 
+def test_unclosed_tags_take_linear_time():
+    def seconds(depth: int) -> float:
+        started = time.process_time()
+        main_text("<li><ul>" + "<span>" * depth + "<li>x</li>" * depth)
+        return time.process_time() - started
+
+    assert seconds(16_000) < 24 * seconds(2_000)
+
+
 @given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *"<&#x1 "])))
 def test_no_jumble_of_tags_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
@@ -80,11 +136,19 @@ def test_odd_rows_and_clashing_columns(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def article_of(page: dict) -> str:
+    article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
+    return "\n\n".join(filter(None, blocks))
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
-    expected = {}
-    for page in sample_rows(sample_dir, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
-        text = "\n\n".join(filter(None, blocks))
-        expected[page["page_id"]] = (page["url"], text, len(text))
+    pages = sample_rows(sample_dir, "pages")
+    expected = {p["page_id"]: (p["url"], article_of(p), len(article_of(p))) for p in pages}
     assert {row[0]: row[1:] for row in queries.page_texts(spark, sample_dir).collect()} == expected
+
+
+def test_density_alone_finds_the_articles_of_the_sample_pages(sample_dir):
+    for page in sample_rows(sample_dir, "pages"):
+        unlabelled = re.sub(r"<(/?)(nav|article|footer|div)\b[^>]*>", r"<\1div>", page["html"])
+        assert main_text(unlabelled) == article_of(page)
