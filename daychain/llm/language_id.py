@@ -2,8 +2,8 @@
 
 Character n-grams are hashed into a table of embeddings, a text is the mean of its n-grams' rows,
 and a softmax over a linear map of that mean names the language (Joulin et al., "Bag of tricks for
-efficient text classification", 2017). The model is trained by stochastic gradient descent on a
-bounded sample; every text is then judged whole, where it lies.
+efficient text classification", 2017). The model is trained by stochastic gradient descent on the
+whole texts of a bounded number of documents; every text is then judged whole, where it lies.
 
 Part of the sample is held back for calibration. It sets the temperature that turns the softmax into
 a probability of being right, and the share of familiar n-grams that a known language has at least.
@@ -15,7 +15,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 6_000
 MAX_LANGUAGES = 1_000
 
-# Each sampled document gives one excerpt of each length, from anywhere in its text.
-_EXCERPT_CHARS = (12, 24, 48, 96, 320)
+# A sampled text is cut into one example of each short length, and all the rest into long ones.
+_SHORT_PIECE_CHARS = (12, 24, 48, 96, 320)
+_LONG_PIECE_CHARS = 4096
 _CALIBRATION_SHARE = 0.15
 
 _LONGEST_NGRAM = 4
@@ -94,21 +95,22 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_docs`` distinct documents.
 
-    Languages get equal parts of the sample, so that rare ones are learnt too. Rows without a label
-    or without a letter are not used. If none is left, the model calls every text undetermined.
+    Their texts are fetched and learnt whole, so lower the bound if documents are huge. Languages
+    get equal parts of the sample, so that rare ones are learnt too. Rows without a label or without
+    a letter are not used. If none is left, the model calls every text undetermined.
     """
     sample = _sample(labelled, sample_docs, seed)
     languages = tuple(sorted({row.lang for row in sample}))
     if not languages:
         return LanguageModel((), np.zeros((1, 1 << _BUCKET_BITS), np.float32), np.zeros((1, 0)))
 
-    training, calibration = [], []
+    training, calibration, rng = [], [], np.random.default_rng(seed)
     for label, language in enumerate(languages):
-        docs = [row.excerpts for row in sample if row.lang == language]
+        docs = [cut_into_pieces(row.text, rng) for row in sample if row.lang == language]
         held_back = int(_CALIBRATION_SHARE * len(docs))
-        calibration += [(text, label) for excerpts in docs[:held_back] for text in excerpts]
-        training += [(text, label) for excerpts in docs[held_back:] for text in excerpts]
-    model = _descend(languages, training, np.random.default_rng(seed))
+        calibration += [(text, label) for pieces in docs[:held_back] for text in pieces]
+        training += [(text, label) for pieces in docs[held_back:] for text in pieces]
+    model = _descend(languages, training, rng)
     return _calibrate(model, calibration) if calibration else model
 
 
@@ -130,8 +132,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     return with_text_columns(docs, "text", judge, schema)
 
 
+def cut_into_pieces(text: str, rng: np.random.Generator) -> list[str]:
+    """All of ``text`` as examples; the short ones, which teach doubt, begin at a random place."""
+    first = int(rng.integers(max(len(text) - sum(_SHORT_PIECE_CHARS), 0) + 1))
+    short = list(accumulate(_SHORT_PIECE_CHARS, initial=first))
+    before = range(0, first, _LONG_PIECE_CHARS)
+    after = range(short[-1], len(text), _LONG_PIECE_CHARS)
+    cuts = sorted({min(cut, len(text)) for cut in (*before, *short, *after, len(text))})
+    return [text[start:end] for start, end in pairwise(cuts)]
+
+
 def _sample(labelled: DataFrame, sample_docs: int, seed: int) -> list:
-    """Rows of ``lang`` and ``excerpts``, in an order that depends only on the texts."""
+    """Rows of ``lang`` and ``text``, in an order that depends only on the texts."""
     usable = labelled.selectExpr("string(lang) AS lang", "text").where(
         r"lang IS NOT NULL AND text RLIKE '\\p{L}'"
     )
@@ -142,12 +154,9 @@ def _sample(labelled: DataFrame, sample_docs: int, seed: int) -> list:
         return []
     quota = sample_docs / len(counts)
     rate = F.create_map(*(F.lit(value) for lang, n in counts for value in (lang, quota / n)))
-    start = f"1 + int({uniform_draw(seed, 'draw', 'n')} * greatest(length(text) - n + 1, 1))"
-    excerpts = f"transform(array{_EXCERPT_CHARS}, n -> substring(text, {start}, n))"
     return (
         usable.withColumn("draw", F.expr(uniform_draw(seed, "text")) / rate[F.col("lang")])
         .where("draw < 1")
-        .selectExpr("draw", "lang", f"array_distinct({excerpts}) AS excerpts")
         .distinct()
         .orderBy("draw", "lang")
         .limit(sample_docs)
@@ -163,35 +172,47 @@ def _descend(
     Embeddings start at zero, so an n-gram that training never meets speaks for no language. Each
     layer's rate is divided by the squared size of the other, or the two could drive each other up.
     """
-    embeddings = np.zeros((_DIMENSIONS, 1 << _BUCKET_BITS), np.float32)
+    embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     output = rng.normal(0, _DIMENSIONS**-0.5, (len(languages), _DIMENSIONS))
     familiar = np.zeros((1, 1 << _BUCKET_BITS), np.float32)
     epochs = math.ceil(_STEPS * _BATCH / len(examples))
     order = np.concatenate([rng.permutation(len(examples)) for _ in range(epochs)])
     for start in range(0, len(order), _BATCH):
         texts, labels = zip(*(examples[index] for index in order[start : start + _BATCH]))
-        features = list(_ngrams(texts))
-        sizes = np.maximum(sum(counts for _, counts in features), 1)
-        hidden = sum(_sum_columns(embeddings, *feature) for feature in features) / sizes
+        buckets, shares = _bucket_shares(texts)
+        hidden = (shares @ embeddings[buckets]).T
         errors = _softmax(output @ hidden)
         errors[labels, np.arange(len(labels))] -= 1
 
         decay = 1 - start / len(order)
         embedding_rate = decay * _EMBEDDING_RATE / max(np.linalg.norm(output, 2) ** 2, 1)
         output_rate = decay * _OUTPUT_RATE / max(np.square(hidden).sum(), _BATCH)
-        steps = (-embedding_rate * output.T @ errors / sizes).astype(np.float32)
+        steps = (-embedding_rate * output.T @ errors).astype(np.float32)
         output -= output_rate * errors @ hidden.T
-        for buckets, counts in features:
-            familiar[0, buckets] = 1
-            for dimension, step in zip(embeddings, steps.repeat(counts, axis=1)):
-                np.add.at(dimension, buckets, step)
+        embeddings[buckets] += (steps @ shares).T
+        familiar[0, buckets] = 1
 
     # Only as many directions as there are languages reach the logits; the others need no summing.
     basis, triangle = np.linalg.qr(output.T)
-    table = np.vstack([basis.T.astype(np.float32) @ embeddings, familiar])
+    table = np.vstack([basis.T.astype(np.float32) @ embeddings.T, familiar])
     return LanguageModel(languages, table, triangle.T)
 
 
+def _bucket_shares(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that any of the texts has, and each one's share of each text's n-grams."""
+    parts, counts = zip(*_ngrams(texts))
+    ngrams = np.concatenate(parts)
+    owners = np.tile(np.arange(len(texts)), len(counts)).repeat(np.concatenate(counts))
+    is_used, columns = np.zeros(1 << _BUCKET_BITS, bool), np.empty(1 << _BUCKET_BITS, np.int32)
+    is_used[ngrams] = True
+    buckets = np.flatnonzero(is_used)
+    columns[buckets] = np.arange(len(buckets))
+    shares = np.zeros((len(texts), len(buckets)), np.float32)
+    weights = (1 / np.maximum(sum(counts), 1)).astype(np.float32)
+    np.add.at(shares.ravel(), owners * len(buckets) + columns[ngrams], weights[owners])
+    return buckets, shares
+
+
 def _calibrate(model: LanguageModel, examples: Sequence[tuple[str, int]]) -> LanguageModel:
     """Choose the temperature with the best likelihood, and the floor of familiarity."""
     texts, labels = zip(*examples)
@@ -201,7 +222,7 @@ def _calibrate(model: LanguageModel, examples: Sequence[tuple[str, int]]) -> Lan
         chances = _softmax(logits * candidate.inverse_temperature(ngrams))
         return -np.log(chances[labels, np.arange(len(labels))] + 1e-12).mean()
 
-    # Half of what all but the strangest excerpts reach leaves room for names and loanwords.
+    # Half of what all but the strangest pieces reach leaves room for names and loanwords.
     floor = float(np.quantile(np.where(ngrams > 0, familiarity, 1), 0.05)) / 2
     model = replace(model, longest=max(int(ngrams.max()), 1), min_familiarity=floor)
     grid = product(np.geomspace(0.25, 8, 21), np.linspace(0, 0.5, 6))

@@ -1,12 +1,14 @@
 """Language identification on held-out documents. The languages built here are made up."""
 
 import random
+import re
+import zlib
 
 import numpy as np
 import pytest
 
 from daychain.llm import language_id, queries
-from daychain.llm.language_id import identify_languages, train_language_model
+from daychain.llm.language_id import cut_into_pieces, identify_languages, train_language_model
 from tests.llm.support import prose, sample_rows, texts_table
 
 LETTERS = {"aa": "aabcdeefgh", "bb": "abbcddefgh", "ru": "абвгдежзик"}
@@ -56,6 +58,29 @@ def test_a_long_text_is_judged_whole_and_alike_in_any_company(model, monkeypatch
         assert one[..., 0] == pytest.approx(among_others[..., 2], rel=1e-3)
 
 
+def test_scores_equal_a_plain_pass_over_the_ngrams(model):
+    def bucket(ngram: str) -> int:
+        value = 1
+        for char in ngram:
+            value = (value ^ value >> 15 ^ ord(char)) * 0x9E3779B1 % 2**32
+        return value >> 14
+
+    text = "Abc, de 12 fgh-a жз bead"
+    words = [f"\0{word}\0" for word in re.findall(r"[^\W\d]+", text.lower())]
+    ngrams = [w[at : at + n] for w in words for n in (1, 2, 3, 4) for at in range(len(w) - n + 1)]
+    buckets = [bucket(ngram) for ngram in ngrams if ngram != "\0"]
+    logits = model.output @ model.table[:-1, buckets].mean(axis=1)
+    powers = np.exp(logits * model.inverse_temperature(len(buckets)))
+    assert model.judge([text], 0.5)["score"][0] == pytest.approx(max(powers) / sum(powers), 1e-4)
+
+
+@pytest.mark.parametrize("length", [1, 12, 499, 500, 501, 30_000])
+def test_the_examples_of_a_text_are_all_of_it(length):
+    text = text_in(random.Random(4), "aa", length)[:length]
+    pieces = cut_into_pieces(text, np.random.default_rng(0))
+    assert "".join(pieces) == text and all(pieces)
+
+
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
     assert np.array_equal(train_language_model(labelled.repartition(7), 2400).table, model.table)
 
@@ -85,4 +110,5 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in sample_rows(sample_dir, "documents")}
     rows = queries.document_languages(spark, sample_dir).collect()
     assert len(rows) == len(truth) and np.mean([row.rejected for row in rows]) < 0.01
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98
