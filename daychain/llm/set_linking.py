@@ -7,7 +7,9 @@ A crowded bucket is never expanded into its pairs, and yet loses no link:
 2. Members of crowded buckets go through an exact prefix filter (Xiao et al., "Efficient similarity
    joins for near duplicate detection", 2008), on only those shingles that occur in several
    components. Each is first compared with only the best holder of each shingle in its prefix.
-3. Pairs that are still in two components, and that the filter cannot rule out, are compared.
+3. Pairs that are still in two components, and that the filter cannot rule out, must pass a bound on
+   their difference from two small bitmaps (Sandes, Teodoro and Melo, "Bitmap filter", 2020). It is
+   part of the join, so the many pairs that share only a template are never stored or compared.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from daychain.operators.prefilter import possibly_among
 from daychain.operators.skew import join_per_key
 
 _FIRST_TRIES = 2
+_PARITY_WORDS = 8
 
 
 def rank_candidates(collisions: DataFrame) -> DataFrame:
@@ -58,7 +61,9 @@ def link_sets(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     components = _grow(components, promising, sets, min_percent)
     if not count:
         return components
-    remaining = _with_all_holders(store(_with_root(prefixes, components, "id")), min_percent)
+    parities = _parities(possibly_among(sets, prefixes.select("id")))
+    prefixes = store(_with_root(prefixes, components, "id").join(parities, "id"))
+    remaining = _with_all_holders(prefixes, min_percent)
     return _grow(components, remaining, sets, min_percent)
 
 
@@ -103,23 +108,38 @@ def _prefixes(members: DataFrame, min_percent: int) -> DataFrame:
     """The shingles of each set that could be the rarest it shares with a similar, foreign set.
 
     ``rest`` counts the set's shingles from that one on, rarest first, and so bounds the overlap.
+    Shingles with the same holders, such as those of one passage, stand together and count as one.
     """
     held = members.selectExpr(
         "id", "root", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     shared = (
         held.groupBy("shingle")
-        .agg(F.expr("count(*) AS holders"), F.expr("min(root) != max(root) AS is_shared"))
+        .agg(
+            F.expr("count(*) AS holders"),
+            F.expr("bit_xor(xxhash64(id)) AS passage"),
+            F.expr("min(root) != max(root) AS is_shared"),
+        )
         .where("is_shared")
     )
-    rest = "row_number() OVER (PARTITION BY id ORDER BY holders DESC, shingle)"
+    rest = "count(*) OVER (PARTITION BY id ORDER BY holders DESC, passage)"
     return (
         join_per_key(held, shared, ["shingle"])
-        .selectExpr("id", "size", "shingle", f"{rest} AS rest")
+        .selectExpr("id", "size", "passage AS shingle", f"{rest} AS rest")
         .where(f"100L * rest >= {min_percent}L * size")
+        .distinct()
     )
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """Per set, a bitmap in which each of its shingles has flipped one bit."""
+    place = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS})"
+    bit = "shiftleft(1L, int(shingle & 63))"
+    flips = (f"bit_xor(IF({place} = {word}, {bit}, 0))" for word in range(_PARITY_WORDS))
+    held = sets.selectExpr("id", "explode(shingles) AS shingle")
+    return held.groupBy("id").agg(F.expr(f"array({', '.join(flips)}) AS parity"))
+
+
 def _holders(prefixes: DataFrame, min_percent: int) -> DataFrame:
     """The shorter prefix that suffices for the smaller set of a pair, here called ``other``."""
     shorter = prefixes.where(f"{100 + min_percent}L * rest >= {2 * min_percent}L * size")
@@ -144,12 +164,15 @@ def _with_all_holders(prefixes: DataFrame, min_percent: int) -> DataFrame:
     holders = _holders(prefixes, min_percent).selectExpr("*", "other.root AS other_root")
     best_case = "struct(min(other.size) AS size, max(other.rest) AS rest) AS other"
     is_possible = f"root != other_root AND other.size <= size AND {_may_link(min_percent)}"
+    # Every bit in which two bitmaps differ takes a shingle that only one of the sets has.
+    apart = " + ".join(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_WORDS))
+    is_close = f"{100 + min_percent}L * ({apart}) <= {100 - min_percent}L * (size + other.size)"
     return (
         prefixes.join(holders.groupBy("shingle", "other_root").agg(F.expr(best_case)), "shingle")
         .where(is_possible)
         .drop("other")
         .join(holders, ["shingle", "other_root"])
-        .where(is_possible)
+        .where(f"{is_possible} AND {is_close}")
         .selectExpr("id AS node", "other.id AS target")
     )
 

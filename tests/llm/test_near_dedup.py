@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from daychain.llm import queries
+from daychain.llm import queries, set_linking
 from daychain.llm.near_dedup import drop_near_duplicates, near_duplicates
 from daychain.llm.set_linking import link_sets, rank_candidates
 from daychain.session import settings
@@ -18,6 +19,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support.failures import failing_once
+from tests.support.graphs import smallest_reachable
 
 
 def expected_groups(texts: dict[int, str | None], width: int) -> list[tuple]:
@@ -55,6 +57,31 @@ def test_members_of_a_crowd_are_linked_exactly_even_without_any_candidate(spark)
     assert {key: roots.get(key, key) for key in sets} == similar_components(sets)
 
 
+def test_forms_with_one_template_are_linked_exactly_and_seldom_compared(spark, monkeypatch):
+    rng = random.Random(2)
+    template, values = prose(rng, 150), prose(rng, 200)
+    choices = np.random.default_rng(2).integers(0, 20, (4000, 10))
+    texts = []
+    for chosen in choices:
+        template[7::15] = [values[20 * field + value] for field, value in enumerate(chosen)]
+        texts.append(" ".join(template))
+    # Each field that differs costs four of 147 shingles, so six of the ten must agree.
+    agreeing = sum((field[:, None] == field).astype(np.int8) for field in choices.T)
+    roots = smallest_reachable(np.argwhere(agreeing >= 6).tolist())
+
+    compared, confirmed = [], set_linking._confirmed
+
+    def count_and_confirm(pairs, *arguments):
+        compared.append(pairs.count())
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(set_linking, "_confirmed", count_and_confirm)
+    found = near_duplicates(texts_table(spark, texts), shingle_words=4)
+    assert dict(found.select("doc_id", "component_id").collect()) == roots
+    assert len(set(roots.values())) < len(texts)
+    assert sum(compared) < 0.02 * len(texts) ** 2 / 2, compared
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rng = random.Random(1)
     long_text, nine = prose(rng, 60_000), prose(rng, 9)
