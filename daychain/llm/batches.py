@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,10 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 # Arrays with an entry per character stay in the processor's cache at this size.
 PORTION_BYTES = 256 * 1024
 
+# Each batch is held several times outside the JVM's heap. Spark's own bound on it is 64 MiB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
 
 def map_texts(
     rows: DataFrame,
@@ -26,7 +30,7 @@ def map_texts(
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Turn each portion of ``rows``, measured by its ``text``, into any number of new rows."""
-    expose_library(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
@@ -34,6 +38,7 @@ def map_texts(
         for batch in batches:
             for portion in portions(batch["text"], portion_bytes):
                 yield pa.RecordBatch.from_pydict(compute(batch[portion]), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, result)
 
@@ -49,7 +54,7 @@ def with_text_columns(
 
     They replace any columns of the same names. Only the text goes to Python, with null as empty.
     """
-    expose_library(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
@@ -58,6 +63,7 @@ def with_text_columns(
             for portion in portions(texts, portion_bytes):
                 columns = compute(texts[portion].fill_null(""))
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # Spark would run a deterministic function again for any filter on its result.
     computed = F.arrow_udf(apply, result).asNondeterministic()(source)
@@ -66,6 +72,13 @@ def with_text_columns(
     return rows.withColumn(holder, computed).withColumns(fields).drop(holder)
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Let workers import the library, and send them small batches unless the session has a size."""
+    expose_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def unused_name(rows: DataFrame, stem: str = "_work") -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

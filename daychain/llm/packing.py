@@ -4,8 +4,9 @@ A sequence is filled greedily with the longest pieces that fit. If a gap remains
 is exchanged for the two unpacked ones that fill the widened gap most tightly (Friesen and Langston,
 "Analysis of a compound bin packing algorithm", 1991).
 
-Pieces are dealt at random into shards that are packed independently. Each shard has the length
-distribution of the whole corpus, so sharding costs about one sequence per shard.
+Pieces are dealt into shards that are packed independently, at random or as stretches of a mixed
+training stream. Each shard has the length distribution of the whole corpus, so sharding costs about
+one sequence per shard and epoch. Only lengths are packed; the ids meet their places in the JVM.
 """
 
 import math
@@ -15,11 +16,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from daychain.functions.ordering import uniform_draw
 from daychain.llm.batches import Columns, enumerate_groups, map_texts
 from daychain.llm.storage import store_counting
 from daychain.llm.tokenizing import PORTION_BYTES, encoder_for
@@ -30,30 +30,39 @@ PIECES_PER_SHARD = 8192
 
 _ID_TYPE = np.dtype("<u4")
 _PIECE_KEYS = ("doc_id", "piece", "length")
-_TYPICAL_BYTES_PER_TOKEN = 3
+_STREAM_COLUMNS = ("epoch", "position")
+_SEQUENCE_BITS = 32
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """:func:`token_pieces` and :func:`pack_pieces` in one go, without storing the ids between."""
-    piece_bytes = capacity * _TYPICAL_BYTES_PER_TOKEN
-    estimate = f"count(*) + coalesce(sum(octet_length(text) DIV {piece_bytes}), 0)"
-    pieces = token_pieces(docs, tokenizer_path, capacity)
-    return pack_pieces(pieces, capacity, about=docs.selectExpr(estimate).first()[0])
+    """:func:`token_pieces` and :func:`pack_pieces` in one go."""
+    return pack_pieces(token_pieces(docs, tokenizer_path, capacity), capacity)
+
+
+def pack_stream(mixed: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """As :func:`pack_documents`, keeping the ``epoch`` and ``position`` that mixing gave a row."""
+    pieces = token_pieces(mixed, tokenizer_path, capacity, carry=_STREAM_COLUMNS)
+    return pack_pieces(pieces, capacity, in_stream_order=True)
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and cut it only if it is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` among the document's ids, its ``length``,
     and the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id
     alone, a null ``doc_id`` is passed on, and a repeated row gives its pieces again. Other columns
-    are ignored.
+    are ignored, except those named in ``carry``.
     """
     cut = partial(_cut_into_pieces, tokenizer_path, capacity, end_id)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    schema = "doc_id long, piece int, start long, length long, ids binary"
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", *carry)
+    carried = "".join(f", {name} {kind}" for name, kind in texts.dtypes[2:])
+    schema = f"doc_id long, piece int, start long, length long, ids binary{carried}"
     return map_texts(texts, cut, schema, PORTION_BYTES)
 
 
@@ -61,7 +70,7 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int = CAPACITY,
     pieces_per_shard: int = PIECES_PER_SHARD,
-    about: int | None = None,
+    in_stream_order: bool = False,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, which leaves no gaps from 0 on.
 
@@ -70,32 +79,37 @@ def pack_pieces(
     are taken in the order of their ids, and an empty table gives an empty one. The result does not
     depend on how the input is partitioned.
 
-    Unless told ``about`` how many pieces there are, this stores them first in order to count them.
+    With ``in_stream_order`` the pieces also have an ``epoch`` and a ``position`` from 0 to 1; null
+    counts as 0. Sequence ids then rise with the earliest position in each sequence. Pieces of two
+    epochs never share a sequence, so that no model can copy a text from its own repeat.
     """
     expose_library(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    if about is None:
-        pieces, about = store_counting(pieces)
-    shards = max(1, math.ceil(about / pieces_per_shard))
-    dealt = pieces.selectExpr(
-        "struct(*) AS row", f"pmod(xxhash64({', '.join(_PIECE_KEYS)}), {shards}) AS shard"
-    )
-    schema = dealt.select("row").schema.add("sequence_id", LongType()).add("offset", LongType())
+    rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row")
+    # Once stored, these numbers tell even repeated rows apart, and no retry can change them.
+    rows, count = store_counting(rows.withColumn("number", F.monotonically_increasing_id()))
+    shards = max(1, math.ceil(count / pieces_per_shard))
+    keys = [f"row.{name}" for name in _PIECE_KEYS]
+    if in_stream_order:
+        epoch, position = (f"coalesce(row.{name}, 0)" for name in _STREAM_COLUMNS)
+    else:
+        epoch, position = "0", "0D"
+    shard = f"bigint({position if in_stream_order else uniform_draw(0, *keys)} * {shards}) AS shard"
+    sizes = rows.selectExpr("number", *keys, f"{epoch} AS epoch", f"{position} AS position", shard)
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        keys = pa.table({name: pc.struct_field(shard["row"], name) for name in _PIECE_KEYS})
-        order = pc.sort_indices(keys, [(name, "ascending") for name in _PIECE_KEYS]).to_numpy()
-        placed = _place(keys["length"].take(order).to_pylist(), capacity)
-        sequences, offsets = placed[:, order.argsort()]
-        sequence_ids = sequences * shards + shard["shard"][0].as_py()
-        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
+    def pack(shard: pa.Table) -> pa.Table:
+        return _pack_shard(shard, capacity)
 
-    packed = dealt.groupBy("shard").applyInArrow(pack_shard, schema)
-    return packed.select("row.*", "sequence_id", "offset")
+    places = sizes.groupBy("shard").applyInArrow(pack, "number long, sequence_id long, offset long")
+    return rows.join(places.hint("shuffle_hash"), "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` for an attention mask."""
+    """Each sequence's ``ids``, with the ``doc_ids`` and ``offsets`` for an attention mask.
+
+    ``packed`` comes from :func:`pack_pieces`, so no sequence is longer than its capacity and no two
+    offsets tie. A null ``doc_id`` is listed as null, a repeated document has a place for each copy,
+    other columns are ignored, and an empty table gives an empty one.
+    """
     in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces")
     return (
         packed.groupBy("sequence_id")
@@ -187,15 +201,19 @@ def _highest_bit(bits: int, limit: int) -> int:
     return max(0, (bits & ((2 << limit) - 1)).bit_length() - 1)
 
 
-def _place(lengths: Sequence[int], capacity: int) -> np.ndarray:
-    """A column per item: the number of its bin, and its offset there."""
-    places = np.empty((2, len(lengths)), np.int64)
-    for sequence, contents in enumerate(best_two_fit(lengths, capacity)):
-        offset = 0
-        for item in contents:
-            places[:, item] = sequence, offset
-            offset += lengths[item]
-    return places
+def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
+    """The place of each ``number``; sequences are counted in the order of their first pieces."""
+    shard = shard.sort_by([(name, "ascending") for name in ("position", *_PIECE_KEYS, "epoch")])
+    lengths, epochs = shard["length"].to_numpy(), shard["epoch"].to_numpy()
+    firsts, offsets = np.empty((2, len(shard)), np.int64)
+    for epoch in np.unique(epochs):
+        members = np.flatnonzero(epochs == epoch)
+        for contents in best_two_fit(lengths[members].tolist(), capacity):
+            items = members[contents]
+            firsts[items], offsets[items] = items.min(), lengths[items].cumsum() - lengths[items]
+    _, sequences = np.unique(firsts, return_inverse=True)
+    sequence_ids = (shard["shard"][0].as_py() << _SEQUENCE_BITS) + sequences
+    return pa.table({"number": shard["number"], "sequence_id": sequence_ids, "offset": offsets})
 
 
 def _cut_into_pieces(path: str, capacity: int, end_id: int, docs: pa.RecordBatch) -> Columns:
@@ -206,7 +224,7 @@ def _cut_into_pieces(path: str, capacity: int, end_id: int, docs: pa.RecordBatch
     cuts = np.append(bounds[rows] + pieces * capacity, len(ids))
     buffers = [None, pa.py_buffer(cuts * _ID_TYPE.itemsize), pa.py_buffer(ids)]
     return {
-        "doc_id": docs["doc_id"].take(rows),
+        **{name: docs[name].take(rows) for name in docs.schema.names if name != "text"},
         "piece": pieces,
         "start": pieces * capacity,
         "length": np.diff(cuts),

@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 from daychain.llm.batches import as_lists, bounds_of, utf8_bytes
 
 # Large portions keep down the cost of looking the remembered words up again.
-PORTION_BYTES = 3 * 1024 * 1024
+PORTION_BYTES = 2 * 1024 * 1024
 
-_MEMORY_BYTES = 48 * 1024 * 1024
+_MEMORY_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 128
 _BYTES_PER_STEP = 64 * 1024
 

@@ -1,7 +1,7 @@
 """The corpus pipeline from end to end. The documents and the credential are made up."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -57,9 +57,11 @@ def test_only_the_secret_is_masked(stages):
 def test_mixing_shifts_the_weight_and_keeps_rows_as_they_are(stages):
     before, after = (Counter(r.source for r in stages[s]) for s in ("secret_scan", "source_mixing"))
     assert after["web"] < before["web"] and after["books"] > before["books"]
-    assert set(stages["source_mixing"]) <= set(stages["secret_scan"])
-    assert stages["source_mixing"][0].asDict().keys() == stages["input"][0].asDict().keys()
-    assert {row[5:] for row in stages["source_mixing"]} == {(1, 2, 3, 4)}
+    given = [name for name in stages["input"][0].asDict() if name != "epoch"]
+    assert list(stages["source_mixing"][0].asDict()) == [*given, "epoch", "position"]
+    unmixed = {tuple(row[name] for name in given) for row in stages["secret_scan"]}
+    assert {row[:-2] for row in stages["source_mixing"]} <= unmixed
+    assert {row[5:-2] for row in stages["source_mixing"]} == {(1, 2, 4)}
 
 
 def test_every_mixed_row_is_packed(stages):
@@ -67,6 +69,27 @@ def test_every_mixed_row_is_packed(stages):
     assert first_pieces == Counter(row.doc_id for row in stages["source_mixing"])
 
 
+def test_sequences_follow_the_mixed_order_and_hold_no_piece_twice(stages):
+    rows = stages["packing"]
+    # Document 6 is in the input twice.
+    distinct = [row for row in rows if row.doc_id != 6]
+    assert max(row.epoch for row in rows) > 0
+    assert len({(row.doc_id, row.epoch, row.piece) for row in distinct}) == len(distinct)
+    assert len({(row.sequence_id, row.doc_id, row.piece) for row in distinct}) == len(distinct)
+    positions = defaultdict(list)
+    for row in rows:
+        positions[row.sequence_id].append(row.position)
+    earliest = [min(positions[sequence]) for sequence in sorted(positions)]
+    assert earliest == sorted(earliest)
+
+
+def test_documents_without_labels_are_passed_on_and_can_be_packed_unmixed(spark):
+    docs = spark.createDataFrame([(n, "some words", None, "web", 10) for n in range(3)], DOCUMENTS)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == docs.collect()
+    packed = corpus_pipeline.pack_sequences(spark, docs.selectExpr("*", "'x' AS position"), "")
+    assert [row.offset for row in sorted(packed.collect())] == [0, 3, 6]
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(table_path(str(tmp_path), "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
