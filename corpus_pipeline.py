@@ -1,30 +1,40 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given. The cases of null, empty, long and repeated rows
-are those of each stage's operator in :mod:`daychain.llm`.
+the last return the columns that they were given, to which mixing adds each row's place in the
+training stream. The cases of null, empty, long and repeated rows are those of each stage's operator
+in :mod:`daychain.llm`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daychain.functions.quoting import identifier
 from daychain.llm.language_id import identify_languages, train_language_model
 from daychain.llm.mixing import mix_sources
 from daychain.llm.near_dedup import drop_near_duplicates, near_duplicates
-from daychain.llm.packing import pack_documents
+from daychain.llm.packing import pack_documents, pack_stream
 from daychain.llm.queries import PACKING_VOCABULARY
 from daychain.llm.secret_scan import redact_secrets, scan_secrets
 from daychain.llm.storage import store
 from daychain.llm.tokenizing import tokenizer_file
 from daychain.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is rejected, and fill in a missing ``lang``.
 
-    The model is learnt from the labels of ``docs``. Null texts and those without a letter go.
+    The model is learnt from the labels of ``docs``. Null texts and those without a letter go. If no
+    row has a label to learn from, nothing can be judged, and all rows are passed on with a warning.
     """
-    judged = identify_languages(_set_aside(docs, "text", "lang"), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        log.warning("no document has both a language and a letter, so none is rejected")
+        return docs
+    judged = identify_languages(_set_aside(docs, "text", "lang"), model)
     return _restored(judged.where("NOT rejected"), lang="coalesce(lang, lang_pred)")
 
 
@@ -41,13 +51,23 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat documents of the small ones, to the same total size."""
-    return _restored(mix_sources(_set_aside(docs, "doc_id", "text", "source")))
+    """Thin out the large sources and repeat documents of the small ones, to the same total size.
+
+    ``epoch`` tells the repeats apart and ``position`` orders the stream; they replace any columns
+    of those names.
+    """
+    mixed = mix_sources(_set_aside(docs.drop("epoch", "position"), "doc_id", "text", "source"))
+    return mixed.select("original.*", "epoch", "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every piece of every row, with its place in a sequence of 2048."""
-    return pack_documents(docs, tokenizer_file(PACKING_VOCABULARY))
+    """The token ``ids`` of every piece of every row, with its place in a sequence of 2048.
+
+    Sequences follow the order that mixing gave the rows, and none holds a document and its repeat.
+    Rows that were not mixed are packed in random order.
+    """
+    is_mixed = {("epoch", "int"), ("position", "double")} <= set(docs.dtypes)
+    return (pack_stream if is_mixed else pack_documents)(docs, tokenizer_file(PACKING_VOCABULARY))
 
 
 STAGES = [
