@@ -125,7 +125,9 @@ def test_clients_that_forget_their_days_are_linked(spark):
     uploads = [upload for client in range(400) for upload in uploads_of(client, rng)]
     odd_rows = [*uploads[:9], ("broken", "{"), ("none", None)]
     reports = frame(spark, schemas.REPORTS, uploads + odd_rows)
-    links = [(a.split("/"), b.split("/")) for a, b, _ in link_reports(reports).collect()]
+    found = link_reports(reports).collect()
+    assert set(found) == set(link_reports(reports.repartition(3)).collect())
+    links = [(a.split("/"), b.split("/")) for a, b, _ in found]
     right = [(a, b) for a, b in links if a[0] == b[0]]
     assert len(right) >= 0.95 * len(links)
     hidden_steps = 3 * 400 // 5
