@@ -5,9 +5,17 @@ from datetime import date
 
 import pytest
 
-from daychain.queries import activity, duplicates, lineage, orphans, warehouse
+from daychain.queries import (
+    activity,
+    duplicates,
+    fingerprints,
+    lineage,
+    orphans,
+    payloads,
+    warehouse,
+)
 from tests.support.awkward_tables import write_tables
-from tests.support.builders import day, desktop_report, lineage_row
+from tests.support.builders import day, day_row, desktop_report, lineage_row
 from tests.support.comparison import assert_same_rows
 
 
@@ -47,6 +55,20 @@ REPORTS = [
     ("r4", json.dumps(desktop_report({"2013-12-20": day(5)}))),
     ("r5", "{"),
 ]
+READABLE = ["r1", "r2", "r3", "r4"]
+
+# Three reports hold day k1, two of them also k2, and one report has two days to itself.
+DAYS = [
+    day_row("new", "k1", "2014-03-05", os="BSD", country=None),
+    *(day_row("old", checksum) for checksum in ("k1", "k2")),
+    *(day_row("twin", checksum, country="FR") for checksum in ("k1", "k2")),
+    *(day_row("alone", checksum, None) for checksum in ("k3", "k4")),
+]
+ADDON_ATTRIBUTES = [
+    *(("zeta", "name", "zeta"), ("zeta", "userDisabled", "false"), ("zeta", "version", "1.0")),
+    *(("älpha", "name", "älpha"), ("älpha", "scope", "4"), ("älpha", "version", None)),
+]
+APPLICATION = "27.0", "release", "Linux", "x86_64", "0012", "0013"
 
 EXPECTED = {
     warehouse.hardware_profile: [("Linux", "x86", 7, 3.0, 5, 3000, 9000)],
@@ -99,14 +121,55 @@ EXPECTED = {
         ("removed", "removed", "removed", 1),
         ("skipped", "skipped", "skipped", 1),
     ],
+    duplicates.dedup_keep_frontier: [
+        ("A" * 40, "a3", 20140120, 3),
+        ("A" * 40, "a4", 20140130, 2),
+        ("X" * 40, "x1", 20140201, 1),
+    ],
+    fingerprints.shared_days: [
+        *(("k1", name, 3) for name in ("new", "old", "twin")),
+        *(("k2", name, 2) for name in ("old", "twin")),
+    ],
+    fingerprints.unlinked_reports: [("alone", 2, None)],
+    fingerprints.best_report_per_fingerprint: [
+        ("k1", 6, "new", "2014-03-05", 1, 10),
+        ("k2", 4, "old", "2014-03-01", 1, 10),
+        *((checksum, 2, "alone", None, 1, 10) for checksum in ("k3", "k4")),
+    ],
+    fingerprints.fingerprint_group_histogram: [(1, 2, 0, 2), (2, 1, 1, 2), (3, 1, 3, 3)],
+    fingerprints.hot_fingerprints: [
+        ("k1", 1, 3, 2, 1, 2),
+        ("k2", 2, 2, 1, 1, 2),
+        ("k3", 3, 1, 1, 1, 1),
+        ("k4", 4, 1, 1, 1, 1),
+    ],
+    orphans.superseded_days: [("k1", "old", "new"), ("k1", "twin", "new"), ("k2", "twin", "old")],
+    orphans.orphan_rate_by_platform: [("UA", "UA", "BSD", 1, 0, 0), (*["UA"] * 3, 3, 2, 2 / 3)],
+    payloads.addon_attributes: [(name, *row) for name in READABLE for row in ADDON_ATTRIBUTES],
+    payloads.report_environment: [
+        (name, 2, *APPLICATION, 4, 8192, "x86-64", 16133, 0, 90, -1, 700, -1) for name in READABLE
+    ],
+    payloads.encode_report_dates: [
+        ("lastPingDate", "2014-01-02", "ok", 20140102, 4),
+        ("thisPingDate", "2014-02-19", "ok", 20140219, 2),
+        ("thisPingDate", "2014-03-04", "ok", 20140304, 2),
+        ("day", "2013-12-20", "ok", 20131220, 1),
+        ("day", "2014-02-17", "ok", 20140217, 3),
+        ("day", "2014-02-18", "ok", 20140218, 3),
+        ("day", "2014-03-03", "ok", 20140303, 1),
+    ],
+    warehouse.addon_installs: [
+        (row["id"], "27", "beta", addon["name"]) for row in WIDE * 2 for addon in row["addons"]
+    ],
 }
 
 
 @pytest.fixture(scope="module")
 def tiny_dir(tmp_path_factory) -> str:
-    """The tables with every row twice, as repeated rows must count once."""
+    """The tables with every row twice, to show which queries count repeated rows."""
     folder = tmp_path_factory.mktemp("tiny")
     tables = {"archive_wide": WIDE, "archive_lineage": LINEAGE, "raw_reports": REPORTS}
+    tables["archive_days"] = DAYS
     write_tables(folder, {name: rows * 2 for name, rows in tables.items()})
     return str(folder)
 
@@ -125,3 +188,15 @@ def test_merged_histories_take_each_day_from_the_most_complete_copy(spark, tiny_
         ("2014-02-18", "r3", day(2, 3, crashes=1), 3, 2),
         ("2014-03-03", "r3", day(4), 1, 1),
     ]
+
+
+def test_each_head_comes_with_its_own_payload(spark, tiny_dir):
+    heads = lineage.fetch_head_payloads(spark, tiny_dir).drop("checksum")
+    assert_same_rows(heads.collect(), [(*REPORTS[2], 3), (*REPORTS[3], 1)])
+
+
+def test_a_trial_slice_may_end_between_two_copies(spark, tmp_path):
+    ids = ["a", *[f"w{n:04d}" for n in range(3000)] * 2]
+    write_tables(tmp_path, {"archive_wide": [wide_row(name, 1, 1) for name in reversed(ids)]})
+    trial = warehouse.limit_trial_rows(spark, str(tmp_path)).collect()
+    assert sorted(row.id for row in trial) == sorted(ids)[:5000]
