@@ -1,8 +1,8 @@
 """Remove long passages that occur earlier in the corpus, by paragraph MinHash banding.
 
-A paragraph is a line of at least ``min_words`` words. Paragraphs that collide in a band of their
-MinHash signatures are confirmed by exact Jaccard similarity and gathered into components, of which
-only the first paragraph stays.
+A paragraph is a line of at least ``min_words`` words, or a run of shorter lines that just reaches
+as many. Paragraphs that collide in a band of their MinHash signatures are confirmed by exact
+Jaccard similarity and gathered into components, of which only the first paragraph stays.
 
 A quotation rarely fills a paragraph, and then its paragraph resembles no other. So every stretch of
 ``min_words`` words is also taken as a sliding paragraph. Its band is a single MinHash over shingles
@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from daychain.llm.batches import (
     Columns,
     as_lists,
+    bounds_of,
     enumerate_groups,
     map_texts,
     rows_as_lists,
@@ -200,10 +201,44 @@ def _places_except_first(places: DataFrame, condition: str) -> DataFrame:
     )
 
 
+def paragraph_ranges(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each paragraph, and the one after its last.
+
+    A run of short lines may begin at any of them, so that copies agree on it whatever precedes
+    them. But two runs that share most of their words would pass for near copies of each other. Of
+    those, the one whose first line has the smaller hash is taken, which again all copies agree on.
+    """
+    bounds = words.line_bounds
+    lines = np.flatnonzero(bounds + min_words <= bounds[-1])
+    beyond = bounds.searchsorted(bounds[lines] + min_words)
+    long_so_far = bounds_of(np.diff(bounds) >= min_words)
+    starts, ends = bounds[lines], bounds[beyond]
+    is_paragraph = (beyond == lines + 1) | (long_so_far[beyond] == long_so_far[lines])
+    is_paragraph &= ends <= words.text_bounds[words.text_bounds.searchsorted(starts, "right")]
+    lines, starts, ends = lines[is_paragraph], starts[is_paragraph], ends[is_paragraph]
+
+    is_taken = _without_rivals(starts, ends, hash_runs(words.hashes, starts, bounds[lines + 1]))
+    return starts[is_taken], ends[is_taken]
+
+
+def _without_rivals(starts: np.ndarray, ends: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+    """Take ascending ranges by priority, unless one taken already shares over half of the two."""
+    earlier, gaps = enumerate_groups(starts.searchsorted(ends) - np.arange(len(starts)) - 1)
+    later = earlier + gaps + 1
+    are_rivals = 2 * (ends[earlier] - starts[later]) > ends[later] - starts[earlier]
+    rivals = np.stack([earlier, later])[:, are_rivals]
+    stronger, weaker = np.where(np.less_equal(*priorities[rivals]), rivals, rivals[::-1])
+    is_taken = np.ones(len(starts), bool)
+    by_priority = np.lexsort((stronger, priorities[stronger]))
+    for winner, loser in zip(stronger[by_priority].tolist(), weaker[by_priority].tolist()):
+        if is_taken[winner]:
+            is_taken[loser] = False
+    return is_taken
+
+
 def _sign_paragraphs(passages: Passages, docs: pa.RecordBatch) -> Columns:
     words = hash_words(docs["text"])
-    is_long = np.diff(words.line_bounds) >= passages.min_words
-    starts, ends = words.line_bounds[:-1][is_long], words.line_bounds[1:][is_long]
+    starts, ends = paragraph_ranges(words, passages.min_words)
     owners = words.text_bounds.searchsorted(starts, "right") - 1
     shingles, bounds = shingle_sets(words.hashes, starts, ends, passages.shingle_words)
     bands, rows = passages.banding
