@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
+from functools import reduce
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from daychain.llm import queries
 from daychain.llm.mixing import Mixture, mix_sources, source_weights
@@ -17,6 +19,11 @@ def weights_for(spark, mixture: Mixture, sizes=SIZES) -> dict:
     return {row.source: row for row in source_weights(sources, mixture).collect()}
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64``, in which each value's hash seeds that of the next."""
+    return reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42)
+
+
 def entropy(weights) -> float:
     return -sum(weight * math.log2(weight) for weight in weights)
 
@@ -64,10 +71,12 @@ def test_budgets_are_met_by_whole_epochs_and_one_partial_epoch(spark):
 
 def test_a_partial_epoch_is_exactly_the_leading_blocks_of_the_permutation(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "'web' AS source", "id % 7 * 10 AS size")
-    whole = mix_sources(docs, tokens="size").where("epoch = 0").collect()
-    blocks = Counter()
-    for row in whole:
-        blocks[row.position] += row.size
+    positions, blocks = {}, Counter()
+    for doc_id in range(2000):
+        block = spark_hash(bytes(8), doc_id.to_bytes(8, "little")) % Mixture.blocks
+        turn = spark_hash(bytes(8), b"=web", bytes(4), block.to_bytes(8, "little"))
+        positions[doc_id] = (turn >> 11) / 2**53
+        blocks[positions[doc_id]] += doc_id % 7 * 10
 
     budget, read, leading = round(0.37 * blocks.total()), 0, set()
     for position, tokens in sorted(blocks.items()):
@@ -76,7 +85,7 @@ def test_a_partial_epoch_is_exactly_the_leading_blocks_of_the_permutation(spark)
         read += tokens
 
     part = mix_sources(docs, Mixture(budget=0.37), tokens="size").collect()
-    expected = [row.doc_id for row in whole if row.position in leading]
+    expected = [doc_id for doc_id, position in positions.items() if position in leading]
     assert sorted(row.doc_id for row in part) == sorted(expected)
 
 
