@@ -8,12 +8,16 @@ doubling size, until a whole step no longer improves the result. A crowd must no
 end the search: equal vectors are ranked once, and those with the same leading pivots, such as near
 copies, are all reranked but count as one towards a step.
 
-The index is cut into shards by hash and the queries into blocks, and a task searches one shard for
-one block. So no popular pivot or crowd of copies makes a task larger.
+The index is cut into shards by hash, so no popular pivot or crowd of copies makes a task larger. A
+task holds one shard while the queries stream past it. Only if that leaves tasks idle is each shard
+copied, and the queries shared out among the copies in blocks.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +37,7 @@ from daychain.llm.vectors import (
     spread_out,
 )
 from daychain.operators.groups import top_per_group
+from daychain.operators.skew import shuffle_tasks
 from daychain.workers import expose_library
 
 PIVOTS = 1024
@@ -89,18 +94,17 @@ def search(
     """
     described = _with_nearest(_usable(queries), index.pivots, index.pivots_per_vector)
     asked, count = store_counting(described)
-    blocks = max(1, math.ceil(count / queries_per_block))
+    idle_tasks_per_shard = shuffle_tasks(queries.sparkSession) // index.shards
+    blocks = max(1, min(math.ceil(count / queries_per_block), idle_tasks_per_shard))
     per_shard = asked.withColumn("block", _dealt(blocks)).withColumn("shard", _every(index.shards))
     per_block = index.entries.withColumn("block", _every(blocks))
-    shape = index.pivots.shape
-
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_shard(block, shard, shape, k), _FOUND).combine_chunks()
-
+    columns = f"shard * {blocks} + block AS tile", "vec_id", "embedding", "nearest"
     found = (
-        per_shard.groupBy("shard", "block")
-        .cogroup(per_block.groupBy("shard", "block"))
-        .applyInArrow(search_tile, from_arrow_schema(_FOUND))
+        per_block.selectExpr(*columns, "false AS is_query")
+        .union(per_shard.selectExpr(*columns, "true"))
+        .repartitionById(index.shards * blocks, "tile")
+        .sortWithinPartitions("tile", "is_query", "vec_id")
+        .mapInArrow(partial(_search_tiles, index.pivots.shape, k), from_arrow_schema(_FOUND))
     )
     nearest = top_per_group(found, ["query_id"], ["-score", "vec_id"], k, position_as="rank")
     return nearest.select("query_id", "rank", "vec_id", "score")
@@ -154,29 +158,54 @@ class _Copies:
         return ids[top], scores[top]
 
 
-def _search_shard(
-    queries: pa.Table, shard: pa.Table, pivot_shape: tuple[int, int], k: int
+def _search_tiles(
+    pivot_shape: tuple[int, int], k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if not len(queries) or not len(shard):
-        return
-    pivots, width = pivot_shape
-    shard = shard.sort_by("vec_id")
-    vectors = as_matrix(shard["embedding"], width)
-    copies = _Copies(shard["vec_id"].to_numpy(), vectors)
-    vectors, lists = vectors[copies.first_rows], _pivot_lists(shard)[copies.first_rows]
-    files, lengths = InvertedFiles(lists, pivots), np.linalg.norm(vectors, axis=1)
-    _, crowds = np.unique(lists[:, :_LEADING_PIVOTS], axis=0, return_inverse=True)
-    weights = 1 / np.bincount(crowds)[crowds]
-    asked = queries["vec_id"].to_numpy(), as_matrix(queries["embedding"], width)
-    for query_id, query, nearest in zip(*asked, _pivot_lists(queries)):
-        # The footrule sees only directions. The root of the closeness roughly follows the cosine,
-        # so with the vector's length it stands in for the inner product.
-        closeness = 1 - files.footrule_distances(nearest) / files.greatest_distance
-        order = _roughly_descending(lengths * np.sqrt(closeness + _LEAST_CLOSENESS))
-        leaders = copies.leaders(query_id)
-        steps = _steps(order[leaders[order] != query_id], weights, k)
-        ids, scores = copies.best_ids(*_rerank(steps, leaders, vectors, query, k), query_id, k)
-        yield pa.record_batch([np.full(len(ids), query_id), ids, scores], schema=_FOUND)
+    """Search a partition in which each tile's vectors, by id, come before its queries."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            kinds = 2 * batch["tile"].to_numpy() + np.asarray(batch["is_query"])
+            firsts = np.flatnonzero(np.diff(kinds, prepend=-1))
+            for start, end in pairwise([*firsts, len(batch)]):
+                yield kinds[start], batch[start:end]
+
+    held_tile = shard = None
+    for kind, run in groupby(runs(), itemgetter(0)):
+        (tile, are_queries), parts = divmod(kind, 2), map(itemgetter(1), run)
+        if not are_queries:
+            held_tile, shard = tile, _Shard(pa.Table.from_batches(parts), *pivot_shape)
+        elif tile == held_tile:
+            yield from (pa.concat_batches(shard.search(pa.table(part), k)) for part in parts)
+
+
+class _Shard:
+    """The inverted files and distinct vectors of rows that are in ascending order of ``vec_id``."""
+
+    def __init__(self, rows: pa.Table, pivots: int, width: int):
+        vectors = as_matrix(rows["embedding"], width)
+        self._copies = _Copies(rows["vec_id"].to_numpy(), vectors)
+        self._vectors = vectors[self._copies.first_rows]
+        self._lengths = np.linalg.norm(self._vectors, axis=1)
+        lists = _pivot_lists(rows)[self._copies.first_rows]
+        self._files = InvertedFiles(lists, pivots)
+        _, crowds = np.unique(lists[:, :_LEADING_PIVOTS], axis=0, return_inverse=True)
+        self._weights = 1 / np.bincount(crowds)[crowds]
+
+    def search(self, queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+        """For each query, its best ``k`` here."""
+        matrix = as_matrix(queries["embedding"], self._vectors.shape[1])
+        asked = zip(queries["vec_id"].to_numpy(), matrix, _pivot_lists(queries))
+        for query_id, query, nearest in asked:
+            # The footrule sees only directions. The root of the closeness roughly follows the
+            # cosine, so with the vector's length it stands in for the inner product.
+            closeness = 1 - self._files.footrule_distances(nearest) / self._files.greatest_distance
+            order = _roughly_descending(self._lengths * np.sqrt(closeness + _LEAST_CLOSENESS))
+            leaders = self._copies.leaders(query_id)
+            steps = _steps(order[leaders[order] != query_id], self._weights, k)
+            found = _rerank(steps, leaders, self._vectors, query, k)
+            ids, scores = self._copies.best_ids(*found, query_id, k)
+            yield pa.record_batch([np.full(len(ids), query_id), ids, scores], schema=_FOUND)
 
 
 def _roughly_descending(values: np.ndarray) -> np.ndarray:
