@@ -6,7 +6,8 @@ half their distance of the plane between the two centroids. A vector that close
 visits the cell behind it. The centroids therefore affect only the speed, never the result.
 
 Exact copies are compared once. A cell of more than ``block_size`` vectors is cut into blocks, and
-a task takes two blocks. It passes on a count and one edge per vector, never the pairs.
+a task takes two blocks, never both of visitors. It passes on a count and one edge per vector, and
+never the pairs.
 """
 
 import math
@@ -134,15 +135,26 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, min_cosine: float) ->
 
 
 def _in_tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once per cell and per block of that cell with which its own block must meet."""
+    """Each vector once per cell and per block of that cell with which its own block must meet.
+
+    A cell's residents fill its first blocks. Visitors that do not fit in with them fill further
+    ones, and meet only the residents' blocks. A cell without residents needs no work.
+    """
     members = placed.selectExpr("*", "explode(cells) AS cell")
-    sizes = members.groupBy("scope", "cell").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
+    members = members.selectExpr("*", "cell = cells[0] AS is_resident")
+    own_blocks = f"ceil(count_if(is_resident) / {block_size})"
+    visitor_blocks = f"ceil(count_if(NOT is_resident) / {block_size})"
+    sizes = members.groupBy("scope", "cell").agg(
+        F.expr(f"{own_blocks} AS own"),
+        F.expr(f"IF(count(*) > {block_size}, {visitor_blocks}, 0) AS further"),
+    )
+    is_apart, dealt = "NOT is_resident AND further > 0", "pmod(xxhash64(vec_id), {})".format
     return (
-        join_per_key(members, sizes, ["scope", "cell"])
-        .selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        join_per_key(members, sizes.where("own > 0"), ["scope", "cell"])
+        .selectExpr("*", f"IF({is_apart}, own + {dealt('further')}, {dealt('own')}) AS block")
+        .selectExpr("*", f"explode(sequence(0, IF({is_apart}, own, own + further) - 1)) AS other")
         .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
-        .drop("blocks", "other")
+        .drop("is_resident", "own", "further", "other")
     )
 
 
