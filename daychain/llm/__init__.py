@@ -4,6 +4,7 @@
 ``html_extraction``        the main text of web pages, by composite text density
 ``language_id``            languages by hashed subword embeddings, with rejection
 ``secret_scan``            credentials, by patterns and a battery of randomness tests
+``quality_rules``          outliers per language and source, by robust covariance
 ``near_dedup``             near-duplicate documents, by a MinHash LSH forest
 ``substring_dedup``        repeated paragraphs and passages, by MinHash banding
 ``embedding_dedup``        near-duplicate vectors, within spherical k-means cells
@@ -11,8 +12,10 @@
 ``token_counts``           exact token counts, huge documents in spliced chunks
 ``mixing``                 temperature weights for sources, as block permutations
 ``packing``                token sequences of fixed capacity, by best-two-fit
+``fill_in_middle``         texts rearranged for infilling, cut by a skip list
+``prefix_trie``            shared openings of conversations, by perfect hashing
 =========================  ==========================================================
 
-``queries`` applies each of them to a folder of standard tables. Nothing else in the library depends
-on this package.
+``queries`` applies them to a folder of standard tables. Nothing else in the library depends on
+this package.
 """
