@@ -218,7 +218,7 @@ def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
 
 def _cut_into_pieces(path: str, capacity: int, end_id: int, docs: pa.RecordBatch) -> Columns:
     ids, bounds = encoder_for(path).encode(docs["text"])
-    ids = np.insert(ids, bounds[1:], end_id).astype(_ID_TYPE, copy=False)
+    ids = np.insert(ids.astype(_ID_TYPE, copy=False), bounds[1:], end_id)
     bounds = bounds + np.arange(len(bounds))
     rows, pieces = enumerate_groups(-(-np.diff(bounds) // capacity))
     cuts = np.append(bounds[rows] + pieces * capacity, len(ids))

@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from daychain.llm.batches import as_lists, bounds_of, utf8_bytes
+from daychain.llm.batches import BATCH_BYTES, as_lists, bounds_of, utf8_bytes
 
 # Large portions keep down the cost of looking the remembered words up again.
-PORTION_BYTES = 2 * 1024 * 1024
+PORTION_BYTES = BATCH_BYTES
 
 _MEMORY_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 128
@@ -54,8 +54,10 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer, memory_bytes: int = _MEMORY_BYTES):
         self.tokenizer = tokenizer
         self._memory_bytes = memory_bytes
-        self._words = pa.array([], pa.large_string())
+        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._words = pa.array([], pa.string())
         self._ids = self._encode_each(self._words)
+        self._uses = np.zeros(0, np.uint8)
         probe = pa.array([_PROBE])
         words, _ = _cut_into_words(probe)
         by_word = self._encode_each(words)
@@ -75,41 +77,50 @@ class WordEncoder:
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word; those not met before are encoded and remembered."""
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memory_bytes:
-            # The words met first tend to be the frequent ones.
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._forget_a_quarter()
         coded = words.dictionary_encode()
+        at_hand = coded.dictionary.cast(pa.string())
         # Hashing the few words at hand is cheaper than hashing all that are remembered.
-        found = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1, np.int32)
+        found = pc.index_in(self._words, value_set=at_hand).fill_null(-1).to_numpy()
+        places = np.full(len(at_hand), -1, np.int32)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new_words = coded.dictionary.filter(places < 0)
+        new_words = at_hand.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        self._uses = np.pad(self._uses.clip(max=254) + (found >= 0), (0, len(new_words)))
         return self._ids.take(places).take(coded.indices)
 
+    def _forget_a_quarter(self) -> None:
+        """Keep the words that came again most often; of equals, the short ones are likelier to."""
+        sizes = pc.binary_length(self._words).to_numpy().clip(max=63).astype(np.int16)
+        merits = 64 * self._uses.astype(np.int16) - sizes
+        quarter = len(merits) // 4
+        is_kept = merits > np.partition(merits, quarter)[quarter]
+        self._words, self._ids = self._words.filter(is_kept), self._ids.filter(is_kept)
+        self._uses = self._uses[is_kept]
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """As :meth:`_encode_each` at half the cost: most are encoded as one text and told apart."""
         is_joinable = np.asarray(pc.match_substring_regex(words, _JOINABLE))
-        sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+        sizes, ids = [np.empty(0, np.int64)], [np.empty(0, self._id_type)]
         for some in _in_calls(words.filter(is_joinable)):
             encoding = self.tokenizer.encode("".join(some), add_special_tokens=False)
             token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
             word_bounds = bounds_of(np.fromiter(map(len, some), np.int64))
             sizes.append(np.diff(token_ends.searchsorted(word_bounds, "right")))
-            ids.append(np.array(encoding.ids, np.uint32))
+            ids.append(np.array(encoding.ids, self._id_type))
         joined = as_lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
         both = pa.concat_arrays([self._encode_each(words.filter(~is_joinable)), joined])
         return both.take(np.argsort(np.argsort(is_joinable, kind="stable")))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        sizes, ids = [], [np.empty(0, np.uint32)]
+        sizes, ids = [], [np.empty(0, self._id_type)]
         for some in _in_calls(texts):
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             sizes.extend(map(len, lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            ids.append(np.fromiter(chain.from_iterable(lists), self._id_type))
         return as_lists(np.concatenate(ids), bounds_of(np.array(sizes, np.int64)))
 
 
