@@ -190,6 +190,14 @@ def test_merged_histories_take_each_day_from_the_most_complete_copy(spark, tiny_
     ]
 
 
+def test_a_fingerprint_ignores_all_of_a_day_but_its_sessions(spark, tiny_dir):
+    rows = fingerprints.day_fingerprints(spark, tiny_dir).collect()
+    shared = [(name, day_key, 3, "r1") for name in READABLE[:3] for day_key in SHORT]
+    own = [("r3", "2014-03-03", 1, "r3"), ("r4", "2013-12-20", 1, "r4")]
+    assert_same_rows(((*row[:2], *row[3:]) for row in rows), shared + own)
+    assert len({row.checksum for row in rows}) == 4
+
+
 def test_each_head_comes_with_its_own_payload(spark, tiny_dir):
     heads = lineage.fetch_head_payloads(spark, tiny_dir).drop("checksum")
     assert_same_rows(heads.collect(), [(*REPORTS[2], 3), (*REPORTS[3], 1)])
