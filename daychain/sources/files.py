@@ -16,6 +16,10 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.isFile(location)
+
     def any_match(self, pattern: str) -> bool:
         """Whether any path matches a glob."""
         system, location = self._resolve(pattern)

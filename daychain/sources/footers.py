@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import DataType, MapType, NullType, StructField, StructType
 
 from daychain.schemas import BIGINT, STRING, schema_of
+from daychain.sources.files import Files
 from daychain.workers import expose_library
 
 MAX_LAYOUTS = 1_000
@@ -43,6 +44,7 @@ class ParquetFiles:
     """The data files of a folder, glob or single file, listed as Spark's own reader lists them."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._listing = spark.read.format("binaryFile").load(path)
 
     @property
@@ -58,7 +60,7 @@ class ParquetFiles:
         Tasks fetch only the end of each file where Arrow can open it. On other file systems Spark
         fetches it whole, which takes longer and works for files of up to 2 GiB.
         """
-        expose_library(self._listing.sparkSession)
+        expose_library(self._spark)
         name = "_metadata.file_path AS file"
         first = self._listing.selectExpr(name).first()
         if first is None or _arrow_can_open(first.file):
@@ -69,6 +71,9 @@ class ParquetFiles:
 
     def layouts(self) -> list[FileLayout]:
         """The distinct schemas of the files, in the order of their first files."""
+        if Files(self._spark).is_file(self._path):
+            # The one footer that Spark looks at is then the only one.
+            return [FileLayout(self._spark.read.parquet(self._path).schema, self._path)]
         distinct = self.footers().groupBy("layout").agg(F.expr("min(file) AS file"))
         found = distinct.orderBy("file").limit(MAX_LAYOUTS + 1).collect()
         if len(found) > MAX_LAYOUTS:

@@ -74,6 +74,11 @@ def test_a_load_is_refused_with_the_name_of_the_faulty_file(spark, export, colum
         read_parquet(spark, str(export), DECLARED, ["id", column])
 
 
+def test_a_single_file_is_checked_too(spark, export):
+    with pytest.raises(ValueError, match="no os has no column os"):
+        read_parquet(spark, str(export / "no os"), DECLARED)
+
+
 def test_faults_in_other_columns_do_not_stop_a_load_but_a_damaged_file_does(spark, export):
     assert len(read_parquet(spark, str(export), DECLARED, ["id"]).collect()) == 8
     with pytest.raises(ValueError, match="does not have the same columns"):
