@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from daychain.functions.quoting import identifier, literal
 from daychain.operators.skew import find_hot_keys
 from daychain.sources.files import Files
-from daychain.sources.parquet import DEFAULT_STORAGE, Storage, write_parquet
+from daychain.sources.footers import ParquetFiles
+from daychain.sources.parquet import DEFAULT_STORAGE, Storage, require_columns, write_parquet
 
 BUCKETS_FILE = "_buckets.json"
 
@@ -58,7 +59,7 @@ def write_bucketed(
     write_parquet(rows.where(is_hot), f"{path}/{_SPREAD}", storage)
     description = {"key": key, "buckets": buckets, "schema": rows.schema.toNullable().jsonValue()}
     files.write_text(f"{path}/{BUCKETS_FILE}", json.dumps(description))
-    return read_bucketed(spark, path)
+    return _open(spark, path, description)
 
 
 def is_bucketed(spark: SparkSession, path: str) -> bool:
@@ -67,10 +68,17 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
 
 
 def read_bucketed(spark: SparkSession, path: str) -> BucketedTable:
-    """Read a folder that :func:`write_bucketed` wrote, in this session or any other."""
-    files = Files(spark)
-    description = json.loads(files.read_text(f"{path}/{BUCKETS_FILE}"))
-    schema = StructType.fromJson(description["schema"])
+    """Read a folder that :func:`write_bucketed` wrote, in this session or any other.
+
+    A file that is damaged, or lacks a column or has retyped it, is refused by name.
+    """
+    description = json.loads(Files(spark).read_text(f"{path}/{BUCKETS_FILE}"))
+    require_columns(ParquetFiles(spark, path), StructType.fromJson(description["schema"]))
+    return _open(spark, path, description)
+
+
+def _open(spark: SparkSession, path: str, description: dict) -> BucketedTable:
+    files, schema = Files(spark), StructType.fromJson(description["schema"])
     with _catalog_entry(spark) as name:
         spark.sql(
             f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet

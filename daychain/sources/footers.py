@@ -5,7 +5,7 @@ files lack a column. Here every footer is read by a task, and no row of data is
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -13,16 +13,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.errors import PySparkTypeError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import DataType, MapType, NullType, StructField, StructType
 
+from daychain.functions.quoting import literal
 from daychain.schemas import BIGINT, STRING, schema_of
 from daychain.sources.files import Files
+from daychain.sources.scratch import cached
 from daychain.workers import expose_library
 
 MAX_LAYOUTS = 1_000
+MAX_ODD_FILES = 100_000
+
+FILE_PATH = "_metadata.file_path"
 
 _FOOTERS = schema_of(file=STRING, row_count=BIGINT, layout=STRING, types=MapType(STRING, STRING))
 _LISTING_COLUMNS = ("path", "modificationTime", "length", "content")
@@ -40,18 +45,49 @@ class FileLayout(NamedTuple):
     file: str
 
 
-class ParquetFiles:
-    """The data files of a folder, glob or single file, listed as Spark's own reader lists them."""
+class FileGroup(NamedTuple):
+    """A ``schema`` as in :class:`FileLayout`, and a ``condition`` that picks just its files."""
+
+    schema: StructType | None
+    condition: str
 
-    def __init__(self, spark: SparkSession, path: str):
+
+class ParquetFiles:
+    """The data files of a folder, glob or single file, listed as Spark's own reader lists them.
+
+    ``partitioned_by`` declares the columns in the names of the folders, which are otherwise
+    inferred. Files in folders that fail the condition ``where`` are never opened.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioned_by: Iterable[StructField] = (),
+        where: str = "true",
+    ):
         self._spark, self._path = spark, path
-        self._listing = spark.read.format("binaryFile").load(path)
+        listing = spark.read.format("binaryFile").load(path)
+        for field in partitioned_by:
+            # A table without rows has no folders either.
+            value = F.col(field.name) if field.name in listing.columns else F.lit(None)
+            listing = listing.withColumn(field.name, value.try_cast(field.dataType))
+        self._listing = listing.where(where)
 
     @property
     def partition_columns(self) -> list[StructField]:
         """The columns whose values are in the names of the folders."""
         return [field for field in self._listing.schema if field.name not in _LISTING_COLUMNS]
 
+    def names(self, condition: str = "true") -> DataFrame:
+        """Each ``file`` that meets the condition of a :class:`FileGroup`."""
+        return self._listing.where(condition).selectExpr(f"{FILE_PATH} AS file")
+
+    def version(self) -> str:
+        """A token that changes when a file comes, goes or changes in size, but not if all move."""
+        digest = "coalesce(bit_xor(xxhash64(_metadata.file_name, length)), 0)"
+        return self._listing.selectExpr(f"concat(count(*), '-', hex({digest}))").first()[0]
+
     def footers(self) -> DataFrame:
         """Each ``file`` with its ``row_count``, its schema as JSON in ``layout``, and ``types``.
 
@@ -61,7 +97,7 @@ class ParquetFiles:
         fetches it whole, which takes longer and works for files of up to 2 GiB.
         """
         expose_library(self._spark)
-        name = "_metadata.file_path AS file"
+        name = f"{FILE_PATH} AS file"
         first = self._listing.selectExpr(name).first()
         if first is None or _arrow_can_open(first.file):
             tail = "binary(NULL) AS tail"
@@ -75,11 +111,42 @@ class ParquetFiles:
             # The one footer that Spark looks at is then the only one.
             return [FileLayout(self._spark.read.parquet(self._path).schema, self._path)]
         distinct = self.footers().groupBy("layout").agg(F.expr("min(file) AS file"))
-        found = distinct.orderBy("file").limit(MAX_LAYOUTS + 1).collect()
-        if len(found) > MAX_LAYOUTS:
-            raise ValueError(f"files with over {MAX_LAYOUTS} different schemas are not one table")
+        found = _collect_layouts(distinct.orderBy("file"))
         return [FileLayout(layout and _parse_schema(layout), file) for layout, file in found]
 
+    def groups(self) -> list[FileGroup]:
+        """The files grouped by their schema, the most common one first.
+
+        That group is known as all the rest, so only the names of the odd files are gathered. A
+        folder with over :data:`MAX_ODD_FILES` of them is refused.
+        """
+        with cached(self.footers().select("layout", "file")) as footers:
+            sizes = footers.groupBy("layout").count()
+            counted = _collect_layouts(sizes.orderBy(F.desc("count"), "layout"))
+            if sum(count for _, count in counted[1:]) > MAX_ODD_FILES:
+                raise ValueError(f"over {MAX_ODD_FILES} files are odd; take {self._path} in parts")
+            names = {layout: [] for layout, _ in counted[1:]}
+            if names:
+                odd = footers.where(~F.col("layout").eqNullSafe(counted[0].layout))
+                names |= odd.groupBy("layout").agg(F.collect_list("file")).collect()
+        conditions = [_is_among(files) for files in names.values()]
+        others = f"NOT ({' OR '.join(['false', *conditions])})"
+        return [
+            FileGroup(layout and _parse_schema(layout), condition)
+            for (layout, _), condition in zip(counted, [others, *conditions])
+        ]
+
+
+def _collect_layouts(per_layout: DataFrame) -> list[Row]:
+    found = per_layout.limit(MAX_LAYOUTS + 1).collect()
+    if len(found) > MAX_LAYOUTS:
+        raise ValueError(f"files with over {MAX_LAYOUTS} different schemas are not one table")
+    return found
+
+
+def _is_among(files: Iterable[str]) -> str:
+    return f"{FILE_PATH} IN ({', '.join(map(literal, files))})"
+
 
 def _arrow_can_open(uri: str) -> bool:
     try:

@@ -1,10 +1,10 @@
 """Parquet tables under declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, NullType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType
 
 from daychain.functions.quoting import identifier, literal
 from daychain.sources.files import MIB
@@ -87,6 +87,20 @@ def read_parquet(
     return spark.read.schema(stored_schema).parquet(path).selectExpr(*map(column, wanted))
 
 
+def require_columns(files: ParquetFiles, schema: StructType) -> None:
+    """Refuse, by its name, a file that does not store every column of ``schema`` as declared.
+
+    This is for tables that are scanned as they lie, with no prefix taken off and nothing converted.
+    """
+    for stored, file in files.layouts():
+        kinds = {field.name: field.dataType.simpleString() for field in _readable(stored, file)}
+        if absent := [name for name in schema.names if name not in kinds]:
+            raise ValueError(f"{file} has no column {', '.join(absent)}")
+        for field in schema:
+            if (kind := kinds[field.name]) != (declared := field.dataType.simpleString()):
+                raise ValueError(f"{file} stores {field.name} as {kind}, not {declared}")
+
+
 def audit_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Each ``file`` at ``path`` with its ``row_count`` and its ``verdict`` against ``schema``.
 
@@ -108,14 +122,31 @@ def audit_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return files.footers().selectExpr("file", "row_count", verdict)
 
 
+def by_plain_name(fields: Iterable[StructField]) -> dict[str, StructField]:
+    """Stored ``fields`` by their names without the legacy prefix."""
+    return {field.name.removeprefix(LEGACY_PREFIX): field for field in fields}
+
+
+def unwrapped(stored: StructField) -> tuple[str, DataType]:
+    """A column and its type, without the record of one field that older exports put in lists."""
+    value, kind = identifier(stored.name), stored.dataType
+    element = kind.elementType if isinstance(kind, ArrayType) else None
+    if isinstance(element, StructType) and len(element) == 1:
+        return f"{value}.{identifier(element.names[0])}", ArrayType(element[0].dataType)
+    return value, kind
+
+
+def _readable(stored: StructType | None, file: str) -> StructType:
+    if stored is None:
+        raise ValueError(f"{file} is damaged or no Parquet file")
+    return stored
+
+
 def _stored_columns(files: ParquetFiles) -> _Layouts:
-    layouts = {}
-    for stored, file in files.layouts():
-        if stored is None:
-            raise ValueError(f"{file} is damaged or no Parquet file")
-        fields = [*stored, *files.partition_columns]
-        layouts[file] = {field.name.removeprefix(LEGACY_PREFIX): field for field in fields}
-    return layouts
+    return {
+        file: by_plain_name([*_readable(stored, file), *files.partition_columns])
+        for stored, file in files.layouts()
+    }
 
 
 def _renamed_by_position(layouts: _Layouts, names: Sequence[str]) -> _Layouts:
@@ -147,11 +178,7 @@ def _spellings(layouts: _Layouts, declared: StructField) -> list[StructField]:
 
 
 def _as_declared(stored: StructField, declared: StructField) -> str:
-    value, kind = identifier(stored.name), declared.dataType.simpleString()
+    kind = declared.dataType.simpleString()
     if stored.dataType.simpleString() == kind:
-        return value
-    element = stored.dataType.elementType if isinstance(stored.dataType, ArrayType) else None
-    if isinstance(element, StructType) and len(element) == 1:
-        # Older exports wrap each element of a list in a record of one field.
-        value = f"{value}.{identifier(element.names[0])}"
-    return f"CAST({value} AS {kind})"
+        return identifier(stored.name)
+    return f"CAST({unwrapped(stored)[0]} AS {kind})"
