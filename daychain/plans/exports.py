@@ -13,8 +13,8 @@ from daychain.operators.snapshots import newest_cells
 from daychain.sources.files import Files
 from daychain.sources.parquet import DEFAULT_STORAGE, Storage
 from daychain.sources.sequence_files import read_sequence_files, write_sequence_files
-from daychain.sources.stages import finished_stages, run_stage
-from daychain.sources.store import DAY_COLUMN, read_store, write_store
+from daychain.sources.stages import finished_stages, is_finished, run_stage
+from daychain.sources.store import add_to_store, mark_cells, read_store, store_version, write_store
 from daychain.sources.text import read_text, write_text
 
 SOURCE_FORMATS = ("sequence", "text")
@@ -58,6 +58,19 @@ def partition_store(cells: DataFrame, store: str, *, storage: Storage = DEFAULT_
     return run_stage(cells.sparkSession, [store], write).token
 
 
+def append_uploads(
+    cells: DataFrame, store: str, *, storage: Storage = DEFAULT_STORAGE
+) -> DataFrame:
+    """Add the uploads that a finished ``store`` lacks to their days, however late they come.
+
+    Deliveries may overlap, and after a stop it is enough to repeat the last one. Returns the
+    ``id``, ``ts_ms`` and ``upload_date`` of the cells that were added.
+    """
+    if not is_finished(Files(cells.sparkSession), store):
+        raise FileNotFoundError(f"there is no finished store at {store}")
+    return add_to_store(cells, store, storage)
+
+
 def store_workflow(
     cells: DataFrame,
     min_ms: int,
@@ -70,23 +83,23 @@ def store_workflow(
 ) -> DataFrame:
     """Lay the uploads out by day, then export a time range as text from those days alone.
 
-    For another range, run it again with the same ``store`` and a new ``export``. Returns all stored
-    cells, each with its ``upload_date`` and whether it was ``exported``.
+    For another range, run it again with the same ``store`` and a new ``export``. A finished export
+    is made again only if :func:`append_uploads` has since added to one of its days. Returns all
+    stored cells, each with its ``upload_date`` and whether it was ``exported``.
     """
     spark = cells.sparkSession
     stored = partition_store(cells, store, storage=storage)
+    # Taken before the files are listed, so that a delivery in between outdates the export.
+    version = store_version(spark, store, min_ms, max_ms)
     in_range = read_store(spark, store, min_ms, max_ms)
     run_stage(
         spark,
         [export],
         partial(export_text, in_range, min_ms, max_ms, export, max_file_bytes=max_file_bytes),
         parameters={"min_ms": min_ms, "max_ms": max_ms, "max_file_bytes": max_file_bytes},
-        after=stored,
+        after=f"{stored}:{version}",
     )
-    # The time is part of the key, so the cells of a hot id do not meet.
-    exported = newest_cells(in_range).selectExpr("id", "ts_ms", "true AS exported")
-    marked = read_store(spark, store).join(exported, ["id", "ts_ms"], "left")
-    return marked.select(DAY_COLUMN, *schemas.CELLS.names, "exported").fillna({"exported": False})
+    return mark_cells(read_store(spark, store), newest_cells(in_range), "exported")
 
 
 def backfill(

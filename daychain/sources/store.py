@@ -9,15 +9,25 @@ from pyspark.sql.types import StructType
 
 from daychain import schemas
 from daychain.functions.dates import DAY_MS, epoch_day
+from daychain.operators.prefilter import possibly_among
 from daychain.operators.snapshots import cells_between
 from daychain.sources.files import Files
-from daychain.sources.parquet import DEFAULT_STORAGE, Storage
+from daychain.sources.footers import ParquetFiles
+from daychain.sources.parquet import DEFAULT_STORAGE, Storage, require_columns
+from daychain.sources.scratch import materialize_counting
 
 DAY_COLUMN = "upload_date"
 
-_STORED = StructType([*schemas.CELLS, *schemas.schema_of(upload_date=schemas.DATE)])
+# The time is part of the key, so the cells of a hot id do not meet.
+_KEY = ["id", "ts_ms"]
+_FOLDERS = schemas.schema_of(upload_date=schemas.DATE)
+_STORED = StructType([*schemas.CELLS, *_FOLDERS])
+_DAY_NUMBER = f"try_cast({epoch_day('ts_ms')} AS INT)"
+_DATE = f"date_from_unix_date({_DAY_NUMBER}) AS {DAY_COLUMN}"
 # The days since 1970 that a date can hold.
 _FIRST_DAY, _LAST_DAY = -(2**31), 2**31 - 1
+# A delivery that touches more days than this is compared with the whole store.
+_MOST_LISTED_DAYS = 10_000
 
 
 def write_store(cells: DataFrame, path: str, storage: Storage = DEFAULT_STORAGE) -> None:
@@ -26,10 +36,24 @@ def write_store(cells: DataFrame, path: str, storage: Storage = DEFAULT_STORAGE)
     A busy day is split over several tasks and quiet days share one. A time so wild that no date can
     hold it goes to the folder of the null date.
     """
-    date = f"date_from_unix_date(try_cast({epoch_day('ts_ms')} AS INT)) AS {DAY_COLUMN}"
-    dated = cells.dropDuplicates(["id", "ts_ms"]).selectExpr(*schemas.CELLS.names, date)
-    in_order = dated.hint("rebalance", DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, "ts_ms")
-    in_order.write.options(**storage.options).parquet(path, partitionBy=DAY_COLUMN)
+    _write_days(cells.dropDuplicates(_KEY), path, storage, "error")
+
+
+def add_to_store(cells: DataFrame, path: str, storage: Storage = DEFAULT_STORAGE) -> DataFrame:
+    """Write the cells that the store lacks as new files, and return their keys and dates.
+
+    Of the store, only the keys in the days that ``cells`` touch are read, and no file is altered.
+    There must be one writer at a time.
+    """
+    cells = cells.select(*schemas.CELLS.names).to(schemas.CELLS)
+    offered = cells.select(*_KEY)
+    days = offered.selectExpr(_DAY_NUMBER).distinct().limit(_MOST_LISTED_DAYS + 1).collect()
+    touched = _among_days([day for (day,) in days]) if len(days) <= _MOST_LISTED_DAYS else "true"
+    known = possibly_among(_read_days(cells.sparkSession, path, touched).select(*_KEY), offered)
+    added, count = materialize_counting(offered.distinct().join(known, _KEY, "left_anti"))
+    if count:
+        _write_days(cells.join(added, _KEY).dropDuplicates(_KEY), path, storage, "append")
+    return added.selectExpr("*", _DATE)
 
 
 def is_store(spark: SparkSession, path: str) -> bool:
@@ -42,12 +66,44 @@ def read_store(
 ) -> DataFrame:
     """The cells with ``min_ms <= ts_ms < max_ms``, each with its ``upload_date``.
 
-    Only the folders of the days that the range touches are read.
+    Only the folders of the days that the range touches are read. A file there that is damaged, or
+    lacks a column or has retyped it, is refused by name.
     """
-    cells = spark.read.schema(_STORED).parquet(path)
+    return cells_between(_read_days(spark, path, _in_range(min_ms, max_ms)), min_ms, max_ms)
+
+
+def store_version(
+    spark: SparkSession, path: str, min_ms: int | None = None, max_ms: int | None = None
+) -> str:
+    """A token that changes whenever cells are added to a day that the range touches."""
+    return ParquetFiles(spark, path, _FOLDERS, _in_range(min_ms, max_ms)).version()
+
+
+def mark_cells(stored: DataFrame, chosen: DataFrame, flag: str) -> DataFrame:
+    """The ``stored`` cells, with a ``flag`` for whether each is among the distinct ``chosen``."""
+    marked = stored.join(chosen.selectExpr(*_KEY, f"true AS {flag}"), _KEY, "left")
+    return marked.select(DAY_COLUMN, *schemas.CELLS.names, flag).fillna({flag: False})
+
+
+def _write_days(cells: DataFrame, path: str, storage: Storage, mode: str) -> None:
+    dated = cells.selectExpr(*schemas.CELLS.names, _DATE)
+    in_order = dated.hint("rebalance", DAY_COLUMN).sortWithinPartitions(DAY_COLUMN, "ts_ms")
+    in_order.write.options(**storage.options).parquet(path, mode, partitionBy=DAY_COLUMN)
+
+
+def _read_days(spark: SparkSession, path: str, is_touched: str) -> DataFrame:
+    require_columns(ParquetFiles(spark, path, _FOLDERS, is_touched), schemas.CELLS)
+    return spark.read.schema(_STORED).parquet(path).where(is_touched)
+
+
+def _in_range(min_ms: int | None, max_ms: int | None) -> str:
     first = _FIRST_DAY - 1 if min_ms is None else min_ms // DAY_MS
     last = _LAST_DAY + 1 if max_ms is None else (max_ms - 1) // DAY_MS
     reaches_wild_times = first < _FIRST_DAY or last > _LAST_DAY
-    is_touched = f"unix_date({DAY_COLUMN}) BETWEEN {first}L AND {last}L"
-    touched = cells.where(f"coalesce({is_touched}, {reaches_wild_times})")
-    return cells_between(touched, min_ms, max_ms)
+    return f"coalesce(unix_date({DAY_COLUMN}) BETWEEN {first}L AND {last}L, {reaches_wild_times})"
+
+
+def _among_days(days: list[int | None]) -> str:
+    numbers = ", ".join(str(day) for day in days if day is not None)
+    is_listed = f"unix_date({DAY_COLUMN}) IN ({numbers})" if numbers else "false"
+    return f"IF({DAY_COLUMN} IS NULL, {None in days}, {is_listed})"
