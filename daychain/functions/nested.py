@@ -8,10 +8,15 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from daychain.functions.quoting import identifier, literal
 
-# Spark would otherwise write times to the millisecond only.
-_OPTIONS = "map('timestampFormat', {}, 'timestampNTZFormat', {})".format(
-    literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"), literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-)
+# Spark would otherwise write times in the session's zone and to the millisecond only, and would not
+# read very long texts back.
+_SETTINGS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+    "maxStringLen": str(2**31 - 1),
+}
+_OPTIONS = f"map({', '.join(literal(text) for pair in _SETTINGS.items() for text in pair)})"
 
 
 def is_nested(kind: DataType) -> bool:
@@ -30,6 +35,23 @@ def decode_nested(text: str, kind: DataType) -> str:
     return _converted(f"from_json({text}, {literal(spelling.json())}, {_OPTIONS})", spelling, kind)
 
 
+def encode_json(value: str, kind: DataType) -> str:
+    """As :func:`encode_nested`, for a value of any type."""
+    if is_nested(kind):
+        return encode_nested(value, kind)
+    # Spark spells only nested values. No simple one begins or ends with a bracket.
+    listed = encode_nested(f"array({value})", ArrayType(kind))
+    return f"IF({value} IS NULL, NULL, btrim({listed}, '[]'))"
+
+
+def decode_json(text: str, kind: DataType) -> str:
+    """The value that :func:`encode_json` spelled as ``text``; what is damaged reads as null."""
+    if is_nested(kind):
+        return decode_nested(text, kind)
+    listed = decode_nested(f"concat('[', {text}, ']')", ArrayType(kind))
+    return f"get({listed}, 0)"
+
+
 def _spelling(kind: DataType) -> DataType:
     """``kind`` with lists of pairs in place of the maps that JSON has no object for."""
     if isinstance(kind, ArrayType):

@@ -2,7 +2,8 @@
 
 Nothing is quoted or escaped, so a JSON payload stays readable on its line. The price is that
 separators inside a value become spaces, and that null and the empty string look the same. Lists,
-maps and structs are written as JSON, and come back exactly as they were.
+maps and structs are written as JSON, and come back exactly as they were. Text with a schema side
+file can have all its values written that way.
 """
 
 import json
@@ -14,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from daychain.functions.nested import decode_nested, encode_nested, is_nested
-from daychain.functions.quoting import identifier
+from daychain.functions.nested import decode_json, encode_json, is_nested
+from daychain.functions.quoting import identifier, literal
 from daychain.schemas import BIGINT, LINES
 from daychain.sources.files import Files
 
 SCHEMA_FILE = "_schema.json"
 
+# In the side file, this entry in a column's metadata says that its values are written as JSON.
+_AS_JSON = "daychain.json"
+
 _TAB, _LINE_FEED, _CARRIAGE_RETURN = "chr(9)", "chr(10)", "chr(13)"
 
 
@@ -50,8 +54,15 @@ def write_text(
     writer.text(path, compression=codec)
 
 
-def write_typed_text(rows: DataFrame, path: str, **options) -> None:
-    """:func:`write_text`, together with a side file that names and types the columns."""
+def write_typed_text(rows: DataFrame, path: str, *, exact: bool = False, **options) -> None:
+    """:func:`write_text`, together with a side file that names and types the columns.
+
+    With ``exact`` every value is written as JSON, and only null is an empty field. Separators,
+    empty strings, bytes and times then come back unchanged, in a session of any time zone.
+    """
+    if exact:
+        marked = {"metadata": {_AS_JSON: True}}
+        rows = rows.select([F.col(identifier(name)).alias(name, **marked) for name in rows.columns])
     write_text(rows, path, **options)
     Files(rows.sparkSession).write_text(f"{path}/{SCHEMA_FILE}", rows.schema.json())
 
@@ -63,8 +74,34 @@ def read_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_typed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder that :func:`write_typed_text` wrote."""
-    description = Files(spark).read_text(f"{path}/{SCHEMA_FILE}")
-    return read_text(spark, path, StructType.fromJson(json.loads(description)))
+    return read_text(spark, path, _stored_schema(spark, path))
+
+
+def inspect_typed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line`` of such a folder, with its values in ``row`` and a list of its ``faults``.
+
+    That is ``fields:N`` if the line has another number of them, and else ``type:NAME`` for each
+    value that cannot be read in full, joined by commas. JSON must be spelled as it was written.
+    """
+    schema = _stored_schema(spark, path)
+
+    def fault(index: int, column: StructField) -> str:
+        field, value = f"fields[{index}]", f"row.{identifier(column.name)}"
+        is_read = f"{value} IS NOT NULL"
+        if _is_json(column):
+            is_read = f"{encode_json(value, column.dataType)} = {field}"
+        return f"IF({field} = '' OR {is_read}, NULL, {literal(f'type:{column.name}')})"
+
+    values = ", ".join(_from_field(index, column) for index, column in enumerate(schema))
+    listed = ", ".join(fault(index, column) for index, column in enumerate(schema))
+    faults = f"""IF(size(fields) = {len(schema)}, concat_ws(',', {listed}),
+                    concat('fields:', size(fields))) AS faults"""
+    # No filter is pushed through a generator, so none makes Spark parse a value again.
+    return (
+        _with_fields(read_lines(spark, path), -1)
+        .selectExpr("*", f"explode(array(struct({values}))) AS row")
+        .selectExpr("raw_line", "row", faults)
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,6 +131,14 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson(json.loads(Files(spark).read_text(f"{path}/{SCHEMA_FILE}")))
+
+
+def _is_json(column: StructField) -> bool:
+    return is_nested(column.dataType) or _AS_JSON in column.metadata
+
+
 def _file_number(max_file_bytes: int) -> Column:
     """Which of its task's files each ``line`` goes to. Python sees only the lines' sizes."""
     if max_file_bytes < 1:
@@ -114,8 +159,8 @@ def _file_number(max_file_bytes: int) -> Column:
 
 
 def _as_field(column: StructField, keep_tabs: bool = False) -> str:
-    if is_nested(column.dataType):
-        return f"coalesce({encode_nested(identifier(column.name), column.dataType)}, '')"
+    if _is_json(column):
+        return f"coalesce({encode_json(identifier(column.name), column.dataType)}, '')"
     text = f"CAST({identifier(column.name)} AS STRING)"
     separators = [_LINE_FEED, _CARRIAGE_RETURN] + ([] if keep_tabs else [_TAB])
     for separator in separators:
@@ -129,6 +174,6 @@ def _with_fields(lines: DataFrame, count: int) -> DataFrame:
 
 def _from_field(index: int, column: StructField) -> str:
     text = f"nullif(get(fields, {index}), '')"
-    if is_nested(column.dataType):
-        return f"{decode_nested(text, column.dataType)} AS {identifier(column.name)}"
+    if _is_json(column):
+        return f"{decode_json(text, column.dataType)} AS {identifier(column.name)}"
     return f"try_cast({text} AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
