@@ -15,7 +15,16 @@ from pyspark.sql.types import StructType
 from daychain import schemas
 from daychain.functions.dates import midnight_ms
 from daychain.functions.payload import Layout
-from daychain.plans import all_days, dedup, exports, lineage, reports, text_workflow, warehouse
+from daychain.plans import (
+    all_days,
+    dedup,
+    exports,
+    handover,
+    lineage,
+    reports,
+    text_workflow,
+    warehouse,
+)
 from daychain.session import build_session
 from daychain.sources.parquet import Storage, read_parquet
 from daychain.sources.store import DAY_COLUMN, is_store, read_store
@@ -26,10 +35,14 @@ JOBS = (
     exports.export_sequence_files,
     exports.backfill,
     exports.partition_store,
+    exports.append_uploads,
     exports.store_workflow,
+    handover.table_to_text,
+    handover.text_to_table,
     warehouse.export_wide,
     warehouse.consolidate_exports,
     warehouse.audit_export,
+    warehouse.repair_export,
     warehouse.platform_report,
     warehouse.addon_report,
     warehouse.quarantine,
@@ -75,6 +88,7 @@ _OPTIONS = {
     "source": {"help": "folder or glob to read"},
     "source_format": {"choices": exports.SOURCE_FORMATS, "help": "kind of files to read"},
     "schema": {"type": declared_schema, "help": "name of a standard table, or a JSON schema file"},
+    "defaults": {"type": json.loads, "help": 'values of missing columns, such as {"os": "UA"}'},
     "store": {"help": "folder for the uploads laid out by day; a finished one is reused"},
     "export": {"help": "folder for the text export; a finished one is reused"},
     "output": {"help": "name of the output"},

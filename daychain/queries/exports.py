@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daychain import schemas
+from daychain.functions.dates import DAY_MS, midnight_ms
 from daychain.operators import snapshots
-from daychain.plans import exports
+from daychain.plans import exports, handover
 from daychain.queries.parameters import (
     FULL_EXPORT_RANGE,
+    MAX_DAYS_LATE,
     MAX_FILE_BYTES,
+    NEW_BATCH_DAY,
     SLICE_DAYS,
     SLICE_START,
     TEXT_EXPORT_RANGE,
 )
 from daychain.sources.scratch import scratch_path
-from daychain.sources.tables import load_table
+from daychain.sources.store import mark_cells, read_store
+from daychain.sources.tables import load_table, table_path
 from daychain.sources.text import read_typed_text, write_typed_text
 
 
@@ -49,6 +54,16 @@ def partition_report_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.store_workflow(cells, *TEXT_EXPORT_RANGE, MAX_FILE_BYTES, *folders)
 
 
+def append_late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend a store by a delivery that reaches back for late uploads, and mark what it added."""
+    cells, store = load_table(spark, data_dir, "report_cells"), scratch_path(spark, "store")
+    first_new = midnight_ms(NEW_BATCH_DAY)
+    exports.partition_store(snapshots.cells_between(cells, None, first_new), store)
+    delivery = snapshots.cells_between(cells, first_new - MAX_DAYS_LATE * DAY_MS, None)
+    added = exports.append_uploads(delivery, store)
+    return mark_cells(read_store(spark, store), added, "added")
+
+
 def reload_text_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lineage table as text with a schema side file, and load it by its path alone."""
     output = scratch_path(spark, "typed-text")
@@ -63,6 +78,13 @@ def reload_nested_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed_text(spark, output)
 
 
+def reload_exact_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand all uploads over as text, and load them again with every payload exactly as it was."""
+    source, text = table_path(data_dir, "report_cells"), scratch_path(spark, "exact-text")
+    handover.table_to_text(spark, source, schemas.CELLS, text, codec="snappy")
+    return handover.text_to_table(spark, text, scratch_path(spark, "cells")).rows
+
+
 def overwrite_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of time in which each upload was its id's current payload."""
     return snapshots.overwrite_history(load_table(spark, data_dir, "report_cells"))

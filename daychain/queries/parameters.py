@@ -22,3 +22,6 @@ MAX_FILE_BYTES = 8 * MIB
 
 # Stored results and models are made from the data before this day; the rest is the new batch.
 NEW_BATCH_DAY = date(2014, 2, 12)
+
+# An upload can reach the store this many days after its time.
+MAX_DAYS_LATE = 20
