@@ -1,49 +1,28 @@
 """Near-duplicate embeddings within the cells of spherical k-means.
 
 Vectors are compared only within cells (Abbas et al., "SemDeDup", 2023), by blocked matrix products.
-No link is lost at a border: if two linked vectors lie in different cells, one of them is within
-half their distance of the plane between the two centroids. A vector that close to a plane also
-visits the cell behind it. The centroids therefore affect only the speed, never the result.
+The cells of :mod:`daychain.llm.spherical_cells` lose no link at their borders, so the centroids
+affect only the speed, never the result.
 
 Exact copies are compared once. A cell of more than ``block_size`` vectors is cut into blocks, and
-a task takes two blocks, never both of visitors. It passes on a count and one edge per vector, and
-never the pairs.
+a task takes two blocks, never two that are visitors at the same level. It passes on a count and one
+edge per vector, and never the pairs.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daychain.llm.batches import as_lists, bounds_of
+from daychain.llm.spherical_cells import CELL, FAN_OUT, VECTORS_PER_CELL, Division, Meetings
 from daychain.llm.storage import store
-from daychain.llm.vectors import (
-    HAS_DIRECTION,
-    as_matrix,
-    count_and_width,
-    row_blocks,
-    sample_directions,
-    spread_out,
-    unit_length,
-)
+from daychain.llm.vectors import HAS_DIRECTION, as_matrix, count_and_width, row_blocks, unit_length
 from daychain.operators.components import connected_components, unite
 from daychain.operators.skew import join_per_key
 from daychain.workers import expose_library
 
-VECTORS_PER_CELL = 1000
 BLOCK_SIZE = 2048
 
-# The centroids are fitted on at most this many vectors, and every task holds all of them.
-SAMPLE_SIZE = 65_536
-MAX_CELLS = 2048
-
-_SAMPLES_PER_CELL = 128
-_ITERATIONS = 10
-_ROUNDING = 1e-7
-
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -51,6 +30,7 @@ def embedding_duplicates(
     within: str = "label",
     vectors_per_cell: int = VECTORS_PER_CELL,
     block_size: int = BLOCK_SIZE,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per vector: ``vec_id``, its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
@@ -74,14 +54,13 @@ def embedding_duplicates(
         .agg(F.expr("min(vec_id) AS vec_id"), F.expr("count(*) AS copies"))
     )
     count, width = count_and_width(distinct)
-    cells = min(math.ceil(count / vectors_per_cell), MAX_CELLS)
-    sample = sample_directions(distinct, count, width, min(cells * _SAMPLES_PER_CELL, SAMPLE_SIZE))
-    placed = store(_with_cells(distinct, spherical_kmeans(sample, cells), min_cosine))
+    division = Division(width, min_cosine, vectors_per_cell, fan_out)
+    in_cells = division.members(distinct.drop("fingerprint"), count)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, width, min_cosine)
 
-    tiles = _in_tiles(placed, block_size).groupBy("scope", "cell", "low_block", "high_block")
+    tiles = _in_tiles(in_cells, block_size).groupBy(*CELL, "low_block", "high_block")
     linked = store(tiles.applyInArrow(compare, "node long, target long, links long"))
     classes = (
         distinct.selectExpr("fingerprint", "vec_id AS node", "copies")
@@ -102,84 +81,57 @@ def embedding_duplicates(
     )
 
 
-def spherical_kmeans(directions: np.ndarray, cells: int) -> np.ndarray:
-    """Up to ``cells`` unit centroids, each the mean direction of the rows nearest to it."""
-    centroids = spread_out(directions, cells)
-    for _ in range(_ITERATIONS if len(centroids) else 0):
-        products = (directions[rows] @ centroids.T for rows in row_blocks(directions))
-        nearest = [block.argmax(axis=1) for block in products]
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, np.concatenate(nearest), directions)
-        centroids = np.where(sums.any(axis=1, keepdims=True), unit_length(sums), centroids)
-    return centroids
-
-
-def _with_cells(vectors: DataFrame, centroids: np.ndarray, min_cosine: float) -> DataFrame:
-    """Add ``cells``: the vector's home, and then the cells that it visits."""
-    half_distance = math.sqrt(2 - 2 * min_cosine) / 2
-
-    def cells(embeddings: pa.Array) -> pa.Array:
-        directions, lists = unit_length(as_matrix(embeddings, centroids.shape[1])), []
-        for step in row_blocks(directions):
-            products = directions[step] @ centroids.T
-            homes = products.argmax(axis=1)
-            apart = np.sqrt((2 - 2 * centroids[homes] @ centroids.T).clip(0))
-            lead = products.max(axis=1, keepdims=True) - products
-            rows, near = np.nonzero(lead <= half_distance * apart + _ROUNDING)
-            home_first = near[np.lexsort((near != homes[rows], rows))].astype(np.int32)
-            lists.append(as_lists(home_first, bounds_of(np.bincount(rows))))
-        return pa.concat_arrays(lists)
-
-    assigned = F.arrow_udf(cells, "array<int>")("embedding")
-    return vectors.drop("fingerprint").withColumn("cells", assigned)
+def _in_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Each member of a cell once per block of that cell with which its own block must meet.
 
-
-def _in_tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once per cell and per block of that cell with which its own block must meet.
-
-    A cell's residents fill its first blocks. Visitors that do not fit in with them fill further
-    ones, and meet only the residents' blocks. A cell without residents needs no work.
+    A block holds members that are ``away`` at the same levels, unless the whole cell fits into one.
+    A cell whose members are all visitors at some level needs no work.
     """
-    members = placed.selectExpr("*", "explode(cells) AS cell")
-    members = members.selectExpr("*", "cell = cells[0] AS is_resident")
-    own_blocks = f"ceil(count_if(is_resident) / {block_size})"
-    visitor_blocks = f"ceil(count_if(NOT is_resident) / {block_size})"
-    sizes = members.groupBy("scope", "cell").agg(
-        F.expr(f"{own_blocks} AS own"),
-        F.expr(f"IF(count(*) > {block_size}, {visitor_blocks}, 0) AS further"),
+    counted = f"map_from_entries(collect_list(struct(away, ceil(count / {block_size}))))"
+    cells = (
+        members.groupBy(*CELL, "away")
+        .count()
+        .groupBy(*CELL)
+        .agg(
+            F.expr(f"IF(sum(count) > {block_size}, {counted}, map(0L, 1L)) AS blocks"),
+            F.expr("bit_and(away) = 0 AS has_work"),
+        )
     )
-    is_apart, dealt = "NOT is_resident AND further > 0", "pmod(xxhash64(vec_id), {})".format
+    kind = "IF(map_contains_key(blocks, away), away, 0L)"
+    block = f"struct({kind} AS kind, pmod(xxhash64(vec_id), blocks[{kind}]) AS number)"
+    partners = "map_filter(blocks, (other, n) -> other & block.kind = 0)"
     return (
-        join_per_key(members, sizes.where("own > 0"), ["scope", "cell"])
-        .selectExpr("*", f"IF({is_apart}, own + {dealt('further')}, {dealt('own')}) AS block")
-        .selectExpr("*", f"explode(sequence(0, IF({is_apart}, own, own + further) - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
-        .drop("is_resident", "own", "further", "other")
+        join_per_key(members, cells.where("has_work"), CELL)
+        .selectExpr("*", f"{block} AS block")
+        .selectExpr("*", f"explode({partners}) AS (kind, n)")
+        .selectExpr("*", "explode(sequence(0, n - 1)) AS number")
+        .selectExpr("*", "struct(kind, number) AS other")
+        .selectExpr(
+            *members.columns,
+            "least(block, other) AS low_block",
+            "greatest(block, other) AS high_block",
+            "block <= other AS is_low",
+            "block >= other AS is_high",
+        )
     )
 
 
 def _compare(tile: pa.Table, width: int, min_cosine: float) -> pa.Table:
-    """Each linked ``node`` of a tile, its ``links`` there, and an edge that keeps it connected.
-
-    A pair is counted in just one place: at the common home, else where one visits the other's home,
-    and in the lower of the two cells if each visits the other's.
-    """
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
+    """Each linked ``node`` of a tile, its ``links`` there, and an edge that keeps it connected."""
+    names = "vec_id", "copies", "away", "is_low", "is_high"
+    ids, copies, away, is_low, is_high = (tile[name].to_numpy() for name in names)
     directions = unit_length(as_matrix(tile["embedding"], width))
-    cell, cells = tile["cell"][0].as_py(), tile["cells"].combine_chunks()
-    homes, visited = pc.list_element(cells, 0).to_numpy(), cells.flatten().to_numpy()
-    visits = np.zeros((len(ids), visited.max() + 1), bool)
-    visits[cells.value_parent_indices().to_numpy(), visited] = True
-    is_one_block = tile["low_block"][0] == tile["high_block"][0]
+    meetings = Meetings(tile["path"][0].as_py(), tile["routes"].combine_chunks())
+    if (is_low & is_high).all():
+        # Within one block it is enough to start from those that are at home at the first level.
+        is_low = away & 1 == 0
 
-    residents = np.flatnonzero(homes == cell)
+    low, high = np.flatnonzero(is_low), np.flatnonzero(is_high)
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for step in row_blocks(residents):
-        found, other = np.nonzero(directions[residents[step]] @ directions.T >= min_cosine)
-        own = residents[step][found]
-        is_counted_there = visits[own, homes[other]] & (homes[other] < cell)
-        counts = np.where(homes[other] == cell, own < other, ~is_counted_there)
-        counts &= is_one_block | (blocks[own] != blocks[other])
+    for step in row_blocks(low):
+        rows, columns = np.nonzero(directions[low[step]] @ directions[high].T >= min_cosine)
+        own, other = low[step][rows], high[columns]
+        counts = (~is_low[other] | (own < other)) & meetings.belong_here(own, other)
         own, other = own[counts], other[counts]
         np.add.at(links, own, copies[other])
         np.add.at(links, other, copies[own])

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from daychain.llm import queries
-from daychain.llm.embedding_dedup import embedding_duplicates, spherical_kmeans
+from daychain.llm.embedding_dedup import embedding_duplicates
 from daychain.llm.neighbours import InvertedFiles, build_index, search
+from daychain.llm.spherical_cells import Division, spherical_kmeans
 from daychain.llm.vectors import unit_length
 from tests.llm.support import sample_rows
 from tests.support.graphs import smallest_reachable
@@ -114,6 +115,32 @@ def test_no_link_is_lost_or_doubled_across_cells_and_blocks(spark):
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.usefixtures("split_hot_keys")
+def test_links_stay_exact_when_crowded_cells_are_divided_again(spark):
+    rng = np.random.default_rng(5)
+    matrix, labels = rng.normal(size=(3000, 3)), rng.integers(0, 2, 3000)
+    matrix[::3] = matrix[0] + 0.02 * matrix[::3]
+    directions = unit_length(matrix)
+    linked = (directions @ directions.T >= 0.997) & (labels[:, None] == labels)
+    roots = smallest_reachable(np.argwhere(linked).tolist())
+    expected = [(n, linked[n].sum() - 1, roots[n], roots[n] == n) for n in range(3000)]
+    sizes = {"vectors_per_cell": 5, "block_size": 40, "fan_out": 4}
+    found = embedding_duplicates(table_of(spark, matrix, labels), 0.997, **sizes)
+    assert sorted(found.collect()) == expected
+
+
+def test_cells_multiply_with_the_vectors_but_a_tight_group_is_left_whole(spark):
+    matrix = np.random.default_rng(6).normal(size=(3000, 3))
+    matrix[2000:] = matrix[0] + 0.001 * matrix[2000:]
+    vectors = table_of(spark, matrix, np.arange(3000) // 2000).withColumnRenamed("label", "scope")
+    members = Division(3, 0.9999, vectors_per_cell=8, fan_out=4).members(vectors, 3000)
+    cells = members.where("away = 0").groupBy("scope", "path").count().collect()
+    even = [(len(path), residents) for scope, path, residents in cells if scope == 0]
+    assert sum(residents for _, residents in even) == 2000
+    assert len(even) > 4 * 4 and all(depth > 1 and residents <= 64 for depth, residents in even)
+    assert [(len(path), residents) for scope, path, residents in cells if scope] == [(1, 1000)]
+
+
 def test_duplicates_among_odd_rows(spark):
     linked = [(1, [1e200, 0.0], 0), (2, [3.0], 0), (2, [3.0], 0), (3, [1.0, 0.01], 0)]
     alone = [(4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0], 1)]
