@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daychain.functions.quoting import literal
 from daychain.llm.batches import with_text_columns
 from daychain.llm.robust_covariance import Concentration, chi_squared_quantile, robust_estimates
 from daychain.llm.storage import store
@@ -20,21 +21,22 @@ from daychain.operators.skew import find_hot_keys, join_per_key
 
 
 class Feature(NamedTuple):
-    """An expression over the text statistics, and a deviation in it that never means anything."""
+    """A named expression over the text statistics, and a deviation that never means anything."""
 
+    name: str
     value: str
     floor: float
 
 
 # Logarithms make ratios, and the arcsine of the root makes shares, roughly normal.
 FEATURES = (
-    Feature("ln(n_words)", 1.0),
-    Feature("ln(word_chars / n_words)", 0.05),
-    Feature("ln(n_words / n_lines)", 0.5),
-    Feature("asin(sqrt(n_symbols / word_chars))", 0.05),
-    Feature("asin(sqrt(n_digits / word_chars))", 0.07),
-    Feature("asin(sqrt(n_dup_lines / n_lines))", 0.08),
-    Feature("asin(sqrt(n_repeat_words / n_words))", 0.12),
+    Feature("length", "ln(n_words)", 1.0),
+    Feature("word_length", "ln(word_chars / n_words)", 0.05),
+    Feature("line_length", "ln(n_words / n_lines)", 0.5),
+    Feature("symbols", "asin(sqrt(n_symbols / word_chars))", 0.05),
+    Feature("digits", "asin(sqrt(n_digits / word_chars))", 0.07),
+    Feature("repeated_lines", "asin(sqrt(n_dup_lines / n_lines))", 0.08),
+    Feature("repeated_words", "asin(sqrt(n_repeat_words / n_words))", 0.12),
 )
 
 _OF_SOURCE, _OF_LANGUAGE = "to_json(array(lang, source))", "to_json(array(lang))"
@@ -62,9 +64,11 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per row: ``doc_id``, the text statistics, ``base_failed``, ``distance`` and ``kept``.
+    """Per row: ``doc_id``, statistics, ``base_failed``, ``distance``, ``kept`` and ``reason``.
 
     ``distance`` is null if a fixed rule failed, or if there are too few documents to compare with.
+    ``reason`` is null for a kept document, ``too_short`` or ``repetitive`` for a fixed rule, and
+    for an outlier the feature with the largest part in its distance, as in ``symbols:high``.
 
     A null or empty text has no words and fails. Texts of any length are counted whole, and are not
     shuffled. A null ``lang`` or ``source`` is a value of its own, and a null ``doc_id`` is passed
@@ -101,6 +105,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     judges = join_per_key(peers.drop("feeds"), robust_estimates(points, concentration), ["stratum"])
 
     limit = chi_squared_quantile(1 - rules.false_alarms, len(rules.features))
+    reason = f"""CASE WHEN n_words < {rules.min_words:d} THEN 'too_short'
+                      WHEN base_failed THEN 'repetitive'
+                      WHEN squared > {limit}D THEN {_chief_cause(rules, concentration)} END"""
     return (
         join_per_key(placed, judges, hot, "left")
         .selectExpr("*", f"{concentration.squared_distance} AS squared")
@@ -110,10 +117,21 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
             "base_failed",
             "sqrt(squared) AS distance",
             f"NOT base_failed AND coalesce(squared <= {limit}D, true) AS kept",
+            f"{reason} AS reason",
         )
     )
 
 
+def _chief_cause(rules: QualityRules, concentration: Concentration) -> str:
+    """An expression for the feature that adds most to a distance, and the side on which it lies."""
+    causes = ", ".join(
+        f"concat({literal(feature.name)}, IF(x{axis} > center[{axis}], ':high', ':low'))"
+        for axis, feature in enumerate(rules.features)
+    )
+    named = f"zip_with({concentration.parts}, array({causes}), (part, cause) -> (part, cause))"
+    return f"array_max({named}).cause"
+
+
 def _peer_groups(passed: DataFrame, min_documents: int) -> DataFrame:
     """Per language and source: the ``stratum`` that judges it, and all those that it ``feeds``."""
     sources = passed.groupBy("of_language", "of_source").count()

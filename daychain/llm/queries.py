@@ -132,6 +132,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
         "distance",
+        "reason",
     )
 
 

@@ -65,12 +65,27 @@ class Concentration:
     @property
     def squared_distance(self) -> str:
         """An expression for the squared Mahalanobis distance of a point from a joined estimate."""
+        return " + ".join(f"pow({coordinate}, 2)" for coordinate in self._whitened)
+
+    @property
+    def parts(self) -> str:
+        """An expression for a list of what each coordinate adds to the squared distance.
+
+        A part is the coordinate's deviation times its entry in the product of the inverse scatter
+        with all deviations. The parts add up to the whole, in any order of the coordinates.
+        """
+        size, whitened = len(self.floors), f"array({', '.join(self._whitened)})"
+        terms = f"transform({whitened}, (z, i) -> z * whitening[i * {size} + j])"
+        part = f"(x - center[j]) * aggregate({terms}, 0D, (total, term) -> total + term)"
+        return f"transform(array({', '.join(self.columns)}), (x, j) -> {part})"
+
+    @property
+    def _whitened(self) -> list[str]:
         size = len(self.floors)
-        whitened = (
+        return [
             " + ".join(f"whitening[{i * size + j}] * (x{j} - center[{j}])" for j in range(i + 1))
             for i in range(size)
-        )
-        return " + ".join(f"pow({coordinate}, 2)" for coordinate in whitened)
+        ]
 
 
 def robust_estimates(points: DataFrame, concentration: Concentration) -> DataFrame:

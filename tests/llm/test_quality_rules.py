@@ -123,6 +123,22 @@ def test_a_document_is_judged_among_its_own_kind(spark):
     assert not any(row.base_failed for row in judged)
     assert [row.kept for row in judged] == [True] * len(ordinary) + [False] * len(odd)
     assert [row.doc_id for row in judged if row.distance is None] == [len(ordinary) - 1]
+    reasons = ["symbols:high"] * 120 + ["digits:high", "digits:low", *["symbols:high"] * 2]
+    reasons = [None] * len(ordinary) + reasons + ["repeated_lines:high"]
+    assert [row.reason for row in judged] == reasons
+
+
+def test_the_parts_of_a_distance_equal_the_matrix_products(spark):
+    rng, concentration = np.random.default_rng(1), Concentration((FLOOR,) * 3)
+    center, points = rng.normal(size=3), rng.normal(size=(20, 3)) @ rng.normal(size=(3, 3))
+    scatter = np.cov(points.T)
+    estimate = center.tolist(), np.tril(np.linalg.inv(np.linalg.cholesky(scatter))).ravel().tolist()
+    names = [*concentration.columns, "center", "whitening"]
+    joined = spark.createDataFrame([(*point, *estimate) for point in points.tolist()], names)
+    found = joined.selectExpr(concentration.parts, concentration.squared_distance).collect()
+    expected = (points - center) @ np.linalg.inv(scatter) * (points - center)
+    assert np.allclose([parts for parts, _ in found], expected)
+    assert np.allclose([squared for _, squared in found], expected.sum(axis=1))
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -142,6 +158,9 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_sample_matches_its_sql_and_loses_its_junk(spark, sample_dir):
     result = queries.document_quality(spark, sample_dir)
     assert_matches_document_sql(result, "document_statistics", sample_dir)
+    failed = result.where("base_failed").selectExpr("n_words < 50", "reason").collect()
+    assert set(failed) == {(True, "too_short"), (False, "repetitive")}
     passed = result.where("NOT base_failed").collect()
+    assert all(row.kept == (row.reason is None) for row in passed)
     assert not any(row.kept for row in passed if row.n_symbols > row.word_chars / 10)
     assert np.mean([row.kept for row in passed if not row.n_symbols + row.n_dup_lines]) > 0.99
