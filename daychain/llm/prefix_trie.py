@@ -46,7 +46,7 @@ _NODES_PER_BATCH = 10_000
 
 
 class PrefixTrie(NamedTuple):
-    """A table of ``nodes``, and the ``ends``: each ``conv_id`` with the ``node`` of all its turns.
+    """The ``nodes``, and the ``paths``: each ``conv_id`` with its ``node`` at every ``depth``.
 
     A ``node`` has a ``parent``, a ``depth`` and the ``tokens`` of its last turn. ``conv_id`` is its
     smallest member and ``parent_conv_id`` its parent's. ``n_convs`` counts its members,
@@ -55,7 +55,12 @@ class PrefixTrie(NamedTuple):
     """
 
     nodes: DataFrame
-    ends: DataFrame
+    paths: DataFrame
+
+    @property
+    def ends(self) -> DataFrame:
+        """Each ``conv_id`` with the ``node`` of all its turns."""
+        return self.paths.where("is_last").select("conv_id", "node")
 
 
 def build_trie(
@@ -96,8 +101,30 @@ def build_trie(
     inner = nodes.where("n_children > 0")
     parents = inner.selectExpr("node AS parent", "conv_id AS parent_conv_id")
     named = join_per_key(nodes, parents, ["parent"], "left")
-    ends = visits.where("is_last").select("conv_id", "node")
-    return PrefixTrie(named.select(*nodes.columns, "parent_conv_id"), ends)
+    return PrefixTrie(named.select(*nodes.columns, "parent_conv_id"), visits)
+
+
+def prefix_reuse(trie: PrefixTrie) -> DataFrame:
+    """What each conversation can take over if all are encoded in the order of their ids.
+
+    Its first ``reused_turns`` are those of an earlier conversation, of which ``from_conv_id`` is
+    the first, or null if there are none. They hold ``reused_tokens``, and the others
+    ``new_tokens``. The reused tokens add up to the root's ``saved_tokens``. A turnless conversation
+    has zeros, and an empty trie gives an empty table.
+    """
+    shared = trie.nodes.where("n_convs > 1 AND depth > 0").selectExpr("node", "conv_id AS owner")
+    steps = trie.paths.select("conv_id", "depth", "node", "tokens")
+    is_reused = "owner < conv_id"
+    return (
+        join_per_key(steps, shared, ["node"], "left")
+        .groupBy("conv_id")
+        .agg(
+            F.expr(f"max(IF({is_reused}, owner, NULL)) AS from_conv_id"),
+            F.expr(f"count_if({is_reused}) AS reused_turns"),
+            F.expr(f"sum(IF({is_reused}, tokens, 0)) AS reused_tokens"),
+            F.expr(f"sum(IF({is_reused}, 0, tokens)) AS new_tokens"),
+        )
+    )
 
 
 def with_end_digests(trie: PrefixTrie) -> DataFrame:

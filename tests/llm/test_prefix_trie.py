@@ -1,6 +1,7 @@
 """The prefix trie against a trie of plain tuples. All chat turns are made up for the tests."""
 
 import hashlib
+import os.path
 import random
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from daychain.llm.perfect_hash import PerfectHash
-from daychain.llm.prefix_trie import build_trie, with_end_digests
+from daychain.llm.prefix_trie import build_trie, prefix_reuse, with_end_digests
 from tests.llm.support import words_of
 from tests.support.comparison import assert_same_rows
 from tests.support.failures import failing_once
@@ -37,6 +38,17 @@ def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
     return rows
 
 
+def plain_reuse(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    rows = []
+    for conv_id, turns in conversations.items():
+        earlier = sorted(other for other in conversations if other < conv_id)
+        shared = [len(os.path.commonprefix([turns, conversations[other]])) for other in earlier]
+        depth, words = max(shared, default=0), [len(words_of(text)) for _, text in turns]
+        source = earlier[shared.index(depth)] if depth else None
+        rows.append((conv_id, source, depth, sum(words[:depth]), sum(words[depth:])))
+    return rows
+
+
 def figures(trie) -> list:
     return with_end_digests(trie).select(*PLACE, *COUNTS, "ends_sha256").collect()
 
@@ -72,6 +84,10 @@ def test_counts_equal_those_of_a_plain_trie_however_it_is_sharded(spark, sizes):
     ids = spark.createDataFrame([(n,) for n in conversations], "conv_id long")
     trie = build_trie(failing_once(spark.createDataFrame(rows, TURNS)), ids, **sizes)
     assert_same_rows(figures(trie), plain_trie(conversations))
+    reuse = prefix_reuse(trie).collect()
+    assert_same_rows(reuse, plain_reuse(conversations))
+    root = trie.nodes.where("depth = 0").first()
+    assert sum(row.reused_tokens for row in reuse) == root.saved_tokens
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -90,10 +106,12 @@ def test_odd_rows_and_clashing_columns(spark):
     }
     turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS depth", "2 AS node", "3 step")
     assert_same_rows(figures(build_trie(turns)), plain_trie(expected))
-    assert figures(build_trie(turns.limit(0))) == []
+    empty = build_trie(turns.limit(0))
+    assert figures(empty) == prefix_reuse(empty).collect() == []
 
 
 def test_turnless_conversations_make_the_root_a_leaf(spark):
     ids = spark.createDataFrame([(4,), (10,), (4,), (None,)], "conv_id long")
     trie = build_trie(spark.createDataFrame([], TURNS), ids)
     assert figures(trie) == [(4, 0, None, 2, 0, 1, 0, hashlib.sha256(b"4,10").hexdigest())]
+    assert prefix_reuse(trie).sort("conv_id").collect() == [(n, None, 0, 0, 0) for n in (4, 10)]
