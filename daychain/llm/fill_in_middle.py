@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daychain.functions.quoting import literal
-from daychain.llm.batches import PORTION_BYTES, bounds_of, portions, unused_name
+from daychain.llm.batches import PORTION_BYTES, bounds_of, portions, prepare_for_texts, unused_name
 from daychain.llm.skip_list import SkipList
-from daychain.workers import expose_library
 
 # A unit ends where a match of its pattern does, and at the end of the text.
 CODE_POINTS = r"(?s)."
@@ -84,7 +83,7 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataF
     empty one, and repeated rows get the same result. Other columns are kept, except any with the
     five new names. There is no shuffle, and an empty table gives an empty one.
     """
-    expose_library(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     digest = f"sha2(concat_ws(':', '{infilling.seed:d}', coalesce(string(doc_id), '')), 256)"
     first, second, whether, which = (
         f"bigint(conv(substr({digest}, {1 + 8 * group}, 8), 16, 10))" for group in range(4)
