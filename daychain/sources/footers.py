@@ -5,9 +5,11 @@ files lack a column. Here every footer is read by a task, and no row of data is
 """
 
 import json
+import logging
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +39,8 @@ _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 _FOOTER_LENGTH = ", ".join(f"substr(content, {place}, 1)" for place in (-5, -6, -7, -8))
 _TAIL_BYTES = f"least(8 + bigint(conv(hex(concat({_FOOTER_LENGTH})), 16, 10)), length)"
 
+log = logging.getLogger(__name__)
+
 
 class FileLayout(NamedTuple):
     """A ``schema`` that some files have, None if they are no Parquet, and the first such file."""
@@ -44,6 +48,22 @@ class FileLayout(NamedTuple):
     schema: StructType | None
     file: str
 
+    @property
+    def fields(self) -> list[StructField]:
+        """The stored columns; a file that has no schema is refused."""
+        if self.schema is None:
+            raise ValueError(f"{self.file} is damaged or no Parquet file")
+        return self.schema.fields
+
+    def require(self, schema: StructType) -> None:
+        """Refuse the file unless it stores every column of ``schema`` as declared."""
+        kinds = {field.name: field.dataType.simpleString() for field in self.fields}
+        if absent := [name for name in schema.names if name not in kinds]:
+            raise ValueError(f"{self.file} has no column {', '.join(absent)}")
+        for field in schema:
+            if (kind := kinds[field.name]) != (declared := field.dataType.simpleString()):
+                raise ValueError(f"{self.file} stores {field.name} as {kind}, not {declared}")
+
 
 class FileGroup(NamedTuple):
     """A ``schema`` as in :class:`FileLayout`, and a ``condition`` that picks just its files."""
@@ -137,6 +157,30 @@ class ParquetFiles:
         ]
 
 
+def checked_while_read(scan: DataFrame, path: str) -> DataFrame:
+    """A ``scan`` of ``path`` that fails, by name, on a file that disagrees with its schema.
+
+    This is for files that cannot be listed beforehand, as in a stream. The task that reads a file's
+    first row also fetches its footer; no column of the rows is sent to Python. On a file system
+    that Arrow cannot open, the scan is returned unchecked, with a warning.
+    """
+    spark, schema = scan.sparkSession, scan.schema
+    if not _arrow_can_reach(Files(spark).qualified(path)):
+        log.warning("Arrow cannot open %s, so columns that a file lacks are read as null", path)
+        return scan
+
+    def check(files: pa.Array) -> pa.Array:
+        for file in files.drop_null().to_pylist():
+            layout = _describe(_fetch_tail(file)).get("layout")
+            FileLayout(layout and _parse_schema(layout), file).require(schema)
+        return pa.repeat(True, len(files))
+
+    expose_library(spark)
+    # Otherwise Spark would run later filters first, and they may drop a file's first row.
+    passes = F.arrow_udf(check, "boolean").asNondeterministic()
+    return scan.where(passes(F.expr(f"IF(_metadata.row_index = 0, {FILE_PATH}, NULL)")))
+
+
 def _collect_layouts(per_layout: DataFrame) -> list[Row]:
     found = per_layout.limit(MAX_LAYOUTS + 1).collect()
     if len(found) > MAX_LAYOUTS:
@@ -156,8 +200,21 @@ def _arrow_can_open(uri: str) -> bool:
     return True
 
 
+def _arrow_can_reach(folder: str) -> bool:
+    address = urlsplit(folder)
+    try:
+        _resolve(f"{address.scheme}://{address.netloc}/")
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _open(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    system, path = _resolve(uri)
     return system.open_input_file(path)
 
 

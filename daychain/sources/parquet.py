@@ -92,13 +92,8 @@ def require_columns(files: ParquetFiles, schema: StructType) -> None:
 
     This is for tables that are scanned as they lie, with no prefix taken off and nothing converted.
     """
-    for stored, file in files.layouts():
-        kinds = {field.name: field.dataType.simpleString() for field in _readable(stored, file)}
-        if absent := [name for name in schema.names if name not in kinds]:
-            raise ValueError(f"{file} has no column {', '.join(absent)}")
-        for field in schema:
-            if (kind := kinds[field.name]) != (declared := field.dataType.simpleString()):
-                raise ValueError(f"{file} stores {field.name} as {kind}, not {declared}")
+    for layout in files.layouts():
+        layout.require(schema)
 
 
 def audit_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -136,16 +131,10 @@ def unwrapped(stored: StructField) -> tuple[str, DataType]:
     return value, kind
 
 
-def _readable(stored: StructType | None, file: str) -> StructType:
-    if stored is None:
-        raise ValueError(f"{file} is damaged or no Parquet file")
-    return stored
-
-
 def _stored_columns(files: ParquetFiles) -> _Layouts:
     return {
-        file: by_plain_name([*_readable(stored, file), *files.partition_columns])
-        for stored, file in files.layouts()
+        layout.file: by_plain_name([*layout.fields, *files.partition_columns])
+        for layout in files.layouts()
     }
 
 
