@@ -4,12 +4,16 @@ Two fixed rules come first. The documents that pass them are described by transf
 and each language and source gets a robust estimate of what is usual there. A document is an outlier
 if its Mahalanobis distance from that estimate is improbably large. No threshold has to be tuned per
 source: a table of figures is odd among essays, and ordinary among other tables.
+
+The estimates can be stored as a profile of a trusted corpus. Later batches are then judged by that
+standard, even if they are too small for estimates of their own, or mostly junk.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daychain.functions.quoting import literal
@@ -17,7 +21,8 @@ from daychain.llm.batches import with_text_columns
 from daychain.llm.robust_covariance import Concentration, chi_squared_quantile, robust_estimates
 from daychain.llm.storage import store
 from daychain.llm.text_statistics import STATISTICS, text_statistics
-from daychain.operators.skew import find_hot_keys, join_per_key
+from daychain.operators.skew import HotKeys, find_hot_keys, join_per_key
+from daychain.sources.files import Files
 
 
 class Feature(NamedTuple):
@@ -40,6 +45,7 @@ FEATURES = (
 )
 
 _OF_SOURCE, _OF_LANGUAGE = "to_json(array(lang, source))", "to_json(array(lang))"
+_RULES_FILE = "_rules.json"
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,17 @@ class QualityRules:
         if self.min_words < 1 or not 0 < self.false_alarms < 1:
             raise ValueError("min_words must be positive, and false_alarms between 0 and 1")
 
+    @property
+    def concentration(self) -> Concentration:
+        return Concentration(tuple(feature.floor for feature in self.features), self.support)
+
+
+class QualityProfile(NamedTuple):
+    """What is usual in a corpus: the ``estimates`` per language and source, under ``rules``."""
+
+    rules: QualityRules
+    estimates: DataFrame
+
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: ``doc_id``, statistics, ``base_failed``, ``distance``, ``kept`` and ``reason``.
@@ -75,6 +92,57 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     on. A repeated row counts again and gets the same verdict, as do all rows with tied statistics
     in one language and source. Other columns are ignored, and an empty table gives an empty one.
     """
+    measured = _measure(docs, rules)
+    passed = measured.where("NOT base_failed")
+    hot = find_hot_keys(measured, ["of_source"])
+    peers = store(_peer_groups(passed, rules.min_documents))
+    judges = join_per_key(peers.drop("feeds"), _estimate(passed, peers, hot, rules), ["stratum"])
+    return _verdicts(join_per_key(measured, judges, hot, "left"), rules)
+
+
+def fit_profile(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityProfile:
+    """Estimate every source, and every language as a whole, that has enough documents.
+
+    Odd rows count as in :func:`judge_quality`, and an empty table gives no estimates.
+    """
+    passed = _measure(docs, rules).where("NOT base_failed")
+    peers = store(_peer_groups(passed, rules.min_documents, pool_all=True))
+    hot = find_hot_keys(passed, ["of_source"])
+    return QualityProfile(rules, _estimate(passed, peers, hot, rules))
+
+
+def judge_by_profile(docs: DataFrame, profile: QualityProfile) -> DataFrame:
+    """As :func:`judge_quality`, but no row's verdict depends on the other rows of ``docs``.
+
+    A source that the profile lacks is compared with its language. In a language that it lacks only
+    the fixed rules apply, and ``distance`` is null.
+    """
+    measured = _measure(docs, profile.rules)
+    known = profile.estimates.selectExpr("stratum AS of_source", "stratum")
+    sources = measured.select("of_language", "of_source").distinct()
+    strata = sources.join(known, "of_source", "left").selectExpr(
+        "of_source", "coalesce(stratum, of_language) AS stratum"
+    )
+    judges = join_per_key(store(strata), profile.estimates, ["stratum"])
+    return _verdicts(join_per_key(measured, judges, ["of_source"], "left"), profile.rules)
+
+
+def write_profile(profile: QualityProfile, path: str) -> None:
+    """Store ``profile`` in the new folder ``path``; its rules, written last, mark it as whole."""
+    profile.estimates.write.parquet(path)
+    rules = json.dumps(asdict(profile.rules), indent=2)
+    Files(profile.estimates.sparkSession).write_text(f"{path}/{_RULES_FILE}", rules)
+
+
+def read_profile(spark: SparkSession, path: str) -> QualityProfile:
+    """Load what :func:`write_profile` stored. Its features are SQL, so trust it as you do code."""
+    rules = json.loads(Files(spark).read_text(f"{path}/{_RULES_FILE}"))
+    rules["features"] = tuple(Feature(*feature) for feature in rules["features"])
+    return QualityProfile(QualityRules(**rules), spark.read.parquet(path))
+
+
+def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each row's stored statistics, its language and source, and its coordinates if it passes."""
     counted = with_text_columns(
         docs.selectExpr("doc_id", "text", "string(lang) AS lang", "string(source) AS source"),
         "text",
@@ -91,34 +159,33 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
             f"{_OF_LANGUAGE} AS of_language",
         )
     )
-    concentration = Concentration(tuple(feature.floor for feature in rules.features), rules.support)
-    coordinates = zip(rules.features, concentration.columns)
-    placed = measured.selectExpr(
+    coordinates = zip(rules.features, rules.concentration.columns)
+    return measured.selectExpr(
         "*", *(f"IF(base_failed, NULL, {feature.value}) AS {name}" for feature, name in coordinates)
     )
 
-    hot = find_hot_keys(measured, ["of_source"])
-    peers = store(_peer_groups(measured.where("NOT base_failed"), rules.min_documents))
-    points = join_per_key(placed.where("NOT base_failed"), peers, hot).selectExpr(
-        "doc_id AS id", "explode(feeds) AS stratum", *concentration.columns
+
+def _estimate(passed: DataFrame, peers: DataFrame, hot: HotKeys, rules: QualityRules) -> DataFrame:
+    points = join_per_key(passed, peers, hot).selectExpr(
+        "doc_id AS id", "explode(feeds) AS stratum", *rules.concentration.columns
     )
-    judges = join_per_key(peers.drop("feeds"), robust_estimates(points, concentration), ["stratum"])
+    return robust_estimates(points, rules.concentration)
+
 
+def _verdicts(compared: DataFrame, rules: QualityRules) -> DataFrame:
+    """The result for measured rows that are joined to their estimate, if they have one."""
+    concentration = rules.concentration
     limit = chi_squared_quantile(1 - rules.false_alarms, len(rules.features))
     reason = f"""CASE WHEN n_words < {rules.min_words:d} THEN 'too_short'
                       WHEN base_failed THEN 'repetitive'
                       WHEN squared > {limit}D THEN {_chief_cause(rules, concentration)} END"""
-    return (
-        join_per_key(placed, judges, hot, "left")
-        .selectExpr("*", f"{concentration.squared_distance} AS squared")
-        .selectExpr(
-            "doc_id",
-            *STATISTICS,
-            "base_failed",
-            "sqrt(squared) AS distance",
-            f"NOT base_failed AND coalesce(squared <= {limit}D, true) AS kept",
-            f"{reason} AS reason",
-        )
+    return compared.selectExpr("*", f"{concentration.squared_distance} AS squared").selectExpr(
+        "doc_id",
+        *STATISTICS,
+        "base_failed",
+        "sqrt(squared) AS distance",
+        f"NOT base_failed AND coalesce(squared <= {limit}D, true) AS kept",
+        f"{reason} AS reason",
     )
 
 
@@ -132,11 +199,15 @@ def _chief_cause(rules: QualityRules, concentration: Concentration) -> str:
     return f"array_max({named}).cause"
 
 
-def _peer_groups(passed: DataFrame, min_documents: int) -> DataFrame:
-    """Per language and source: the ``stratum`` that judges it, and all those that it ``feeds``."""
+def _peer_groups(passed: DataFrame, min_documents: int, pool_all: bool = False) -> DataFrame:
+    """Per language and source: the ``stratum`` that judges it, and all those that it ``feeds``.
+
+    Without ``pool_all``, a language is a stratum only if one of its sources is too small.
+    """
     sources = passed.groupBy("of_language", "of_source").count()
+    is_needed = f"({pool_all} OR min(count) < {min_documents})"
     languages = sources.groupBy("of_language").agg(
-        F.expr(f"min(count) < {min_documents} AND sum(count) >= {min_documents} AS is_pooled")
+        F.expr(f"{is_needed} AND sum(count) >= {min_documents} AS is_pooled")
     )
     own = f"IF(count >= {min_documents}, of_source, NULL)"
     pooled = "IF(is_pooled, of_language, NULL)"
