@@ -56,6 +56,7 @@ JOBS = (
     lineage.match_runs,
     all_days.export_day_hashes,
     all_days.bucket_days,
+    all_days.deliver_days,
     all_days.find_orphans,
     all_days.purge_orphans,
     all_days.all_days_workflow,
@@ -107,6 +108,8 @@ _OPTIONS = {
     "codec": {"help": "compression of the text output, such as none, snappy or gzip"},
     "max_file_bytes": {"type": int, "help": "most uncompressed text in one file"},
     "buckets": {"type": int, "help": "number of buckets by checksum in the day table"},
+    "delivery": {"type": int, "help": "number of the delivery; a finished one is skipped"},
+    "where": {"help": "SQL condition for the rows to take"},
     "storage": {"type": storage, "help": 'Parquet settings, such as {"codec": "zstd"}'},
     "layout": {"type": Layout, "metavar": "NAMESPACE", "help": "prefix of the section names"},
     "by_position": {"action": "store_true", "help": "match stored columns by position, not name"},

@@ -14,7 +14,14 @@ from daychain.operators.orphans import orphan_reports, orphans_within_buckets
 from daychain.plans.exports import export_sequence_files, read_export
 from daychain.plans.lineage import EXPORT_SUFFIX
 from daychain.plans.results import Extracted, report_counters
-from daychain.sources.buckets import is_bucketed, read_bucketed, write_bucketed
+from daychain.sources.buckets import (
+    add_delivery,
+    has_deliveries,
+    is_bucketed,
+    read_bucketed,
+    read_deliveries,
+    write_bucketed,
+)
 from daychain.sources.parquet import (
     DEFAULT_STORAGE,
     METADATA_STORAGE,
@@ -71,6 +78,26 @@ def bucket_days(
     return write_bucketed(days, output, "checksum", buckets, storage).rows
 
 
+def deliver_days(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    delivery: int,
+    buckets: int,
+    *,
+    where: str = "true",
+    storage: Storage = METADATA_STORAGE,
+    by_position: bool = False,
+) -> None:
+    """Add the day rows at ``source`` to a bucketed table that grows by numbered deliveries.
+
+    Only the rows that meet the condition ``where`` are taken, and only they are shuffled. Given
+    ``output``, :func:`find_orphans` judges all deliveries together. After a stop, repeat the call.
+    """
+    days = read_parquet(spark, source, schemas.DAYS, by_position=by_position)
+    add_delivery(days.where(where), output, delivery, "checksum", buckets, storage)
+
+
 def find_orphans(
     spark: SparkSession, source: str, output: str, *, codec: str = "none", by_position: bool = False
 ) -> DataFrame:
@@ -161,6 +188,8 @@ def purge_orphans(
 
 
 def _stored_orphans(spark: SparkSession, source: str, by_position: bool = False) -> DataFrame:
+    if has_deliveries(spark, source):
+        return orphans_within_buckets(*read_deliveries(spark, source))
     if is_bucketed(spark, source):
         return orphans_within_buckets(*read_bucketed(spark, source))
     return orphan_reports(read_parquet(spark, source, schemas.DAYS, by_position=by_position))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daychain.operators import cleanup, clients, orphans, regressions
 from daychain.operators.skew import shuffle_tasks
 from daychain.plans import all_days
-from daychain.queries.parameters import FULL_EXPORT_LOOKBACK, FULL_EXPORT_RANGE
+from daychain.queries.parameters import FULL_EXPORT_LOOKBACK, FULL_EXPORT_RANGE, NEW_BATCH_DAY
 from daychain.sources.scratch import scratch_path
 from daychain.sources.tables import load_table, table_path
 
@@ -29,6 +29,15 @@ def bucketed_orphan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_days.find_orphans(spark, table, scratch_path(spark, "orphans"))
 
 
+def delivered_orphan_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the new day rows to a bucketed table of the older ones, and list the orphans of both."""
+    source, table = table_path(data_dir, "archive_days"), scratch_path(spark, "days")
+    is_new = f"thisping >= '{NEW_BATCH_DAY}'"
+    for delivery, rows in enumerate([f"({is_new}) IS NOT TRUE", is_new]):
+        all_days.deliver_days(spark, source, table, delivery, shuffle_tasks(spark), where=rows)
+    return all_days.find_orphans(spark, table, scratch_path(spark, "orphans"))
+
+
 def purge_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the raw export without its orphans."""
     reports = load_table(spark, data_dir, "raw_reports")

@@ -6,11 +6,15 @@ rows of hot keys are therefore kept apart, in plain files that any number of tas
 Spark learns of buckets only from its catalog. A table is entered there just long enough to write or
 plan it, and its side file is all that a later session needs. To any other reader the folder is an
 ordinary table, partitioned by ``spread``.
+
+A table that grows is a folder of such tables, one per numbered ``delivery``, with the same buckets.
+Only the new rows are ever shuffled, and all deliveries are read in one bucketed scan.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,14 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daychain.functions.quoting import identifier, literal
-from daychain.operators.skew import find_hot_keys
+from daychain.operators.skew import HotKeys, find_hot_keys
+from daychain.schemas import BIGINT, STRING, schema_of
+from daychain.session import settings
 from daychain.sources.files import Files
 from daychain.sources.footers import ParquetFiles
 from daychain.sources.parquet import DEFAULT_STORAGE, Storage, require_columns, write_parquet
+from daychain.sources.stages import finished_stages, run_stage
 
 BUCKETS_FILE = "_buckets.json"
 
 _BUCKETED, _SPREAD = "spread=false", "spread=true"
+_DELIVERY = "delivery="
+_FOLDERS = schema_of(delivery=BIGINT, spread=STRING)
+# The partitions of a table are found in its folders, as its catalog entry is gone when it is read.
+_FROM_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
 
 class BucketedTable(NamedTuple):
@@ -50,14 +61,19 @@ def write_bucketed(
     files = Files(spark)
     if files.exists(path):
         raise FileExistsError(f"{path} already exists")
-    is_hot = find_hot_keys(rows, [key]).is_hot
-    writer = rows.where(f"NOT ({is_hot})").repartition(buckets, key).write
+    hot = find_hot_keys(rows, [key])
+    writer = rows.where(f"NOT ({hot.is_hot})").repartition(buckets, key).write
     with _catalog_entry(spark) as name:
         writer.bucketBy(buckets, key).sortBy(key).options(**storage.options).saveAsTable(
             name, "parquet", path=files.qualified(f"{path}/{_BUCKETED}")
         )
-    write_parquet(rows.where(is_hot), f"{path}/{_SPREAD}", storage)
-    description = {"key": key, "buckets": buckets, "schema": rows.schema.toNullable().jsonValue()}
+    write_parquet(rows.where(hot.is_hot), f"{path}/{_SPREAD}", storage)
+    description = {
+        "key": key,
+        "buckets": buckets,
+        "schema": rows.schema.toNullable().jsonValue(),
+        "hot": {"hashes": sorted(hot.pieces), "modulus": hot.buckets},
+    }
     files.write_text(f"{path}/{BUCKETS_FILE}", json.dumps(description))
     return _open(spark, path, description)
 
@@ -72,21 +88,113 @@ def read_bucketed(spark: SparkSession, path: str) -> BucketedTable:
 
     A file that is damaged, or lacks a column or has retyped it, is refused by name.
     """
-    description = json.loads(Files(spark).read_text(f"{path}/{BUCKETS_FILE}"))
+    description = _described(Files(spark), path)
     require_columns(ParquetFiles(spark, path), StructType.fromJson(description["schema"]))
     return _open(spark, path, description)
 
 
+def add_delivery(
+    rows: DataFrame,
+    path: str,
+    delivery: int,
+    key: str,
+    buckets: int,
+    storage: Storage = DEFAULT_STORAGE,
+) -> None:
+    """Add ``rows`` to the growing table at ``path``, without reading or altering what it holds.
+
+    Deliveries may come in any order, one at a time. A finished one is skipped if its number comes
+    again, and a stopped one is redone. Rows that two deliveries share are in the table twice. Other
+    columns or buckets than the table's are refused.
+    """
+    spark = rows.sparkSession
+    if any(not name.startswith((_DELIVERY, ".", "_")) for name in Files(spark).names_in(path)):
+        raise FileExistsError(f"{path} holds something other than deliveries")
+    offered = _shape(rows.schema, key, buckets)
+    for stored in _deliveries(spark, path).values():
+        held = _shape(StructType.fromJson(stored["schema"]), stored["key"], stored["buckets"])
+        if held != offered:
+            raise ValueError(f"{path} has {held}, but the delivery has {offered}")
+    folder = f"{path}/{_DELIVERY}{delivery:d}"
+    run_stage(spark, [folder], partial(write_bucketed, rows, folder, key, buckets, storage))
+
+
+def has_deliveries(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`add_delivery` has begun a table at ``path``."""
+    return Files(spark).any_match(f"{path}/{_DELIVERY}*/{_BUCKETED}")
+
+
+def read_deliveries(spark: SparkSession, path: str) -> BucketedTable:
+    """All finished deliveries as one table, whose files are checked as by :func:`read_bucketed`.
+
+    A key that was hot in any delivery counts as hot in all, so its rows are never divided between
+    the two parts.
+    """
+    described = _deliveries(spark, path)
+    if not described:
+        raise FileNotFoundError(f"there is no finished delivery at {path}")
+    first = next(iter(described.values()))
+    schema, is_finished = StructType.fromJson(first["schema"]), _among(described)
+    require_columns(ParquetFiles(spark, path, _FOLDERS, is_finished), schema)
+
+    with settings(spark, _FROM_FOLDERS):
+        in_buckets = _scan(spark, path, first, _FOLDERS).where("spread = 'false'")
+    spread = spark.read.schema(StructType([*schema, *_FOLDERS])).parquet(path)
+    hot = {number: _hot_keys(description).is_hot for number, description in described.items()}
+    conditions = set(hot.values()) - {"false"}
+    is_hot = " OR ".join(["false", *sorted(conditions)])
+    # Only these deliveries can have rows of a hot key in their buckets.
+    unaware = [number for number, own in hot.items() if conditions - {own}]
+    strays = in_buckets.where(f"{_among(unaware)} AND ({is_hot})")
+    parts = in_buckets.where(f"NOT ({is_hot})"), spread.where("spread = 'true'").union(strays)
+    return BucketedTable(*(part.where(is_finished).drop(*_FOLDERS.names) for part in parts))
+
+
+def _deliveries(spark: SparkSession, path: str) -> dict[int, dict]:
+    """The description of each finished delivery, by its number."""
+    files = Files(spark)
+    return {
+        int(name.removeprefix(_DELIVERY)): _described(files, f"{path}/{name}")
+        for name in finished_stages(spark, path)
+        if name.startswith(_DELIVERY)
+    }
+
+
+def _described(files: Files, path: str) -> dict:
+    return json.loads(files.read_text(f"{path}/{BUCKETS_FILE}"))
+
+
+def _shape(schema: StructType, key: str, buckets: int) -> str:
+    return f"{buckets} buckets by {key} of {schema.simpleString()}"
+
+
+def _hot_keys(description: dict) -> HotKeys:
+    hot = description["hot"]
+    return HotKeys([description["key"]], hot["modulus"], pieces=dict.fromkeys(hot["hashes"], 1))
+
+
+def _among(deliveries: Collection[int]) -> str:
+    return f"delivery IN ({', '.join(map(str, deliveries))})" if deliveries else "false"
+
+
 def _open(spark: SparkSession, path: str, description: dict) -> BucketedTable:
-    files, schema = Files(spark), StructType.fromJson(description["schema"])
+    bucketed = _scan(spark, f"{path}/{_BUCKETED}", description)
+    return BucketedTable(bucketed, spark.read.schema(bucketed.schema).parquet(f"{path}/{_SPREAD}"))
+
+
+def _scan(
+    spark: SparkSession, path: str, description: dict, folders: StructType = StructType()
+) -> DataFrame:
+    """The files under ``path`` as a bucketed table, partitioned by the columns ``folders``."""
+    schema = StructType([*StructType.fromJson(description["schema"]), *folders])
+    partitioned = f"PARTITIONED BY ({', '.join(folders.names)})" if folders.names else ""
     with _catalog_entry(spark) as name:
         spark.sql(
-            f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet
+            f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioned}
             CLUSTERED BY ({identifier(description["key"])}) INTO {description["buckets"]:d} BUCKETS
-            LOCATION {literal(files.qualified(f"{path}/{_BUCKETED}"))}"""
+            LOCATION {literal(Files(spark).qualified(path))}"""
         )
-        bucketed = spark.table(name)
-    return BucketedTable(bucketed, spark.read.schema(schema).parquet(f"{path}/{_SPREAD}"))
+        return spark.table(name)
 
 
 @contextmanager
