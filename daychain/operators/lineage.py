@@ -40,6 +40,7 @@ _HEAD_ORDER = (MOST_COMPLETE_FIRST[0], "id IS NULL", "id", "xxhash64(checksum_al
 # A history is gathered into one row only up to this size. Larger ones are known by a hash slot.
 MAX_FOLDED_ROWS = 256
 _SLOT = "int(pmod(xxhash64(checksum), 65536))"
+_ANY_NUMBER = 2**31 - 1
 
 
 def lineage_candidates(lineage: DataFrame) -> DataFrame:
@@ -79,6 +80,11 @@ def head_records(
     return ordinary.union(crowded)
 
 
+def all_heads(lineage: DataFrame) -> DataFrame:
+    """The rows of :func:`head_records` without a limit per history, and without their rank."""
+    return head_records(lineage, _ANY_NUMBER).drop("head_rank")
+
+
 def _heads_by_folding(candidates: DataFrame, limit: int) -> DataFrame:
     """Go through each history in order, and keep a report unless a kept one continues it."""
     in_order = f"sort_array(collect_list(struct({rank(_HEAD_ORDER)}, struct(*) AS report))).report"

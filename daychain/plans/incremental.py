@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from daychain import schemas
 from daychain.operators.groups import best_per_group
-from daychain.operators.lineage import COMPLETENESS, head_records
+from daychain.operators.lineage import COMPLETENESS, all_heads, head_records, lineage_candidates
 from daychain.operators.orphans import BEST_FIRST, RANK, RANKED_BY, report_outcomes
 from daychain.operators.snapshots import newest_cells
 from daychain.plans.keyed_table import KeyedTable
@@ -61,6 +61,40 @@ class Heads:
         return _with_change(self._table, schemas.LINEAGE, "id", "replaced")
 
 
+class ForkedHeads:
+    """Every head of every history, forks included.
+
+    Whatever supersedes a report is a head or is superseded by one, so only the heads are stored.
+    All of them are, so each reader can choose how many it wants per history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        # No two heads of a history have the same chain, whereas ids may repeat or be missing.
+        keys = ["checksum", "checksum_all"]
+        self._table = KeyedTable(spark, path, schemas.LINEAGE, keys, shard_by=["checksum"])
+
+    def merge(self, batch: int, lineage: DataFrame) -> None:
+        """Let ``lineage`` compete with the stored heads of its histories; write what changes."""
+        keys, columns = list(self._table.keys), schemas.LINEAGE.names
+        arrivals = lineage_candidates(lineage).select(*columns)
+        stored = self._table.read(matching=arrivals.select("checksum").distinct())
+        with cached(stored.select(*columns)) as incumbents:
+            before = incumbents.selectExpr(*keys, "struct(*) AS old")
+            after = all_heads(incumbents.union(arrivals)).selectExpr(*keys, "struct(*) AS new")
+            changes = (
+                after.join(before, keys, "full")
+                .where("new IS DISTINCT FROM old")
+                .selectExpr("coalesce(new, old) AS head", "new IS NULL AS deleted")
+            )
+            self._table.merge(batch, changes.select("head.*", "deleted"))
+
+    def read(self, max_rec_per_group: int = 3) -> DataFrame:
+        """The best heads of each history by ``head_rank``, ``kept`` or just ``inserted``."""
+        change = f"IF(batch < {self._table.last_batch()}, 'kept', 'inserted') AS change"
+        heads = head_records(self._table.read(), max_rec_per_group)
+        return heads.selectExpr(*schemas.LINEAGE.names, "head_rank", change)
+
+
 class Orphans:
     """The ids of all superseded reports, and the winner of every day that later ones must beat.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daychain.functions.dates import midnight_ms
-from daychain.plans.incremental import Heads, Orphans, Snapshot
+from daychain.plans.incremental import ForkedHeads, Heads, Orphans, Snapshot
 from daychain.queries.parameters import NEW_BATCH_DAY
 from daychain.sources.scratch import scratch_path
 from daychain.sources.tables import load_table
@@ -26,6 +26,13 @@ def merge_new_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_forked_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored heads, forks included, with new rows, and list three per history."""
+    heads = ForkedHeads(spark, scratch_path(spark, "heads"))
+    lineage = load_table(spark, data_dir, "archive_lineage")
+    return _merge_old_then_new(heads, lineage, "this_code", f"{NEW_BATCH_DAY:%Y%m%d}")
+
+
 def merge_new_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored orphans with new day rows, showing which reports these displace."""
     orphans = Orphans(spark, scratch_path(spark, "orphans"))
@@ -34,7 +41,7 @@ def merge_new_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_old_then_new(
-    stored: Snapshot | Heads | Orphans, rows: DataFrame, column: str, first_new: str
+    stored: Snapshot | Heads | ForkedHeads | Orphans, rows: DataFrame, column: str, first_new: str
 ) -> DataFrame:
     stored.merge(0, rows.where(f"{column} IS NULL OR {column} < {first_new}"))
     stored.merge(1, rows.where(f"{column} >= {first_new}"))

@@ -5,10 +5,10 @@ import pytest
 from daychain import schemas
 from daychain.operators.lineage import head_records
 from daychain.operators.snapshots import newest_cells
-from daychain.plans.incremental import Heads, Orphans, Snapshot
+from daychain.plans.incremental import ForkedHeads, Heads, Orphans, Snapshot
 from daychain.sources.tables import load_table
 from tests.support import plain_days
-from tests.support.builders import day_row, frame
+from tests.support.builders import day_row, frame, lineage_row
 from tests.support.comparison import assert_same_rows
 from tests.support.failures import Stopped, stop_one_merge
 
@@ -32,6 +32,25 @@ def test_heads(spark, awkward_dir, output):
     assert_same_rows(merged.collect(), head_records(lineage).drop("head_rank").collect())
 
 
+def test_forked_heads_write_only_what_a_batch_changes(spark, output):
+    def rows(**chains: str):
+        return frame(spark, schemas.LINEAGE, [lineage_row(*report) for report in chains.items()])
+
+    heads = ForkedHeads(spark, output)
+    heads.merge(0, rows(grown="abc", fork="abx", twin="ay", stem="ab", apart="pq"))
+    for _ in range(2):
+        heads.merge(1, rows(longer="abcd", fork="abx", earlier_twin="ay", old_copy="a"))
+    expected = [
+        ("longer", 1, "inserted"),
+        ("fork", 2, "kept"),
+        ("earlier_twin", 3, "inserted"),
+        ("apart", 1, "kept"),
+    ]
+    assert_same_rows(heads.read().select("id", "head_rank", "change").collect(), expected)
+    written = spark.read.parquet(f"{output}/*-changes").select("id", "deleted")
+    assert dict(written.collect()) == {"grown": True, "longer": False, "earlier_twin": False}
+
+
 def test_orphans(spark, awkward_dir, output):
     days = load_table(spark, awkward_dir, "archive_days")
     merged = merge_in_thirds(spark, Orphans(spark, output), days)
