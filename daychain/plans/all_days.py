@@ -73,8 +73,12 @@ def bucket_days(
     """Copy the day table at ``source`` into ``buckets`` by ``checksum``, with hot days apart.
 
     This pays for the shuffle once, and every later job that groups by ``checksum`` can skip it.
+    Of a table that :func:`deliver_days` made, the finished deliveries are taken.
     """
-    days = read_parquet(spark, source, schemas.DAYS, by_position=by_position)
+    if has_deliveries(spark, source):
+        days = read_deliveries(spark, source).rows
+    else:
+        days = read_parquet(spark, source, schemas.DAYS, by_position=by_position)
     return write_bucketed(days, output, "checksum", buckets, storage).rows
 
 

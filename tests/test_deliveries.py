@@ -60,6 +60,8 @@ def test_a_stopped_delivery_stays_unseen_and_a_repeated_one_adds_nothing(
     with pytest.raises(Stopped):
         deliver(spark, output, 1, [day_row("b", "k")])
     assert stored_ids(spark, output) == ["a"]
+    compacted = all_days.bucket_days(spark, output, output + "-compacted", buckets=3)
+    assert [row.id for row in compacted.collect()] == ["a"]
     for _ in range(2):
         deliver(spark, output, 1, [day_row("b", "k")])
     assert stored_ids(spark, output) == ["a", "b"]
