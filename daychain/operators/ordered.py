@@ -132,6 +132,9 @@ def _cut_into_pieces(
 
     The binary search is spelled out step by step. A lambda would end the generated code after the
     join, and the list of cut points would be copied into every row.
+
+    The result passes through a generator, which no filter on it can be pushed below. Spark would
+    otherwise write all steps into that filter as one expression, which triples with each step.
     """
     pieces = rows.join(F.broadcast(cut_points), F.expr(f"_group = {rank(hot.keys)}"), "left")
     pieces = pieces.selectExpr("*", f"{rank(order)} AS _place", "nvl2(_cuts, 0, NULL) AS _piece")
@@ -139,7 +142,9 @@ def _cut_into_pieces(
         step = 2**power
         advanced = f"IF(get(_cuts, _piece + {step - 1}) <= _place, _piece + {step}, _piece)"
         pieces = pieces.withColumn("_piece", F.expr(advanced))
-    return pieces.drop("_group", "_cuts", "_place")
+    return pieces.drop("_group", "_cuts", "_place").withColumn(
+        "_piece", F.expr("explode(array(_piece))")
+    )
 
 
 def _piece_borders(

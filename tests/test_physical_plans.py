@@ -6,13 +6,14 @@ import pytest
 
 from daychain import schemas
 from daychain.operators import addons, duplicates, extraction, lineage, orphans
+from daychain.operators.skew import shuffle_tasks
 from daychain.operators.snapshots import newest_cells, overwrite_history
 from daychain.plans.keyed_table import KeyedTable
 from daychain.session import settings
 from daychain.sources.parquet import read_parquet
 from daychain.sources.scratch import materialize
 from daychain.sources.tables import load_table, table_path
-from tests.support.builders import AS_OF, LOOKBACK
+from tests.support.builders import AS_OF, LOOKBACK, frame, lineage_row
 from tests.support.settings import ONLY_FULL_SHUFFLES
 
 EXTRACTIONS = {
@@ -79,6 +80,19 @@ def test_the_heads_of_crowded_histories_are_cut_down_before_each_shuffle(table,
     assert not re.search("Join|Arrow|Python", plan)
 
 
+def test_the_plan_for_all_heads_of_a_widely_forked_history_hardly_grows_with_the_tasks(
+    spark, plan_of
+):
+    forks = [lineage_row(f"r{n}", "ab", checksum_all=f"{'a' * 40}{n:08x}") for n in range(640)]
+    history, sizes = frame(spark, schemas.LINEAGE, forks), []
+    for tasks in (shuffle_tasks(spark), 2 * shuffle_tasks(spark)):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            heads = lineage.all_heads(history)
+            sizes.append(plan_of(heads).count("_cuts#"))
+    assert 0 < sizes[1] < 1.5 * sizes[0]
+    assert heads.count() == len(forks)
+
+
 def test_orphans_take_two_scans_and_three_narrow_shuffles(table, plan_of, monkeypatch):
     stored = []
 
