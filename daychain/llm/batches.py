@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from daychain.workers import expose_library
+from daychain.workers import expose_library, send_small_batches
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # Arrays with an entry per character stay in the processor's cache at this size.
 PORTION_BYTES = 256 * 1024
 
-# Each batch is held several times outside the JVM's heap. Spark's own bound on it is 64 MiB.
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 1024 * 1024
-
 
 def map_texts(
     rows: DataFrame,
@@ -75,8 +71,7 @@ def with_text_columns(
 def prepare_for_texts(spark: SparkSession) -> None:
     """Let workers import the library, and send them small batches unless the session has a size."""
     expose_library(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    send_small_batches(spark)
 
 
 def unused_name(rows: DataFrame, stem: str = "_work") -> str:

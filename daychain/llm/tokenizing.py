@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from daychain.llm.batches import BATCH_BYTES, as_lists, bounds_of, utf8_bytes
+from daychain.llm.batches import as_lists, bounds_of, utf8_bytes
+from daychain.workers import BATCH_BYTES
 
 # Large portions keep down the cost of looking the remembered words up again.
 PORTION_BYTES = BATCH_BYTES

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from daychain.functions.ordering import rank
 from daychain.operators.ordered import number_in_groups
 from daychain.operators.skew import find_hot_keys
-from daychain.workers import expose_library
+from daychain.workers import expose_library, send_small_batches
 
 Record = dict[str, Any]
 Rule = Callable[[Iterator[Record]], Iterable[Record]]
@@ -23,6 +23,8 @@ Rule = Callable[[Iterator[Record]], Iterable[Record]]
 FAN_IN = 8
 
 _RECORDS_PER_BATCH = 5_000
+# Rows take several times their size once they are Python objects.
+_PORTION_BYTES = 512 * 1024
 _SALT = "_salt"
 
 
@@ -71,7 +73,8 @@ def select_per_group(
     """Let a Python ``rule`` choose any number of rows from each group.
 
     The rule is given a group's rows in ``order``, as an iterator of dicts, and yields those to
-    keep, with values for any ``added`` columns. Rows are streamed, never held as a whole group.
+    keep, with values for any ``added`` columns. Rows are streamed in portions of bounded bytes,
+    never held as a whole group.
 
     One task walks a group, so its size needs a bound. Name in ``one_per`` columns with few values,
     such as a date, and the rule sees only the first row for each of them; the others are dropped
@@ -87,6 +90,7 @@ def select_per_group(
     if one_per is not None:
         rows = best_per_group(rows, [*keys, *one_per], order)
     expose_library(rows.sparkSession)
+    send_small_batches(rows.sparkSession)
     walk = partial(_walk, order=order, rule=rule, schema=StructType([*rows.schema, *added]))
     if not combinable:
         return walk(rows.repartition(*keys), keys)
@@ -116,10 +120,26 @@ def _walk(
             yield record
 
     def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        groups = groupby(records, key=itemgetter(*keys))
+        portions_read = 0
+
+        def records() -> Iterator[Record]:
+            nonlocal portions_read
+            for portion in _portions(batches):
+                portions_read += 1
+                yield from portion.to_pylist()
+
+        groups = groupby(records(), key=itemgetter(*keys))
         chosen = (record for _, group in groups for record in rule(unsalted(group)))
-        while batch := list(islice(chosen, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(batch, schema=arrow_schema)
+        # What is kept of one portion is sent back before more can pile up.
+        for _, kept in groupby(chosen, key=lambda _: portions_read):
+            while batch := list(islice(kept, _RECORDS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(batch, schema=arrow_schema)
 
     return rows.sortWithinPartitions(*keys, *map(F.expr, order)).mapInArrow(apply_rule, schema)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``_PORTION_BYTES``, and of one row at least."""
+    for batch in batches:
+        length = max(1, batch.num_rows * _PORTION_BYTES // max(batch.nbytes, 1))
+        yield from (batch.slice(start, length) for start in range(0, batch.num_rows, length))

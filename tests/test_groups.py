@@ -1,9 +1,11 @@
 """Choosing from groups, and spreading the hot ones over tasks."""
 
 import random
+import tracemalloc
 from itertools import accumulate, groupby, islice
 from operator import xor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,25 @@ def test_a_combinable_rule_thins_half_a_table_in_calls_of_bounded_size(spark):
     assert_same_rows(chosen.collect(), [row for _, group in groups for row in islice(group, 100)])
 
 
+def test_a_rule_over_large_rows_holds_only_a_few_of_them_at_once(spark):
+    def keep_all(group):
+        # PyArrow imports pandas on its first conversion, which is no memory held for rows.
+        pa.array([0])
+        tracemalloc.start()
+        try:
+            for row in group:
+                yield {**row, "peak_bytes": tracemalloc.get_traced_memory()[1]}
+        finally:
+            tracemalloc.stop()
+
+    columns = ["'only' AS key", "int(id) AS n", "rpad(id, 4000, 'x') AS note"]
+    rows = spark.range(20_000).selectExpr(*columns)
+    added = schema_of(peak_bytes=INT)
+    kept = select_per_group(rows, ["key"], ["n"], keep_all, one_per=None, added=added)
+    intact, peak = kept.selectExpr("count_if(note = rpad(n, 4000, 'x'))", "max(peak_bytes)").first()
+    assert intact == 20_000 and peak < 20_000_000
+
+
 def test_running_totals_carry_on_from_block_to_block(spark):
     rows = [*skewed_rows(1200), ("hot", None, None)]
     expected = []
