@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from daychain import schemas
@@ -17,6 +18,7 @@ from daychain.models.usage_segments import segment_usage
 from daychain.queries import models
 from daychain.queries.equivalent_sql import equivalent_sql
 from daychain.schemas import BIGINT, INT, STRING, schema_of
+from daychain.sources import scratch
 from daychain.sources.tables import load_table
 from tests.support import plain_payloads
 from tests.support.builders import ADDONS, AS_OF, SYSTEM, day, day_row, desktop_report, frame
@@ -152,6 +154,23 @@ def test_look_alikes_do_not_hide_the_true_predecessor(spark, split_hot_keys):
     assert (recall, len(links - hidden)) == (1, 0)
 
 
+def test_the_pairs_of_look_alikes_are_never_stored(spark, tmp_path, monkeypatch):
+    # Made-up clients with one profile and the same ping dates, which makes 40,000 competing pairs.
+    uploads = []
+    for client in range(200):
+        for last, ping in [("2014-02-01", "2014-02-02"), ("2014-02-02", "2014-02-03")]:
+            dates = [ping] if client % 5 == 0 else [last, ping]
+            report = desktop_report({active: day(client) for active in dates}, ping)
+            report["geckoAppInfo"].update(version=f"{client}.0")
+            uploads.append((f"{client}/{ping}", json.dumps({**report, "lastPingDate": last})))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    links = link_reports(frame(spark, schemas.REPORTS, uploads), training_pairs=8000).collect()
+    stored_rows = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored_rows < 20_000
+    hidden = {(f"{n}/2014-02-02", f"{n}/2014-02-03") for n in range(0, 200, 5)}
+    assert {(a, b) for a, b, _ in links} == hidden
+
+
 def test_links_are_found_again_for_sample_clients_whose_days_are_hidden(spark, sample_dir):
     texts = dict(load_table(spark, sample_dir, "raw_reports").collect())
     holders = defaultdict(set)
