@@ -123,10 +123,12 @@ def lost_days(days: DataFrame) -> DataFrame:
 def orphan_rates(days: DataFrame) -> DataFrame:
     """The share of orphans among the reports of each version, channel and system."""
     platform = ["app_version", "channel", "os"]
+    # Both sides have a row per report, and only their compressed files look fit to broadcast.
+    outcomes = report_outcomes(ranked_days(days)).hint("merge")
     return (
         days.select("id", *platform)
         .distinct()
-        .join(report_outcomes(ranked_days(days)), "id")
+        .join(outcomes, "id")
         .groupBy(*platform)
         .agg(F.expr("count(*) AS reports"), F.expr("count_if(is_orphan) AS orphans"))
         .selectExpr("*", "orphans / reports AS orphan_rate")

@@ -108,6 +108,12 @@ def test_orphans_take_two_scans_and_three_narrow_shuffles(table, plan_of, monkey
     assert not any({"checksum", "country"} <= columns for columns in shuffled_columns(plan))
 
 
+def test_orphan_rates_broadcast_no_table_of_reports(table, capsys):
+    orphans.orphan_rates(table("archive_days")).explain("formatted")
+    joins = re.findall(r"^\(\d+\) (\w+Join)", capsys.readouterr().out, re.MULTILINE)
+    assert joins == ["SortMergeJoin"]
+
+
 def test_payloads_are_not_shuffled_where_hashes_will_do(table, plan_of):
     sizes = duplicates.group_sizes(EXTRACTIONS["dedup"](table("raw_reports")))
     for rows in (sizes, overwrite_history(table("report_cells"))):
