Stop recomputing the keys that stream_orphans looks up

Symptom: stream_orphans read every batch after the first four times, and worked out the batch's losers three times.
Evidence: A lookup in a stored table goes over its keys for the shards, the bitmap and the join, and was handed unevaluated frames. On 700,000 day rows each later batch had four Parquet scans, and its two shuffles for the losers ran three times.
Fix: Compute the five needed columns of the batch, and the ids of its losers, once and keep them for the length of the merge. Both can go to disk and are bounded by the batch, not by the stored tables. The first batch has nothing to look up and keeps neither.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 753 -> 560 s, shuffle 6.31 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.92 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 181 -> 143 MB; at 6 GB of input CPU 2552 -> 1615 s, shuffle 37.81 -> 21.80 GB, spill 0.00 -> 0.00 GB, read 47.52 -> 35.49 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 677 -> 512 s, shuffle 6.32 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 5.92 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 181 -> 143 MB.

@@ -4,6 +4,9 @@ Batches are numbered in rising order by the caller. Merging the last one again c
 after a stop it is enough to repeat it. ``read`` tells what the last batch did to each row.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,21 +115,16 @@ class Orphans:
 
         Both tables are read as the batch found them, so a stop between the two writes is harmless.
         """
-        columns = self._winners.schema.names
-        incumbents = self._winners.read(before=batch, matching=days.select("checksum").distinct())
-        both = (
-            days.selectExpr(*columns, "false AS stored")
-            .union(incumbents.selectExpr(*columns, "true AS stored"))
-            .groupBy(*columns)
-            .agg(F.expr("any(stored) AS stored"))
-        )
-        with cached(both) as rivals:
+        arrivals = days.selectExpr(*self._winners.schema.names, "false AS stored")
+        # A lookup goes over its keys several times, but the first batch has nothing to look up.
+        keep = _cached_at_once if self._winners.last_batch() >= 0 else nullcontext
+        with keep(arrivals), cached(self._rivals(batch, arrivals)) as rivals:
             new_winners = best_per_group(rivals, ["checksum"], BEST_FIRST).where("NOT stored")
             outcomes = report_outcomes(rivals.selectExpr("checksum", f"{RANK} AS rank"))
-            losers = outcomes.where("is_orphan").select("id")
-            listed = self._orphans.read(before=batch, matching=losers)
             self._winners.merge(batch, new_winners)
-            self._orphans.merge(batch, losers.join(listed, "id", "left_anti"))
+            with keep(outcomes.where("is_orphan").select("id")) as losers:
+                listed = self._orphans.read(before=batch, matching=losers)
+                self._orphans.merge(batch, losers.join(listed, "id", "left_anti"))
 
     def ids(self) -> DataFrame:
         """The ``id`` of every orphan so far."""
@@ -144,6 +142,25 @@ class Orphans:
                           ELSE 'on_arrival' END AS status"""
         return self._orphans.read().join(known, "id", "left").selectExpr("id", status)
 
+    def _rivals(self, batch: int, arrivals: DataFrame) -> DataFrame:
+        """The distinct rows among ``arrivals`` and the ``stored`` winners of their checksums."""
+        columns = self._winners.schema.names
+        checksums = arrivals.select("checksum").distinct()
+        incumbents = self._winners.read(before=batch, matching=checksums)
+        return (
+            arrivals.union(incumbents.selectExpr(*columns, "true AS stored"))
+            .groupBy(*columns)
+            .agg(F.expr("any(stored) AS stored"))
+        )
+
+
+@contextmanager
+def _cached_at_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Fill the cache before it is used, or stages that run side by side may each compute it."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
 
 def _with_change(table: KeyedTable, schema: StructType, tracked: str, changed: str) -> DataFrame:
     """The table with what its last batch did, and the value of ``tracked`` before that batch."""

@@ -4,12 +4,15 @@ import pytest
 
 from daychain import schemas
 from daychain.operators.lineage import head_records
+from daychain.operators.orphans import report_outcomes
 from daychain.operators.snapshots import newest_cells
+from daychain.plans import incremental
 from daychain.plans.incremental import ForkedHeads, Heads, Orphans, Snapshot
 from daychain.sources.tables import load_table
 from tests.support import plain_days
 from tests.support.builders import day_row, frame, lineage_row
 from tests.support.comparison import assert_same_rows
+from tests.support.counting import RowCounter
 from tests.support.failures import Stopped, stop_one_merge
 
 
@@ -58,6 +61,41 @@ def test_orphans(spark, awkward_dir, output):
     assert sorted(row.id for row in merged.collect()) == sorted(expected)
 
 
+def test_the_losers_of_a_batch_are_found_once(spark, output, monkeypatch):
+    orphans, counter = Orphans(spark, output), RowCounter(spark)
+    orphans.merge(0, frame(spark, schemas.DAYS, [day_row("b", "k"), day_row("c", "k")]))
+    monkeypatch.setattr(
+        incremental, "report_outcomes", lambda *args: counter.watch(report_outcomes(*args))
+    )
+    orphans.merge(1, frame(spark, schemas.DAYS, [day_row("a", "k"), day_row("c", "k")]))
+    assert_same_rows(orphans.read().collect(), [("b", "displaced"), ("c", "earlier")])
+    assert counter.rows == 3
+
+
+def test_orphans_of_null_keys_repeated_ids_and_empty_batches(spark, output):
+    old = [
+        day_row("a", None),
+        day_row("b", None),
+        day_row(None, "k", None),
+        day_row("c", "k"),
+        day_row("copied", "m"),
+        day_row("copied", "m"),
+        day_row("resent", "n"),
+    ]
+    new = [
+        # A null checksum meets no stored winner, and a null id no listed orphan.
+        day_row("d", None, None),
+        day_row(None, "k", None),
+        day_row("copied", "m"),
+        day_row("resent", "n", "2014-03-02"),
+    ]
+    orphans = Orphans(spark, output)
+    for batch, rows in enumerate([[], old, [], new]):
+        orphans.merge(batch, frame(spark, schemas.DAYS, rows))
+    expected = {("b", "earlier"), (None, "earlier"), (None, "on_arrival"), ("resent", "displaced")}
+    assert_same_rows(orphans.read().collect(), expected)
+
+
 def test_merging_a_slice_twice_gives_the_same_rows(spark, output, caplog):
     snapshot = Snapshot(spark, output)
     snapshot.merge(0, frame(spark, schemas.CELLS, [("a", 5, "x"), ("b", 5, "x")]))
