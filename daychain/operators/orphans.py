Decide each day once in merge_new_orphans

Symptom: merge_new_orphans found the winner of every day twice per batch, once to store it and once to tell who lost.
Evidence: On 700,000 day rows, best_per_group and report_outcomes each sorted the same rows and shuffled them by checksum. The second pass wrote 29 MB for the old rows and 22 MB for the new batch.
Fix: report_outcomes can be given the winners, and the merge hands it those that it has just found. They are one row per day of the batch, are kept until the merge ends, and can go to disk. Hot days are still combined before any shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 606 -> 494 s, shuffle 4.17 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.64 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 169 -> 141 MB; at 6 GB of input CPU 1743 -> 1403 s, shuffle 24.57 -> 14.02 GB, spill 0.00 -> 0.00 GB, read 30.62 -> 21.79 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 608 -> 517 s, shuffle 4.17 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.64 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 169 -> 141 MB.

@@ -35,14 +35,18 @@ def ranked_days(days: DataFrame) -> DataFrame:
     return days.selectExpr("checksum", f"{RANK} AS rank").distinct()
 
 
-def report_outcomes(ranked: DataFrame) -> DataFrame:
-    """For each report in :func:`ranked_days`, ``is_orphan`` and whether it ``is_linked`` at all."""
+def report_outcomes(ranked: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """For each report in :func:`ranked_days`, ``is_orphan`` and whether it ``is_linked`` at all.
+
+    If the days are decided already, pass the ``winners``, which spares a shuffle: one row per
+    checksum, with the ``id`` of its best row and the number of its rows as ``holders``.
+    """
+    if winners is None:
+        winners = ranked.groupBy("checksum").agg(
+            F.expr("min(rank).id AS id"), F.expr("count(*) AS holders")
+        )
     held = ranked.selectExpr("rank.id", "1 AS lost", "false AS contested")
-    won = (
-        ranked.groupBy("checksum")
-        .agg(F.expr("min(rank) AS rank"), F.expr("count(*) > 1 AS contested"))
-        .selectExpr("rank.id", "-1 AS lost", "contested")
-    )
+    won = winners.selectExpr("id", "-1 AS lost", "holders > 1 AS contested")
     return (
         held.union(won)
         .groupBy("id")

@@ -118,10 +118,13 @@ class Orphans:
         arrivals = days.selectExpr(*self._winners.schema.names, "false AS stored")
         # A lookup goes over its keys several times, but the first batch has nothing to look up.
         keep = _cached_at_once if self._winners.last_batch() >= 0 else nullcontext
-        with keep(arrivals), cached(self._rivals(batch, arrivals)) as rivals:
-            new_winners = best_per_group(rivals, ["checksum"], BEST_FIRST).where("NOT stored")
-            outcomes = report_outcomes(rivals.selectExpr("checksum", f"{RANK} AS rank"))
-            self._winners.merge(batch, new_winners)
+        with (
+            keep(arrivals),
+            cached(self._rivals(batch, arrivals)) as rivals,
+            cached(best_per_group(rivals, ["checksum"], BEST_FIRST, size_as="holders")) as winners,
+        ):
+            self._winners.merge(batch, winners.where("NOT stored"))
+            outcomes = report_outcomes(rivals.selectExpr("checksum", f"{RANK} AS rank"), winners)
             with keep(outcomes.where("is_orphan").select("id")) as losers:
                 listed = self._orphans.read(before=batch, matching=losers)
                 self._orphans.merge(batch, losers.join(listed, "id", "left_anti"))

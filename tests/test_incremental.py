@@ -3,6 +3,7 @@
 import pytest
 
 from daychain import schemas
+from daychain.operators.groups import best_per_group
 from daychain.operators.lineage import head_records
 from daychain.operators.orphans import report_outcomes
 from daychain.operators.snapshots import newest_cells
@@ -72,6 +73,24 @@ def test_the_losers_of_a_batch_are_found_once(spark, output, monkeypatch):
     assert counter.rows == 3
 
 
+def test_each_day_of_a_batch_is_decided_once(spark, output, monkeypatch):
+    decided, ranked = RowCounter(spark), RowCounter(spark)
+
+    def watched_best(*args, **options):
+        return decided.watch(best_per_group(*args, **options))
+
+    def watched_outcomes(rows, *winners):
+        return report_outcomes(ranked.watch(rows), *winners)
+
+    monkeypatch.setattr(incremental, "best_per_group", watched_best)
+    monkeypatch.setattr(incremental, "report_outcomes", watched_outcomes)
+    orphans = Orphans(spark, output)
+    rows = [day_row("a", "k"), day_row("b", "k"), day_row("b", "m")]
+    orphans.merge(0, frame(spark, schemas.DAYS, rows))
+    assert orphans.ids().collect() == [("b",)]
+    assert (decided.rows, ranked.rows) == (2, len(rows))
+
+
 def test_orphans_of_null_keys_repeated_ids_and_empty_batches(spark, output):
     old = [
         day_row("a", None),

@@ -6,6 +6,7 @@ import pytest
 
 from daychain import schemas
 from daychain.operators import clients, orphans
+from daychain.operators.groups import best_per_group
 from daychain.queries import orphans as orphan_queries
 from daychain.sources.tables import load_table
 from tests.support import awkward_tables, plain_days
@@ -35,6 +36,16 @@ def chain(merits, name="r") -> list[dict]:
     ]
 
 
+def test_outcomes_are_the_same_with_the_winners_given(spark, awkward_dir):
+    odd = [day_row(None, "k"), day_row("a", "k"), day_row("a", None), day_row("b", None, None)]
+    days = load_table(spark, awkward_dir, "archive_days").union(frame(spark, schemas.DAYS, odd))
+    rows = days.select("checksum", *orphans.RANKED_BY).distinct()
+    winners = best_per_group(rows, ["checksum"], orphans.BEST_FIRST, size_as="holders")
+    ranked = orphans.ranked_days(days)
+    given, found = orphans.report_outcomes(ranked, winners), orphans.report_outcomes(ranked)
+    assert_same_rows(given.collect(), found.collect())
+
+
 def test_a_report_that_loses_any_day_is_listed_once_and_a_repeated_row_never_loses(spark):
     listed = orphans.orphan_reports(frame(spark, schemas.DAYS, CONTEST)).collect()
     assert sorted(row.id for row in listed) == ["b", "d", "g", "h"]
