@@ -13,6 +13,8 @@ from daychain.session import settings
 from daychain.sources.parquet import read_parquet
 from daychain.sources.scratch import materialize
 from daychain.sources.tables import load_table, table_path
+from daychain.streaming.base import read_stream
+from daychain.streaming.uploads import LatestReports
 from tests.support.builders import AS_OF, LOOKBACK, frame, lineage_row
 from tests.support.settings import ONLY_FULL_SHUFFLES
 
@@ -127,6 +129,16 @@ def test_a_hot_id_is_sorted_in_pieces(table, plan_of):
     assert re.search(r"row_number\(\) windowspecdefinition\(id#\d+, _piece#", plan)
 
 
+def test_stored_latest_reports_are_sorted_only_after_their_shuffle(
+    spark, table, plan_of, tmp_path, output
+):
+    inbox = str(tmp_path / "inbox")
+    table("report_cells").repartition(2).write.parquet(inbox)
+    stored = LatestReports(spark, output).catch_up(read_stream(spark, inbox, schemas.CELLS, 1))
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)$", plan_of(stored), re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+
+
 def test_stored_rows_meet_the_bitmap_of_a_batch_before_any_shuffle(spark, table, plan_of, output):
     stored = KeyedTable(spark, output, schemas.REPORTS, ["id"])
     stored.merge(0, table("raw_reports").distinct())
